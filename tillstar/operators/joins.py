@@ -1,0 +1,21 @@
+"""Join helpers with an explicit, checked broadcast decision."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Master rows are narrow (ids, a price and a few names); a million of them stay
+# well inside the broadcast budget of an executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
+
+    Beyond the limit the join stays a shuffle join, which adaptive execution
+    may still turn into a broadcast, or split on skewed keys, at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
