@@ -126,12 +126,13 @@ def parse_quantity(raw: Column) -> Column:
     return F.when(text.rlike(QUANTITY_PATTERN), text.try_cast("int"))
 
 
-def conform_transactions(transaction_feed: DataFrame) -> Cleaned:
+def conform_transactions(transaction_feed: DataFrame, keep: tuple[str, ...] = ("received_at",)) -> Cleaned:
     """Validate and type the raw transaction feed.
 
     A row is valid when all four ids are present, the quantity is an integer
     and the order date is NULL or a real ``YYYY-MM-DD`` date (optionally with a
-    time, which is dropped). Valid rows keep their repeats and ``received_at``.
+    time, which is dropped). Valid rows keep their repeats and the ``keep``
+    columns (``received_at`` for the feed).
     """
     typed = transaction_feed.select(
         "order_id",
@@ -142,7 +143,7 @@ def conform_transactions(transaction_feed: DataFrame) -> Cleaned:
         parse_quantity(F.col("quantity_ordered")).alias("quantity_ordered"),
         "customer_id",
         "time_id",
-        "received_at",
+        *keep,
     ).withColumn(
         "reason",
         _first_reason(
@@ -154,7 +155,7 @@ def conform_transactions(transaction_feed: DataFrame) -> Cleaned:
             (F.col("raw_order_date").isNotNull() & F.col("order_date").isNull(), "invalid_order_date"),
         ),
     )
-    valid = typed.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS, "received_at")
+    valid = typed.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS, *keep)
     quarantine = typed.where(F.col("reason").isNotNull()).select(
         "order_id",
         F.col("raw_order_date").alias("order_date"),
@@ -162,7 +163,7 @@ def conform_transactions(transaction_feed: DataFrame) -> Cleaned:
         F.col("raw_quantity").alias("quantity_ordered"),
         "customer_id",
         "time_id",
-        "received_at",
+        *keep,
         "reason",
     )
     return Cleaned(valid, quarantine)
