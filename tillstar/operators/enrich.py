@@ -38,18 +38,22 @@ def enrich_transactions(
     transactions: DataFrame,
     products: DataFrame,
     customers: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Left-join conformed transactions to the cleaned masters.
 
     ``keep`` names extra transaction columns (such as ``received_at``) to carry
-    after the fifteen enriched columns. Ids compare as numbers.
+    after the fifteen enriched columns. Ids compare as numbers. With
+    ``broadcast_rows=None`` the masters are used as given, for callers that
+    already decided how to join them (a stream decides once, not per batch).
     """
-    customer_side = broadcast_if_small(
-        customers.select("customer_id", "customer_name", "gender"), broadcast_rows
-    )
-    product_side = broadcast_if_small(
+
+    def prepare(df: DataFrame) -> DataFrame:
+        return df if broadcast_rows is None else broadcast_if_small(df, broadcast_rows)
+
+    customer_side = prepare(customers.select("customer_id", "customer_name", "gender"))
+    product_side = prepare(
         products.select(
             "product_id",
             "product_name",
@@ -58,8 +62,7 @@ def enrich_transactions(
             "store_id",
             "store_name",
             "supplier_id",
-        ),
-        broadcast_rows,
+        )
     )
     joined = transactions.join(customer_side, "customer_id", "left").join(
         product_side, "product_id", "left"

@@ -92,14 +92,16 @@ def build_dim_product(fact_rows: DataFrame) -> DataFrame:
     )
 
 
-def _majority_name(fact_rows: DataFrame, key: str, name: str) -> DataFrame:
+def majority_name(rows: DataFrame, key: str, name: str, weight: str | None = None) -> DataFrame:
     """One row per ``key`` with the name carried by most fact rows.
 
-    Ties go to the smallest name in binary order and a NULL name loses to any
-    other. The per-(key, name) counts are tiny, so the choice is one ``min``
-    over a struct ordered as (is NULL, -count, name).
+    ``weight`` names a column of row counts when ``rows`` are already
+    aggregated. Ties go to the smallest name in binary order and a NULL name
+    loses to any other. The per-(key, name) counts are tiny, so the choice is
+    one ``min`` over a struct ordered as (is NULL, -count, name).
     """
-    counted = fact_rows.groupBy(key, name).agg(F.count(F.lit(1)).alias("n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counted = rows.groupBy(key, name).agg(n.alias("n"))
     best = counted.groupBy(key).agg(
         F.min(F.struct(F.col(name).isNull().alias("missing"), (-F.col("n")).alias("neg_n"), F.col(name)))
         .alias("best")
@@ -109,12 +111,12 @@ def _majority_name(fact_rows: DataFrame, key: str, name: str) -> DataFrame:
 
 def build_dim_supplier(fact_rows: DataFrame) -> DataFrame:
     """One row per supplier id among fact rows, named by majority of its rows."""
-    return _majority_name(fact_rows, "supplier_id", "supplier_name")
+    return majority_name(fact_rows, "supplier_id", "supplier_name")
 
 
 def build_dim_store(fact_rows: DataFrame) -> DataFrame:
     """One row per store id among fact rows, named by majority of its rows."""
-    return _majority_name(fact_rows, "store_id", "store_name")
+    return majority_name(fact_rows, "store_id", "store_name")
 
 
 def build_dim_time(fact_rows: DataFrame) -> DataFrame:

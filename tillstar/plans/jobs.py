@@ -305,3 +305,58 @@ def feed_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillstar.operators.latency import feed_latency_by_day as latency
 
     return latency(cleaning.conform_transactions(read_feed(spark, data_dir, "transaction_feed")).valid)
+
+
+# Warehouse build and refresh
+
+
+def _job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's tables under the session's shared checkpoint folder."""
+    import tempfile
+    import uuid
+
+    from tillstar.config import checkpoint_dir
+
+    base = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="tillstar-"))
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Full rebuild into ``warehouse_dir`` (a fresh folder by default); one row per star table."""
+    from tillstar.plans.warehouse import build_warehouse as build
+    from tillstar.sources.feeds import Feeds
+
+    return build(spark, Feeds.read(spark, data_dir), warehouse_dir or _job_folder(spark, "warehouse"))
+
+
+def incremental_star_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff=None
+) -> DataFrame:
+    """Build the star from rows received before ``cutoff``, then refresh it with the rest.
+
+    Without a cutoff, the midpoint of the feed's arrival times is used. Returns
+    the fact after the refresh.
+    """
+    from pyspark.sql import functions as F
+
+    from tillstar.config import checkpoint_dir
+    from tillstar.plans.warehouse import build_warehouse as build
+    from tillstar.plans.warehouse import read_fact_sales, refresh_warehouse
+    from tillstar.sources.feeds import Feeds
+
+    feeds = Feeds.read(spark, data_dir)
+    root = warehouse_dir or _job_folder(spark, "warehouse")
+    checkpoint_dir(spark, fallback=f"{root}/_checkpoints")
+    feed = feeds.transaction_feed
+    if cutoff is None:
+        micros = F.unix_micros(F.col("received_at").cast("timestamp"))
+        lo, hi = feed.agg(F.min(micros), F.max(micros)).first()
+        cutoff = F.timestamp_micros(F.lit((lo + hi) // 2)).cast("timestamp_ntz")
+    else:
+        cutoff = F.lit(cutoff).cast("timestamp_ntz")
+    first = Feeds(feeds.product_feed, feeds.customer_feed, feed.where(F.col("received_at") < cutoff))
+    build(spark, first, root)
+    products = cleaning.load_products(feeds.product_feed).valid
+    customers = cleaning.load_customers(feeds.customer_feed).valid
+    refresh_warehouse(spark, root, feed.where(F.col("received_at") >= cutoff), products, customers)
+    return read_fact_sales(spark, root)

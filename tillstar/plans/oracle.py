@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns, for tests.
+
+Each constant is independent SQL over the feed tables registered as views
+under their own names (``product_feed``, ``customer_feed``,
+``transaction_feed``, ``csv_lines``). The shared cleaning and star steps are
+common table expressions, written once and prefixed to each report.
+"""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> DuckDB SQL."""
+    return {}

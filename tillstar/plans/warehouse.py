@@ -2,9 +2,19 @@
 
 :class:`WarehouseBuild` chains the steps lazily over the raw feeds; nothing runs
 until a result is written or collected. :func:`build_warehouse` runs the whole
-build, writes ``enriched_sales`` and the quarantine, stages the six star tables,
-audits their keys and publishes them together by switching a pointer, so
-readers see either the old star or the new one, never a mix.
+build and :func:`refresh_warehouse` adds newly received transactions to the
+published star. Both stage the star tables under a fresh version folder, audit
+their keys, and publish by switching the ``_current`` pointer, so the six
+tables are replaced together and readers never see a mix of versions.
+
+Layout under the warehouse folder::
+
+    enriched_sales/            enriched rows (the refresh appends to it)
+    star/<version>/dim_*/      the five dimensions
+    star/<version>/fact_sales/ the fact, with its order date, partitioned by year
+    star/<version>/rejected_sales/  fact candidates set aside, with a reason
+    star/<version>/quarantine/ feed rows that failed cleaning, as JSON with a reason
+    _current                   the published version
 """
 
 from __future__ import annotations
@@ -17,12 +27,22 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.audits import dimension_key_problems, star_foreign_key_problems
 from tillstar.operators.cleaning import Cleaned, conform_transactions, load_customers, load_products
-from tillstar.operators.enrich import enrich_transactions
-from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS
-from tillstar.operators.star import FACT_COLUMNS, FACT_SALES_COLUMNS, FactSplit, Star, split_fact_rows, with_surrogate_key
+from tillstar.operators.enrich import ENRICHED_COLUMNS, enrich_transactions
+from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tillstar.operators.star import (
+    FACT_COLUMNS,
+    FACT_SALES_COLUMNS,
+    FactSplit,
+    Star,
+    majority_name,
+    split_fact_rows,
+    with_surrogate_key,
+)
 from tillstar.sources.feeds import Feeds
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_supplier", "dim_store", "dim_time", "fact_sales")
+# Sentinel day number standing in for a NULL order date when comparing dates.
+_NULL_DAY = -(2**31)
 
 
 class WarehouseBuild:
@@ -63,17 +83,25 @@ class WarehouseBuild:
         return Star.from_fact_rows(self.split.fact_rows)
 
 
-def _table_path(root: str, name: str) -> str:
+class AuditFailure(RuntimeError):
+    """Raised when staged star tables break a primary- or foreign-key rule."""
+
+
+def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def read_star(spark: SparkSession, warehouse_dir: str) -> Star:
-    """Read the currently published star from ``warehouse_dir``."""
-    version = spark.read.text(_table_path(warehouse_dir, "_current")).first()[0].strip()
-    root = _table_path(warehouse_dir, f"star/{version}")
+def current_version(spark: SparkSession, warehouse_dir: str) -> str:
+    return spark.read.text(_path(warehouse_dir, "_current")).first()[0].strip()
+
+
+def read_star(spark: SparkSession, warehouse_dir: str, version: str | None = None) -> Star:
+    """The published star (or a given version) as DataFrames; the fact keeps its order date."""
+    version = version or current_version(spark, warehouse_dir)
+    root = _path(warehouse_dir, f"star/{version}")
 
     def table(name: str) -> DataFrame:
-        return spark.read.parquet(_table_path(root, name))
+        return spark.read.parquet(_path(root, name))
 
     return Star(
         fact=table("fact_sales").select(*FACT_COLUMNS),
@@ -85,65 +113,51 @@ def read_star(spark: SparkSession, warehouse_dir: str) -> Star:
     )
 
 
-class AuditFailure(RuntimeError):
-    """Raised when staged star tables break a primary- or foreign-key rule."""
-
+def read_fact_sales(spark: SparkSession, warehouse_dir: str, version: str | None = None) -> DataFrame:
+    """The published fact with its surrogate key and contract columns."""
+    version = version or current_version(spark, warehouse_dir)
+    return spark.read.parquet(_path(warehouse_dir, f"star/{version}/fact_sales")).select(*FACT_SALES_COLUMNS)
 
-def build_warehouse(spark: SparkSession, feeds: Feeds, warehouse_dir: str) -> DataFrame:
-    """Full rebuild of the star from the raw feeds, published atomically.
 
-    Steps: clean the masters and conform the feed, write ``enriched_sales`` and
-    the quarantine tables, build the star from the written enriched rows, stage
-    the six tables under a fresh version, audit them, then point ``_current``
-    at the new version. On a failed audit the staged version is removed and
-    nothing is published. Returns one row per star table with its row count.
-    The fact stores the order date next to its keys, partitioned by year, so
-    reports filter by date without joining the time dimension.
-    """
-    build = WarehouseBuild(feeds)
-    root = warehouse_dir.rstrip("/")
-    version = uuid.uuid4().hex
-    staging = _table_path(root, f"star/{version}")
-
-    quarantine = (
-        build.products.quarantine.select(F.lit("product_feed").alias("source"), F.to_json(F.struct("*")).alias("row"))
-        .unionByName(
-            build.customers.quarantine.select(
-                F.lit("customer_feed").alias("source"), F.to_json(F.struct("*")).alias("row")
-            )
-        )
-        .unionByName(
-            build.transactions.quarantine.select(
-                F.lit("transaction_feed").alias("source"), F.to_json(F.struct("*")).alias("row")
-            )
-        )
-    )
-    quarantine.write.mode("overwrite").parquet(_table_path(staging, "quarantine"))
-    build.enriched.write.mode("overwrite").parquet(_table_path(root, "enriched_sales"))
+def _remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created, through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
 
-    enriched = spark.read.parquet(_table_path(root, "enriched_sales"))
-    split = split_fact_rows(enriched)
-    split.rejected.write.mode("overwrite").parquet(_table_path(staging, "rejected_sales"))
-    fact_rows = split.fact_rows
-    star = Star.from_fact_rows(fact_rows)
-    star.dim_customer.write.parquet(_table_path(staging, "dim_customer"))
-    star.dim_product.write.parquet(_table_path(staging, "dim_product"))
-    star.dim_supplier.write.parquet(_table_path(staging, "dim_supplier"))
-    star.dim_store.write.parquet(_table_path(staging, "dim_store"))
-    star.dim_time.write.parquet(_table_path(staging, "dim_time"))
-    fact_sales = with_surrogate_key(star.fact).select(*FACT_SALES_COLUMNS, "order_date")
-    fact_sales.withColumn("year", F.year("order_date")).write.partitionBy("year").parquet(
-        _table_path(staging, "fact_sales")
-    )
 
-    staged = Star(
-        fact=spark.read.parquet(_table_path(staging, "fact_sales")).select(*FACT_COLUMNS),
-        dim_customer=spark.read.parquet(_table_path(staging, "dim_customer")),
-        dim_product=spark.read.parquet(_table_path(staging, "dim_product")),
-        dim_supplier=spark.read.parquet(_table_path(staging, "dim_supplier")),
-        dim_store=spark.read.parquet(_table_path(staging, "dim_store")),
-        dim_time=spark.read.parquet(_table_path(staging, "dim_time")),
-    )
+def _quarantine_rows(*named: tuple[str, DataFrame]) -> DataFrame:
+    """Feed rows that failed cleaning, one schema for all feeds: source, reason, row as JSON."""
+    parts = [
+        df.select(F.lit(source).alias("source"), F.col("reason"), F.to_json(F.struct(*[c for c in df.columns if c != "reason"])).alias("row"))
+        for source, df in named
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _stage_audit_publish(
+    spark: SparkSession,
+    warehouse_dir: str,
+    star: Star,
+    fact_sales: DataFrame,
+    extra: dict[str, DataFrame],
+) -> DataFrame:
+    """Write a new star version, audit its keys, and publish it; or remove it and raise."""
+    version = uuid.uuid4().hex
+    staging = _path(warehouse_dir, f"star/{version}")
+    for name, df in extra.items():
+        df.write.parquet(_path(staging, name))
+    for name in ("dim_customer", "dim_product", "dim_supplier", "dim_store", "dim_time"):
+        getattr(star, name).write.parquet(_path(staging, name))
+    fact_sales.select(*FACT_SALES_COLUMNS, "order_date").withColumn("year", F.year("order_date")).write.partitionBy(
+        "year"
+    ).parquet(_path(staging, "fact_sales"))
+
+    staged = read_star(spark, warehouse_dir, version)
     problems = dimension_key_problems(staged).unionByName(
         star_foreign_key_problems(staged).select(
             F.col("relationship").alias("check"), F.col("key_value"), F.col("fact_rows").alias("rows")
@@ -151,21 +165,162 @@ def build_warehouse(spark: SparkSession, feeds: Feeds, warehouse_dir: str) -> Da
     )
     found = problems.limit(20).collect()
     if found:
-        _remove_staged(spark, staging)
+        _remove_path(spark, staging)
         raise AuditFailure(f"star audit failed, nothing published: {found}")
 
     spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        _table_path(root, "_current")
+        _path(warehouse_dir, "_current")
     )
-    counts = [
-        (name, spark.read.parquet(_table_path(staging, name)).count()) for name in STAR_TABLES
-    ]
+    counts = [(name, spark.read.parquet(_path(staging, name)).count()) for name in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _remove_staged(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this build created, through the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def build_warehouse(spark: SparkSession, feeds: Feeds, warehouse_dir: str) -> DataFrame:
+    """Full rebuild of the star from the raw feeds, published atomically.
+
+    Writes ``enriched_sales`` first and builds the star from the written rows,
+    which cuts the lineage of the cleaning steps. The fact's surrogate keys
+    follow the content, so a rebuild on the same input gives identical tables.
+    Returns one row per star table with its row count.
+    """
+    build = WarehouseBuild(feeds)
+    enriched_path = _path(warehouse_dir, "enriched_sales")
+    build.enriched.write.mode("overwrite").parquet(enriched_path)
+    enriched = spark.read.parquet(enriched_path)
+    split = split_fact_rows(enriched)
+    star = Star.from_fact_rows(split.fact_rows)
+    quarantine = _quarantine_rows(
+        ("product_feed", build.products.quarantine),
+        ("customer_feed", build.customers.quarantine),
+        ("transaction_feed", build.transactions.quarantine),
+    )
+    return _stage_audit_publish(
+        spark,
+        warehouse_dir,
+        star,
+        with_surrogate_key(star.fact),
+        {"rejected_sales": split.rejected, "quarantine": quarantine},
+    )
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    warehouse_dir: str,
+    new_transactions: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+) -> DataFrame:
+    """Add newly received raw transaction rows to the published star without a rebuild.
+
+    * New rows are conformed and enriched against the masters and appended to
+      ``enriched_sales``.
+    * Only orders touched by the new rows are re-judged on dates: their known
+      (date, time id) pairs from the time dimension are combined with the new
+      ones. An order that now carries two pairs is dropped: its old fact rows
+      leave the fact. Orders dropped before stay dropped.
+    * Kept old fact rows keep their surrogate keys; new fact rows are numbered
+      above the old maximum.
+    * Dimensions are re-derived from the key columns of the new fact joined to
+      the masters, which is what a full build gives, at the cost of key-column
+      aggregations instead of a rebuild.
+
+    The new version is audited and published like a full build.
+    """
+    version = current_version(spark, warehouse_dir)
+    old_root = _path(warehouse_dir, f"star/{version}")
+    old_fact = spark.read.parquet(_path(old_root, "fact_sales")).select(*FACT_SALES_COLUMNS, "order_date")
+    old_time = spark.read.parquet(_path(old_root, "dim_time"))
+    old_rejected = spark.read.parquet(_path(old_root, "rejected_sales"))
+    old_quarantine = spark.read.parquet(_path(old_root, "quarantine"))
+
+    conformed = conform_transactions(new_transactions)
+    delta = enrich_transactions(conformed.valid, products, customers)
+    enriched_path = _path(warehouse_dir, "enriched_sales")
+    delta_path = _path(warehouse_dir, f"star/{uuid.uuid4().hex}-delta")
+    delta.write.parquet(delta_path)
+    delta = spark.read.parquet(delta_path)
+
+    known = delta.where(F.col("product_price").isNotNull())
+    day = F.coalesce(F.unix_date("order_date"), F.lit(_NULL_DAY))
+    delta_pairs = known.select("order_id", day.alias("_day"), "time_id").distinct()
+    affected = delta_pairs.select("order_id").distinct()
+    old_pairs = old_time.join(affected, "order_id", "left_semi").select(
+        "order_id", day.alias("_day"), "time_id"
+    )
+    conflicting = (
+        old_pairs.unionByName(delta_pairs)
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("_pairs"))
+        .where(F.col("_pairs") > 1)
+        .select("order_id")
+    )
+    before = old_rejected.where(F.col("reason") == "conflicting_order_dates").select("order_id").distinct()
+    dropped = conflicting.unionByName(before.join(affected, "order_id", "left_semi")).distinct()
+
+    kept_old = old_fact.join(conflicting, "order_id", "left_anti")
+    new_rows = known.join(dropped, "order_id", "left_anti")
+    max_sk = old_fact.agg(F.max("sales_sk")).first()[0] or 0
+    new_fact = with_surrogate_key(new_rows.select(*FACT_COLUMNS), first_key=max_sk + 1)
+    fact_sales = kept_old.unionByName(new_fact.select(*FACT_SALES_COLUMNS, "order_date"))
+    fact_sales = fact_sales.checkpoint()
+
+    newly_dropped_old = spark.read.parquet(enriched_path).join(
+        conflicting.join(before, "order_id", "left_anti"), "order_id", "left_semi"
+    ).where(F.col("product_price").isNotNull())
+    rejected = (
+        old_rejected.unionByName(delta.where(F.col("product_price").isNull()).withColumn("reason", F.lit("unknown_product")))
+        .unionByName(known.join(dropped, "order_id", "left_semi").withColumn("reason", F.lit("conflicting_order_dates")))
+        .unionByName(newly_dropped_old.select(*ENRICHED_COLUMNS).withColumn("reason", F.lit("conflicting_order_dates")))
+    )
+    quarantine = old_quarantine.unionByName(_quarantine_rows(("transaction_feed", conformed.quarantine)))
+    star = _star_from_fact_keys(fact_sales, old_time, conflicting, new_rows, products, customers)
+    counts = _stage_audit_publish(
+        spark, warehouse_dir, star, fact_sales, {"rejected_sales": rejected, "quarantine": quarantine}
+    )
+    delta.write.mode("append").parquet(enriched_path)
+    return counts
+
+
+def _star_from_fact_keys(
+    fact_sales: DataFrame,
+    old_time: DataFrame,
+    dropped_orders: DataFrame,
+    new_rows: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+) -> Star:
+    """Dimensions of a fact given by its keys; names come from the masters, as enrichment gives them."""
+    product_attrs = broadcast_if_small(
+        products.select(
+            "product_id", "product_name", "product_price", "store_id", "store_name", "supplier_id", "supplier_name"
+        )
+    )
+    per_product = fact_sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    # Each product's store and supplier names weighted by its fact rows give the
+    # same counts as counting row by row.
+    rows_by_product = per_product.join(product_attrs, "product_id")
+    dim_store = majority_name(rows_by_product, "store_id", "store_name", weight="_n")
+    dim_supplier = majority_name(rows_by_product, "supplier_id", "supplier_name", weight="_n")
+    dim_product = rows_by_product.select("product_id", "product_name", "product_price")
+    dim_customer = (
+        fact_sales.select("customer_id").distinct().join(customers.select("customer_id", "customer_name", "gender"), "customer_id", "left")
+    )
+    new_orders = new_rows.groupBy("order_id").agg(F.max("time_id").alias("time_id"), F.max("order_date").alias("order_date"))
+    kept_time = old_time.join(dropped_orders, "order_id", "left_anti")
+    added_time = new_orders.join(kept_time.select("order_id"), "order_id", "left_anti").select(
+        "order_id",
+        "time_id",
+        "order_date",
+        F.year("order_date").alias("year"),
+        F.month("order_date").alias("month"),
+        F.dayofmonth("order_date").alias("day"),
+    )
+    return Star(
+        fact=fact_sales.select(*FACT_COLUMNS),
+        dim_customer=dim_customer,
+        dim_product=dim_product,
+        dim_supplier=dim_supplier,
+        dim_store=dim_store,
+        dim_time=kept_time.unionByName(added_time),
+    )
