@@ -1,14 +1,728 @@
 """Reference SQL (DuckDB dialect) stating what each query returns, for tests.
 
-Each constant is independent SQL over the feed tables registered as views
-under their own names (``product_feed``, ``customer_feed``,
-``transaction_feed``, ``csv_lines``). The shared cleaning and star steps are
-common table expressions, written once and prefixed to each report.
+Each query is independent SQL over the feed tables registered as views under
+their own names (``product_feed``, ``customer_feed``, ``transaction_feed``,
+``csv_lines``). The cleaning and star steps are common table expressions,
+written once here and prefixed to each report. Ratios are computed in integer
+hundredths, ``sign * ((2|n| + |d|) // 2|d|)``, so they round half away from
+zero exactly, as the library does.
 """
 
 from __future__ import annotations
 
 
+def _ratio(num: str, den: str, scale: int = 1) -> str:
+    """SQL for round(scale * num / den, 2) as DOUBLE over exact decimals or integers."""
+    n = f"(CAST(({num}) * 100 AS HUGEINT) * {100 * scale})"
+    d = f"CAST(({den}) * 100 AS HUGEINT)"
+    return (
+        f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL ELSE "
+        f"CAST(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))) AS DOUBLE) / 100.0 END)"
+    )
+
+
+def _pct(cur: str, base: str) -> str:
+    return _ratio(f"({cur}) - ({base})", base, 100)
+
+
+CLEAN_MASTERS_SQL = r"""
+p_text AS (
+    SELECT *, regexp_replace(regexp_replace(product_price, '\$', '', 'g'), '^\s+|\s+$', '', 'g') AS t
+    FROM product_feed
+),
+p_parts AS (
+    SELECT *,
+        regexp_full_match(coalesce(t, ''), '[+-]?[0-9]+(\.[0-9]+)?') AS ok,
+        CASE WHEN starts_with(t, '-') THEN -1 ELSE 1 END AS sgn,
+        regexp_extract(t, '^[+-]?([0-9]+)', 1) AS whole,
+        regexp_extract(t, '\.([0-9]+)$', 1) AS frac
+    FROM p_text
+),
+p_cents AS (
+    SELECT *, CASE WHEN ok THEN
+        TRY_CAST(ltrim(whole, '0') || '0' AS HUGEINT) // 10 * 100
+        + CAST(rpad(substr(frac, 1, 2), 2, '0') AS INTEGER)
+        + CASE WHEN substr(frac, 3, 1) >= '5' THEN 1 ELSE 0 END END AS cents
+    FROM p_parts
+),
+p_staged AS (
+    SELECT product_id, product_name, product_price AS raw_price,
+        CASE WHEN cents IS NOT NULL AND cents <= 9999999999
+             THEN CAST(CAST(sgn * cents AS DECIMAL(12, 0)) * 0.01 AS DECIMAL(10, 2)) END AS product_price,
+        supplier_name, store_id, store_name, supplier_id
+    FROM p_cents
+),
+p_valid AS (
+    SELECT product_id, product_name, product_price, supplier_name, store_id, store_name, supplier_id
+    FROM p_staged
+    WHERE product_price IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL AND supplier_id IS NOT NULL
+),
+p_rows AS (SELECT DISTINCT * FROM p_valid),
+products AS (
+    SELECT * FROM p_rows
+    WHERE product_id IN (SELECT product_id FROM p_rows GROUP BY product_id HAVING count(*) = 1)
+),
+c_rows AS (SELECT DISTINCT customer_id, customer_name, gender FROM customer_feed WHERE customer_id IS NOT NULL),
+customers AS (
+    SELECT * FROM c_rows
+    WHERE customer_id IN (SELECT customer_id FROM c_rows GROUP BY customer_id HAVING count(*) = 1)
+)"""
+
+CONFORM_SQL = r"""
+tx_parsed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+             THEN TRY_CAST(substr(order_date, 1, 10) AS DATE) END AS d,
+        regexp_replace(quantity_ordered, '^\s+|\s+$', '', 'g') AS q
+    FROM transaction_feed
+),
+tx_valid AS (
+    SELECT order_id, d AS order_date, product_id,
+        CAST(q AS INTEGER) AS quantity_ordered, customer_id, time_id, received_at
+    FROM tx_parsed
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL AND time_id IS NOT NULL
+      AND regexp_full_match(coalesce(q, ''), '-?[0-9]+') AND TRY_CAST(q AS INTEGER) IS NOT NULL
+      AND (order_date IS NULL OR d IS NOT NULL)
+)"""
+
+ENRICH_SQL = r"""
+enriched AS (
+    SELECT t.order_id, t.order_date, t.product_id, t.quantity_ordered, t.customer_id, t.time_id,
+        c.customer_name, c.gender, p.product_name, p.product_price, p.supplier_name, p.store_id, p.store_name,
+        p.supplier_id, CAST(t.quantity_ordered * p.product_price AS DECIMAL(10, 2)) AS total_sales
+    FROM tx_valid t
+    LEFT JOIN customers c ON c.customer_id = t.customer_id
+    LEFT JOIN products p ON p.product_id = t.product_id
+)"""
+
+STAR_SQL = r"""
+known AS (SELECT * FROM enriched WHERE product_price IS NOT NULL),
+bad_orders AS (
+    SELECT order_id FROM known GROUP BY order_id
+    HAVING count(DISTINCT coalesce(CAST(order_date AS VARCHAR), 'none') || '|' || CAST(time_id AS VARCHAR)) > 1
+),
+fact AS (SELECT * FROM known WHERE order_id NOT IN (SELECT order_id FROM bad_orders)),
+dim_customer AS (
+    SELECT customer_id, max(customer_name) AS customer_name, max(gender) AS gender FROM fact GROUP BY customer_id
+),
+dim_product AS (
+    SELECT product_id, max(product_name) AS product_name, max(product_price) AS product_price
+    FROM fact GROUP BY product_id
+),
+store_names AS (SELECT store_id, store_name, count(*) AS n FROM fact GROUP BY store_id, store_name),
+dim_store AS (
+    SELECT store_id, store_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY store_name IS NULL, n DESC, store_name) AS rn
+        FROM store_names) WHERE rn = 1
+),
+supplier_names AS (SELECT supplier_id, supplier_name, count(*) AS n FROM fact GROUP BY supplier_id, supplier_name),
+dim_supplier AS (
+    SELECT supplier_id, supplier_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY supplier_id ORDER BY supplier_name IS NULL, n DESC, supplier_name) AS rn
+        FROM supplier_names) WHERE rn = 1
+),
+dim_time AS (
+    SELECT order_id, max(time_id) AS time_id, max(order_date) AS order_date,
+        CAST(year(max(order_date)) AS INTEGER) AS year, CAST(month(max(order_date)) AS INTEGER) AS month,
+        CAST(day(max(order_date)) AS INTEGER) AS day
+    FROM fact GROUP BY order_id
+),
+f AS (
+    SELECT fact.order_id, fact.customer_id, fact.product_id, fact.supplier_id, fact.store_id,
+        fact.quantity_ordered, fact.total_sales, t.order_date,
+        CAST(year(t.order_date) AS INTEGER) AS yr, CAST(month(t.order_date) AS INTEGER) AS mon,
+        CAST(quarter(t.order_date) AS INTEGER) AS qtr
+    FROM fact JOIN dim_time t USING (order_id)
+)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(parts)
+
+
+_BASE = _with(CLEAN_MASTERS_SQL, CONFORM_SQL, ENRICH_SQL)
+_STAR = _with(CLEAN_MASTERS_SQL, CONFORM_SQL, ENRICH_SQL, STAR_SQL)
+
+LOAD_PRODUCTS_SQL = _with(CLEAN_MASTERS_SQL) + "\nSELECT * FROM products"
+LOAD_CUSTOMERS_SQL = _with(CLEAN_MASTERS_SQL) + "\nSELECT * FROM customers"
+CONFORM_TRANSACTIONS_SQL = _with(CONFORM_SQL) + "\nSELECT * FROM tx_valid"
+ENRICH_TRANSACTIONS_SQL = _BASE + "\nSELECT * FROM enriched"
+
+DEDUP_TRANSACTION_FEED_SQL = """
+SELECT order_id, order_date, product_id, quantity_ordered, customer_id, time_id,
+    min(received_at) AS first_received_at, max(received_at) AS last_received_at, count(*) AS copies
+FROM transaction_feed
+GROUP BY order_id, order_date, product_id, quantity_ordered, customer_id, time_id
+"""
+
+PRICE_PARSE_FAILURES_SQL = (
+    _with(CLEAN_MASTERS_SQL)
+    + """
+SELECT raw_price AS product_price, count(*) AS row_count,
+    coalesce(list_sort(list_distinct(list(product_id) FILTER (WHERE product_id IS NOT NULL))), []::BIGINT[]) AS product_ids
+FROM p_staged WHERE product_price IS NULL GROUP BY raw_price
+"""
+)
+
+
+def _key_audit(table: str, key: str, cols: str) -> str:
+    return f"""
+WITH per_row AS (SELECT {cols}, count(*) AS n FROM {table} GROUP BY ALL),
+per_key AS (SELECT {key}, sum(n)::BIGINT AS row_count, count(*)::BIGINT AS distinct_rows FROM per_row GROUP BY {key})
+SELECT {key}, row_count, distinct_rows,
+    CASE WHEN {key} IS NULL THEN 'null_key' WHEN distinct_rows = 1 THEN 'repeated_row' ELSE 'conflict' END AS issue
+FROM per_key WHERE {key} IS NULL OR row_count > 1
+"""
+
+
+AUDIT_PRODUCT_KEYS_SQL = _key_audit(
+    "product_feed",
+    "product_id",
+    "product_id, product_name, product_price, supplier_name, store_id, store_name, supplier_id",
+)
+AUDIT_CUSTOMER_KEYS_SQL = _key_audit("customer_feed", "customer_id", "customer_id, customer_name, gender")
+
+AUDIT_ORDER_KEYS_SQL = (
+    _with(CONFORM_SQL)
+    + """
+SELECT order_id, count(*)::BIGINT AS line_count,
+    count(DISTINCT coalesce(CAST(order_date AS VARCHAR), 'none') || '|' || CAST(time_id AS VARCHAR))::BIGINT AS date_pairs,
+    min(order_date) AS first_date, max(order_date) AS last_date
+FROM tx_valid GROUP BY order_id
+HAVING count(DISTINCT coalesce(CAST(order_date AS VARCHAR), 'none') || '|' || CAST(time_id AS VARCHAR)) > 1
+"""
+)
+
+UNMATCHED_TRANSACTION_KEYS_SQL = (
+    _with(CLEAN_MASTERS_SQL, CONFORM_SQL)
+    + """
+SELECT 'product' AS kind, product_id AS key_value, count(*)::BIGINT AS row_count,
+    count(DISTINCT order_id)::BIGINT AS orders, sum(quantity_ordered)::BIGINT AS units
+FROM tx_valid WHERE product_id NOT IN (SELECT product_id FROM products) GROUP BY product_id
+UNION ALL
+SELECT 'customer', customer_id, count(*)::BIGINT, count(DISTINCT order_id)::BIGINT, sum(quantity_ordered)::BIGINT
+FROM tx_valid WHERE customer_id NOT IN (SELECT customer_id FROM customers) GROUP BY customer_id
+"""
+)
+
+UNSOLD_PRODUCTS_SQL = (
+    _with(CLEAN_MASTERS_SQL, CONFORM_SQL)
+    + """
+SELECT product_id, product_name, product_price, store_id, supplier_id FROM products
+WHERE product_id NOT IN (SELECT product_id FROM tx_valid)
+"""
+)
+
+INACTIVE_CUSTOMERS_SQL = (
+    _with(CLEAN_MASTERS_SQL, CONFORM_SQL)
+    + """
+SELECT customer_id, customer_name, gender FROM customers
+WHERE customer_id NOT IN (SELECT customer_id FROM tx_valid)
+"""
+)
+
+FEED_LATENCY_BY_DAY_SQL = (
+    _with(CONFORM_SQL)
+    + """
+, lagged AS (
+    SELECT order_date, received_at, epoch_us(received_at) - epoch_us(CAST(order_date AS TIMESTAMP)) AS lag_us
+    FROM tx_valid WHERE order_date IS NOT NULL
+)
+SELECT order_date, count(*)::BIGINT AS lines,
+    count(*) FILTER (WHERE lag_us >= 3 * 86400000000)::BIGINT AS late_lines,
+    count(*) FILTER (WHERE lag_us < 0)::BIGINT AS early_lines,
+    CAST(floor(max(lag_us) / 86400000000.0) AS BIGINT) AS max_lag_days,
+    max(received_at) AS last_received_at
+FROM lagged GROUP BY order_date
+"""
+)
+
+BUILD_DIM_CUSTOMER_SQL = _STAR + "\nSELECT * FROM dim_customer"
+BUILD_DIM_PRODUCT_SQL = _STAR + "\nSELECT * FROM dim_product"
+BUILD_DIM_SUPPLIER_SQL = _STAR + "\nSELECT * FROM dim_supplier"
+BUILD_DIM_STORE_SQL = _STAR + "\nSELECT * FROM dim_store"
+BUILD_DIM_TIME_SQL = _STAR + "\nSELECT * FROM dim_time"
+
+AUDIT_DIMENSION_CONFLICTS_SQL = (
+    _BASE
+    + """
+, known AS (SELECT * FROM enriched WHERE product_price IS NOT NULL),
+s AS (SELECT store_id AS id, store_name AS name, count(*) AS n FROM known GROUP BY ALL),
+u AS (SELECT supplier_id AS id, supplier_name AS name, count(*) AS n FROM known GROUP BY ALL)
+SELECT 'store' AS entity, id, coalesce(list_sort(list(name) FILTER (WHERE name IS NOT NULL)), []::VARCHAR[]) AS names,
+    bool_or(name IS NULL) AS has_null, sum(n)::BIGINT AS row_count
+FROM s GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'supplier', id, coalesce(list_sort(list(name) FILTER (WHERE name IS NOT NULL)), []::VARCHAR[]),
+    bool_or(name IS NULL), sum(n)::BIGINT
+FROM u GROUP BY id HAVING count(*) > 1
+"""
+)
+
+AUDIT_STAR_FOREIGN_KEYS_SQL = (
+    _STAR
+    + """
+SELECT 'order_id' AS relationship, order_id AS key_value, count(*)::BIGINT AS fact_rows FROM fact
+WHERE order_id NOT IN (SELECT order_id FROM dim_time) GROUP BY order_id
+UNION ALL SELECT 'customer_id', customer_id, count(*)::BIGINT FROM fact
+WHERE customer_id NOT IN (SELECT customer_id FROM dim_customer) GROUP BY customer_id
+UNION ALL SELECT 'product_id', product_id, count(*)::BIGINT FROM fact
+WHERE product_id NOT IN (SELECT product_id FROM dim_product) GROUP BY product_id
+UNION ALL SELECT 'supplier_id', supplier_id, count(*)::BIGINT FROM fact
+WHERE supplier_id NOT IN (SELECT supplier_id FROM dim_supplier) GROUP BY supplier_id
+UNION ALL SELECT 'store_id', store_id, count(*)::BIGINT FROM fact
+WHERE store_id NOT IN (SELECT store_id FROM dim_store) GROUP BY store_id
+"""
+)
+
+TOP_PRODUCTS_BY_DAY_TYPE_SQL = (
+    _STAR
+    + """
+SELECT mon AS sales_month, CASE WHEN dayofweek(f.order_date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS sales_day_type,
+    p.product_name, CAST(sum(f.total_sales) AS DECIMAL(20, 2)) AS total_revenue
+FROM f JOIN dim_product p USING (product_id)
+WHERE yr = 2019
+GROUP BY ALL
+ORDER BY sales_month, sales_day_type, total_revenue DESC, product_name NULLS FIRST
+LIMIT 5
+"""
+)
+
+STORE_QUARTERLY_GROWTH_SQL = (
+    _STAR
+    + f"""
+, q AS (
+    SELECT store_id, s.store_name, qtr AS quarter, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS current_revenue
+    FROM f JOIN dim_store s USING (store_id) WHERE yr = 2019 GROUP BY ALL
+), l AS (
+    SELECT *, lag(current_revenue) OVER (PARTITION BY store_id ORDER BY quarter) AS previous_revenue FROM q
+)
+SELECT store_id, store_name, quarter, current_revenue, previous_revenue,
+    {_pct('current_revenue', 'previous_revenue')} AS growth_rate
+FROM l
+"""
+)
+
+SUPPLIER_CONTRIBUTION_SQL = (
+    _STAR
+    + """
+SELECT store_id, s.store_name, supplier_id, u.supplier_name, p.product_name,
+    CAST(sum(total_sales) AS DECIMAL(20, 2)) AS total_sales
+FROM f JOIN dim_store s USING (store_id) JOIN dim_supplier u USING (supplier_id) JOIN dim_product p USING (product_id)
+GROUP BY ALL
+"""
+)
+
+SEASONAL_PRODUCT_SALES_SQL = (
+    _STAR
+    + """
+SELECT product_id, p.product_name,
+    CASE WHEN mon IN (3, 4, 5) THEN 'Spring' WHEN mon IN (6, 7, 8) THEN 'Summer'
+         WHEN mon IN (9, 10, 11) THEN 'Fall' WHEN mon IN (12, 1, 2) THEN 'Winter' END AS season,
+    CAST(sum(total_sales) AS DECIMAL(20, 2)) AS total_sales
+FROM f JOIN dim_product p USING (product_id) GROUP BY ALL
+"""
+)
+
+MONTHLY_REVENUE_VOLATILITY_SQL = (
+    _STAR
+    + f"""
+, m AS (
+    SELECT store_id, s.store_name, supplier_id, u.supplier_name, yr AS year, mon AS month,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS current_revenue
+    FROM f JOIN dim_store s USING (store_id) JOIN dim_supplier u USING (supplier_id) GROUP BY ALL
+), l AS (
+    SELECT *, lag(current_revenue) OVER (
+        PARTITION BY store_id, supplier_id ORDER BY year NULLS FIRST, month NULLS FIRST) AS previous_revenue
+    FROM m
+)
+SELECT *, {_pct('current_revenue', 'previous_revenue')} AS revenue_volatility FROM l
+"""
+)
+
+PRODUCT_AFFINITY_SQL = (
+    _STAR
+    + """
+, items AS (SELECT order_id, product_id, count(*) AS n FROM f GROUP BY ALL),
+pairs AS (
+    SELECT a.product_id AS product1_id, b.product_id AS product2_id, sum(a.n * b.n)::BIGINT AS purchase_count
+    FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY ALL ORDER BY purchase_count DESC, product1_id, product2_id LIMIT 5
+)
+SELECT product1_id, p1.product_name AS product1_name, product2_id, p2.product_name AS product2_name, purchase_count
+FROM pairs JOIN dim_product p1 ON p1.product_id = product1_id JOIN dim_product p2 ON p2.product_id = product2_id
+"""
+)
+
+YEARLY_REVENUE_ROLLUP_SQL = (
+    _STAR
+    + f"""
+, g AS (
+    SELECT s.store_name, u.supplier_name, p.product_name, yr AS year,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS total_revenue, sum(quantity_ordered)::BIGINT AS total_units_sold
+    FROM f JOIN dim_store s USING (store_id) JOIN dim_supplier u USING (supplier_id) JOIN dim_product p USING (product_id)
+    WHERE yr IS NOT NULL GROUP BY ALL
+), w AS (SELECT *, sum(total_revenue) OVER (PARTITION BY store_name, year) AS store_year FROM g)
+SELECT coalesce(store_name, 'All Stores') AS store, coalesce(supplier_name, 'All Suppliers') AS supplier,
+    coalesce(product_name, 'All Products') AS product, year, total_revenue, total_units_sold,
+    {_ratio('total_revenue', 'total_units_sold')} AS avg_price_per_unit,
+    {_ratio('total_revenue', 'store_year', 100)} AS pct_of_store_revenue
+FROM w
+"""
+)
+
+HALF_YEAR_COMPARISON_SQL = (
+    _STAR
+    + f"""
+, h AS (
+    SELECT product_id, yr AS year, CASE WHEN mon <= 6 THEN 'H1' ELSE 'H2' END AS half,
+        sum(quantity_ordered)::BIGINT AS units, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+    FROM f GROUP BY ALL
+), w AS (
+    SELECT product_id, year,
+        max(units) FILTER (WHERE half = 'H1') AS h1_units_sold, max(revenue) FILTER (WHERE half = 'H1') AS h1_revenue,
+        max(units) FILTER (WHERE half = 'H2') AS h2_units_sold, max(revenue) FILTER (WHERE half = 'H2') AS h2_revenue,
+        sum(units)::BIGINT AS yearly_units_sold, CAST(sum(revenue) AS DECIMAL(20, 2)) AS yearly_revenue
+    FROM h GROUP BY ALL
+)
+SELECT product_id, p.product_name, p.product_price AS current_price, year,
+    h1_units_sold, h1_revenue, {_ratio('h1_revenue', 'h1_units_sold')} AS h1_avg_price,
+    h2_units_sold, h2_revenue, {_ratio('h2_revenue', 'h2_units_sold')} AS h2_avg_price,
+    yearly_units_sold, yearly_revenue, {_ratio('yearly_revenue', 'yearly_units_sold')} AS yearly_avg_price,
+    {_pct('h2_units_sold', 'h1_units_sold')} AS units_growth_pct,
+    {_pct('h2_revenue', 'h1_revenue')} AS revenue_growth_pct
+FROM w JOIN dim_product p USING (product_id)
+"""
+)
+
+STORE_QUARTERLY_SALES_SQL = (
+    _STAR
+    + f"""
+, g AS (
+    SELECT store_id, s.store_name, yr AS year, coalesce(qtr, 4) AS quarter,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS quarterly_revenue, sum(quantity_ordered)::BIGINT AS units_sold,
+        count(DISTINCT customer_id)::BIGINT AS unique_customers, count(DISTINCT product_id)::BIGINT AS unique_products,
+        count(DISTINCT order_id)::BIGINT AS total_transactions
+    FROM f JOIN dim_store s USING (store_id) GROUP BY ALL
+), w AS (
+    SELECT *,
+        lag(quarterly_revenue, 1) OVER (PARTITION BY store_id ORDER BY year NULLS FIRST, quarter) AS prev1,
+        lag(quarterly_revenue, 4) OVER (PARTITION BY store_id ORDER BY year NULLS FIRST, quarter) AS prev4,
+        CAST(rank() OVER (PARTITION BY year, quarter ORDER BY quarterly_revenue DESC) AS INTEGER) AS revenue_rank,
+        CAST(rank() OVER (PARTITION BY year, quarter ORDER BY unique_customers DESC) AS INTEGER) AS customer_rank,
+        CAST(sum(quarterly_revenue) OVER (PARTITION BY store_id, year ORDER BY quarter) AS DECIMAL(20, 2)) AS ytd_revenue,
+        sum(units_sold) OVER (PARTITION BY store_id, year ORDER BY quarter)::BIGINT AS ytd_units
+    FROM g
+)
+SELECT store_id, store_name, year, quarter, quarterly_revenue, units_sold, unique_customers, unique_products,
+    total_transactions,
+    {_ratio('quarterly_revenue', 'units_sold')} AS avg_unit_price,
+    {_ratio('quarterly_revenue', 'unique_customers')} AS avg_customer_spend,
+    {_ratio('quarterly_revenue', 'total_transactions')} AS avg_transaction_value,
+    {_ratio('units_sold', 'total_transactions')} AS avg_units_per_transaction,
+    {_pct('quarterly_revenue', 'prev1')} AS revenue_growth_pct,
+    {_pct('quarterly_revenue', 'prev4')} AS yoy_growth_pct,
+    revenue_rank, customer_rank, ytd_revenue, ytd_units
+FROM w
+"""
+)
+
+STORE_DAILY_REVENUE_SQL = (
+    _STAR
+    + """
+SELECT store_id, order_date, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+    sum(quantity_ordered)::BIGINT AS units, count(*)::BIGINT AS lines,
+    count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT customer_id)::BIGINT AS customers
+FROM f GROUP BY ALL
+"""
+)
+
+STORE_MONTHLY_YTD_SQL = (
+    _STAR
+    + """
+, m AS (
+    SELECT store_id, yr AS year, mon AS month, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+        sum(quantity_ordered)::BIGINT AS units
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(sum(revenue) OVER (PARTITION BY store_id, year ORDER BY month) AS DECIMAL(20, 2)) AS ytd_revenue,
+    sum(units) OVER (PARTITION BY store_id, year ORDER BY month)::BIGINT AS ytd_units
+FROM m
+"""
+)
+
+PRODUCT_MONTHLY_RANK_SQL = (
+    _STAR
+    + """
+, m AS (
+    SELECT store_id, yr AS year, mon AS month, product_id, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+        sum(quantity_ordered)::BIGINT AS units
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), r AS (
+    SELECT *, CAST(rank() OVER (PARTITION BY store_id, year, month ORDER BY revenue DESC) AS INTEGER) AS revenue_rank
+    FROM m
+)
+SELECT store_id, year, month, product_id, p.product_name, revenue, units, revenue_rank
+FROM r JOIN dim_product p USING (product_id) WHERE revenue_rank <= 10
+"""
+)
+
+SUPPLIER_SHARE_OF_STORE_SQL = (
+    _STAR
+    + f"""
+, m AS (
+    SELECT store_id, yr AS year, supplier_id, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (SELECT *, sum(revenue) OVER (PARTITION BY store_id, year) AS total FROM m)
+SELECT store_id, year, supplier_id, u.supplier_name, revenue, {_ratio('revenue', 'total', 100)} AS pct_of_store_year
+FROM w JOIN dim_supplier u USING (supplier_id)
+"""
+)
+
+GENDER_REVENUE_BY_STORE_QUARTER_SQL = (
+    _STAR
+    + f"""
+, g AS (
+    SELECT store_id, yr AS year, qtr AS quarter,
+        CASE WHEN lower(trim(c.gender)) IN ('female', 'f') THEN 'Female'
+             WHEN lower(trim(c.gender)) IN ('male', 'm') THEN 'Male' ELSE 'Unknown' END AS gender_group,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue, sum(quantity_ordered)::BIGINT AS units,
+        count(DISTINCT customer_id)::BIGINT AS customers
+    FROM f JOIN dim_customer c USING (customer_id) WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (SELECT *, sum(revenue) OVER (PARTITION BY store_id, year, quarter) AS total FROM g)
+SELECT store_id, year, quarter, gender_group, revenue, units, customers,
+    {_ratio('revenue', 'total', 100)} AS pct_of_store_quarter
+FROM w
+"""
+)
+
+TOP_CUSTOMERS_BY_STORE_SQL = (
+    _STAR
+    + """
+, m AS (
+    SELECT store_id, customer_id, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+        count(DISTINCT order_id)::BIGINT AS orders, sum(quantity_ordered)::BIGINT AS units
+    FROM f GROUP BY ALL
+), r AS (SELECT *, CAST(rank() OVER (PARTITION BY store_id ORDER BY revenue DESC) AS INTEGER) AS revenue_rank FROM m)
+SELECT store_id, customer_id, c.customer_name, revenue, orders, units, revenue_rank
+FROM r JOIN dim_customer c USING (customer_id) WHERE revenue_rank <= 10
+"""
+)
+
+CUSTOMER_QUARTERLY_SPEND_GROWTH_SQL = (
+    _STAR
+    + f"""
+, q AS (
+    SELECT customer_id, yr AS year, qtr AS quarter, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+        count(DISTINCT order_id)::BIGINT AS orders
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), l AS (SELECT *, lag(revenue) OVER (PARTITION BY customer_id ORDER BY year, quarter) AS previous_revenue FROM q)
+SELECT *, {_pct('revenue', 'previous_revenue')} AS growth_pct FROM l
+"""
+)
+
+BASKET_SIZE_DISTRIBUTION_SQL = (
+    _STAR
+    + f"""
+, o AS (SELECT order_id, count(*) AS lines, sum(quantity_ordered) AS units, sum(total_sales) AS revenue FROM f GROUP BY ALL),
+s AS (
+    SELECT lines::BIGINT AS lines, count(*)::BIGINT AS orders, sum(units)::BIGINT AS total_units,
+        CAST(sum(revenue) AS DECIMAL(20, 2)) AS total_revenue
+    FROM o GROUP BY ALL
+), w AS (SELECT *, sum(orders) OVER () AS all_orders FROM s)
+SELECT lines, orders, total_units, total_revenue, {_ratio('total_revenue', 'orders')} AS avg_order_value,
+    {_ratio('orders', 'all_orders', 100)} AS share_of_orders
+FROM w
+"""
+)
+
+STORE_DAY_TYPE_SPLIT_SQL = (
+    _STAR
+    + f"""
+, g AS (
+    SELECT store_id, yr AS year, mon AS month,
+        CASE WHEN dayofweek(order_date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue, sum(quantity_ordered)::BIGINT AS units,
+        count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT order_date)::BIGINT AS days
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (SELECT *, sum(revenue) OVER (PARTITION BY store_id, year, month) AS total FROM g)
+SELECT store_id, year, month, day_type, revenue, units, orders, days,
+    {_ratio('revenue', 'total', 100)} AS pct_of_store_month
+FROM w
+"""
+)
+
+SEASONAL_STORE_REVENUE_SQL = (
+    _STAR
+    + f"""
+, g AS (
+    SELECT store_id, yr AS year,
+        CASE WHEN mon IN (3, 4, 5) THEN 'Spring' WHEN mon IN (6, 7, 8) THEN 'Summer'
+             WHEN mon IN (9, 10, 11) THEN 'Fall' ELSE 'Winter' END AS season,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue, sum(quantity_ordered)::BIGINT AS units,
+        count(DISTINCT order_id)::BIGINT AS orders
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (SELECT *, sum(revenue) OVER (PARTITION BY store_id, year) AS total FROM g)
+SELECT store_id, year, season, revenue, units, orders, {_ratio('revenue', 'total', 100)} AS pct_of_store_year
+FROM w
+"""
+)
+
+STORE_HALF_YEAR_COMPARISON_SQL = (
+    _STAR
+    + f"""
+, h AS (
+    SELECT store_id, yr AS year, CASE WHEN mon <= 6 THEN 'H1' ELSE 'H2' END AS half,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue, sum(quantity_ordered)::BIGINT AS units
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (
+    SELECT store_id, year,
+        max(revenue) FILTER (WHERE half = 'H1') AS h1_revenue, max(revenue) FILTER (WHERE half = 'H2') AS h2_revenue,
+        max(units) FILTER (WHERE half = 'H1') AS h1_units, max(units) FILTER (WHERE half = 'H2') AS h2_units
+    FROM h GROUP BY ALL
+)
+SELECT *, {_pct('h2_revenue', 'h1_revenue')} AS revenue_growth_pct, {_pct('h2_units', 'h1_units')} AS units_growth_pct
+FROM w
+"""
+)
+
+STORE_QUARTER_PIVOT_SQL = (
+    _STAR
+    + """
+, q AS (
+    SELECT store_id, yr AS year, qtr AS quarter, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+)
+SELECT store_id, s.store_name, year,
+    max(revenue) FILTER (WHERE quarter = 1) AS q1_revenue, max(revenue) FILTER (WHERE quarter = 2) AS q2_revenue,
+    max(revenue) FILTER (WHERE quarter = 3) AS q3_revenue, max(revenue) FILTER (WHERE quarter = 4) AS q4_revenue,
+    CAST(sum(revenue) AS DECIMAL(20, 2)) AS year_revenue
+FROM q JOIN dim_store s USING (store_id) GROUP BY ALL
+"""
+)
+
+NEW_VS_RETURNING_CUSTOMERS_SQL = (
+    _STAR
+    + """
+, m AS (
+    SELECT store_id, customer_id, yr AS year, mon AS month, sum(total_sales) AS revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), firsts AS (
+    SELECT store_id, customer_id, min(order_date) AS first_date FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), flagged AS (
+    SELECT m.*, (year = year(first_date) AND month = month(first_date)) AS is_new
+    FROM m JOIN firsts USING (store_id, customer_id)
+)
+SELECT store_id, year, month,
+    count(*) FILTER (WHERE is_new)::BIGINT AS new_customers,
+    count(*) FILTER (WHERE NOT is_new)::BIGINT AS returning_customers,
+    CAST(coalesce(sum(revenue) FILTER (WHERE is_new), 0) AS DECIMAL(20, 2)) AS new_revenue,
+    CAST(coalesce(sum(revenue) FILTER (WHERE NOT is_new), 0) AS DECIMAL(20, 2)) AS returning_revenue
+FROM flagged GROUP BY ALL
+"""
+)
+
+CUSTOMER_RFM_SQL = (
+    _STAR
+    + """
+, d AS (SELECT * FROM f WHERE order_date IS NOT NULL),
+as_of AS (SELECT max(order_date) AS as_of FROM d)
+SELECT customer_id, c.customer_name, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+    CAST(datediff('day', max(order_date), (SELECT as_of FROM as_of)) AS INTEGER) AS recency_days,
+    count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT order_date)::BIGINT AS active_days,
+    CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue, sum(quantity_ordered)::BIGINT AS units
+FROM d JOIN dim_customer c USING (customer_id) GROUP BY customer_id, c.customer_name
+"""
+)
+
+STORE_MONTH_YOY_CALENDAR_SQL = (
+    _STAR
+    + f"""
+, m AS (
+    SELECT store_id, yr AS year, mon AS month, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+)
+SELECT a.store_id, a.year, a.month, a.revenue, b.revenue AS prior_year_revenue,
+    {_pct('a.revenue', 'b.revenue')} AS yoy_pct
+FROM m a LEFT JOIN m b ON b.store_id = a.store_id AND b.year = a.year - 1 AND b.month = a.month
+"""
+)
+
+PRODUCT_LIFECYCLE_SQL = (
+    _STAR
+    + """
+SELECT product_id, p.product_name, min(order_date) AS first_sale_date, max(order_date) AS last_sale_date,
+    count(DISTINCT order_date)::BIGINT AS active_days,
+    CAST(datediff('day', min(order_date), max(order_date)) + 1 AS INTEGER) AS span_days,
+    count(DISTINCT order_id)::BIGINT AS orders, sum(quantity_ordered)::BIGINT AS total_units,
+    CAST(sum(total_sales) AS DECIMAL(20, 2)) AS total_revenue
+FROM f JOIN dim_product p USING (product_id) GROUP BY product_id, p.product_name
+"""
+)
+
+ROLLUP_REVENUE_TOTALS_SQL = (
+    _STAR
+    + """
+, named AS (
+    SELECT s.store_name, u.supplier_name, p.product_name, yr AS year, total_sales, quantity_ordered
+    FROM f JOIN dim_store s USING (store_id) JOIN dim_supplier u USING (supplier_id) JOIN dim_product p USING (product_id)
+)
+SELECT store_name, supplier_name, product_name, year,
+    CAST(grouping(store_name) + grouping(supplier_name) + grouping(product_name) + grouping(year) AS INTEGER) AS level,
+    CAST(sum(total_sales) AS DECIMAL(20, 2)) AS total_revenue, sum(quantity_ordered)::BIGINT AS total_units,
+    count(*)::BIGINT AS fact_rows
+FROM named GROUP BY ROLLUP (store_name, supplier_name, product_name, year)
+"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
-    return {}
+    return {
+        "load_products": LOAD_PRODUCTS_SQL,
+        "load_customers": LOAD_CUSTOMERS_SQL,
+        "conform_transactions": CONFORM_TRANSACTIONS_SQL,
+        "enrich_transactions": ENRICH_TRANSACTIONS_SQL,
+        "dedup_transaction_feed": DEDUP_TRANSACTION_FEED_SQL,
+        "price_parse_failures": PRICE_PARSE_FAILURES_SQL,
+        "audit_product_keys": AUDIT_PRODUCT_KEYS_SQL,
+        "audit_customer_keys": AUDIT_CUSTOMER_KEYS_SQL,
+        "audit_order_keys": AUDIT_ORDER_KEYS_SQL,
+        "unmatched_transaction_keys": UNMATCHED_TRANSACTION_KEYS_SQL,
+        "unsold_products": UNSOLD_PRODUCTS_SQL,
+        "inactive_customers": INACTIVE_CUSTOMERS_SQL,
+        "feed_latency_by_day": FEED_LATENCY_BY_DAY_SQL,
+        "build_dim_customer": BUILD_DIM_CUSTOMER_SQL,
+        "build_dim_product": BUILD_DIM_PRODUCT_SQL,
+        "build_dim_supplier": BUILD_DIM_SUPPLIER_SQL,
+        "build_dim_store": BUILD_DIM_STORE_SQL,
+        "build_dim_time": BUILD_DIM_TIME_SQL,
+        "audit_dimension_conflicts": AUDIT_DIMENSION_CONFLICTS_SQL,
+        "audit_star_foreign_keys": AUDIT_STAR_FOREIGN_KEYS_SQL,
+        "top_products_by_day_type": TOP_PRODUCTS_BY_DAY_TYPE_SQL,
+        "store_quarterly_growth": STORE_QUARTERLY_GROWTH_SQL,
+        "supplier_contribution": SUPPLIER_CONTRIBUTION_SQL,
+        "seasonal_product_sales": SEASONAL_PRODUCT_SALES_SQL,
+        "monthly_revenue_volatility": MONTHLY_REVENUE_VOLATILITY_SQL,
+        "product_affinity": PRODUCT_AFFINITY_SQL,
+        "yearly_revenue_rollup": YEARLY_REVENUE_ROLLUP_SQL,
+        "half_year_comparison": HALF_YEAR_COMPARISON_SQL,
+        "store_quarterly_sales": STORE_QUARTERLY_SALES_SQL,
+        "store_daily_revenue": STORE_DAILY_REVENUE_SQL,
+        "store_monthly_ytd": STORE_MONTHLY_YTD_SQL,
+        "product_monthly_rank": PRODUCT_MONTHLY_RANK_SQL,
+        "supplier_share_of_store": SUPPLIER_SHARE_OF_STORE_SQL,
+        "gender_revenue_by_store_quarter": GENDER_REVENUE_BY_STORE_QUARTER_SQL,
+        "top_customers_by_store": TOP_CUSTOMERS_BY_STORE_SQL,
+        "customer_quarterly_spend_growth": CUSTOMER_QUARTERLY_SPEND_GROWTH_SQL,
+        "basket_size_distribution": BASKET_SIZE_DISTRIBUTION_SQL,
+        "store_day_type_split": STORE_DAY_TYPE_SPLIT_SQL,
+        "seasonal_store_revenue": SEASONAL_STORE_REVENUE_SQL,
+        "store_half_year_comparison": STORE_HALF_YEAR_COMPARISON_SQL,
+        "store_quarter_pivot": STORE_QUARTER_PIVOT_SQL,
+        "new_vs_returning_customers": NEW_VS_RETURNING_CUSTOMERS_SQL,
+        "customer_rfm": CUSTOMER_RFM_SQL,
+        "store_month_yoy_calendar": STORE_MONTH_YOY_CALENDAR_SQL,
+        "product_lifecycle": PRODUCT_LIFECYCLE_SQL,
+        "rollup_revenue_totals": ROLLUP_REVENUE_TOTALS_SQL,
+    }
