@@ -676,6 +676,345 @@ FROM named GROUP BY ROLLUP (store_name, supplier_name, product_name, year)
 )
 
 
+_PRODUCT_DAY_STATS = r"""
+, daily AS (
+    SELECT product_id, order_date, sum(quantity_ordered)::BIGINT AS daily_units,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS daily_revenue
+    FROM f GROUP BY ALL
+), st AS (
+    SELECT *, count(*) OVER w AS n,
+        sum(CAST(daily_units AS HUGEINT)) OVER w AS su, sum(CAST(daily_units AS HUGEINT) * daily_units) OVER w AS qu,
+        sum(CAST(daily_revenue * 100 AS HUGEINT)) OVER w AS sr,
+        sum(CAST(daily_revenue * 100 AS HUGEINT) * CAST(daily_revenue * 100 AS HUGEINT)) OVER w AS qr
+    FROM daily WINDOW w AS (PARTITION BY product_id)
+), sc AS (
+    SELECT *,
+        CAST(su AS DOUBLE) / n AS mean_units, sqrt(CAST(n * qu - su * su AS DOUBLE)) / n AS sd_units,
+        CAST(sr AS DOUBLE) / 100.0 / n AS mean_revenue,
+        sqrt(CAST(n * qr - sr * sr AS DOUBLE) / 10000.0) / n AS sd_revenue,
+        CASE WHEN n * qu - su * su = 0 THEN NULL
+             ELSE CAST(n * daily_units - su AS DOUBLE) / sqrt(CAST(n * qu - su * su AS DOUBLE)) END AS uz,
+        CASE WHEN n * qr - sr * sr = 0 THEN NULL
+             ELSE (CAST(n * CAST(daily_revenue * 100 AS HUGEINT) - sr AS DOUBLE) / 100.0)
+                  / sqrt(CAST(n * qr - sr * sr AS DOUBLE) / 10000.0) END AS rz
+    FROM st
+)"""
+
+DAILY_PRODUCT_SCORES_SQL = (
+    _STAR
+    + _PRODUCT_DAY_STATS
+    + """
+SELECT product_id, order_date, daily_units, daily_revenue, n::BIGINT AS days, mean_units, sd_units,
+    mean_revenue, sd_revenue, uz AS units_z_score, rz AS revenue_z_score
+FROM sc
+"""
+)
+
+DAILY_SALES_SPIKES_SQL = (
+    _STAR
+    + _PRODUCT_DAY_STATS
+    + f"""
+, r AS (
+    SELECT product_id, order_date, daily_units, daily_revenue,
+        {_ratio('su', 'n')} AS avg_daily_units,
+        {_ratio('sr / 100', 'n')} AS avg_daily_revenue,
+        round(uz, 2) AS units_z_score, round(rz, 2) AS revenue_z_score,
+        {_ratio('n * daily_units - su', 'su', 100)} AS units_pct_above_avg,
+        {_ratio('n * CAST(daily_revenue * 100 AS HUGEINT) - sr', 'sr', 100)} AS revenue_pct_above_avg
+    FROM sc
+)
+SELECT order_date, p.product_name, daily_units, daily_revenue, avg_daily_units, avg_daily_revenue,
+    units_z_score, revenue_z_score, units_pct_above_avg, revenue_pct_above_avg,
+    CASE WHEN units_z_score >= 3 AND revenue_z_score >= 3 THEN 'CRITICAL SPIKE'
+         WHEN units_z_score >= 2 AND revenue_z_score >= 2 THEN 'HIGH SPIKE' ELSE 'MODERATE SPIKE' END AS spike_category,
+    CASE WHEN units_pct_above_avg > revenue_pct_above_avg + 10 THEN 'Possible Discount Event'
+         WHEN revenue_pct_above_avg > units_pct_above_avg + 10 THEN 'Possible Premium Sales'
+         ELSE 'Normal Price Range' END AS price_pattern
+FROM r JOIN dim_product p USING (product_id)
+WHERE units_z_score >= 1.5 OR revenue_z_score >= 1.5
+"""
+)
+
+STORE_DAILY_SPIKES_SQL = (
+    _STAR
+    + """
+, daily AS (
+    SELECT store_id, order_date, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS daily_revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), st AS (
+    SELECT *, CAST(daily_revenue * 100 AS HUGEINT) AS x, count(*) OVER w AS n,
+        sum(CAST(daily_revenue * 100 AS HUGEINT)) OVER w AS s,
+        sum(CAST(daily_revenue * 100 AS HUGEINT) * CAST(daily_revenue * 100 AS HUGEINT)) OVER w AS q
+    FROM daily WINDOW w AS (PARTITION BY store_id)
+), z AS (
+    SELECT *, CAST(s AS DOUBLE) / 100.0 / n AS mean_revenue,
+        round(CASE WHEN n * q - s * s = 0 THEN NULL
+                   ELSE (CAST(n * x - s AS DOUBLE) / 100.0) / sqrt(CAST(n * q - s * s AS DOUBLE) / 10000.0) END, 2)
+            AS z_score
+    FROM st
+)
+SELECT store_id, order_date, daily_revenue, mean_revenue, z_score,
+    CASE WHEN z_score >= 3 THEN 'CRITICAL SPIKE' WHEN z_score >= 2 THEN 'HIGH SPIKE' ELSE 'MODERATE SPIKE' END
+        AS spike_category
+FROM z WHERE z_score >= 1.5
+"""
+)
+
+STORE_SUPPLIER_REVENUE_STDDEV_SQL = (
+    _STAR
+    + """
+, m AS (
+    SELECT store_id, supplier_id, yr, mon, CAST(sum(total_sales) * 100 AS HUGEINT) AS x
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), s AS (
+    SELECT store_id, supplier_id, count(*) AS n, sum(x) AS s, sum(x * x) AS q FROM m GROUP BY ALL
+), r AS (
+    SELECT store_id, supplier_id, n::BIGINT AS months, CAST(s AS DOUBLE) / 100.0 / n AS mean_monthly_revenue,
+        sqrt(CAST(n * q - s * s AS DOUBLE) / 10000.0) / n AS stddev_monthly_revenue, s
+    FROM s
+)
+SELECT store_id, supplier_id, months, mean_monthly_revenue, stddev_monthly_revenue,
+    CASE WHEN s = 0 THEN NULL ELSE stddev_monthly_revenue / mean_monthly_revenue END AS cv
+FROM r
+"""
+)
+
+PRODUCT_PAIR_LIFT_SQL = (
+    _STAR
+    + """
+, items AS (SELECT DISTINCT order_id, product_id FROM f),
+n AS (SELECT CAST(count(DISTINCT order_id) AS DOUBLE) AS n FROM f),
+per AS (SELECT product_id, count(*)::BIGINT AS orders FROM items GROUP BY ALL),
+pairs AS (
+    SELECT a.product_id AS product1_id, b.product_id AS product2_id, count(*)::BIGINT AS pair_orders
+    FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY ALL HAVING count(*) >= 20
+)
+SELECT product1_id, product2_id, pair_orders, p1.orders AS product1_orders, p2.orders AS product2_orders,
+    CAST(pair_orders AS DOUBLE) / (SELECT n FROM n) AS support,
+    CAST(pair_orders AS DOUBLE) / p1.orders AS confidence_1_2,
+    CAST(pair_orders AS DOUBLE) / p2.orders AS confidence_2_1,
+    CAST(pair_orders AS DOUBLE) * (SELECT n FROM n) / (CAST(p1.orders AS DOUBLE) * p2.orders) AS lift
+FROM pairs JOIN per p1 ON p1.product_id = product1_id JOIN per p2 ON p2.product_id = product2_id
+"""
+)
+
+_DELIVERY_LINES = r"""
+lines AS (
+    SELECT file_name, line_no,
+        regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS text,
+        regexp_extract(file_name, '[^/]*$', 0) AS base
+    FROM csv_lines
+)"""
+
+# One CSV field: quoted with doubled quotes inside, unquoted not starting with a quote, or empty.
+_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+
+
+def _csv_master_sql(kind: str, names: list[str], ids: list[str]) -> str:
+    n = len(names)
+    cols = []
+    for i, name in enumerate(names, start=1):
+        field = f"fields[{i}]"
+        if name in ids:
+            cols.append(
+                f"CASE WHEN regexp_full_match({field}, '-?[0-9]+') THEN TRY_CAST({field} AS BIGINT) END AS {name}"
+            )
+        else:
+            cols.append(f"{field} AS {name}")
+    id_checks = " AND ".join(f"{name} IS NOT NULL" for name in ids)
+    return (
+        "WITH "
+        + _DELIVERY_LINES
+        + f""",
+kept AS (
+    SELECT * FROM lines WHERE starts_with(base, '{kind}_') AND line_no <> 1 AND text <> ''
+      AND regexp_full_match(text, '{_CSV_FIELD}(?:,{_CSV_FIELD})*')
+),
+split AS (
+    SELECT file_name, line_no, list_transform(
+        regexp_extract_all(text, '(?:^|,)({_CSV_FIELD})', 1),
+        lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"')
+                  WHEN x = '' OR x = '\\N' THEN NULL ELSE x END) AS fields
+    FROM kept
+),
+typed AS (SELECT file_name, line_no, {", ".join(cols)} FROM split WHERE len(fields) = {n})
+SELECT * FROM typed WHERE {id_checks}
+"""
+    )
+
+
+READ_PRODUCT_CSV_FILES_SQL = _csv_master_sql(
+    "products",
+    ["product_id", "product_name", "product_price", "supplier_name", "store_id", "store_name", "supplier_id"],
+    ["product_id", "store_id", "supplier_id"],
+)
+READ_CUSTOMER_CSV_FILES_SQL = _csv_master_sql("customers", ["customer_id", "customer_name", "gender"], ["customer_id"])
+
+READ_TRANSACTION_CSV_FILES_SQL = (
+    "WITH "
+    + _DELIVERY_LINES
+    + r""",
+kept AS (
+    SELECT file_name, line_no, string_split(text, ',') AS f FROM lines
+    WHERE starts_with(base, 'transactions_') AND line_no <> 1 AND text <> ''
+),
+raw AS (
+    SELECT file_name, line_no, nullif(f[1], '') AS order_id, nullif(f[2], '') AS order_date,
+        nullif(f[3], '') AS product_id, nullif(f[4], '') AS quantity_ordered, nullif(f[5], '') AS customer_id,
+        nullif(f[6], '') AS time_id
+    FROM kept WHERE len(f) >= 6
+),
+ids_ok AS (
+    SELECT * FROM raw
+    WHERE (order_id IS NULL OR regexp_full_match(order_id, '-?[0-9]+'))
+      AND (product_id IS NULL OR regexp_full_match(product_id, '-?[0-9]+'))
+      AND (customer_id IS NULL OR regexp_full_match(customer_id, '-?[0-9]+'))
+      AND (time_id IS NULL OR regexp_full_match(time_id, '-?[0-9]+'))
+),
+parsed AS (
+    SELECT file_name, line_no, TRY_CAST(order_id AS BIGINT) AS order_id, order_date AS raw_date,
+        CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+             THEN TRY_CAST(substr(order_date, 1, 10) AS DATE) END AS order_date,
+        TRY_CAST(product_id AS BIGINT) AS product_id,
+        regexp_replace(quantity_ordered, '^\s+|\s+$', '', 'g') AS q,
+        TRY_CAST(customer_id AS BIGINT) AS customer_id, TRY_CAST(time_id AS BIGINT) AS time_id
+    FROM ids_ok
+)
+SELECT file_name, line_no, order_id, order_date, product_id, CAST(q AS INTEGER) AS quantity_ordered, customer_id, time_id
+FROM parsed
+WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL AND time_id IS NOT NULL
+  AND regexp_full_match(coalesce(q, ''), '-?[0-9]+') AND TRY_CAST(q AS INTEGER) IS NOT NULL
+  AND (raw_date IS NULL OR order_date IS NOT NULL)
+"""
+)
+
+
+def _delivered_products_sql() -> str:
+    body = READ_PRODUCT_CSV_FILES_SQL.split("WITH ", 1)[1]
+    body = body[: body.rfind("\nSELECT * FROM typed")]
+    return body + r""",
+delivered AS (SELECT * FROM typed WHERE product_id IS NOT NULL AND store_id IS NOT NULL AND supplier_id IS NOT NULL),
+d_text AS (
+    SELECT *, regexp_replace(regexp_replace(product_price, '\$', '', 'g'), '^\s+|\s+$', '', 'g') AS t FROM delivered
+),
+d_parts AS (
+    SELECT *, regexp_full_match(coalesce(t, ''), '[+-]?[0-9]+(\.[0-9]+)?') AS ok,
+        CASE WHEN starts_with(t, '-') THEN -1 ELSE 1 END AS sgn,
+        regexp_extract(t, '^[+-]?([0-9]+)', 1) AS whole, regexp_extract(t, '\.([0-9]+)$', 1) AS frac
+    FROM d_text
+),
+d_cents AS (
+    SELECT *, CASE WHEN ok THEN TRY_CAST(ltrim(whole, '0') || '0' AS HUGEINT) // 10 * 100
+        + CAST(rpad(substr(frac, 1, 2), 2, '0') AS INTEGER)
+        + CASE WHEN substr(frac, 3, 1) >= '5' THEN 1 ELSE 0 END END AS cents
+    FROM d_parts
+),
+d_valid AS (
+    SELECT file_name, line_no, regexp_extract(file_name, '_([0-9]{8})_[^/]*$', 1) AS file_day, product_id, product_name,
+        CAST(CAST(sgn * cents AS DECIMAL(12, 0)) * 0.01 AS DECIMAL(10, 2)) AS product_price,
+        supplier_name, store_id, store_name, supplier_id
+    FROM d_cents WHERE cents IS NOT NULL AND cents <= 9999999999
+)"""
+
+
+UPSERT_PRODUCT_MASTER_SQL = (
+    _with(CLEAN_MASTERS_SQL, _delivered_products_sql())
+    + """
+, last_rows AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY file_day DESC, file_name DESC, line_no DESC) AS rn
+        FROM d_valid) WHERE rn = 1
+)
+SELECT product_id, product_name, product_price, supplier_name, store_id, store_name, supplier_id FROM products
+WHERE product_id NOT IN (SELECT product_id FROM last_rows)
+UNION ALL
+SELECT product_id, product_name, product_price, supplier_name, store_id, store_name, supplier_id FROM last_rows
+"""
+)
+
+PRODUCT_PRICE_CHANGES_SQL = (
+    _with(CLEAN_MASTERS_SQL, _delivered_products_sql())
+    + f"""
+, seq AS (
+    SELECT d.product_id, d.file_name, d.line_no, d.product_price AS new_price,
+        lag(d.product_price) OVER (PARTITION BY d.product_id ORDER BY file_day, d.file_name, d.line_no) AS prev,
+        row_number() OVER (PARTITION BY d.product_id ORDER BY file_day, d.file_name, d.line_no) AS rn,
+        m.product_price AS master_price
+    FROM d_valid d LEFT JOIN products m ON m.product_id = d.product_id
+), o AS (SELECT *, CASE WHEN rn = 1 THEN master_price ELSE prev END AS old_price FROM seq)
+SELECT product_id, file_name, line_no, old_price, new_price, {_pct('new_price', 'old_price')} AS change_pct
+FROM o WHERE old_price IS DISTINCT FROM new_price
+"""
+)
+
+
+def _delivered_customers_sql() -> str:
+    body = READ_CUSTOMER_CSV_FILES_SQL.split("WITH ", 1)[1]
+    body = body[: body.rfind("\nSELECT * FROM typed")]
+    return body + r""",
+c_delivered AS (
+    SELECT *, regexp_extract(file_name, '_([0-9]{8})_[^/]*$', 1) AS file_day FROM typed WHERE customer_id IS NOT NULL
+)"""
+
+
+UPSERT_CUSTOMER_MASTER_SQL = (
+    _with(CLEAN_MASTERS_SQL, _delivered_customers_sql())
+    + """
+, last_rows AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY file_day DESC, file_name DESC, line_no DESC) AS rn
+        FROM c_delivered) WHERE rn = 1
+)
+SELECT customer_id, customer_name, gender FROM customers WHERE customer_id NOT IN (SELECT customer_id FROM last_rows)
+UNION ALL
+SELECT customer_id, customer_name, gender FROM last_rows
+"""
+)
+
+STREAM_DEDUP_TRANSACTIONS_SQL = """
+SELECT order_id, order_date, product_id, quantity_ordered, customer_id, time_id, received_at FROM (
+    SELECT *, lag(received_at) OVER (
+        PARTITION BY order_id, order_date, product_id, quantity_ordered, customer_id, time_id ORDER BY received_at) AS prev
+    FROM transaction_feed)
+WHERE prev IS NULL OR received_at - prev > INTERVAL 14 DAY
+"""
+
+_ENRICH_WITH_ARRIVAL = r"""
+enriched_t AS (
+    SELECT t.order_id, t.order_date, t.product_id, t.quantity_ordered, t.customer_id, t.received_at,
+        p.product_price, p.store_id, CAST(t.quantity_ordered * p.product_price AS DECIMAL(10, 2)) AS total_sales
+    FROM tx_valid t LEFT JOIN products p ON p.product_id = t.product_id
+)"""
+
+_STREAM_ROWS = """
+, counted AS (
+    SELECT *, received_at >= CAST(order_date + INTERVAL 4 DAY AS TIMESTAMP) AS late
+    FROM enriched_t WHERE product_price IS NOT NULL AND order_date IS NOT NULL
+)"""
+
+STREAM_STORE_DAILY_REVENUE_SQL = (
+    _with(CLEAN_MASTERS_SQL, CONFORM_SQL, _ENRICH_WITH_ARRIVAL)
+    + _STREAM_ROWS
+    + """
+SELECT store_id, order_date, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+    sum(quantity_ordered)::BIGINT AS units, count(*)::BIGINT AS lines
+FROM counted WHERE NOT late GROUP BY ALL
+"""
+)
+
+RESTATE_LATE_STORE_DAYS_SQL = (
+    _with(CLEAN_MASTERS_SQL, CONFORM_SQL, _ENRICH_WITH_ARRIVAL)
+    + _STREAM_ROWS
+    + """
+SELECT store_id, order_date, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+    sum(quantity_ordered)::BIGINT AS units, count(*)::BIGINT AS lines,
+    count(*) FILTER (WHERE late)::BIGINT AS late_lines, count(*) FILTER (WHERE late) > 0 AS restated
+FROM counted GROUP BY ALL
+"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -725,4 +1064,19 @@ def oracle_queries() -> dict[str, str]:
         "store_month_yoy_calendar": STORE_MONTH_YOY_CALENDAR_SQL,
         "product_lifecycle": PRODUCT_LIFECYCLE_SQL,
         "rollup_revenue_totals": ROLLUP_REVENUE_TOTALS_SQL,
+        "daily_product_scores": DAILY_PRODUCT_SCORES_SQL,
+        "daily_sales_spikes": DAILY_SALES_SPIKES_SQL,
+        "store_daily_spikes": STORE_DAILY_SPIKES_SQL,
+        "store_supplier_revenue_stddev": STORE_SUPPLIER_REVENUE_STDDEV_SQL,
+        "product_pair_lift": PRODUCT_PAIR_LIFT_SQL,
+        "read_product_csv_files": READ_PRODUCT_CSV_FILES_SQL,
+        "read_customer_csv_files": READ_CUSTOMER_CSV_FILES_SQL,
+        "read_transaction_csv_files": READ_TRANSACTION_CSV_FILES_SQL,
+        "upsert_product_master": UPSERT_PRODUCT_MASTER_SQL,
+        "upsert_customer_master": UPSERT_CUSTOMER_MASTER_SQL,
+        "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
+        "stream_enrich_transactions": ENRICH_TRANSACTIONS_SQL,
+        "stream_dedup_transactions": STREAM_DEDUP_TRANSACTIONS_SQL,
+        "stream_store_daily_revenue": STREAM_STORE_DAILY_REVENUE_SQL,
+        "restate_late_store_days": RESTATE_LATE_STORE_DAYS_SQL,
     }

@@ -57,7 +57,7 @@ def daily_product_scores(star: Star) -> DataFrame:
         "order_date",
         "daily_units",
         "daily_revenue",
-        F.col("days").cast("bigint").alias("days"),
+        "days",
         "mean_units",
         "sd_units",
         "mean_revenue",

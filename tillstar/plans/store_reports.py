@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions import stats
 from tillstar.functions.calendar import day_type, half_year, quarter_or_fourth, season
 from tillstar.functions.money import REVENUE
 from tillstar.functions.ratios import pct_change, ratio2, round2
@@ -148,23 +149,25 @@ def store_daily_spikes(star: Star, threshold: float = 1.5) -> DataFrame:
     """Store-days whose revenue stands far above the store's usual day (rounded z-score)."""
     daily = _dated(star).groupBy("store_id", "order_date").agg(revenue_sum().alias("daily_revenue"))
     w = Window.partitionBy("store_id")
-    value = F.col("daily_revenue").cast("double")
-    stats = daily.select(
-        "*", F.avg(value).over(w).alias("mean_revenue"), F.stddev_pop(value).over(w).alias("_sd")
+    moments = daily.select(
+        "*",
+        F.count(F.lit(1)).over(w).alias("_n"),
+        F.sum("daily_revenue").over(w).alias("_s"),
+        F.sum(stats.exact_square(F.col("daily_revenue"))).over(w).alias("_q"),
     )
-    scored = stats.withColumn(
-        "z_score", round2(F.try_divide(value - F.col("mean_revenue"), F.when(F.col("_sd") != 0, F.col("_sd"))))
-    ).where(F.col("z_score") >= threshold)
-    return scored.select(
+    n, s, q = F.col("_n"), F.col("_s"), F.col("_q")
+    scored = moments.select(
         "store_id",
         "order_date",
         "daily_revenue",
-        "mean_revenue",
-        "z_score",
-        F.when(F.col("z_score") >= 3, "CRITICAL SPIKE")
-        .when(F.col("z_score") >= 2, "HIGH SPIKE")
-        .otherwise("MODERATE SPIKE")
-        .alias("spike_category"),
+        stats.mean(n, s).alias("mean_revenue"),
+        round2(stats.z_score(F.col("daily_revenue"), n, s, q)).alias("z_score"),
+    ).where(F.col("z_score") >= threshold)
+    return scored.withColumn(
+        "spike_category",
+        F.when(F.col("z_score") >= 3, "CRITICAL SPIKE").when(F.col("z_score") >= 2, "HIGH SPIKE").otherwise(
+            "MODERATE SPIKE"
+        ),
     )
 
 
@@ -174,19 +177,23 @@ def store_supplier_revenue_stddev(star: Star) -> DataFrame:
     Months without sales are absent, not zeros.
     """
     monthly = _dated(star).groupBy("store_id", "supplier_id", "year", "month").agg(
-        F.sum("total_sales").cast("double").alias("revenue")
-    )
-    stats = monthly.groupBy("store_id", "supplier_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("months"),
-        F.avg("revenue").alias("mean_monthly_revenue"),
-        F.stddev_pop("revenue").alias("stddev_monthly_revenue"),
-    )
-    return stats.withColumn(
-        "cv",
-        F.try_divide(
-            F.col("stddev_monthly_revenue"),
-            F.when(F.col("mean_monthly_revenue") != 0, F.col("mean_monthly_revenue")),
-        ),
+        revenue_sum().alias("revenue")
+    )
+    sums = monthly.groupBy("store_id", "supplier_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("revenue").alias("_s"),
+        F.sum(stats.exact_square(F.col("revenue"))).alias("_q"),
+    )
+    n, s, q = F.col("_n"), F.col("_s"), F.col("_q")
+    mean = stats.mean(n, s)
+    sd = stats.stddev_pop(n, s, q)
+    return sums.select(
+        "store_id",
+        "supplier_id",
+        F.col("_n").cast("bigint").alias("months"),
+        mean.alias("mean_monthly_revenue"),
+        sd.alias("stddev_monthly_revenue"),
+        F.when(s != 0, sd / mean).alias("cv"),
     )
 
 
