@@ -8,7 +8,10 @@ the session has none, as in local tests.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -26,15 +29,34 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder of the cluster, or ``fallback`` where none is set."""
+    """The shared checkpoint folder of the cluster, or a fallback where none is set.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir``. A
+    session running in local mode without one gets ``fallback`` or, failing
+    that, a fresh temporary folder.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
         if fallback is None:
-            raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            fallback = tempfile.mkdtemp(prefix="tillstar-checkpoints-")
         spark.sparkContext.setCheckpointDir(fallback)
         value = fallback
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but writes columnar files in one
+    pass, so later readers prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

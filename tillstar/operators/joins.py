@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    Beyond the limit the join stays a shuffle join, which adaptive execution
-    may still turn into a broadcast, or split on skewed keys, at run time.
+    ``bounded_by`` may name a cheaper DataFrame with at least as many rows
+    (for a cleaned master, its raw feed, whose row count comes from file
+    metadata). Beyond the limit the join stays a shuffle join, which adaptive
+    execution may still turn into a broadcast, or split on skewed keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bounded_by is None else bounded_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -2,9 +2,8 @@
 
 Fact rows are the enriched rows with a known product, minus every order whose
 rows carry more than one (order date, time id) pair: such an order would give
-the one-row-per-order time dimension two rows. The check is a window over the
-order id, so the fact rows come out hash-partitioned by order, which the time
-dimension and the basket analytics reuse without another shuffle.
+the one-row-per-order time dimension two rows. Dimensions are aggregations of
+the fact rows; names are chosen by majority where a key carries several.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.enrich import ENRICHED_COLUMNS
+from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 # Keys and measures of the fact, plus the order date carried from the time
 # dimension (identical by construction) so that reports need not join it.
@@ -50,29 +50,35 @@ class FactSplit(NamedTuple):
     rejected: DataFrame
 
 
-def split_fact_rows(enriched: DataFrame) -> FactSplit:
+def conflicting_orders(candidates: DataFrame) -> DataFrame:
+    """Orders whose rows carry more than one (order date, time id) pair, NULL dates equal.
+
+    Two pairs differ exactly when the day or the time id varies within the
+    order, so min and max per order decide it. Partial aggregation collapses
+    each order map-side; only one small row per order is shuffled.
+    """
+    day = F.coalesce(F.unix_date("order_date"), F.lit(_NULL_DAY))
+    per_order = candidates.groupBy("order_id").agg(
+        F.min(day).alias("_d0"), F.max(day).alias("_d1"), F.min("time_id").alias("_t0"), F.max("time_id").alias("_t1")
+    )
+    return per_order.where((F.col("_d0") != F.col("_d1")) | (F.col("_t0") != F.col("_t1"))).select("order_id")
+
+
+def split_fact_rows(enriched: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> FactSplit:
     """Keep rows with a known product and drop orders with conflicting dates.
 
-    The date check looks at the known-product rows of each order: an order is
-    dropped when they carry more than one (order date, time id) pair, NULL
-    dates comparing equal. Two pairs differ exactly when the day or the time id
-    varies within the order, so min/max over a window decide it in one pass.
+    The date check looks at the known-product rows of each order. The set of
+    conflicting orders is broadcast after a size check and removed with an
+    anti-join, so the fact rows themselves are never shuffled for it.
     """
     known = F.col("product_price").isNotNull()
     candidates = enriched.where(known)
-    day = F.coalesce(F.unix_date("order_date"), F.lit(_NULL_DAY))
-    by_order = Window.partitionBy("order_id")
-    flagged = candidates.withColumn(
-        "reason",
-        F.when(
-            (F.min(day).over(by_order) != F.max(day).over(by_order))
-            | (F.min("time_id").over(by_order) != F.max("time_id").over(by_order)),
-            F.lit("conflicting_order_dates"),
-        ),
-    )
-    fact_rows = flagged.where(F.col("reason").isNull()).select(*ENRICHED_COLUMNS)
+    bad = broadcast_if_small(conflicting_orders(candidates), broadcast_rows)
+    fact_rows = candidates.join(bad, "order_id", "left_anti").select(*ENRICHED_COLUMNS)
     rejected = enriched.where(~known).withColumn("reason", F.lit("unknown_product")).unionByName(
-        flagged.where(F.col("reason").isNotNull())
+        candidates.join(bad, "order_id", "left_semi")
+        .select(*ENRICHED_COLUMNS)
+        .withColumn("reason", F.lit("conflicting_order_dates"))
     )
     return FactSplit(fact_rows, rejected)
 

@@ -25,6 +25,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.config import materialize
 from tillstar.operators.audits import dimension_key_problems, star_foreign_key_problems
 from tillstar.operators.cleaning import Cleaned, conform_transactions, load_customers, load_products
 from tillstar.operators.enrich import ENRICHED_COLUMNS, enrich_transactions
@@ -70,13 +71,25 @@ class WarehouseBuild:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich_transactions(
-            self.transactions.valid, self.products.valid, self.customers.valid, self.broadcast_rows
-        )
+        # A cleaned master has no more rows than its raw feed, whose count is cheap.
+        products = broadcast_if_small(self.products.valid, self.broadcast_rows, self.feeds.product_feed)
+        customers = broadcast_if_small(self.customers.valid, self.broadcast_rows, self.feeds.customer_feed)
+        return enrich_transactions(self.transactions.valid, products, customers, broadcast_rows=None)
+
+    @cached_property
+    def enriched_table(self) -> DataFrame:
+        """The enriched rows written once as Parquet under the shared checkpoint folder.
+
+        Everything downstream of enrichment (the date check, the fact rows,
+        the dimensions and the reports) reads these files, so cleaning and
+        enrichment run once per build and the lineage is cut there: a lost
+        executor recomputes from the files, not from the raw feeds.
+        """
+        return materialize(self.enriched, "enriched-sales")
 
     @cached_property
     def split(self) -> FactSplit:
-        return split_fact_rows(self.enriched)
+        return split_fact_rows(self.enriched_table, self.broadcast_rows)
 
     @cached_property
     def star(self) -> Star:

@@ -14,9 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_TABLES = ("product_feed", "customer_feed", "transaction_feed", "csv_lines")
 
 
+# Feeds that grow with the business and are worth spreading over all cores.
+LARGE_FEEDS = ("transaction_feed", "csv_lines")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer partitions than cores.
+
+    A file written as one row group is read by one task; everything before
+    the first shuffle would then run on one core. Round-robin spreading cannot
+    skew, whatever the keys. Inputs with enough partitions are left alone, so
+    a large table is never reshuffled by this.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in LARGE_FEEDS else df
 
 
 @dataclass(frozen=True)
