@@ -120,10 +120,24 @@ def load_customers(customer_feed: DataFrame) -> Cleaned:
     return Cleaned(unique, quarantine)
 
 
+# The white space trimmed around text fields: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def parse_quantity(raw: Column) -> Column:
-    """Units from text: optional minus sign and digits, surrounding white space ignored."""
-    text = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    return F.when(text.rlike(QUANTITY_PATTERN), text.try_cast("int"))
+    """Units from text: optional minus sign and digits, surrounding white space ignored.
+
+    The shape check (QUANTITY_PATTERN) is done with ``translate`` instead of a
+    regular expression, since it runs on every feed line: once the digits are
+    removed, nothing or a single leading minus sign may remain.
+    """
+    text = F.btrim(raw, F.lit(WHITE_SPACE))
+    rest = F.translate(text, "0123456789", "")
+    shaped = (F.length(text) > 0) & (
+        (rest == "") | ((rest == "-") & text.startswith("-") & (F.length(text) > 1))
+    )
+    return F.when(shaped, text.try_cast("int"))
 
 
 def conform_transactions(transaction_feed: DataFrame, keep: tuple[str, ...] = ("received_at",)) -> Cleaned:
