@@ -106,3 +106,11 @@ def test_top_k_with_ties_keeps_ties_at_the_cut(spark):
 
     got = sorted((r.g, r.v, r.rank) for r in top_k_with_ties(df, ["g"], F.col("v"), 4, "id", salts=3).collect())
     assert got == [("s", 5, 4), ("s", 5, 4), ("s", 5, 4), ("s", 7, 2), ("s", 7, 2), ("s", 9, 1), ("t", 3, 1), ("t", 3, 1)]
+
+
+def test_frequent_sets_are_the_same_with_salted_orders(star):
+    plain = sorted((tuple(r.items), r.orders) for r in baskets.frequent_product_sets(star, min_support=0.3).collect())
+    salted = sorted(
+        (tuple(r.items), r.orders) for r in baskets.frequent_product_sets(star, min_support=0.3, fanout=1).collect()
+    )
+    assert plain == salted

@@ -31,15 +31,26 @@ def order_items(fact: DataFrame) -> DataFrame:
     return fact.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def _salted(items: DataFrame, fanout: int) -> DataFrame:
-    """Add ``salts`` (1 for ordinary orders) from the order's distinct product count."""
-    big = (
+def order_salts(items: DataFrame, fanout: int) -> DataFrame:
+    """Orders with more than ``fanout`` distinct products and their salt count ``ceil(d / fanout)``.
+
+    Only large orders appear, so the result is small next to the items.
+    """
+    return (
         items.groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("_d"))
         .where(F.col("_d") > fanout)
         .select("order_id", F.ceil(F.col("_d") / F.lit(fanout)).cast("int").alias("salts"))
     )
-    return items.join(big, "order_id", "left").withColumn("salts", F.coalesce("salts", F.lit(1)))
+
+
+def _with_salts(rows: DataFrame, salts: DataFrame) -> DataFrame:
+    return rows.join(salts, "order_id", "left").withColumn("salts", F.coalesce("salts", F.lit(1)))
+
+
+def _salted(items: DataFrame, fanout: int) -> DataFrame:
+    """Add ``salts`` (1 for ordinary orders) from the order's distinct product count."""
+    return _with_salts(items, order_salts(items, fanout))
 
 
 def item_pairs(items: DataFrame, fanout: int = DEFAULT_FANOUT) -> DataFrame:
@@ -146,7 +157,8 @@ def frequent_product_sets(
     larger product of the same order, so each candidate is produced once per
     order. Counting against the threshold keeps exactly the frequent sets, and
     the loop stops at the first empty level. Each level's per-order sets are
-    checkpointed so the lineage stays short.
+    checkpointed so the lineage stays short, and large orders are salted at
+    every level as in :func:`item_pairs`.
     """
     baskets = order_items(star.fact).select("order_id", "product_id")
     n_orders = distinct_orders(star.fact)
@@ -158,6 +170,15 @@ def frequent_product_sets(
     pairs = item_pairs(kept.withColumn("lines", F.lit(1)), fanout).select(
         "order_id", F.array("product1_id", "product2_id").alias("items"), F.col("product2_id").alias("last")
     )
+    salts = order_salts(kept, fanout)
+    if checkpoint:
+        salts = salts.checkpoint()
+    # The extension side: each item of a large order is replicated once per salt.
+    extension = _with_salts(kept, salts).select(
+        "order_id",
+        F.col("product_id").alias("next"),
+        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("_salt"),
+    )
     levels = []
     contained = pairs
     size = 2
@@ -173,9 +194,12 @@ def frequent_product_sets(
         contained = contained.join(counted.select("items"), "items", "left_semi")
         if checkpoint:
             contained = contained.checkpoint()
-        extension = kept.select("order_id", F.col("product_id").alias("next"))
+        # Spread each large order's sets over its salts by a hash of the set.
+        spread_sets = _with_salts(contained, salts).withColumn(
+            "_salt", F.pmod(F.xxhash64("items"), F.col("salts")).cast("int")
+        )
         contained = (
-            contained.join(extension, "order_id")
+            spread_sets.join(extension, ["order_id", "_salt"])
             .where(F.col("next") > F.col("last"))
             .select("order_id", F.concat("items", F.array("next")).alias("items"), F.col("next").alias("last"))
         )

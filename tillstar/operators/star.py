@@ -148,7 +148,8 @@ def build_dim_time(fact_rows: DataFrame) -> DataFrame:
 class Star:
     """The star schema as DataFrames, built lazily or read from stored tables.
 
-    ``fact`` has :data:`FACT_COLUMNS`; ``sales_sk`` is not needed by reports and
+    ``fact`` has :data:`FACT_COLUMNS` (a stored fact also carries its
+    ``order_year`` partition column); ``sales_sk`` is not needed by reports and
     is only added by :func:`with_surrogate_key` when the fact is published.
     """
 

@@ -12,10 +12,22 @@ from tillstar.operators.star import Star
 
 
 def in_year(date: Column, year: int) -> Column:
-    """``year(date) == year`` written as a date range, which Parquet can prune on."""
+    """``year(date) == year`` written as a date range, which Parquet statistics can skip on."""
     return date.between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
 
 
+def fact_of_year(fact: DataFrame, year: int) -> DataFrame:
+    """Fact rows of one order year.
+
+    A stored fact is partitioned by ``order_year``; filtering on it prunes
+    whole partitions before any file is opened. The date range also skips row
+    groups, and is all there is for a fact built on the fly.
+    """
+    if "order_year" in fact.columns:
+        fact = fact.where(F.col("order_year") == year)
+    return fact.where(in_year(F.col("order_date"), year))
+
+
 def revenue_sum(col: str = "total_sales") -> Column:
     """Sum of line totals as ``decimal(20,2)``; a sum of partial sums stays exact."""
     return F.sum(col).cast(REVENUE)

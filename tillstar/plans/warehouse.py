@@ -11,7 +11,7 @@ Layout under the warehouse folder::
 
     enriched_sales/            enriched rows (the refresh appends to it)
     star/<version>/dim_*/      the five dimensions
-    star/<version>/fact_sales/ the fact, with its order date, partitioned by year
+    star/<version>/fact_sales/ the fact, with its order date, partitioned by order_year
     star/<version>/rejected_sales/  fact candidates set aside, with a reason
     star/<version>/quarantine/ feed rows that failed cleaning, as JSON with a reason
     _current                   the published version
@@ -117,7 +117,7 @@ def read_star(spark: SparkSession, warehouse_dir: str, version: str | None = Non
         return spark.read.parquet(_path(root, name))
 
     return Star(
-        fact=table("fact_sales").select(*FACT_COLUMNS),
+        fact=table("fact_sales").select(*FACT_COLUMNS, "order_year"),
         dim_customer=table("dim_customer"),
         dim_product=table("dim_product"),
         dim_supplier=table("dim_supplier"),
@@ -166,9 +166,9 @@ def _stage_audit_publish(
         df.write.parquet(_path(staging, name))
     for name in ("dim_customer", "dim_product", "dim_supplier", "dim_store", "dim_time"):
         getattr(star, name).write.parquet(_path(staging, name))
-    fact_sales.select(*FACT_SALES_COLUMNS, "order_date").withColumn("year", F.year("order_date")).write.partitionBy(
-        "year"
-    ).parquet(_path(staging, "fact_sales"))
+    fact_sales.select(*FACT_SALES_COLUMNS, "order_date").withColumn(
+        "order_year", F.year("order_date")
+    ).write.partitionBy("order_year").parquet(_path(staging, "fact_sales"))
 
     staged = read_star(spark, warehouse_dir, version)
     problems = dimension_key_problems(staged).unionByName(
@@ -276,7 +276,7 @@ def refresh_warehouse(
     max_sk = old_fact.agg(F.max("sales_sk")).first()[0] or 0
     new_fact = with_surrogate_key(new_rows.select(*FACT_COLUMNS), first_key=max_sk + 1)
     fact_sales = kept_old.unionByName(new_fact.select(*FACT_SALES_COLUMNS, "order_date"))
-    fact_sales = fact_sales.checkpoint()
+    fact_sales = materialize(fact_sales, "refreshed-fact")
 
     newly_dropped_old = spark.read.parquet(enriched_path).join(
         conflicting.join(before, "order_id", "left_anti"), "order_id", "left_semi"
