@@ -7,7 +7,7 @@ import datetime as dt
 from tests.builders import GOLDEN_TRANSACTIONS, golden_feeds, transaction_feed
 from tillstar.operators.cleaning import load_customers, load_products
 from tillstar.streaming import dedup, enrich
-from tillstar.streaming.sources import TRANSACTION_FEED_SCHEMA, read_feed_stream
+from tillstar.streaming.sources import read_feed_stream
 
 DAY = dt.timedelta(days=1)
 T0 = dt.datetime(2019, 3, 1, 12, 0)
@@ -26,7 +26,7 @@ def test_dedup_counts_the_horizon_from_the_previous_copy(spark, tmp_path):
     _arrive(spark, source, [(*line_a, T0 + 10 * DAY), (*line_b, T0 + 15 * DAY)])
     _arrive(spark, source, [(*line_a, T0 + 20 * DAY), (*line_b, T0 + 16 * DAY)])
     dedup.start_dedup_stream(read_feed_stream(spark, source, 1), out, ckpt).awaitTermination()
-    rows = sorted((r.order_id, r.received_at) for r in spark.read.schema(TRANSACTION_FEED_SCHEMA).parquet(out).collect())
+    rows = sorted((r.order_id, r.received_at) for r in dedup.read_emitted(spark, out).collect())
     assert rows == [(1, T0), (2, T0), (2, T0 + 15 * DAY)]
 
 

@@ -3,68 +3,69 @@
 Copies are rows equal in the six business columns (raw text, NULLs equal). In
 arrival order, a copy is emitted when it is the first of its key, or when it
 arrived more than ``horizon`` after the previous copy; copies arriving at the
-same instant are duplicates of one another. The state per key is only the last
-arrival time, and an event-time timeout drops it once the arrival watermark
-has passed ``last + horizon``, so state never outlives the horizon.
+same instant are duplicates of one another.
+
+Each micro-batch is joined (NULL-safe) to a keyed state table holding the last
+arrival time of every key seen within the horizon; a window lag over the batch
+gives each row its previous copy, falling back to the state for the first copy
+of a key in the batch. All of it is built-in DataFrame work: nothing runs per
+key in Python. The state is rewritten per batch into one of two slots
+(``batch_id % 2``), so a batch replayed after a stop still finds the state of
+the batch before it, and its output folder is overwritten: every emitted row
+is written exactly once. Keys whose last copy is older than the horizon
+(measured from the latest arrival seen) are dropped from the state, because
+a later copy would be emitted anyway.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillstar.operators.cleaning import TRANSACTION_COLUMNS
 from tillstar.streaming.sources import TRANSACTION_FEED_SCHEMA
 
-_STATE_SCHEMA = StructType([StructField("last_us", LongType())])
-
-
-def _deduplicator(horizon_us: int):
-    """Per-key state function; a closure so that it ships by value to the workers."""
-
-    def dedup(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        arrival = rows["received_at"].values.astype("datetime64[us]").astype("int64")
-        order = arrival.argsort(kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for i in order:
-            t = int(arrival[i])
-            if last is None or t - last > horizon_us:
-                keep.append(i)
-            last = t
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + horizon_us // 1000)
-        if keep:
-            yield rows.iloc[keep][[f.name for f in TRANSACTION_FEED_SCHEMA.fields]]
-
-    return dedup
-
-
-def dedup_stream(stream: DataFrame, horizon_days: float = 14, watermark_delay: str = "1 hour") -> DataFrame:
-    """The emitted copies of each line, as a streaming DataFrame (append mode)."""
-    horizon_us = int(horizon_days * 86_400 * 1_000_000)
-    timed = stream.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark(
-        "_arrival", watermark_delay
-    )
-    return timed.groupBy(*TRANSACTION_COLUMNS).applyInPandasWithState(
-        _deduplicator(horizon_us),
-        TRANSACTION_FEED_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+_STATE_SCHEMA = ", ".join(
+    [f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTION_FEED_SCHEMA.fields if f.name in TRANSACTION_COLUMNS]
+    + ["last_seen timestamp_ntz"]
+)
+
+
+def _horizon(days: float) -> F.Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(days * 86_400.0))
+
+
+def emitted_copies(batch: DataFrame, state: DataFrame, horizon_days: float) -> DataFrame:
+    """Rows of ``batch`` to emit, given the last arrival per key from earlier batches."""
+    same_key = reduce(
+        lambda a, b: a & b, [batch[c].eqNullSafe(state[c]) for c in TRANSACTION_COLUMNS]
     )
+    joined = batch.join(state, same_key, "left").select(batch["*"], state["last_seen"])
+    w = Window.partitionBy(*TRANSACTION_COLUMNS).orderBy("received_at")
+    previous = F.coalesce(F.lag("received_at").over(w), F.col("last_seen"))
+    flagged = joined.withColumn("_previous", previous)
+    keep = F.col("_previous").isNull() | (F.col("received_at") > F.col("_previous") + _horizon(horizon_days))
+    return flagged.where(keep).select(*TRANSACTION_FEED_SCHEMA.fieldNames())
+
+
+def next_state(batch: DataFrame, state: DataFrame, horizon_days: float) -> DataFrame:
+    """Last arrival per key after the batch, keeping only keys seen within the horizon."""
+    arrivals = batch.select(*TRANSACTION_COLUMNS, F.col("received_at").alias("last_seen")).unionByName(state)
+    merged = arrivals.groupBy(*TRANSACTION_COLUMNS).agg(F.max("last_seen").alias("last_seen"))
+    latest = arrivals.agg(F.max("last_seen")).first()[0]
+    if latest is None:
+        return merged
+    return merged.where(F.col("last_seen") >= F.lit(latest) - _horizon(horizon_days))
+
+
+def _read_state(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(_STATE_SCHEMA).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], _STATE_SCHEMA)
 
 
 def start_dedup_stream(
@@ -74,13 +75,34 @@ def start_dedup_stream(
     horizon_days: float = 14,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Write the emitted copies to a checkpointed Parquet sink (exactly once)."""
-    writer = (
-        dedup_stream(stream, horizon_days)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_location)
-    )
+    """Emit each line's copies per the horizon rule into ``<output_dir>/batch_id=<n>`` (exactly once).
+
+    The keyed state lives next to the checkpoint, in ``<checkpoint>/state/slot=<0|1>``.
+    """
+    out_root = output_dir.rstrip("/")
+    state_root = f"{checkpoint_location.rstrip('/')}/state"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*TRANSACTION_FEED_SCHEMA.fieldNames()).persist()
+        try:
+            state = _read_state(spark, f"{state_root}/slot={(batch_id - 1) % 2}") if batch_id > 0 else (
+                spark.createDataFrame([], _STATE_SCHEMA)
+            )
+            emitted_copies(rows, state, horizon_days).write.mode("overwrite").parquet(
+                f"{out_root}/batch_id={batch_id}"
+            )
+            next_state(rows, state, horizon_days).write.mode("overwrite").parquet(
+                f"{state_root}/slot={batch_id % 2}"
+            )
+        finally:
+            rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_emitted(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All emitted rows, without the batch id."""
+    return spark.read.schema(TRANSACTION_FEED_SCHEMA).parquet(output_dir).select(*TRANSACTION_FEED_SCHEMA.fieldNames())
