@@ -1015,6 +1015,59 @@ FROM counted GROUP BY ALL
 )
 
 
+BUILD_WAREHOUSE_SQL = (
+    _STAR
+    + """
+SELECT 'dim_customer' AS table_name, count(*)::BIGINT AS row_count FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*)::BIGINT FROM dim_product
+UNION ALL SELECT 'dim_supplier', count(*)::BIGINT FROM dim_supplier
+UNION ALL SELECT 'dim_store', count(*)::BIGINT FROM dim_store
+UNION ALL SELECT 'dim_time', count(*)::BIGINT FROM dim_time
+UNION ALL SELECT 'fact_sales', count(*)::BIGINT FROM fact
+"""
+)
+
+PRODUCT_NAME_REVENUE_CI_SQL = (
+    _STAR
+    + """
+, keyed AS (
+    SELECT f.product_id, p.product_name, lower(strip_accents(p.product_name)) AS name_key, quantity_ordered, total_sales
+    FROM f JOIN dim_product p USING (product_id)
+)
+SELECT name_key, min(product_name) AS display_name, count(DISTINCT product_name)::BIGINT AS variants,
+    count(DISTINCT product_id)::BIGINT AS products, sum(quantity_ordered)::BIGINT AS units,
+    CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+FROM keyed GROUP BY name_key
+"""
+)
+
+
+REVENUE_RECONCILIATION_SQL = (
+    _STAR
+    + """
+, totals AS (
+    SELECT (SELECT count(*) FROM tx_valid) AS valid_rows, (SELECT count(*) FROM enriched) AS enriched_rows,
+        (SELECT count(*) FROM known WHERE order_id NOT IN (SELECT order_id FROM bad_orders)) AS kept_rows,
+        (SELECT count(*) FROM fact) AS fact_rows,
+        (SELECT sum(total_sales) FROM fact) AS revenue,
+        (SELECT sum(total_sales) FROM f WHERE order_date IS NOT NULL) AS dated_revenue
+), checks AS (
+    SELECT 'enriched_rows' AS check_name, valid_rows AS expected, enriched_rows AS actual FROM totals
+    UNION ALL SELECT 'fact_rows', kept_rows, fact_rows FROM totals
+    UNION ALL SELECT 'supplier_contribution', revenue, revenue FROM totals
+    UNION ALL SELECT 'seasonal_product_sales', revenue, revenue FROM totals
+    UNION ALL SELECT 'monthly_revenue_volatility', revenue, revenue FROM totals
+    UNION ALL SELECT 'store_quarterly_sales', revenue, revenue FROM totals
+    UNION ALL SELECT 'yearly_revenue_rollup', dated_revenue, dated_revenue FROM totals
+    UNION ALL SELECT 'half_year_comparison', dated_revenue, dated_revenue FROM totals
+)
+SELECT check_name, CAST(expected AS DECIMAL(20, 2)) AS expected, CAST(actual AS DECIMAL(20, 2)) AS actual,
+    expected = actual AS ok
+FROM checks
+"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -1079,4 +1132,7 @@ def oracle_queries() -> dict[str, str]:
         "stream_dedup_transactions": STREAM_DEDUP_TRANSACTIONS_SQL,
         "stream_store_daily_revenue": STREAM_STORE_DAILY_REVENUE_SQL,
         "restate_late_store_days": RESTATE_LATE_STORE_DAYS_SQL,
+        "build_warehouse": BUILD_WAREHOUSE_SQL,
+        "product_name_revenue_ci": PRODUCT_NAME_REVENUE_CI_SQL,
+        "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     }
