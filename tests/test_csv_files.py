@@ -61,3 +61,42 @@ def test_transaction_lines_split_on_every_comma(spark):
     assert kept == [(2, 1, 7, 3, False), (3, 2, 7, 3, False), (8, 7, 7, 3, True)]
     reasons = sorted((r.line_no, r.reason) for r in parsed.quarantine.collect())
     assert reasons == [(4, "short_line"), (5, "invalid_order_date"), (6, "invalid_quantity"), (7, "invalid_id")]
+
+
+def test_master_files_read_from_storage(spark, tmp_path):
+    from tillstar.sources.csv_files import read_master_csv
+
+    folder = tmp_path / "products"
+    folder.mkdir()
+    # Made-up delivery with a byte-order mark, CRLF line ends and odd rows.
+    (folder / "products_20190101_001.csv").write_bytes(
+        (
+            "﻿" + PRODUCT_HEADER + "\r\n"
+            '007,"27"" wide Monitor",$12.50,"Acme, Inc.",101,North,2001\r\n'
+            "8,Lamp,\\N,Bolt,102,South,2002\r\n"
+            "9,Too,Few,Fields,103,East\r\n"
+            "x10,Bad Id,1.00,S,105,West,2004\r\n"
+        ).encode("utf-8")
+    )
+    parsed = read_master_csv(spark, str(folder), "products")
+    valid = sorted(tuple(r)[2:] for r in parsed.valid.collect())
+    assert valid == [
+        (7, '27" wide Monitor', "$12.50", "Acme, Inc.", 101, "North", 2001),
+        (8, "Lamp", None, "Bolt", 102, "South", 2002),
+    ]
+    assert sorted(r.reason for r in parsed.quarantine.collect()) == ["invalid_id", "wrong_field_count"]
+
+
+def test_transaction_files_read_from_storage(spark, tmp_path):
+    from tillstar.sources.csv_files import TRANSACTION_HEADER, read_transaction_csv
+
+    folder = tmp_path / "transactions"
+    folder.mkdir()
+    # Made-up transaction delivery.
+    (folder / "transactions_20190105_001.csv").write_text(
+        TRANSACTION_HEADER + "\r\n" + "1,2019-01-05,07,3,5,20190105\r\n" + "\r\n" + "2,2019-01-05,7,3,5\r\n"
+        + "3,2019-01-05,7,ten,5,20190105,extra\r\n"
+    )
+    parsed = read_transaction_csv(spark, str(folder))
+    assert [(r.order_id, r.product_id, r.quantity_ordered) for r in parsed.valid.collect()] == [(1, 7, 3)]
+    assert sorted(r.reason for r in parsed.quarantine.collect()) == ["invalid_quantity", "short_line"]

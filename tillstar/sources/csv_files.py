@@ -68,7 +68,11 @@ def _integer(field: Column) -> Column:
 
 
 def _parse_master(csv_lines: DataFrame, kind: str, names: list[str], id_fields: list[str]) -> Cleaned:
-    lines = delivery_lines(csv_lines, kind)
+    return master_records(delivery_lines(csv_lines, kind), names, id_fields)
+
+
+def master_records(lines: DataFrame, names: list[str], id_fields: list[str]) -> Cleaned:
+    """Parse data lines (``file_name``, ``line_no``, ``text``) of a master file into typed fields."""
     parsed = lines.select(
         "file_name",
         "line_no",
@@ -124,7 +128,11 @@ def read_transaction_csv_files(csv_lines: DataFrame) -> Cleaned:
     six fields are quarantined and extra fields are ignored. Ids must be
     integer text; then the conforming rules of the feed apply.
     """
-    lines = delivery_lines(csv_lines, "transactions")
+    return transaction_records(delivery_lines(csv_lines, "transactions"))
+
+
+def transaction_records(lines: DataFrame) -> Cleaned:
+    """Split data lines (``file_name``, ``line_no``, ``text``) into conformed transaction records."""
     split = lines.select("file_name", "line_no", "text", F.split(F.col("text"), ",", -1).alias("fields"))
     raw = split.select(
         "file_name",
@@ -154,3 +162,51 @@ def read_transaction_csv_files(csv_lines: DataFrame) -> Cleaned:
         conformed.quarantine.select("file_name", "line_no", F.col("text").alias("line"), "reason")
     )
     return Cleaned(valid, quarantine)
+
+
+# Reading delivered files straight from storage, as text lines: a line is a
+# record, the header is recognised by its text, fields bind by position.
+
+MASTER_HEADERS = {
+    "products": "productID,productName,productPrice,supplierName,storeID,storeName,supplierID",
+    "customers": "customer_id,customer_name,gender",
+}
+_MASTER_FIELDS = {
+    "products": (PRODUCT_FIELDS, ["product_id", "store_id", "supplier_id"]),
+    "customers": (CUSTOMER_FIELDS, ["customer_id"]),
+}
+
+
+def _file_lines(spark, path: str, header: str) -> DataFrame:
+    """Data lines of text files: byte-order mark, carriage return, header and blank lines dropped.
+
+    Files are split across tasks like any text input, so line numbers are not
+    known and ``line_no`` is NULL.
+    """
+    text = F.regexp_replace(F.regexp_replace(F.col("value"), "^\ufeff", ""), "\r$", "")
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), text.alias("text")
+    )
+    return lines.where((F.col("text") != "") & (F.col("text") != header))
+
+
+def read_master_csv(spark, path: str, kind: str) -> Cleaned:
+    """Read master CSV files (``kind`` is ``products`` or ``customers``) from storage.
+
+    Same rules as the delivered-line parsers: double quotes enclose fields,
+    a doubled quote stands for one, an empty unquoted field or ``\\N`` is NULL,
+    and lines with the wrong number of fields or non-integer ids are quarantined.
+    """
+    names, ids = _MASTER_FIELDS[kind]
+    return master_records(_file_lines(spark, path, MASTER_HEADERS[kind]), names, ids)
+
+
+TRANSACTION_HEADER = "Order ID,Order Date,ProductID,Quantity Ordered,customer_id,time_id"
+
+
+def read_transaction_csv(spark, path: str) -> Cleaned:
+    """Read transaction files from storage: split on every comma, first six fields by position.
+
+    Short lines and failed conversions are quarantined, as for delivered lines.
+    """
+    return transaction_records(_file_lines(spark, path, TRANSACTION_HEADER))
