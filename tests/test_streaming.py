@@ -42,3 +42,27 @@ def test_enrich_stream_writes_each_row_once_across_restarts(spark, tmp_path):
     enriched = spark.read.parquet(out).collect()
     assert sorted(r.order_id for r in enriched) == [101, 102, 103, 104, 105, 106, 107, 108]
     assert [r.order_id for r in spark.read.parquet(quarantine).collect()] == [200]
+
+
+def test_spike_alert_is_raised_once_against_closed_history(spark, tmp_path):
+    from tillstar.streaming import spike_alerts
+
+    source, out, ckpt = (str(tmp_path / n) for n in ("source", "out", "ckpt"))
+    feeds = golden_feeds(spark)
+    products, customers = load_products(feeds.product_feed).valid, load_customers(feeds.customer_feed).valid
+    day0 = dt.date(2019, 3, 1)
+    history = []
+    for i in range(8):
+        d = day0 + i * DAY
+        history.append((1000 + i, d.isoformat(), 1, str(1 + i % 2), 1, 1, dt.datetime(d.year, d.month, d.day, 12)))
+    spike_day = dt.date(2019, 3, 13)
+    at = dt.datetime(2019, 3, 13, 12)
+    _arrive(spark, source, history)
+    _arrive(spark, source, [(2000, spike_day.isoformat(), 3, "1", 2, 1, at)])
+    _arrive(spark, source, [(2001, spike_day.isoformat(), 1, "2", 2, 1, at + dt.timedelta(hours=1 + k)) for k in range(3)])
+    _arrive(spark, source, [(2002, spike_day.isoformat(), 1, "2", 2, 1, at + dt.timedelta(hours=5))])
+    query = spike_alerts.start_spike_alerts(read_feed_stream(spark, source, 1), products, customers, out, ckpt)
+    query.awaitTermination()
+    alerts = spark.read.schema(spike_alerts.ALERT_SCHEMA).parquet(out).collect()
+    assert [(a.product_id, a.order_date, a.daily_units, a.history_days) for a in alerts] == [(1, spike_day, 6, 8)]
+    assert alerts[0].units_z_score == 9.0 and alerts[0].mean_units == 1.5
