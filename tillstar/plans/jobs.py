@@ -255,6 +255,14 @@ def product_name_revenue_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_reports.product_name_revenue_ci(_build(spark, data_dir).star)
 
 
+def store_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_reports.store_weekday_profile(_build(spark, data_dir).star)
+
+
+def supplier_quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_reports.supplier_quarterly_growth(_build(spark, data_dir).star)
+
+
 def approx_store_quarter_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_reports.approx_store_quarter_distincts(_build(spark, data_dir).star)
 

@@ -1068,6 +1068,40 @@ FROM checks
 )
 
 
+STORE_WEEKDAY_PROFILE_SQL = (
+    _STAR
+    + f"""
+, g AS (
+    SELECT store_id, CAST(isodow(order_date) AS INTEGER) AS weekday, dayname(order_date) AS weekday_name,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue, sum(quantity_ordered)::BIGINT AS units,
+        count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT order_date)::BIGINT AS days
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (SELECT *, sum(revenue) OVER (PARTITION BY store_id) AS total FROM g)
+SELECT store_id, weekday, weekday_name, revenue, units, orders, days,
+    {_ratio('revenue', 'days')} AS avg_daily_revenue, {_ratio('revenue', 'total', 100)} AS pct_of_store_revenue
+FROM w
+"""
+)
+
+SUPPLIER_QUARTERLY_GROWTH_SQL = (
+    _STAR
+    + f"""
+, q AS (
+    SELECT supplier_id, yr AS year, qtr AS quarter, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (
+    SELECT q.*, u.supplier_name,
+        lag(revenue) OVER (PARTITION BY supplier_id ORDER BY year, quarter) AS previous_revenue,
+        sum(revenue) OVER (PARTITION BY year, quarter) AS total
+    FROM q JOIN dim_supplier u USING (supplier_id)
+)
+SELECT supplier_id, supplier_name, year, quarter, revenue, previous_revenue,
+    {_pct('revenue', 'previous_revenue')} AS growth_pct, {_ratio('revenue', 'total', 100)} AS pct_of_quarter
+FROM w
+"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
@@ -1135,4 +1169,6 @@ def oracle_queries() -> dict[str, str]:
         "build_warehouse": BUILD_WAREHOUSE_SQL,
         "product_name_revenue_ci": PRODUCT_NAME_REVENUE_CI_SQL,
         "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
+        "store_weekday_profile": STORE_WEEKDAY_PROFILE_SQL,
+        "supplier_quarterly_growth": SUPPLIER_QUARTERLY_GROWTH_SQL,
     }
