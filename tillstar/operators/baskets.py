@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillstar.config import materialize
 from tillstar.functions.ratios import ratio2
 from tillstar.operators.star import Star
 from tillstar.plans.common import revenue_sum, units_sum
@@ -157,8 +158,8 @@ def frequent_product_sets(
     larger product of the same order, so each candidate is produced once per
     order. Counting against the threshold keeps exactly the frequent sets, and
     the loop stops at the first empty level. Each level's per-order sets are
-    checkpointed so the lineage stays short, and large orders are salted at
-    every level as in :func:`item_pairs`.
+    written once under the shared checkpoint folder so the lineage stays
+    short, and large orders are salted at every level as in :func:`item_pairs`.
     """
     baskets = order_items(star.fact).select("order_id", "product_id")
     n_orders = distinct_orders(star.fact)
@@ -172,7 +173,7 @@ def frequent_product_sets(
     )
     salts = order_salts(kept, fanout)
     if checkpoint:
-        salts = salts.checkpoint()
+        salts = materialize(salts, "basket-salts")
     # The extension side: each item of a large order is replicated once per salt.
     extension = _with_salts(kept, salts).select(
         "order_id",
@@ -187,13 +188,13 @@ def frequent_product_sets(
             F.col("orders") >= min_orders
         )
         if checkpoint:
-            counted = counted.checkpoint()
+            counted = materialize(counted, f"frequent-sets-{size}")
         if counted.isEmpty():
             break
         levels.append(counted.withColumn("size", F.lit(size)))
         contained = contained.join(counted.select("items"), "items", "left_semi")
         if checkpoint:
-            contained = contained.checkpoint()
+            contained = materialize(contained, f"order-sets-{size}")
         # Spread each large order's sets over its salts by a hash of the set.
         spread_sets = _with_salts(contained, salts).withColumn(
             "_salt", F.pmod(F.xxhash64("items"), F.col("salts")).cast("int")
