@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle_compare import assert_same_rows, duckdb_over
+from tests.sql_compare import assert_same_rows, duckdb_over
 from tillstar.plans import jobs
-from tillstar.plans.oracle import oracle_queries
+from tillstar.plans.reference_sql import reference_queries
 
-SQL = oracle_queries()
+SQL = reference_queries()
 LIBRARY_JOBS = sorted(name for name in SQL if hasattr(jobs, name))
 # Feed-level jobs are cheap enough to check on the odd tables as well.
 ODD_JOBS = [

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tillstar.operators.cleaning import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillstar.operators.star import Star
+from tillstar.functions.sql_text import sql_with
+from tillstar.operators.cleaning import CLEAN_MASTERS_SQL, CONFORM_SQL
+from tillstar.operators.enrich import ENRICHED_BASE_SQL
+from tillstar.operators.star import STAR_BASE_SQL
 
 # Sentinel day number standing in for a NULL order date when comparing dates.
 _NULL_DAY = -(2**31)
@@ -162,3 +166,94 @@ def inactive_customers(customers: DataFrame, transactions: DataFrame) -> DataFra
     """Master customers with no valid transaction."""
     active = transactions.select("customer_id").distinct()
     return customers.join(active, "customer_id", "left_anti").select("customer_id", "customer_name", "gender")
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+def _key_audit_sql(table: str, key: str, cols: str) -> str:
+    return f"""
+WITH per_row AS (SELECT {cols}, count(*) AS n FROM {table} GROUP BY ALL),
+per_key AS (SELECT {key}, sum(n)::BIGINT AS row_count, count(*)::BIGINT AS distinct_rows FROM per_row GROUP BY {key})
+SELECT {key}, row_count, distinct_rows,
+    CASE WHEN {key} IS NULL THEN 'null_key' WHEN distinct_rows = 1 THEN 'repeated_row' ELSE 'conflict' END AS issue
+FROM per_key WHERE {key} IS NULL OR row_count > 1
+"""
+
+AUDIT_PRODUCT_KEYS_SQL = _key_audit_sql(
+    "product_feed",
+    "product_id",
+    "product_id, product_name, product_price, supplier_name, store_id, store_name, supplier_id",
+)
+
+AUDIT_CUSTOMER_KEYS_SQL = _key_audit_sql("customer_feed", "customer_id", "customer_id, customer_name, gender")
+
+AUDIT_ORDER_KEYS_SQL = (
+    sql_with(CONFORM_SQL)
+    + """
+SELECT order_id, count(*)::BIGINT AS line_count,
+    count(DISTINCT coalesce(CAST(order_date AS VARCHAR), 'none') || '|' || CAST(time_id AS VARCHAR))::BIGINT AS date_pairs,
+    min(order_date) AS first_date, max(order_date) AS last_date
+FROM tx_valid GROUP BY order_id
+HAVING count(DISTINCT coalesce(CAST(order_date AS VARCHAR), 'none') || '|' || CAST(time_id AS VARCHAR)) > 1
+"""
+)
+
+UNMATCHED_TRANSACTION_KEYS_SQL = (
+    sql_with(CLEAN_MASTERS_SQL, CONFORM_SQL)
+    + """
+SELECT 'product' AS kind, product_id AS key_value, count(*)::BIGINT AS row_count,
+    count(DISTINCT order_id)::BIGINT AS orders, sum(quantity_ordered)::BIGINT AS units
+FROM tx_valid WHERE product_id NOT IN (SELECT product_id FROM products) GROUP BY product_id
+UNION ALL
+SELECT 'customer', customer_id, count(*)::BIGINT, count(DISTINCT order_id)::BIGINT, sum(quantity_ordered)::BIGINT
+FROM tx_valid WHERE customer_id NOT IN (SELECT customer_id FROM customers) GROUP BY customer_id
+"""
+)
+
+UNSOLD_PRODUCTS_SQL = (
+    sql_with(CLEAN_MASTERS_SQL, CONFORM_SQL)
+    + """
+SELECT product_id, product_name, product_price, store_id, supplier_id FROM products
+WHERE product_id NOT IN (SELECT product_id FROM tx_valid)
+"""
+)
+
+INACTIVE_CUSTOMERS_SQL = (
+    sql_with(CLEAN_MASTERS_SQL, CONFORM_SQL)
+    + """
+SELECT customer_id, customer_name, gender FROM customers
+WHERE customer_id NOT IN (SELECT customer_id FROM tx_valid)
+"""
+)
+
+AUDIT_DIMENSION_CONFLICTS_SQL = (
+    ENRICHED_BASE_SQL
+    + """
+, known AS (SELECT * FROM enriched WHERE product_price IS NOT NULL),
+s AS (SELECT store_id AS id, store_name AS name, count(*) AS n FROM known GROUP BY ALL),
+u AS (SELECT supplier_id AS id, supplier_name AS name, count(*) AS n FROM known GROUP BY ALL)
+SELECT 'store' AS entity, id, coalesce(list_sort(list(name) FILTER (WHERE name IS NOT NULL)), []::VARCHAR[]) AS names,
+    bool_or(name IS NULL) AS has_null, sum(n)::BIGINT AS row_count
+FROM s GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'supplier', id, coalesce(list_sort(list(name) FILTER (WHERE name IS NOT NULL)), []::VARCHAR[]),
+    bool_or(name IS NULL), sum(n)::BIGINT
+FROM u GROUP BY id HAVING count(*) > 1
+"""
+)
+
+AUDIT_STAR_FOREIGN_KEYS_SQL = (
+    STAR_BASE_SQL
+    + """
+SELECT 'order_id' AS relationship, order_id AS key_value, count(*)::BIGINT AS fact_rows FROM fact
+WHERE order_id NOT IN (SELECT order_id FROM dim_time) GROUP BY order_id
+UNION ALL SELECT 'customer_id', customer_id, count(*)::BIGINT FROM fact
+WHERE customer_id NOT IN (SELECT customer_id FROM dim_customer) GROUP BY customer_id
+UNION ALL SELECT 'product_id', product_id, count(*)::BIGINT FROM fact
+WHERE product_id NOT IN (SELECT product_id FROM dim_product) GROUP BY product_id
+UNION ALL SELECT 'supplier_id', supplier_id, count(*)::BIGINT FROM fact
+WHERE supplier_id NOT IN (SELECT supplier_id FROM dim_supplier) GROUP BY supplier_id
+UNION ALL SELECT 'store_id', store_id, count(*)::BIGINT FROM fact
+WHERE store_id NOT IN (SELECT store_id FROM dim_store) GROUP BY store_id
+"""
+)

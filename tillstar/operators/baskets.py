@@ -23,6 +23,8 @@ from tillstar.config import materialize
 from tillstar.functions.ratios import ratio2
 from tillstar.operators.star import Star
 from tillstar.plans.common import revenue_sum, units_sum
+from tillstar.functions.sql_text import sql_ratio
+from tillstar.operators.star import STAR_BASE_SQL
 
 DEFAULT_FANOUT = 1024
 
@@ -303,3 +305,55 @@ def basket_size_distribution(star: Star) -> DataFrame:
         ratio2(F.col("total_revenue"), F.col("orders")).alias("avg_order_value"),
         ratio2(F.col("orders"), all_orders, scale=100).alias("share_of_orders"),
     ).orderBy("lines")
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+PRODUCT_AFFINITY_SQL = (
+    STAR_BASE_SQL
+    + """
+, items AS (SELECT order_id, product_id, count(*) AS n FROM f GROUP BY ALL),
+pairs AS (
+    SELECT a.product_id AS product1_id, b.product_id AS product2_id, sum(a.n * b.n)::BIGINT AS purchase_count
+    FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY ALL ORDER BY purchase_count DESC, product1_id, product2_id LIMIT 5
+)
+SELECT product1_id, p1.product_name AS product1_name, product2_id, p2.product_name AS product2_name, purchase_count
+FROM pairs JOIN dim_product p1 ON p1.product_id = product1_id JOIN dim_product p2 ON p2.product_id = product2_id
+"""
+)
+
+BASKET_SIZE_DISTRIBUTION_SQL = (
+    STAR_BASE_SQL
+    + f"""
+, o AS (SELECT order_id, count(*) AS lines, sum(quantity_ordered) AS units, sum(total_sales) AS revenue FROM f GROUP BY ALL),
+s AS (
+    SELECT lines::BIGINT AS lines, count(*)::BIGINT AS orders, sum(units)::BIGINT AS total_units,
+        CAST(sum(revenue) AS DECIMAL(20, 2)) AS total_revenue
+    FROM o GROUP BY ALL
+), w AS (SELECT *, sum(orders) OVER () AS all_orders FROM s)
+SELECT lines, orders, total_units, total_revenue, {sql_ratio('total_revenue', 'orders')} AS avg_order_value,
+    {sql_ratio('orders', 'all_orders', 100)} AS share_of_orders
+FROM w
+"""
+)
+
+PRODUCT_PAIR_LIFT_SQL = (
+    STAR_BASE_SQL
+    + """
+, items AS (SELECT DISTINCT order_id, product_id FROM f),
+n AS (SELECT CAST(count(DISTINCT order_id) AS DOUBLE) AS n FROM f),
+per AS (SELECT product_id, count(*)::BIGINT AS orders FROM items GROUP BY ALL),
+pairs AS (
+    SELECT a.product_id AS product1_id, b.product_id AS product2_id, count(*)::BIGINT AS pair_orders
+    FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY ALL HAVING count(*) >= 20
+)
+SELECT product1_id, product2_id, pair_orders, p1.orders AS product1_orders, p2.orders AS product2_orders,
+    CAST(pair_orders AS DOUBLE) / (SELECT n FROM n) AS support,
+    CAST(pair_orders AS DOUBLE) / p1.orders AS confidence_1_2,
+    CAST(pair_orders AS DOUBLE) / p2.orders AS confidence_2_1,
+    CAST(pair_orders AS DOUBLE) * (SELECT n FROM n) / (CAST(p1.orders AS DOUBLE) * p2.orders) AS lift
+FROM pairs JOIN per p1 ON p1.product_id = product1_id JOIN per p2 ON p2.product_id = product2_id
+"""
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import parse_order_date
 from tillstar.functions.money import clean_price
+from tillstar.functions.sql_text import sql_with
 
 PRODUCT_COLUMNS = [
     "product_id",
@@ -203,3 +204,88 @@ def price_parse_failures(product_feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.sort_array(F.collect_set("product_id")).alias("product_ids"),
     )
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+CLEAN_MASTERS_SQL = r"""
+p_text AS (
+    SELECT *, regexp_replace(regexp_replace(product_price, '\$', '', 'g'), '^\s+|\s+$', '', 'g') AS t
+    FROM product_feed
+),
+p_parts AS (
+    SELECT *,
+        regexp_full_match(coalesce(t, ''), '[+-]?[0-9]+(\.[0-9]+)?') AS ok,
+        CASE WHEN starts_with(t, '-') THEN -1 ELSE 1 END AS sgn,
+        regexp_extract(t, '^[+-]?([0-9]+)', 1) AS whole,
+        regexp_extract(t, '\.([0-9]+)$', 1) AS frac
+    FROM p_text
+),
+p_cents AS (
+    SELECT *, CASE WHEN ok THEN
+        TRY_CAST(ltrim(whole, '0') || '0' AS HUGEINT) // 10 * 100
+        + CAST(rpad(substr(frac, 1, 2), 2, '0') AS INTEGER)
+        + CASE WHEN substr(frac, 3, 1) >= '5' THEN 1 ELSE 0 END END AS cents
+    FROM p_parts
+),
+p_staged AS (
+    SELECT product_id, product_name, product_price AS raw_price,
+        CASE WHEN cents IS NOT NULL AND cents <= 9999999999
+             THEN CAST(CAST(sgn * cents AS DECIMAL(12, 0)) * 0.01 AS DECIMAL(10, 2)) END AS product_price,
+        supplier_name, store_id, store_name, supplier_id
+    FROM p_cents
+),
+p_valid AS (
+    SELECT product_id, product_name, product_price, supplier_name, store_id, store_name, supplier_id
+    FROM p_staged
+    WHERE product_price IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL AND supplier_id IS NOT NULL
+),
+p_rows AS (SELECT DISTINCT * FROM p_valid),
+products AS (
+    SELECT * FROM p_rows
+    WHERE product_id IN (SELECT product_id FROM p_rows GROUP BY product_id HAVING count(*) = 1)
+),
+c_rows AS (SELECT DISTINCT customer_id, customer_name, gender FROM customer_feed WHERE customer_id IS NOT NULL),
+customers AS (
+    SELECT * FROM c_rows
+    WHERE customer_id IN (SELECT customer_id FROM c_rows GROUP BY customer_id HAVING count(*) = 1)
+)"""
+
+CONFORM_SQL = r"""
+tx_parsed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+             THEN TRY_CAST(substr(order_date, 1, 10) AS DATE) END AS d,
+        regexp_replace(quantity_ordered, '^\s+|\s+$', '', 'g') AS q
+    FROM transaction_feed
+),
+tx_valid AS (
+    SELECT order_id, d AS order_date, product_id,
+        CAST(q AS INTEGER) AS quantity_ordered, customer_id, time_id, received_at
+    FROM tx_parsed
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL AND time_id IS NOT NULL
+      AND regexp_full_match(coalesce(q, ''), '-?[0-9]+') AND TRY_CAST(q AS INTEGER) IS NOT NULL
+      AND (order_date IS NULL OR d IS NOT NULL)
+)"""
+
+LOAD_PRODUCTS_SQL = sql_with(CLEAN_MASTERS_SQL) + "\nSELECT * FROM products"
+
+LOAD_CUSTOMERS_SQL = sql_with(CLEAN_MASTERS_SQL) + "\nSELECT * FROM customers"
+
+CONFORM_TRANSACTIONS_SQL = sql_with(CONFORM_SQL) + "\nSELECT * FROM tx_valid"
+
+DEDUP_TRANSACTION_FEED_SQL = """
+SELECT order_id, order_date, product_id, quantity_ordered, customer_id, time_id,
+    min(received_at) AS first_received_at, max(received_at) AS last_received_at, count(*) AS copies
+FROM transaction_feed
+GROUP BY order_id, order_date, product_id, quantity_ordered, customer_id, time_id
+"""
+
+PRICE_PARSE_FAILURES_SQL = (
+    sql_with(CLEAN_MASTERS_SQL)
+    + """
+SELECT raw_price AS product_price, count(*) AS row_count,
+    coalesce(list_sort(list_distinct(list(product_id) FILTER (WHERE product_id IS NOT NULL))), []::BIGINT[]) AS product_ids
+FROM p_staged WHERE product_price IS NULL GROUP BY raw_price
+"""
+)

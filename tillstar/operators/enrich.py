@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import line_total
 from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tillstar.functions.sql_text import sql_with
+from tillstar.operators.cleaning import CLEAN_MASTERS_SQL, CONFORM_SQL
 
 ENRICHED_COLUMNS = [
     "order_id",
@@ -71,3 +73,20 @@ def enrich_transactions(
         "total_sales", line_total(F.col("quantity_ordered"), F.col("product_price"))
     )
     return enriched.select(*ENRICHED_COLUMNS, *keep)
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+ENRICH_SQL = r"""
+enriched AS (
+    SELECT t.order_id, t.order_date, t.product_id, t.quantity_ordered, t.customer_id, t.time_id,
+        c.customer_name, c.gender, p.product_name, p.product_price, p.supplier_name, p.store_id, p.store_name,
+        p.supplier_id, CAST(t.quantity_ordered * p.product_price AS DECIMAL(10, 2)) AS total_sales
+    FROM tx_valid t
+    LEFT JOIN customers c ON c.customer_id = t.customer_id
+    LEFT JOIN products p ON p.product_id = t.product_id
+)"""
+
+ENRICHED_BASE_SQL = sql_with(CLEAN_MASTERS_SQL, CONFORM_SQL, ENRICH_SQL)
+
+ENRICH_TRANSACTIONS_SQL = ENRICHED_BASE_SQL + "\nSELECT * FROM enriched"

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.enrich import ENRICHED_COLUMNS
 from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tillstar.functions.sql_text import sql_with
+from tillstar.operators.cleaning import CLEAN_MASTERS_SQL, CONFORM_SQL
+from tillstar.operators.enrich import ENRICH_SQL
 
 # Keys and measures of the fact, plus the order date carried from the time
 # dimension (identical by construction) so that reports need not join it.
@@ -202,3 +205,58 @@ def with_surrogate_key(
         "sales_sk", (F.col("_offset") + F.col("_rn")).cast("bigint")
     )
     return keyed.drop("_bucket", "_rn", "_offset")
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+STAR_SQL = r"""
+known AS (SELECT * FROM enriched WHERE product_price IS NOT NULL),
+bad_orders AS (
+    SELECT order_id FROM known GROUP BY order_id
+    HAVING count(DISTINCT coalesce(CAST(order_date AS VARCHAR), 'none') || '|' || CAST(time_id AS VARCHAR)) > 1
+),
+fact AS (SELECT * FROM known WHERE order_id NOT IN (SELECT order_id FROM bad_orders)),
+dim_customer AS (
+    SELECT customer_id, max(customer_name) AS customer_name, max(gender) AS gender FROM fact GROUP BY customer_id
+),
+dim_product AS (
+    SELECT product_id, max(product_name) AS product_name, max(product_price) AS product_price
+    FROM fact GROUP BY product_id
+),
+store_names AS (SELECT store_id, store_name, count(*) AS n FROM fact GROUP BY store_id, store_name),
+dim_store AS (
+    SELECT store_id, store_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY store_name IS NULL, n DESC, store_name) AS rn
+        FROM store_names) WHERE rn = 1
+),
+supplier_names AS (SELECT supplier_id, supplier_name, count(*) AS n FROM fact GROUP BY supplier_id, supplier_name),
+dim_supplier AS (
+    SELECT supplier_id, supplier_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY supplier_id ORDER BY supplier_name IS NULL, n DESC, supplier_name) AS rn
+        FROM supplier_names) WHERE rn = 1
+),
+dim_time AS (
+    SELECT order_id, max(time_id) AS time_id, max(order_date) AS order_date,
+        CAST(year(max(order_date)) AS INTEGER) AS year, CAST(month(max(order_date)) AS INTEGER) AS month,
+        CAST(day(max(order_date)) AS INTEGER) AS day
+    FROM fact GROUP BY order_id
+),
+f AS (
+    SELECT fact.order_id, fact.customer_id, fact.product_id, fact.supplier_id, fact.store_id,
+        fact.quantity_ordered, fact.total_sales, t.order_date,
+        CAST(year(t.order_date) AS INTEGER) AS yr, CAST(month(t.order_date) AS INTEGER) AS mon,
+        CAST(quarter(t.order_date) AS INTEGER) AS qtr
+    FROM fact JOIN dim_time t USING (order_id)
+)"""
+
+STAR_BASE_SQL = sql_with(CLEAN_MASTERS_SQL, CONFORM_SQL, ENRICH_SQL, STAR_SQL)
+
+BUILD_DIM_CUSTOMER_SQL = STAR_BASE_SQL + "\nSELECT * FROM dim_customer"
+
+BUILD_DIM_PRODUCT_SQL = STAR_BASE_SQL + "\nSELECT * FROM dim_product"
+
+BUILD_DIM_SUPPLIER_SQL = STAR_BASE_SQL + "\nSELECT * FROM dim_supplier"
+
+BUILD_DIM_STORE_SQL = STAR_BASE_SQL + "\nSELECT * FROM dim_store"
+
+BUILD_DIM_TIME_SQL = STAR_BASE_SQL + "\nSELECT * FROM dim_time"

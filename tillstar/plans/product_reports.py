@@ -10,6 +10,8 @@ from tillstar.operators.ranking import top_k_with_ties
 from tillstar.operators.star import Star
 from tillstar.plans.common import revenue_sum, units_sum, with_names
 from tillstar.plans.reports import product_day_scores
+from tillstar.operators.star import STAR_BASE_SQL
+from tillstar.plans.reports import PRODUCT_DAY_STATS_SQL
 
 
 def product_monthly_rank(star: Star, k: int = 10) -> DataFrame:
@@ -114,3 +116,73 @@ def product_name_revenue_ci(star: Star) -> DataFrame:
         units_sum("units").alias("units"),
         revenue_sum("revenue").alias("revenue"),
     )
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+PRODUCT_MONTHLY_RANK_SQL = (
+    STAR_BASE_SQL
+    + """
+, m AS (
+    SELECT store_id, yr AS year, mon AS month, product_id, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+        sum(quantity_ordered)::BIGINT AS units
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), r AS (
+    SELECT *, CAST(rank() OVER (PARTITION BY store_id, year, month ORDER BY revenue DESC) AS INTEGER) AS revenue_rank
+    FROM m
+)
+SELECT store_id, year, month, product_id, p.product_name, revenue, units, revenue_rank
+FROM r JOIN dim_product p USING (product_id) WHERE revenue_rank <= 10
+"""
+)
+
+PRODUCT_LIFECYCLE_SQL = (
+    STAR_BASE_SQL
+    + """
+SELECT product_id, p.product_name, min(order_date) AS first_sale_date, max(order_date) AS last_sale_date,
+    count(DISTINCT order_date)::BIGINT AS active_days,
+    CAST(datediff('day', min(order_date), max(order_date)) + 1 AS INTEGER) AS span_days,
+    count(DISTINCT order_id)::BIGINT AS orders, sum(quantity_ordered)::BIGINT AS total_units,
+    CAST(sum(total_sales) AS DECIMAL(20, 2)) AS total_revenue
+FROM f JOIN dim_product p USING (product_id) GROUP BY product_id, p.product_name
+"""
+)
+
+ROLLUP_REVENUE_TOTALS_SQL = (
+    STAR_BASE_SQL
+    + """
+, named AS (
+    SELECT s.store_name, u.supplier_name, p.product_name, yr AS year, total_sales, quantity_ordered
+    FROM f JOIN dim_store s USING (store_id) JOIN dim_supplier u USING (supplier_id) JOIN dim_product p USING (product_id)
+)
+SELECT store_name, supplier_name, product_name, year,
+    CAST(grouping(store_name) + grouping(supplier_name) + grouping(product_name) + grouping(year) AS INTEGER) AS level,
+    CAST(sum(total_sales) AS DECIMAL(20, 2)) AS total_revenue, sum(quantity_ordered)::BIGINT AS total_units,
+    count(*)::BIGINT AS fact_rows
+FROM named GROUP BY ROLLUP (store_name, supplier_name, product_name, year)
+"""
+)
+
+DAILY_PRODUCT_SCORES_SQL = (
+    STAR_BASE_SQL
+    + PRODUCT_DAY_STATS_SQL
+    + """
+SELECT product_id, order_date, daily_units, daily_revenue, n::BIGINT AS days, mean_units, sd_units,
+    mean_revenue, sd_revenue, uz AS units_z_score, rz AS revenue_z_score
+FROM sc
+"""
+)
+
+PRODUCT_NAME_REVENUE_CI_SQL = (
+    STAR_BASE_SQL
+    + """
+, keyed AS (
+    SELECT f.product_id, p.product_name, lower(strip_accents(p.product_name)) AS name_key, quantity_ordered, total_sales
+    FROM f JOIN dim_product p USING (product_id)
+)
+SELECT name_key, min(product_name) AS display_name, count(DISTINCT product_name)::BIGINT AS variants,
+    count(DISTINCT product_id)::BIGINT AS products, sum(quantity_ordered)::BIGINT AS units,
+    CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+FROM keyed GROUP BY name_key
+"""
+)

@@ -11,6 +11,8 @@ from tillstar.functions.money import REVENUE
 from tillstar.functions.ratios import pct_change, ratio2, round2
 from tillstar.operators.star import Star
 from tillstar.plans.common import revenue_sum, units_sum, with_names
+from tillstar.functions.sql_text import sql_pct, sql_ratio
+from tillstar.operators.star import STAR_BASE_SQL
 
 
 def _dated(star: Star) -> DataFrame:
@@ -278,3 +280,197 @@ def supplier_quarterly_growth(star: Star) -> DataFrame:
         pct_change(F.col("revenue"), F.col("previous_revenue")).alias("growth_pct"),
         "pct_of_quarter",
     )
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+STORE_DAILY_REVENUE_SQL = (
+    STAR_BASE_SQL
+    + """
+SELECT store_id, order_date, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+    sum(quantity_ordered)::BIGINT AS units, count(*)::BIGINT AS lines,
+    count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT customer_id)::BIGINT AS customers
+FROM f GROUP BY ALL
+"""
+)
+
+STORE_MONTHLY_YTD_SQL = (
+    STAR_BASE_SQL
+    + """
+, m AS (
+    SELECT store_id, yr AS year, mon AS month, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+        sum(quantity_ordered)::BIGINT AS units
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(sum(revenue) OVER (PARTITION BY store_id, year ORDER BY month) AS DECIMAL(20, 2)) AS ytd_revenue,
+    sum(units) OVER (PARTITION BY store_id, year ORDER BY month)::BIGINT AS ytd_units
+FROM m
+"""
+)
+
+SUPPLIER_SHARE_OF_STORE_SQL = (
+    STAR_BASE_SQL
+    + f"""
+, m AS (
+    SELECT store_id, yr AS year, supplier_id, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (SELECT *, sum(revenue) OVER (PARTITION BY store_id, year) AS total FROM m)
+SELECT store_id, year, supplier_id, u.supplier_name, revenue, {sql_ratio('revenue', 'total', 100)} AS pct_of_store_year
+FROM w JOIN dim_supplier u USING (supplier_id)
+"""
+)
+
+STORE_DAY_TYPE_SPLIT_SQL = (
+    STAR_BASE_SQL
+    + f"""
+, g AS (
+    SELECT store_id, yr AS year, mon AS month,
+        CASE WHEN dayofweek(order_date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue, sum(quantity_ordered)::BIGINT AS units,
+        count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT order_date)::BIGINT AS days
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (SELECT *, sum(revenue) OVER (PARTITION BY store_id, year, month) AS total FROM g)
+SELECT store_id, year, month, day_type, revenue, units, orders, days,
+    {sql_ratio('revenue', 'total', 100)} AS pct_of_store_month
+FROM w
+"""
+)
+
+SEASONAL_STORE_REVENUE_SQL = (
+    STAR_BASE_SQL
+    + f"""
+, g AS (
+    SELECT store_id, yr AS year,
+        CASE WHEN mon IN (3, 4, 5) THEN 'Spring' WHEN mon IN (6, 7, 8) THEN 'Summer'
+             WHEN mon IN (9, 10, 11) THEN 'Fall' ELSE 'Winter' END AS season,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue, sum(quantity_ordered)::BIGINT AS units,
+        count(DISTINCT order_id)::BIGINT AS orders
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (SELECT *, sum(revenue) OVER (PARTITION BY store_id, year) AS total FROM g)
+SELECT store_id, year, season, revenue, units, orders, {sql_ratio('revenue', 'total', 100)} AS pct_of_store_year
+FROM w
+"""
+)
+
+STORE_HALF_YEAR_COMPARISON_SQL = (
+    STAR_BASE_SQL
+    + f"""
+, h AS (
+    SELECT store_id, yr AS year, CASE WHEN mon <= 6 THEN 'H1' ELSE 'H2' END AS half,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue, sum(quantity_ordered)::BIGINT AS units
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (
+    SELECT store_id, year,
+        max(revenue) FILTER (WHERE half = 'H1') AS h1_revenue, max(revenue) FILTER (WHERE half = 'H2') AS h2_revenue,
+        max(units) FILTER (WHERE half = 'H1') AS h1_units, max(units) FILTER (WHERE half = 'H2') AS h2_units
+    FROM h GROUP BY ALL
+)
+SELECT *, {sql_pct('h2_revenue', 'h1_revenue')} AS revenue_growth_pct, {sql_pct('h2_units', 'h1_units')} AS units_growth_pct
+FROM w
+"""
+)
+
+STORE_QUARTER_PIVOT_SQL = (
+    STAR_BASE_SQL
+    + """
+, q AS (
+    SELECT store_id, yr AS year, qtr AS quarter, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+)
+SELECT store_id, s.store_name, year,
+    max(revenue) FILTER (WHERE quarter = 1) AS q1_revenue, max(revenue) FILTER (WHERE quarter = 2) AS q2_revenue,
+    max(revenue) FILTER (WHERE quarter = 3) AS q3_revenue, max(revenue) FILTER (WHERE quarter = 4) AS q4_revenue,
+    CAST(sum(revenue) AS DECIMAL(20, 2)) AS year_revenue
+FROM q JOIN dim_store s USING (store_id) GROUP BY ALL
+"""
+)
+
+STORE_MONTH_YOY_CALENDAR_SQL = (
+    STAR_BASE_SQL
+    + f"""
+, m AS (
+    SELECT store_id, yr AS year, mon AS month, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+)
+SELECT a.store_id, a.year, a.month, a.revenue, b.revenue AS prior_year_revenue,
+    {sql_pct('a.revenue', 'b.revenue')} AS yoy_pct
+FROM m a LEFT JOIN m b ON b.store_id = a.store_id AND b.year = a.year - 1 AND b.month = a.month
+"""
+)
+
+STORE_DAILY_SPIKES_SQL = (
+    STAR_BASE_SQL
+    + """
+, daily AS (
+    SELECT store_id, order_date, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS daily_revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), st AS (
+    SELECT *, CAST(daily_revenue * 100 AS HUGEINT) AS x, count(*) OVER w AS n,
+        sum(CAST(daily_revenue * 100 AS HUGEINT)) OVER w AS s,
+        sum(CAST(daily_revenue * 100 AS HUGEINT) * CAST(daily_revenue * 100 AS HUGEINT)) OVER w AS q
+    FROM daily WINDOW w AS (PARTITION BY store_id)
+), z AS (
+    SELECT *, CAST(s AS DOUBLE) / 100.0 / n AS mean_revenue,
+        round(CASE WHEN n * q - s * s = 0 THEN NULL
+                   ELSE (CAST(n * x - s AS DOUBLE) / 100.0) / sqrt(CAST(n * q - s * s AS DOUBLE) / 10000.0) END, 2)
+            AS z_score
+    FROM st
+)
+SELECT store_id, order_date, daily_revenue, mean_revenue, z_score,
+    CASE WHEN z_score >= 3 THEN 'CRITICAL SPIKE' WHEN z_score >= 2 THEN 'HIGH SPIKE' ELSE 'MODERATE SPIKE' END
+        AS spike_category
+FROM z WHERE z_score >= 1.5
+"""
+)
+
+STORE_SUPPLIER_REVENUE_STDDEV_SQL = (
+    STAR_BASE_SQL
+    + """
+, m AS (
+    SELECT store_id, supplier_id, yr, mon, CAST(sum(total_sales) * 100 AS HUGEINT) AS x
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), s AS (
+    SELECT store_id, supplier_id, count(*) AS n, sum(x) AS s, sum(x * x) AS q FROM m GROUP BY ALL
+), r AS (
+    SELECT store_id, supplier_id, n::BIGINT AS months, CAST(s AS DOUBLE) / 100.0 / n AS mean_monthly_revenue,
+        sqrt(CAST(n * q - s * s AS DOUBLE) / 10000.0) / n AS stddev_monthly_revenue, s
+    FROM s
+)
+SELECT store_id, supplier_id, months, mean_monthly_revenue, stddev_monthly_revenue,
+    CASE WHEN s = 0 THEN NULL ELSE stddev_monthly_revenue / mean_monthly_revenue END AS cv
+FROM r
+"""
+)
+
+STORE_WEEKDAY_PROFILE_SQL = (
+    STAR_BASE_SQL
+    + f"""
+, g AS (
+    SELECT store_id, CAST(isodow(order_date) AS INTEGER) AS weekday, dayname(order_date) AS weekday_name,
+        CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue, sum(quantity_ordered)::BIGINT AS units,
+        count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT order_date)::BIGINT AS days
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (SELECT *, sum(revenue) OVER (PARTITION BY store_id) AS total FROM g)
+SELECT store_id, weekday, weekday_name, revenue, units, orders, days,
+    {sql_ratio('revenue', 'days')} AS avg_daily_revenue, {sql_ratio('revenue', 'total', 100)} AS pct_of_store_revenue
+FROM w
+"""
+)
+
+SUPPLIER_QUARTERLY_GROWTH_SQL = (
+    STAR_BASE_SQL
+    + f"""
+, q AS (
+    SELECT supplier_id, yr AS year, qtr AS quarter, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue
+    FROM f WHERE order_date IS NOT NULL GROUP BY ALL
+), w AS (
+    SELECT q.*, u.supplier_name,
+        lag(revenue) OVER (PARTITION BY supplier_id ORDER BY year, quarter) AS previous_revenue,
+        sum(revenue) OVER (PARTITION BY year, quarter) AS total
+    FROM q JOIN dim_supplier u USING (supplier_id)
+)
+SELECT supplier_id, supplier_name, year, quarter, revenue, previous_revenue,
+    {sql_pct('revenue', 'previous_revenue')} AS growth_pct, {sql_ratio('revenue', 'total', 100)} AS pct_of_quarter
+FROM w
+"""
+)

@@ -40,6 +40,7 @@ from tillstar.operators.star import (
     with_surrogate_key,
 )
 from tillstar.sources.feeds import Feeds
+from tillstar.operators.star import STAR_BASE_SQL
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_supplier", "dim_store", "dim_time", "fact_sales")
 # Sentinel day number standing in for a NULL order date when comparing dates.
@@ -337,3 +338,18 @@ def _star_from_fact_keys(
         dim_store=dim_store,
         dim_time=kept_time.unionByName(added_time),
     )
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+BUILD_WAREHOUSE_SQL = (
+    STAR_BASE_SQL
+    + """
+SELECT 'dim_customer' AS table_name, count(*)::BIGINT AS row_count FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*)::BIGINT FROM dim_product
+UNION ALL SELECT 'dim_supplier', count(*)::BIGINT FROM dim_supplier
+UNION ALL SELECT 'dim_store', count(*)::BIGINT FROM dim_store
+UNION ALL SELECT 'dim_time', count(*)::BIGINT FROM dim_time
+UNION ALL SELECT 'fact_sales', count(*)::BIGINT FROM fact
+"""
+)

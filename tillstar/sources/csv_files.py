@@ -210,3 +210,95 @@ def read_transaction_csv(spark, path: str) -> Cleaned:
     Short lines and failed conversions are quarantined, as for delivered lines.
     """
     return transaction_records(_file_lines(spark, path, TRANSACTION_HEADER))
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+DELIVERY_LINES_SQL = r"""
+lines AS (
+    SELECT file_name, line_no,
+        regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\r$', '') AS text,
+        regexp_extract(file_name, '[^/]*$', 0) AS base
+    FROM csv_lines
+)"""
+
+# One CSV field: quoted with doubled quotes inside, unquoted not starting with a quote, or empty.
+_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+
+def _csv_master_sql(kind: str, names: list[str], ids: list[str]) -> str:
+    n = len(names)
+    cols = []
+    for i, name in enumerate(names, start=1):
+        field = f"fields[{i}]"
+        if name in ids:
+            cols.append(
+                f"CASE WHEN regexp_full_match({field}, '-?[0-9]+') THEN TRY_CAST({field} AS BIGINT) END AS {name}"
+            )
+        else:
+            cols.append(f"{field} AS {name}")
+    id_checks = " AND ".join(f"{name} IS NOT NULL" for name in ids)
+    return (
+        "WITH "
+        + DELIVERY_LINES_SQL
+        + f""",
+kept AS (
+    SELECT * FROM lines WHERE starts_with(base, '{kind}_') AND line_no <> 1 AND text <> ''
+      AND regexp_full_match(text, '{_CSV_FIELD}(?:,{_CSV_FIELD})*')
+),
+split AS (
+    SELECT file_name, line_no, list_transform(
+        regexp_extract_all(text, '(?:^|,)({_CSV_FIELD})', 1),
+        lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"')
+                  WHEN x = '' OR x = '\\N' THEN NULL ELSE x END) AS fields
+    FROM kept
+),
+typed AS (SELECT file_name, line_no, {", ".join(cols)} FROM split WHERE len(fields) = {n})
+SELECT * FROM typed WHERE {id_checks}
+"""
+    )
+
+READ_PRODUCT_CSV_FILES_SQL = _csv_master_sql(
+    "products",
+    ["product_id", "product_name", "product_price", "supplier_name", "store_id", "store_name", "supplier_id"],
+    ["product_id", "store_id", "supplier_id"],
+)
+
+READ_CUSTOMER_CSV_FILES_SQL = _csv_master_sql("customers", ["customer_id", "customer_name", "gender"], ["customer_id"])
+
+READ_TRANSACTION_CSV_FILES_SQL = (
+    "WITH "
+    + DELIVERY_LINES_SQL
+    + r""",
+kept AS (
+    SELECT file_name, line_no, string_split(text, ',') AS f FROM lines
+    WHERE starts_with(base, 'transactions_') AND line_no <> 1 AND text <> ''
+),
+raw AS (
+    SELECT file_name, line_no, nullif(f[1], '') AS order_id, nullif(f[2], '') AS order_date,
+        nullif(f[3], '') AS product_id, nullif(f[4], '') AS quantity_ordered, nullif(f[5], '') AS customer_id,
+        nullif(f[6], '') AS time_id
+    FROM kept WHERE len(f) >= 6
+),
+ids_ok AS (
+    SELECT * FROM raw
+    WHERE (order_id IS NULL OR regexp_full_match(order_id, '-?[0-9]+'))
+      AND (product_id IS NULL OR regexp_full_match(product_id, '-?[0-9]+'))
+      AND (customer_id IS NULL OR regexp_full_match(customer_id, '-?[0-9]+'))
+      AND (time_id IS NULL OR regexp_full_match(time_id, '-?[0-9]+'))
+),
+parsed AS (
+    SELECT file_name, line_no, TRY_CAST(order_id AS BIGINT) AS order_id, order_date AS raw_date,
+        CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+             THEN TRY_CAST(substr(order_date, 1, 10) AS DATE) END AS order_date,
+        TRY_CAST(product_id AS BIGINT) AS product_id,
+        regexp_replace(quantity_ordered, '^\s+|\s+$', '', 'g') AS q,
+        TRY_CAST(customer_id AS BIGINT) AS customer_id, TRY_CAST(time_id AS BIGINT) AS time_id
+    FROM ids_ok
+)
+SELECT file_name, line_no, order_id, order_date, product_id, CAST(q AS INTEGER) AS quantity_ordered, customer_id, time_id
+FROM parsed
+WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL AND time_id IS NOT NULL
+  AND regexp_full_match(coalesce(q, ''), '-?[0-9]+') AND TRY_CAST(q AS INTEGER) IS NOT NULL
+  AND (raw_date IS NULL OR order_date IS NOT NULL)
+"""
+)

@@ -21,6 +21,8 @@ from tillstar.functions.money import REVENUE
 from tillstar.operators.cleaning import conform_transactions
 from tillstar.operators.enrich import enrich_transactions
 from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tillstar.functions.sql_text import sql_with
+from tillstar.operators.cleaning import CLEAN_MASTERS_SQL, CONFORM_SQL
 
 PARTIAL_COLUMNS = ["store_id", "order_date", "revenue", "units", "lines"]
 
@@ -126,3 +128,40 @@ def overwrite_restated_days(spark: SparkSession, restated: DataFrame, table_dir:
 
 def read_partials(spark: SparkSession, partials_dir: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(partials_dir).select(*PARTIAL_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+_ENRICH_WITH_ARRIVAL = r"""
+enriched_t AS (
+    SELECT t.order_id, t.order_date, t.product_id, t.quantity_ordered, t.customer_id, t.received_at,
+        p.product_price, p.store_id, CAST(t.quantity_ordered * p.product_price AS DECIMAL(10, 2)) AS total_sales
+    FROM tx_valid t LEFT JOIN products p ON p.product_id = t.product_id
+)"""
+
+_STREAM_ROWS = """
+, counted AS (
+    SELECT *, received_at >= CAST(order_date + INTERVAL 4 DAY AS TIMESTAMP) AS late
+    FROM enriched_t WHERE product_price IS NOT NULL AND order_date IS NOT NULL
+)"""
+
+STREAM_STORE_DAILY_REVENUE_SQL = (
+    sql_with(CLEAN_MASTERS_SQL, CONFORM_SQL, _ENRICH_WITH_ARRIVAL)
+    + _STREAM_ROWS
+    + """
+SELECT store_id, order_date, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+    sum(quantity_ordered)::BIGINT AS units, count(*)::BIGINT AS lines
+FROM counted WHERE NOT late GROUP BY ALL
+"""
+)
+
+RESTATE_LATE_STORE_DAYS_SQL = (
+    sql_with(CLEAN_MASTERS_SQL, CONFORM_SQL, _ENRICH_WITH_ARRIVAL)
+    + _STREAM_ROWS
+    + """
+SELECT store_id, order_date, CAST(sum(total_sales) AS DECIMAL(20, 2)) AS revenue,
+    sum(quantity_ordered)::BIGINT AS units, count(*)::BIGINT AS lines,
+    count(*) FILTER (WHERE late)::BIGINT AS late_lines, count(*) FILTER (WHERE late) > 0 AS restated
+FROM counted GROUP BY ALL
+"""
+)

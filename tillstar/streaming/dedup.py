@@ -106,3 +106,14 @@ def start_dedup_stream(
 def read_emitted(spark: SparkSession, output_dir: str) -> DataFrame:
     """All emitted rows, without the batch id."""
     return spark.read.schema(TRANSACTION_FEED_SCHEMA).parquet(output_dir).select(*TRANSACTION_FEED_SCHEMA.fieldNames())
+
+
+# Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
+
+STREAM_DEDUP_TRANSACTIONS_SQL = """
+SELECT order_id, order_date, product_id, quantity_ordered, customer_id, time_id, received_at FROM (
+    SELECT *, lag(received_at) OVER (
+        PARTITION BY order_id, order_date, product_id, quantity_ordered, customer_id, time_id ORDER BY received_at) AS prev
+    FROM transaction_feed)
+WHERE prev IS NULL OR received_at - prev > INTERVAL 14 DAY
+"""
