@@ -128,7 +128,7 @@ def read_star(spark: SparkSession, warehouse_dir: str, version: str | None = Non
 
 
 def read_fact_sales(spark: SparkSession, warehouse_dir: str, version: str | None = None) -> DataFrame:
-    """The published fact with its surrogate key and contract columns."""
+    """The published fact: surrogate key, keys and measures."""
     version = version or current_version(spark, warehouse_dir)
     return spark.read.parquet(_path(warehouse_dir, f"star/{version}/fact_sales")).select(*FACT_SALES_COLUMNS)
 
