@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import stats
+from tillstar.operators.joins import broadcast_if_small
 from tillstar.functions.calendar import day_type, half_year, quarter_or_fourth, season
 from tillstar.functions.money import REVENUE
 from tillstar.functions.ratios import pct_change, ratio2, round2
@@ -199,87 +200,49 @@ def store_supplier_revenue_stddev(star: Star) -> DataFrame:
     )
 
 
-def approx_store_quarter_distincts(star: Star, relative_sd: float = 0.01) -> DataFrame:
+def approx_store_quarter_distincts(
+    star: Star, relative_sd: float = 0.01, exact_below: int = 10_000
+) -> DataFrame:
     """Approximate distinct customers, products and orders per store and quarter.
 
     HyperLogLog++ sketches (``approx_count_distinct``) merge map-side, so no
-    distinct values are shuffled. With a 1% relative standard deviation an
-    error of 5% is five deviations away; small groups are counted exactly by
-    the sketch's sparse mode. Revenue stays exact.
+    distinct values are shuffled for large groups. A sketch's error is
+    relative to the count only for large counts; at small counts a single
+    hash collision is already several percent. Groups whose estimate is below
+    ``exact_below`` are therefore counted exactly, on the fact rows of just
+    those groups (their keys are broadcast: there is one row per group), which
+    costs at most ``exact_below`` distinct values per group. Above it, a 5%
+    error is five standard deviations of a 1% sketch. Revenue stays exact.
     """
+    keys = ["store_id", "year", "quarter"]
+    # Rows without a date form the group of a NULL year; a sentinel year keeps
+    # that group joinable below and is turned back into NULL at the end.
     fact = star.fact.select(
-        "*", F.year("order_date").alias("year"), quarter_or_fourth(F.col("order_date")).alias("quarter")
+        "*",
+        F.coalesce(F.year("order_date"), F.lit(_NO_YEAR)).alias("year"),
+        quarter_or_fourth(F.col("order_date")).alias("quarter"),
     )
-    return fact.groupBy("store_id", "year", "quarter").agg(
+    measures = {"approx_customers": "customer_id", "approx_products": "product_id", "approx_orders": "order_id"}
+    sketched = fact.groupBy(*keys).agg(
         revenue_sum().alias("quarterly_revenue"),
-        F.approx_count_distinct("customer_id", relative_sd).cast("bigint").alias("approx_customers"),
-        F.approx_count_distinct("product_id", relative_sd).cast("bigint").alias("approx_products"),
-        F.approx_count_distinct("order_id", relative_sd).cast("bigint").alias("approx_orders"),
-    )
-
-
-def store_weekday_profile(star: Star) -> DataFrame:
-    """Each store's revenue by day of the week, for staffing and promotion planning.
-
-    Weekdays are numbered the ISO way (1 Monday ... 7 Sunday). ``days`` counts
-    the distinct trading dates on that weekday, so ``avg_daily_revenue`` is the
-    revenue of an average trading day; ``pct_of_store_revenue`` is the
-    weekday's share of the store's revenue over all dated rows.
-    """
-    dated = _dated(star)
-    per_day = dated.groupBy(
-        "store_id",
-        (F.weekday("order_date") + 1).alias("weekday"),
-        F.date_format("order_date", "EEEE").alias("weekday_name"),
-    ).agg(
-        revenue_sum().alias("revenue"),
-        units_sum().alias("units"),
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
-        F.count_distinct("order_date").cast("bigint").alias("days"),
-    )
-    store_total = F.sum("revenue").over(Window.partitionBy("store_id"))
-    return per_day.select(
-        "store_id",
-        "weekday",
-        "weekday_name",
-        "revenue",
-        "units",
-        "orders",
-        "days",
-        ratio2(F.col("revenue"), F.col("days")).alias("avg_daily_revenue"),
-        ratio2(F.col("revenue"), store_total, scale=100).alias("pct_of_store_revenue"),
-    )
-
-
-def supplier_quarterly_growth(star: Star) -> DataFrame:
-    """Each supplier's quarterly revenue, its change on the previous selling quarter and its share.
-
-    The previous quarter is the supplier's previous row in (year, quarter)
-    order, so a gap compares with the last quarter that sold. The share is of
-    all revenue in that year and quarter.
-    """
-    quarterly = _dated(star).groupBy("supplier_id", "year", "quarter").agg(revenue_sum().alias("revenue"))
-    previous = F.lag("revenue").over(Window.partitionBy("supplier_id").orderBy("year", "quarter"))
-    quarter_total = F.sum("revenue").over(Window.partitionBy("year", "quarter"))
-    with_prev = with_names(quarterly, star, "supplier").select(
-        "supplier_id",
-        "supplier_name",
-        "year",
-        "quarter",
-        "revenue",
-        previous.alias("previous_revenue"),
-        ratio2(F.col("revenue"), quarter_total, scale=100).alias("pct_of_quarter"),
-    )
-    return with_prev.select(
-        "supplier_id",
-        "supplier_name",
-        "year",
-        "quarter",
-        "revenue",
-        "previous_revenue",
-        pct_change(F.col("revenue"), F.col("previous_revenue")).alias("growth_pct"),
-        "pct_of_quarter",
+        *[F.approx_count_distinct(col, relative_sd).cast("bigint").alias(name) for name, col in measures.items()],
     )
+    result = sketched
+    for name, col in measures.items():
+        small = broadcast_if_small(sketched.where(F.col(name) < exact_below).select(*keys))
+        exact = (
+            fact.join(small, keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.count_distinct(col).cast("bigint").alias(f"_exact_{name}"))
+        )
+        result = result.join(exact, keys, "left").withColumn(name, F.coalesce(f"_exact_{name}", name)).drop(
+            f"_exact_{name}"
+        )
+    year = F.when(F.col("year") != _NO_YEAR, F.col("year")).alias("year")
+    return result.select("store_id", year, "quarter", "quarterly_revenue", *measures)
+
+
+_NO_YEAR = -1
 
 
 # Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
