@@ -14,11 +14,12 @@ def feed_latency_by_day(transactions: DataFrame, lateness_days: int = 3) -> Data
     """Per order day: lines, late lines, lines received before the day began, largest lag.
 
     The lag of a line is ``received_at`` minus midnight at the start of its
-    order date, measured in whole microseconds so no rounding blurs the cut.
+    order date, on the wall clock of the feed (no time zone, so no daylight
+    saving shift), in whole microseconds so no rounding blurs the cut.
     """
     dated = transactions.where(F.col("order_date").isNotNull())
     midnight = F.col("order_date").cast("timestamp_ntz")
-    lag_us = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(midnight.cast("timestamp"))
+    lag_us = F.timestamp_diff("MICROSECOND", midnight, F.col("received_at"))
     rows = dated.select("order_date", "received_at", lag_us.alias("lag_us"))
     return rows.groupBy("order_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),

@@ -124,6 +124,12 @@ def _alerter(threshold: float, min_history_days: int, lateness_days: int):
     return alerts
 
 
+def _wall_clock_instant(ntz: F.Column) -> F.Column:
+    """The feed's wall-clock time read as UTC, the clock the day-closing times use."""
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
+
+
 def spike_alerts(
     rows: DataFrame,
     threshold: float = 3.0,
@@ -138,7 +144,7 @@ def spike_alerts(
         "quantity_ordered",
         F.col("total_sales").cast("double").alias("total_sales"),
         "received_at",
-        F.col("received_at").cast("timestamp").alias("_arrival"),
+        _wall_clock_instant(F.col("received_at")).alias("_arrival"),
     ).withWatermark("_arrival", watermark_delay)
     return timed.groupBy("product_id").applyInPandasWithState(
         _alerter(threshold, min_history_days, lateness_days),
