@@ -245,6 +245,70 @@ def approx_store_quarter_distincts(
 _NO_YEAR = -1
 
 
+def store_weekday_profile(star: Star) -> DataFrame:
+    """Each store's revenue by day of the week, for staffing and promotion planning.
+
+    Weekdays are numbered the ISO way (1 Monday ... 7 Sunday). ``days`` counts
+    the distinct trading dates on that weekday, so ``avg_daily_revenue`` is the
+    revenue of an average trading day; ``pct_of_store_revenue`` is the
+    weekday's share of the store's revenue over all dated rows.
+    """
+    dated = _dated(star)
+    per_day = dated.groupBy(
+        "store_id",
+        (F.weekday("order_date") + 1).alias("weekday"),
+        F.date_format("order_date", "EEEE").alias("weekday_name"),
+    ).agg(
+        revenue_sum().alias("revenue"),
+        units_sum().alias("units"),
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.count_distinct("order_date").cast("bigint").alias("days"),
+    )
+    store_total = F.sum("revenue").over(Window.partitionBy("store_id"))
+    return per_day.select(
+        "store_id",
+        "weekday",
+        "weekday_name",
+        "revenue",
+        "units",
+        "orders",
+        "days",
+        ratio2(F.col("revenue"), F.col("days")).alias("avg_daily_revenue"),
+        ratio2(F.col("revenue"), store_total, scale=100).alias("pct_of_store_revenue"),
+    )
+
+
+def supplier_quarterly_growth(star: Star) -> DataFrame:
+    """Each supplier's quarterly revenue, its change on the previous selling quarter and its share.
+
+    The previous quarter is the supplier's previous row in (year, quarter)
+    order, so a gap compares with the last quarter that sold. The share is of
+    all revenue in that year and quarter.
+    """
+    quarterly = _dated(star).groupBy("supplier_id", "year", "quarter").agg(revenue_sum().alias("revenue"))
+    previous = F.lag("revenue").over(Window.partitionBy("supplier_id").orderBy("year", "quarter"))
+    quarter_total = F.sum("revenue").over(Window.partitionBy("year", "quarter"))
+    with_prev = with_names(quarterly, star, "supplier").select(
+        "supplier_id",
+        "supplier_name",
+        "year",
+        "quarter",
+        "revenue",
+        previous.alias("previous_revenue"),
+        ratio2(F.col("revenue"), quarter_total, scale=100).alias("pct_of_quarter"),
+    )
+    return with_prev.select(
+        "supplier_id",
+        "supplier_name",
+        "year",
+        "quarter",
+        "revenue",
+        "previous_revenue",
+        pct_change(F.col("revenue"), F.col("previous_revenue")).alias("growth_pct"),
+        "pct_of_quarter",
+    )
+
+
 # Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
 
 STORE_DAILY_REVENUE_SQL = (
