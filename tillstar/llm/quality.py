@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tillstar.llm.tables import read_table
+from tillstar.llm.tables import held_out_ids, read_table
 from tillstar.llm.words import Texts, mixed, runs_of, span_hashes, text_steps, within_texts, word_spans
 
 WEIGHTS = 1 << 18
@@ -130,11 +130,6 @@ def with_scores(docs: DataFrame, weights: np.ndarray, name: str = "score") -> Da
     return docs.mapInArrow(score, schema)
 
 
-def held_out_ids(remainder: int) -> F.Column:
-    """Whether a document is held out: the CRC-32 of its id as text, modulo 5, is ``remainder``."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == remainder, F.lit(False))
-
-
 def fit_corpus(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Fit on the labelled documents that are not held out."""
     marks = labels.where(~held_out_ids(0)).select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("label"))

@@ -40,3 +40,8 @@ def word_count(text: Column) -> Column:
 def text_words(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE_PATTERN), lambda w: w != "")
+
+
+def held_out_ids(remainder: int) -> Column:
+    """Whether a document is held out: the CRC-32 of its id as text, modulo 5, is ``remainder``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == remainder, F.lit(False))
