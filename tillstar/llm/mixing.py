@@ -131,7 +131,7 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, Dat
     ranges = plan.select("*", F.explode(F.expr(f"sequence(0, greatest(draws - 1, 0), {SHARD_BLOCKS * 16})")).alias("first"))
     ranges = ranges.withColumn("last", F.least(F.col("first") + SHARD_BLOCKS * 16, "draws")).repartition("source", "first")
     drawn = ranges.mapInPandas(draw_blocks, DRAWS).withColumnsRenamed({"source": "_source", "block": "_block"})
-    taken = pieces.join(drawn, same & (F.col("block") == F.col("_block")))
+    taken = pieces.hint("merge").join(drawn, same & (F.col("block") == F.col("_block")))
     return documents, taken.select("doc_id", "pass", "shard", "block", "first_word", "n_words")
 
 
