@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.tables import read_table, stored
-from tillstar.llm.words import runs_of, text_steps, within_texts, word_hashes
+from tillstar.llm.words import mixed, runs_of, text_steps, within_texts, word_hashes
 
 WINDOW = 13
 ANCHOR = (WINDOW + 1) // 2
@@ -33,23 +33,30 @@ PACK = "range int, doc_ids binary, counts binary, keys binary, marks binary"
 HITS = "doc_id long, keys binary"
 
 
-def _packs(ranges: int, keys: np.ndarray, ids: np.ndarray, marks: np.ndarray, settled: bool) -> Iterator[dict]:
-    """Pack entries by range of their hash and by document; settled ones only pass through."""
-    if not len(keys):
-        return
-    if settled:
-        part = np.full(len(keys), -1 - int(keys[0] % np.uint64(ranges)), np.int64)
-    else:
-        part = ((keys >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int64)
+def _packs(part: np.ndarray, keys: np.ndarray, ids: np.ndarray, marks: np.ndarray) -> list[dict]:
+    """Pack entries by ``part`` and document, one row for each part."""
     order = np.lexsort((ids, part))
     part, ids, keys, marks = part[order], ids[order], keys[order], marks[order]
-    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
+    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else []
+    rows = []
     for a, b in zip(cuts, cuts[1:]):
         doc, counts = np.unique(ids[a:b], return_counts=True)
-        yield {
-            "range": int(part[a]), "doc_ids": doc.tobytes(), "counts": counts.astype(np.uint32).tobytes(),
-            "keys": keys[a:b].tobytes(), "marks": np.packbits(marks[a:b]).tobytes(),
-        }
+        rows.append(
+            {
+                "range": int(part[a]), "doc_ids": doc.tobytes(), "counts": counts.astype(np.uint32).tobytes(),
+                "keys": keys[a:b].tobytes(), "marks": np.packbits(marks[a:b]).tobytes(),
+            }
+        )
+    return rows
+
+
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    return ((keys >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int64)
+
+
+def _settled(keys: np.ndarray, ids: np.ndarray, ranges: int) -> list[dict]:
+    """Pack entries that need no comparison by range of their document; negative ranges mark them."""
+    return _packs(-1 - _range_of(mixed(ids.astype(np.uint64)), ranges), keys, ids, np.ones(len(keys), bool))
 
 
 def _entries(table: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,12 +70,18 @@ def _entries(table: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, n
     return np.concatenate(keys), np.concatenate(ids), np.concatenate(marks)
 
 
-def _by_document(keys: np.ndarray, ids: np.ndarray) -> pa.Table:
-    order = np.argsort(ids, kind="stable")
-    keys, ids = keys[order], ids[order]
-    cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1], True]) if len(ids) else np.zeros(1, np.int64)
-    own = pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-    return pa.table({"doc_id": pa.array(ids[cuts[:-1]], pa.int64()), "keys": own})
+def _gather(key_type: type) -> Callable[[pa.Table], pa.Table]:
+    """Bring the hashes found for each document together."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys, ids, _ = _entries(table, key_type)
+        order = np.argsort(ids, kind="stable")
+        keys, ids = keys[order], ids[order]
+        cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1], True])
+        own = pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+        return pa.table({"doc_id": pa.array(ids[cuts[:-1]], pa.int64()), "keys": own})
+
+    return run
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +118,10 @@ def _probe(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 told = told[np.r_[True, keys[told][1:] != keys[told][:-1]]] if len(told) else told
                 send = ~shared
                 send[told] = True
-                rows = [*_packs(ranges, keys[send], ids[send], anchors[send], False)]
-                for row in rows:  # four bytes and the range tell hashes apart well enough to look closer
-                    row["keys"] = np.frombuffer(row["keys"], np.uint64).astype(np.uint32).tobytes()
-                for row in _packs(ranges, keys[shared], ids[shared], anchors[shared], True):
-                    rows.append(row | {"keys": np.frombuffer(row["keys"], np.uint64).astype(np.uint32).tobytes()})
+                # Four bytes and the range tell hashes apart well enough to look closer.
+                short = keys.astype(np.uint32)
+                rows = _packs(_range_of(keys[send], ranges), short[send], ids[send], anchors[send])
+                rows += _settled(short[shared], ids[shared], ranges)
                 yield from pa.Table.from_pylist(rows, _schema()).to_batches()
 
     return run
@@ -119,12 +131,26 @@ def _schema() -> pa.Schema:
     return pa.schema([("range", pa.int32())] + [(n, pa.binary()) for n in ("doc_ids", "counts", "keys", "marks")])
 
 
-def _meet_anchors(table: pa.Table) -> pa.Table:
-    keys, ids, anchors = _entries(table, np.uint32)
-    if table["range"][0].as_py() >= 0:
-        keys, ids, _, shared = _shared(keys, ids, anchors)
-        keys, ids = keys[shared], ids[shared]
-    return _by_document(keys, ids)
+def _meet(ranges: int, key_type: type, judge: Callable[..., tuple[np.ndarray, ...]]) -> Callable[[pa.Table], pa.Table]:
+    """Compare the entries of one range and pack those found, by range of their document."""
+
+    def run(table: pa.Table) -> pa.Table:
+        if table["range"][0].as_py() < 0:
+            return table
+        keys, ids, marks = _entries(table, key_type)
+        keys, ids, found = judge(keys, ids, marks)
+        return pa.Table.from_pylist(_settled(keys[found], ids[found], ranges), _schema())
+
+    return run
+
+
+def _shared_entries(keys: np.ndarray, ids: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
+    keys, ids, _, shared = _shared(keys, ids, anchors)
+    return keys, ids, shared
+
+
+def _later_entries(keys: np.ndarray, ids: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, ...]:
+    return _later(keys, ids)[:3]
 
 
 def _later(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -135,13 +161,13 @@ def _later(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys, ids, ids > ids[first][group], first
 
 
-def _marked(keys: np.ndarray, first: np.ndarray, found: pa.ListArray, row: int, kind: type) -> np.ndarray:
+def _marked(keys: np.ndarray, first: np.ndarray, found: pa.BinaryArray, row: int, kind: type) -> np.ndarray:
     """Which runs have a hash among those found for their text; ``first`` says where each text's runs begin."""
     marked = np.zeros(len(keys), bool)
     for i in range(len(first) - 1):
         own = found[row + i].as_py()
         if own and first[i + 1] > first[i]:
-            marked[first[i] : first[i + 1]] = np.isin(keys[first[i] : first[i + 1]], np.frombuffer(b"".join(own), kind))
+            marked[first[i] : first[i + 1]] = np.isin(keys[first[i] : first[i + 1]], np.frombuffer(own, kind))
     return marked
 
 
@@ -165,21 +191,13 @@ def _windows(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 if not len(start):
                     continue
                 keys, ids, later, one = _later(runs_of(hashes, WINDOW)[start], names[texts.row + text])
-                rows = [*_packs(ranges, keys[one], ids[one], later[one], False)]
-                rows += _packs(ranges, keys[later], ids[later], later[later], True)
+                rows = _packs(_range_of(keys[one], ranges), keys[one], ids[one], later[one])
+                rows += _settled(keys[later], ids[later], ranges)
                 yield from pa.Table.from_pylist(rows, _schema()).to_batches()
 
     return run
 
 
-def _meet_windows(table: pa.Table) -> pa.Table:
-    keys, ids, _ = _entries(table, np.uint64)
-    if table["range"][0].as_py() >= 0:
-        keys, ids, later, _ = _later(keys, ids)
-        keys, ids = keys[later], ids[later]
-    return _by_document(keys, ids)
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, kept = [], [], []
@@ -204,9 +222,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _found(packs: DataFrame, meet: Callable[[pa.Table], pa.Table], name: str) -> DataFrame:
-    rows = stored(packs.groupBy("range").applyInArrow(meet, HITS), name)
-    return rows.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("keys").alias("found"))
+def _found(packs: DataFrame, meet: Callable[[pa.Table], pa.Table], key_type: type, name: str) -> DataFrame:
+    """What ``meet`` finds in each range, gathered to one row for each document."""
+    rows = stored(packs.groupBy("range").applyInArrow(meet, PACK), name)
+    found = rows.groupBy("range").applyInArrow(_gather(key_type), HITS)
+    return found.select(F.col("doc_id").alias("_id"), F.col("keys").alias("found"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -221,9 +241,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = size // RANGE_BYTES + 1
     named = docs.where("doc_id IS NOT NULL")
-    near = _found(named.mapInArrow(_probe(ranges), PACK), _meet_anchors, "anchor-hits")
+    near = _found(named.mapInArrow(_probe(ranges), PACK), _meet(ranges, np.uint32, _shared_entries), np.uint32, "anchor-hits")
     close = named.join(near, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "found")
-    repeats = _found(close.mapInArrow(_windows(ranges), PACK), _meet_windows, "repeated-windows")
+    windows = close.mapInArrow(_windows(ranges), PACK)
+    repeats = _found(windows, _meet(ranges, np.uint64, _later_entries), np.uint64, "repeated-windows")
     joined = docs.join(repeats, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "found")
     return joined.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
