@@ -100,3 +100,19 @@ def test_transaction_files_read_from_storage(spark, tmp_path):
     parsed = read_transaction_csv(spark, str(folder))
     assert [(r.order_id, r.product_id, r.quantity_ordered) for r in parsed.valid.collect()] == [(1, 7, 3)]
     assert sorted(r.reason for r in parsed.quarantine.collect()) == ["invalid_quantity", "short_line"]
+
+
+def test_long_quoted_field_and_double_carriage_return(spark):
+    """Text made up for the test: a field of 100,000 characters, and a line that ends in two carriage returns."""
+    name = 'x""' * 33_334
+    texts = [PRODUCT_HEADER, f'7,"{name}",$1.00,Acme,101,Store,2001', "8,Cup,$1.00,Acme,101,Store,2001\r\r"]
+    parsed = read_product_csv_files(lines(spark, "drop/site001/products_20190105_001.csv", texts))
+    assert [len(r.product_name) for r in parsed.valid.collect()] == [66_668]
+    assert parsed.quarantine.count() == 1
+
+
+def test_first_line_of_a_file_is_skipped_whatever_its_text(spark, tmp_path):
+    from tillstar.sources.csv_files import read_master_csv
+
+    (tmp_path / "customers.csv").write_text("id,name,sex\n1,Ann,Female\n")
+    assert [r.customer_id for r in read_master_csv(spark, str(tmp_path), "customers").valid.collect()] == [1]

@@ -8,6 +8,7 @@ the session has none, as in local tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -40,7 +41,7 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
         if fallback is None:
-            if not spark.sparkContext.master.startswith("local"):
+            if not re.match(r"local(\[|$)", spark.sparkContext.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             fallback = tempfile.mkdtemp(prefix="tillstar-checkpoints-")
         spark.sparkContext.setCheckpointDir(fallback)

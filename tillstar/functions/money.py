@@ -13,7 +13,7 @@ MONEY = DecimalType(10, 2)
 REVENUE = DecimalType(20, 2)
 
 # An optionally signed decimal number: digits, optionally a point and digits.
-PRICE_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?$"
+PRICE_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?\z"
 
 
 def strip_price_text(raw: Column) -> Column:

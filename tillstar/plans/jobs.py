@@ -320,13 +320,11 @@ def feed_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's tables under the session's shared checkpoint folder."""
-    import tempfile
     import uuid
 
     from tillstar.config import checkpoint_dir
 
-    base = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="tillstar-"))
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import stats
-from tillstar.operators.joins import broadcast_if_small
 from tillstar.functions.calendar import day_type, half_year, quarter_or_fourth, season
 from tillstar.functions.money import REVENUE
 from tillstar.functions.ratios import pct_change, ratio2, round2
@@ -200,49 +199,23 @@ def store_supplier_revenue_stddev(star: Star) -> DataFrame:
     )
 
 
-def approx_store_quarter_distincts(
-    star: Star, relative_sd: float = 0.01, exact_below: int = 10_000
-) -> DataFrame:
+def approx_store_quarter_distincts(star: Star, log2_registers: int = 14) -> DataFrame:
     """Approximate distinct customers, products and orders per store and quarter.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) merge map-side, so no
-    distinct values are shuffled for large groups. A sketch's error is
-    relative to the count only for large counts; at small counts a single
-    hash collision is already several percent. Groups whose estimate is below
-    ``exact_below`` are therefore counted exactly, on the fact rows of just
-    those groups (their keys are broadcast: there is one row per group), which
-    costs at most ``exact_below`` distinct values per group. Above it, a 5%
-    error is five standard deviations of a 1% sketch. Revenue stays exact.
+    One pass builds a HyperLogLog sketch of each group and measure. Sketches merge
+    before the shuffle, so no distinct values travel. With 2^14 registers the
+    error stays well inside 5%, and small counts are exact or nearly so. Revenue
+    stays exact.
     """
-    keys = ["store_id", "year", "quarter"]
-    # Rows without a date form the group of a NULL year; a sentinel year keeps
-    # that group joinable below and is turned back into NULL at the end.
-    fact = star.fact.select(
-        "*",
-        F.coalesce(F.year("order_date"), F.lit(_NO_YEAR)).alias("year"),
-        quarter_or_fourth(F.col("order_date")).alias("quarter"),
-    )
     measures = {"approx_customers": "customer_id", "approx_products": "product_id", "approx_orders": "order_id"}
-    sketched = fact.groupBy(*keys).agg(
+    fact = star.fact.select("*", F.year("order_date").alias("year"), quarter_or_fourth(F.col("order_date")).alias("quarter"))
+    return fact.groupBy("store_id", "year", "quarter").agg(
         revenue_sum().alias("quarterly_revenue"),
-        *[F.approx_count_distinct(col, relative_sd).cast("bigint").alias(name) for name, col in measures.items()],
+        *[
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, log2_registers)), F.lit(0)).cast("bigint").alias(name)
+            for name, col in measures.items()
+        ],
     )
-    result = sketched
-    for name, col in measures.items():
-        small = broadcast_if_small(sketched.where(F.col(name) < exact_below).select(*keys))
-        exact = (
-            fact.join(small, keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.count_distinct(col).cast("bigint").alias(f"_exact_{name}"))
-        )
-        result = result.join(exact, keys, "left").withColumn(name, F.coalesce(f"_exact_{name}", name)).drop(
-            f"_exact_{name}"
-        )
-    year = F.when(F.col("year") != _NO_YEAR, F.col("year")).alias("year")
-    return result.select("store_id", year, "quarter", "quarterly_revenue", *measures)
-
-
-_NO_YEAR = -1
 
 
 def store_weekday_profile(star: Star) -> DataFrame:

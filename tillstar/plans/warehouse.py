@@ -177,10 +177,13 @@ def _stage_audit_publish(
             F.col("relationship").alias("check"), F.col("key_value"), F.col("fact_rows").alias("rows")
         )
     )
-    found = problems.limit(20).collect()
+    report = _path(warehouse_dir, f"audit_problems/{version}")
+    problems.write.parquet(report)
+    found = spark.read.parquet(report).count()
     if found:
         _remove_path(spark, staging)
-        raise AuditFailure(f"star audit failed, nothing published: {found}")
+        raise AuditFailure(f"star audit failed, nothing published: {found} problems, all listed in {report}")
+    _remove_path(spark, report)
 
     spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
         _path(warehouse_dir, "_current")

@@ -18,10 +18,10 @@ from tillstar.operators.cleaning import Cleaned, conform_transactions
 
 # One CSV field: a quoted field with doubled quotes inside, an unquoted field
 # that does not start with a quote, or nothing.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
-LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
+LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 FILE_DATE_PATTERN = r"_([0-9]{8})_[^/]*$"
 
 PRODUCT_FIELDS = [
@@ -40,7 +40,7 @@ TRANSACTION_FIELDS = ["order_id", "order_date", "product_id", "quantity_ordered"
 def delivery_lines(csv_lines: DataFrame, kind: str) -> DataFrame:
     """Data lines of one kind of delivery: header, byte-order mark, line end and blanks removed."""
     base = F.regexp_extract(F.col("file_name"), r"[^/]*$", 0)
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), r"\r\z", "")
     lines = csv_lines.where(base.startswith(f"{kind}_")).select(
         "file_name", "line_no", text.alias("text")
     )
@@ -177,17 +177,19 @@ _MASTER_FIELDS = {
 }
 
 
-def _file_lines(spark, path: str, header: str) -> DataFrame:
-    """Data lines of text files: byte-order mark, carriage return, header and blank lines dropped.
+def _file_lines(spark, path: str) -> DataFrame:
+    """Data lines of text files without the first line of each file, whatever its text, and without blank lines.
 
     Files are split across tasks like any text input, so line numbers are not
     known and ``line_no`` is NULL.
     """
-    text = F.regexp_replace(F.regexp_replace(F.col("value"), "^\ufeff", ""), "\r$", "")
-    lines = spark.read.text(path).select(
+    text = F.regexp_replace(F.col("value"), r"\r\z", "")
+    # With a separator that text never holds and no quotes, each line is one column and headers are skipped.
+    whole = spark.read.schema("value string").option("header", True).option("sep", "\u0001").option("quote", "")
+    lines = whole.csv(path).select(
         F.input_file_name().alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), text.alias("text")
     )
-    return lines.where((F.col("text") != "") & (F.col("text") != header))
+    return lines.where(F.col("text") != "")
 
 
 def read_master_csv(spark, path: str, kind: str) -> Cleaned:
@@ -198,7 +200,7 @@ def read_master_csv(spark, path: str, kind: str) -> Cleaned:
     and lines with the wrong number of fields or non-integer ids are quarantined.
     """
     names, ids = _MASTER_FIELDS[kind]
-    return master_records(_file_lines(spark, path, MASTER_HEADERS[kind]), names, ids)
+    return master_records(_file_lines(spark, path), names, ids)
 
 
 TRANSACTION_HEADER = "Order ID,Order Date,ProductID,Quantity Ordered,customer_id,time_id"
@@ -209,7 +211,7 @@ def read_transaction_csv(spark, path: str) -> Cleaned:
 
     Short lines and failed conversions are quarantined, as for delivered lines.
     """
-    return transaction_records(_file_lines(spark, path, TRANSACTION_HEADER))
+    return transaction_records(_file_lines(spark, path))
 
 
 # Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.
@@ -223,7 +225,7 @@ lines AS (
 )"""
 
 # One CSV field: quoted with doubled quotes inside, unquoted not starting with a quote, or empty.
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 
 def _csv_master_sql(kind: str, names: list[str], ids: list[str]) -> str:
     n = len(names)

@@ -61,13 +61,6 @@ def next_state(batch: DataFrame, state: DataFrame, horizon_days: float) -> DataF
     return merged.where(F.col("last_seen") >= F.lit(latest) - _horizon(horizon_days))
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(_STATE_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], _STATE_SCHEMA)
-
-
 def start_dedup_stream(
     stream: DataFrame,
     output_dir: str,
@@ -86,9 +79,10 @@ def start_dedup_stream(
         spark = batch.sparkSession
         rows = batch.select(*TRANSACTION_FEED_SCHEMA.fieldNames()).persist()
         try:
-            state = _read_state(spark, f"{state_root}/slot={(batch_id - 1) % 2}") if batch_id > 0 else (
-                spark.createDataFrame([], _STATE_SCHEMA)
-            )
+            if batch_id:  # the batch before has written its state; if it can't be read, the stream must stop
+                state = spark.read.schema(_STATE_SCHEMA).parquet(f"{state_root}/slot={(batch_id - 1) % 2}")
+            else:
+                state = spark.createDataFrame([], _STATE_SCHEMA)
             emitted_copies(rows, state, horizon_days).write.mode("overwrite").parquet(
                 f"{out_root}/batch_id={batch_id}"
             )
