@@ -212,6 +212,8 @@ def test_token_files_round_trip(docs, no_docs, rows):
         start += len(ids)
     assert sorted(map(tuple, token_files.tokenize_documents(docs).collect())) == want
     assert token_files.tokenize_documents(no_docs).count() == 0
+    empty = token_files.tokenize_documents(docs.where("trim(coalesce(text, '')) = ''").withColumn("text", F.lit("")))
+    assert all(r.n_tokens == 1 for r in empty.collect())
 
 
 def test_grammar_expands_any_range():

@@ -44,13 +44,18 @@ BLOCKS = "part int, block int, base long, n_ids long, " + ", ".join(f"{c} binary
 #: Bytes after which a space may belong to a longer run of white space: ASCII controls and lead bytes of wide spaces.
 _unsafe = SPACE.copy()
 _unsafe[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True
+_letter = np.zeros(256, bool)
+_letter[[*range(65, 91), *range(97, 123)]] = True
+#: Signs that end a word; the bar is left out, as it stands inside special tokens.
+_sign = np.zeros(256, bool)
+_sign[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "|"]] = True
 
 
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces.
 
-    A byte-level tokenizer never joins ids across a space that a word follows,
-    so a text's ids are those of its pieces in turn.
+    A byte-level tokenizer never joins ids across a space that a word follows, nor
+    from a letter to a sign, so a text's ids are those of its pieces in turn.
     """
 
     def __init__(self, path: str):
@@ -65,11 +70,14 @@ class PieceEncoder:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in turn, and how many each has."""
         data, offsets = texts.data, texts.offsets
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         starts = np.zeros(len(data) + 1, bool)
         starts[:-1] = data == 32
         starts[:-2] &= ~_unsafe[data[1:]]
         starts[max(len(data) - 1, 0) :] = False
-        starts[offsets[1:-1] - 1] = False  # a text's last space
+        starts[1:-1] |= _letter[data[:-1]] & _sign[data[1:]]
+        starts[(offsets[1:-1] - 1)[data[offsets[1:-1] - 1] == 32]] = False  # a text's last space
         starts[offsets[:-1]] = True
         starts = np.flatnonzero(starts[: len(data)])
         ends = np.append(starts[1:], len(data))
