@@ -105,22 +105,43 @@ def test_permutation_is_complete():
         assert sorted(mixing.permuted(np.arange(n), n, 3)) == list(range(n))
 
 
-def test_near_duplicates(docs, no_docs, rows):
+def near_groups(rows):
+    """Shingle count and smallest linked id of each document, from all pairs."""
     sets = {}
     for d, t, *_ in rows:
         w = split(lower(t))
         sets[d] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    group = {d: d for d in sets}
-    for _ in range(len(sets)):
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b])
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if a < b and x and 100 * len(x & y) >= 80 * len(x | y)]
+    group, before = {d: d for d in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {d: (len(sets[d]), group[d]) for d in sets}
+
+
+def test_near_duplicates(docs, no_docs, rows):
     found = near_dedup.near_duplicates(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), group[d]) for d in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(rows)
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_near_copies_around_the_limit(spark):
+    """Copies of one text with more and more words replaced: some link, others are only nearly alike."""
+    pick = random.Random(11)
+    base = [f"w{pick.randrange(500)}" for _ in range(150)]
+    rows = []
+    for i in range(240):
+        words = list(base[: 150 - i % 3])
+        for at in pick.sample(range(len(words)), i % 12):
+            words[at] = f"w{pick.randrange(40)}"
+        rows.append((i, " ".join(words)))
+    want = near_groups(rows)
+    assert 20 < len({c for _, c in want.values()}) < 200
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+
+
 def test_repeated_passages(docs, no_docs, rows):
     first = {}
     for d, t, *_ in rows:

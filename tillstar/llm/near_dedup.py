@@ -8,7 +8,8 @@ without one of its bytes. Every pair within that distance is therefore met.
 
 Documents with equal sets count as one. Those that share a key are first linked to
 the key's smallest document; only where a key still joins different components are
-its other pairs compared, each once. Every link is confirmed on the whole sets.
+its other pairs compared, each once. Sets with too many shingles of their own to be
+like any other are left out before. Every link is confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -155,6 +156,40 @@ def _labelled(members: DataFrame, components: DataFrame | None, node: str, name:
     return members.join(known, node, "left").withColumn(name, F.coalesce("_component", node)).drop("_component")
 
 
+def _seen_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a batch once, with how many sets have it and one of them."""
+    for batch in batches:
+        sets = [np.frombuffer(s, np.uint32) for s in batch.column("shingles").to_pylist()]
+        if sets:
+            keys, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            rows = np.repeat(batch.column("row").to_numpy(), [len(s) for s in sets])[first]
+            arrays = [pa.array(keys.astype(np.int64)), pa.array(rows), pa.array(counts.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(arrays, names=["shingle", "row", "n"])
+
+
+def _linkable(rest: DataFrame, signed: DataFrame, like: int) -> DataFrame:
+    """``rest`` (``key, row, component``) without rows that can't be like another row of their key.
+
+    Two sets share no more than what each has in common with any other set, so the
+    shingles that a single set has give a bound for all of its pairs at once. Adds
+    ``n_shingles`` and ``common``, the shingles that another set has too.
+    """
+    sets = signed.select("row", "n_shingles", "shingles").join(rest.select("row").distinct(), "row")
+    seen = sets.select("row", "shingles").mapInArrow(_seen_once, "shingle long, row long, n long")
+    lone = seen.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("row").alias("row")).where("n = 1")
+    lone = lone.groupBy("row").agg(F.count("*").alias("lone"))
+    common = (F.col("n_shingles") - F.coalesce("lone", F.lit(0))).alias("common")
+    sets = stored(sets.select("row", "n_shingles").join(lone, "row", "left").select("row", "n_shingles", common), "common-shingles")
+    rest = rest.select("key", "row", "component").join(sets, "row")
+    keys = rest.groupBy("key").agg(
+        F.min("n_shingles").alias("fewest"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    other = F.greatest(F.col("fewest"), F.col("n_shingles") * like / 100)
+    possible = (100 + like) * F.col("common") >= like * (F.col("n_shingles") + other)
+    rest = rest.join(keys.where("low < high"), "key").where(possible)
+    return stored(rest.select("key", "row", "component", "n_shingles", "common"), "linkable")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, like: int = LIKE) -> DataFrame:
     """Group ``docs`` (``doc_id, text``) by near-duplicate links.
 
@@ -196,11 +231,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, like: int = LIKE) -
 
     rest = _labelled(members.select("key", "row"), components, "row", "component")
     split = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = stored(rest.join(split.select("key"), "key").join(chunks, "row"), "split-keys")
-    a, b = (rest.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("row", "component", "chunks")]) for s in "ab")
+    rest = stored(rest.join(split.select("key"), "key").select("key", "row", "component"), "split-keys")
+    for _ in range(ROUNDS):  # what only left-out sets had in common counts no more
+        rest = _linkable(rest, signed, like)
+    rest = stored(rest.join(chunks, "row"), "open-rows")
+    a, b = (rest.select("key", *[F.col(c).alias(f"{c}_{s}") for c in rest.columns if c != "key"]) for s in "ab")
+    possible = (100 + like) * F.least("common_a", "common_b") >= like * (F.col("n_shingles_a") + F.col("n_shingles_b"))
     near = signature_distance("chunks_a", "chunks_b") <= FARTHEST
     once = meets_first("key", "chunks_a", "chunks_b")
-    pairs = a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & near & once)
+    pairs = a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & possible & near & once)
     pairs = pairs.select(F.col("row_a").alias("u"), F.col("row_b").alias("v"))
     links = links.union(_confirmed(stored(pairs, "other-pairs"), signed, like, "confirmed-pairs"))
     components = stored(connected_components(links), "components")
