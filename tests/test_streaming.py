@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from tests.builders import GOLDEN_TRANSACTIONS, golden_feeds, transaction_feed
 from tillstar.operators.cleaning import load_customers, load_products
-from tillstar.streaming import dedup, enrich
+from tillstar.streaming import daily_revenue, dedup, enrich
 from tillstar.streaming.sources import read_feed_stream
 
 DAY = dt.timedelta(days=1)
@@ -66,3 +67,17 @@ def test_spike_alert_is_raised_once_against_closed_history(spark, tmp_path):
     alerts = spark.read.schema(spike_alerts.ALERT_SCHEMA).parquet(out).collect()
     assert [(a.product_id, a.order_date, a.daily_units, a.history_days) for a in alerts] == [(1, spike_day, 6, 8)]
     assert alerts[0].units_z_score == 9.0 and alerts[0].mean_units == 1.5
+
+
+def test_only_restated_days_are_rewritten(spark, tmp_path):
+    schema = "store_id int, order_date date, revenue decimal(38,2), units long, lines long, restated boolean"
+
+    def days(*rows):
+        made = [(1, dt.date(2019, 1, d), Decimal(r), r, 1, restated) for d, r, restated in rows]
+        return spark.createDataFrame(made, schema)
+
+    table = str(tmp_path / "daily")
+    daily_revenue.write_daily_table(days((1, 10, False), (2, 20, False)).drop("restated"), table)
+    daily_revenue.overwrite_restated_days(spark, days((1, 11, False), (2, 25, True)), table)
+    found = spark.read.parquet(table).select("order_date", "units").collect()
+    assert {(r.order_date.day, r.units) for r in found} == {(1, 10), (2, 25)}

@@ -118,12 +118,7 @@ def overwrite_restated_days(spark: SparkSession, restated: DataFrame, table_dir:
     """Rewrite only the order-date partitions that late rows changed (dynamic overwrite)."""
     dates = restated.where(F.col("restated")).select("order_date").distinct()
     changed = restated.join(dates, "order_date", "left_semi").select(*PARTIAL_COLUMNS)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        changed.write.mode("overwrite").partitionBy("order_date").parquet(table_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(table_dir)
 
 
 def read_partials(spark: SparkSession, partials_dir: str, schema: StructType) -> DataFrame:
