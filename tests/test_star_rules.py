@@ -84,12 +84,12 @@ def test_store_name_goes_to_the_majority_then_the_smallest(spark):
 def test_surrogate_key_is_dense_and_repeatable(spark):
     build = WarehouseBuild(golden_feeds(spark))
     fact = build.star.fact
-    first = sorted(tuple(r) for r in with_surrogate_key(fact, rows_per_bucket=3).collect())
-    again = sorted(tuple(r) for r in with_surrogate_key(fact, rows_per_bucket=3).collect())
+    first = sorted(tuple(r) for r in with_surrogate_key(fact, buckets=3).collect())
+    again = sorted(tuple(r) for r in with_surrogate_key(fact, buckets=3).collect())
     assert first == again
-    keys = sorted(r.sales_sk for r in with_surrogate_key(fact, rows_per_bucket=3).collect())
+    keys = sorted(r.sales_sk for r in with_surrogate_key(fact, buckets=3).collect())
     assert keys == list(range(1, 9))
-    shifted = sorted(r.sales_sk for r in with_surrogate_key(fact, rows_per_bucket=2, first_key=101).collect())
+    shifted = sorted(r.sales_sk for r in with_surrogate_key(fact, buckets=4, first_key=101).collect())
     assert shifted == list(range(101, 109))
 
 

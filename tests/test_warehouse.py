@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 
@@ -10,9 +11,11 @@ from tests.builders import GOLDEN_TRANSACTIONS, golden_feeds
 from tillstar.operators.cleaning import load_customers, load_products
 from tillstar.plans.warehouse import (
     AuditFailure,
-    _stage_audit_publish,
+    Snapshot,
+    audit_and_publish,
     build_warehouse,
-    current_version,
+    current_snapshot,
+    read_enriched_sales,
     read_fact_sales,
     read_star,
     refresh_warehouse,
@@ -39,21 +42,41 @@ def test_rebuild_gives_identical_tables(spark, tmp_path):
 def test_failed_audit_publishes_nothing(spark, tmp_path):
     root = str(tmp_path / "w")
     build_warehouse(spark, golden_feeds(spark), root)
-    before = current_version(spark, root)
-    star = WarehouseBuild(golden_feeds(spark)).star
-    broken = star.__class__(
-        fact=star.fact,
-        dim_customer=star.dim_customer,
-        dim_product=star.dim_product.where("product_id <> 1"),
-        dim_supplier=star.dim_supplier,
-        dim_store=star.dim_store.unionByName(star.dim_store),
-        dim_time=star.dim_time,
-    )
-    from tillstar.operators.star import with_surrogate_key
-
+    before = current_snapshot(spark, root)
+    star = read_star(spark, root)
+    broken = replace(star, dim_product=star.dim_product.where("product_id <> 1"), dim_store=star.dim_store.union(star.dim_store))
     with pytest.raises(AuditFailure):
-        _stage_audit_publish(spark, root, broken, with_surrogate_key(star.fact), {})
-    assert current_version(spark, root) == before
+        audit_and_publish(spark, root, broken, Snapshot("broken", before.fact, before.enriched), {})
+    assert current_snapshot(spark, root) == before
+
+
+def test_failed_build_leaves_the_old_tables(spark, tmp_path):
+    root = str(tmp_path / "w")
+    build_warehouse(spark, golden_feeds(spark), root)
+    before, enriched = current_snapshot(spark, root), _table(read_enriched_sales(spark, root))
+    # A made-up sale whose line total does not fit: the build fails while it enriches.
+    too_large = golden_feeds(spark, [(101, "2019-01-05", 2, "2000000000", 1, 1)])
+    with pytest.raises(Exception):
+        build_warehouse(spark, too_large, root)
+    assert current_snapshot(spark, root) == before
+    assert _table(read_enriched_sales(spark, root)) == enriched
+    assert [f.name for f in (tmp_path / "w" / "star").iterdir()] == [before.version]
+
+
+def test_refresh_leaves_untouched_fact_files(spark, tmp_path):
+    root = str(tmp_path / "w")
+    feeds = golden_feeds(spark)
+    build_warehouse(spark, feeds, root)
+    before = current_snapshot(spark, root)
+    masters = load_products(feeds.product_feed).valid, load_customers(feeds.customer_feed).valid
+    # Order 108 of 2020 gets a second date; no order of 2019 is touched.
+    later = golden_feeds(spark, [(108, "2020-01-09", 2, "1", 2, 9), (110, "2021-03-01", 3, "1", 2, 10)])
+    refresh_warehouse(spark, root, later.transaction_feed, *masters)
+    after = current_snapshot(spark, root)
+    assert set(before.fact) - set(after.fact) == {f"version={before.version}/order_year=2020"}
+    assert set(after.fact) - set(before.fact) == {f"version={after.version}/order_year=2021"}
+    assert {r.order_id for r in read_fact_sales(spark, root).collect()} == {101, 102, 103, 104, 105, 106, 107, 110}
+    assert read_enriched_sales(spark, root).count() == 10
 
 
 def test_refresh_equals_full_build(spark, tmp_path):

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.cleaning import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
-from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillstar.operators.star import Star
 from tillstar.functions.sql_text import sql_with
 from tillstar.operators.cleaning import CLEAN_MASTERS_SQL, CONFORM_SQL
@@ -135,12 +134,11 @@ def unmatched_transaction_keys(
     transactions: DataFrame,
     products: DataFrame,
     customers: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Valid transactions whose product or customer the cleaned masters do not know, per key."""
     parts = []
     for kind, key, master in (("product", "product_id", products), ("customer", "customer_id", customers)):
-        known = broadcast_if_small(master.select(key), broadcast_rows)
+        known = master.select(key)
         missing = transactions.join(known, key, "left_anti")
         parts.append(
             missing.groupBy(key)

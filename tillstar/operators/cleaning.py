@@ -54,14 +54,16 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
 def _one_row_per_key(valid: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Collapse equal rows; ids with two or more different rows are conflicts.
 
-    Returns the unique rows and the ids in conflict. Both steps are
-    aggregations, so partial aggregation absorbs ids that repeat heavily.
+    Returns the unique rows and the ids in conflict. The rows of an id are all
+    equal exactly when the smallest equals the largest, so one aggregation
+    decides it. It also tells the optimizer that ids are unique, which lets it
+    drop the join to a master whose columns a query doesn't use.
     """
-    distinct_rows = valid.select(*columns).distinct()
-    variants = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("variants"))
-    conflicts = variants.where(F.col("variants") > 1).select(key)
-    unique = distinct_rows.join(conflicts, key, "left_anti")
-    return unique, conflicts
+    row = F.struct(*[c for c in columns if c != key])
+    per_key = valid.groupBy(key).agg(F.min(row).alias("row"), F.max(row).alias("other"))
+    same = F.col("row").eqNullSafe(F.col("other"))
+    unique = per_key.where(same).select(key, "row.*").select(*columns)
+    return unique, per_key.where(~same).select(key)
 
 
 def load_products(product_feed: DataFrame) -> Cleaned:

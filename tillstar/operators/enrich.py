@@ -3,8 +3,9 @@
 Each valid transaction row gets the customer's name and gender and the
 product's name, price, store and supplier, matched or not, so the row count is
 preserved. The line total is quantity times price, exact in ``decimal(10,2)``.
-The masters are small next to the feed: each is broadcast after a size check,
-so the transaction rows are never shuffled for the lookup.
+The optimizer broadcasts a master whose size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold``, and the transaction rows are then not
+shuffled. A larger master is joined by shuffle, and adaptive execution splits hot keys.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import line_total
-from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillstar.functions.sql_text import sql_with
 from tillstar.operators.cleaning import CLEAN_MASTERS_SQL, CONFORM_SQL
 
@@ -40,31 +40,22 @@ def enrich_transactions(
     transactions: DataFrame,
     products: DataFrame,
     customers: DataFrame,
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Left-join conformed transactions to the cleaned masters.
 
     ``keep`` names extra transaction columns (such as ``received_at``) to carry
-    after the fifteen enriched columns. Ids compare as numbers. With
-    ``broadcast_rows=None`` the masters are used as given, for callers that
-    already decided how to join them (a stream decides once, not per batch).
+    after the fifteen enriched columns. Ids compare as numbers.
     """
-
-    def prepare(df: DataFrame) -> DataFrame:
-        return df if broadcast_rows is None else broadcast_if_small(df, broadcast_rows)
-
-    customer_side = prepare(customers.select("customer_id", "customer_name", "gender"))
-    product_side = prepare(
-        products.select(
-            "product_id",
-            "product_name",
-            "product_price",
-            "supplier_name",
-            "store_id",
-            "store_name",
-            "supplier_id",
-        )
+    customer_side = customers.select("customer_id", "customer_name", "gender")
+    product_side = products.select(
+        "product_id",
+        "product_name",
+        "product_price",
+        "supplier_name",
+        "store_id",
+        "store_name",
+        "supplier_id",
     )
     joined = transactions.join(customer_side, "customer_id", "left").join(
         product_side, "product_id", "left"

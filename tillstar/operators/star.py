@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.config import materialize
 from tillstar.operators.enrich import ENRICHED_COLUMNS
-from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillstar.functions.sql_text import sql_with
 from tillstar.operators.cleaning import CLEAN_MASTERS_SQL, CONFORM_SQL
 from tillstar.operators.enrich import ENRICH_SQL
@@ -67,16 +67,17 @@ def conflicting_orders(candidates: DataFrame) -> DataFrame:
     return per_order.where((F.col("_d0") != F.col("_d1")) | (F.col("_t0") != F.col("_t1"))).select("order_id")
 
 
-def split_fact_rows(enriched: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> FactSplit:
+def split_fact_rows(enriched: DataFrame) -> FactSplit:
     """Keep rows with a known product and drop orders with conflicting dates.
 
-    The date check looks at the known-product rows of each order. The set of
-    conflicting orders is broadcast after a size check and removed with an
-    anti-join, so the fact rows themselves are never shuffled for it.
+    The date check looks at the known-product rows of each order. The ids of
+    conflicting orders, normally few, are found once and stored. Everything
+    derived from the fact rows reads that table, whose known size lets the
+    optimizer broadcast it; the fact rows are then not shuffled to remove them.
     """
     known = F.col("product_price").isNotNull()
     candidates = enriched.where(known)
-    bad = broadcast_if_small(conflicting_orders(candidates), broadcast_rows)
+    bad = materialize(conflicting_orders(candidates), "conflicting-orders")
     fact_rows = candidates.join(bad, "order_id", "left_anti").select(*ENRICHED_COLUMNS)
     rejected = enriched.where(~known).withColumn("reason", F.lit("unknown_product")).unionByName(
         candidates.join(bad, "order_id", "left_semi")
@@ -86,31 +87,14 @@ def split_fact_rows(enriched: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST
     return FactSplit(fact_rows, rejected)
 
 
-def build_dim_customer(fact_rows: DataFrame) -> DataFrame:
-    """One row per customer id among fact rows, with its enriched name and gender."""
-    return fact_rows.groupBy("customer_id").agg(
-        F.max("customer_name").alias("customer_name"), F.max("gender").alias("gender")
-    )
-
-
-def build_dim_product(fact_rows: DataFrame) -> DataFrame:
-    """One row per product sold, with the master's name and price."""
-    return fact_rows.groupBy("product_id").agg(
-        F.max("product_name").alias("product_name"),
-        F.max("product_price").alias("product_price"),
-    )
-
-
-def majority_name(rows: DataFrame, key: str, name: str, weight: str | None = None) -> DataFrame:
+def majority_name(rows: DataFrame, key: str, name: str, weight: str) -> DataFrame:
     """One row per ``key`` with the name carried by most fact rows.
 
-    ``weight`` names a column of row counts when ``rows`` are already
-    aggregated. Ties go to the smallest name in binary order and a NULL name
+    ``weight`` names the column that counts the fact rows behind each row. Ties go to the smallest name in binary order and a NULL name
     loses to any other. The per-(key, name) counts are tiny, so the choice is
     one ``min`` over a struct ordered as (is NULL, -count, name).
     """
-    n = F.sum(weight) if weight else F.count(F.lit(1))
-    counted = rows.groupBy(key, name).agg(n.alias("n"))
+    counted = rows.groupBy(key, name).agg(F.sum(weight).alias("n"))
     best = counted.groupBy(key).agg(
         F.min(F.struct(F.col(name).isNull().alias("missing"), (-F.col("n")).alias("neg_n"), F.col(name)))
         .alias("best")
@@ -118,16 +102,6 @@ def majority_name(rows: DataFrame, key: str, name: str, weight: str | None = Non
     return best.select(key, F.col(f"best.{name}").alias(name))
 
 
-def build_dim_supplier(fact_rows: DataFrame) -> DataFrame:
-    """One row per supplier id among fact rows, named by majority of its rows."""
-    return majority_name(fact_rows, "supplier_id", "supplier_name")
-
-
-def build_dim_store(fact_rows: DataFrame) -> DataFrame:
-    """One row per store id among fact rows, named by majority of its rows."""
-    return majority_name(fact_rows, "store_id", "store_name")
-
-
 def build_dim_time(fact_rows: DataFrame) -> DataFrame:
     """One row per order with its time id, date and date parts.
 
@@ -164,33 +138,41 @@ class Star:
     dim_time: DataFrame
 
     @classmethod
-    def from_fact_rows(cls, fact_rows: DataFrame) -> "Star":
+    def from_keys(cls, fact: DataFrame, dim_time: DataFrame, products: DataFrame, customers: DataFrame) -> "Star":
+        """Dimensions of the keys in ``fact``, described by the cleaned masters.
+
+        The fact rows are read for their product and customer ids only. A
+        store's or supplier's names are weighted by each product's fact rows,
+        which counts them as row by row would.
+        """
+        per_product = fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+        sold = per_product.join(products, "product_id")
         return cls(
-            fact=fact_rows.select(*FACT_COLUMNS),
-            dim_customer=build_dim_customer(fact_rows),
-            dim_product=build_dim_product(fact_rows),
-            dim_supplier=build_dim_supplier(fact_rows),
-            dim_store=build_dim_store(fact_rows),
-            dim_time=build_dim_time(fact_rows),
+            fact=fact,
+            dim_customer=fact.select("customer_id").distinct().join(
+                customers.select("customer_id", "customer_name", "gender"), "customer_id", "left"
+            ),
+            dim_product=sold.select("product_id", "product_name", "product_price"),
+            dim_supplier=majority_name(sold, "supplier_id", "supplier_name", weight="_n"),
+            dim_store=majority_name(sold, "store_id", "store_name", weight="_n"),
+            dim_time=dim_time,
         )
 
 
 def with_surrogate_key(
-    fact: DataFrame, rows_per_bucket: int = 2_000_000, first_key: int = 1
+    fact: DataFrame, buckets: int = 65_536, first_key: int = 1
 ) -> DataFrame:
     """Number fact rows ``first_key .. first_key + N - 1`` without a global window.
 
-    Rows are spread over hash buckets of the order id; each bucket is numbered
+    Rows are spread over hash buckets of their values; each bucket is numbered
     by ``row_number`` in order of all fact columns, and offsets come from a
     running sum over the bucket counts (one row per bucket, so bounded and
     broadcast). The same input always gets the same numbering: equal rows are
-    interchangeable, and everything else is ordered by value. The bucket count
-    follows the data size so no bucket outgrows one task.
+    interchangeable, and everything else is ordered by value. Tasks take many
+    buckets of a small fact each, and few of a large one.
     """
     order_cols = [c for c in FACT_COLUMNS if c in fact.columns]
-    rows = fact.count()
-    buckets = max(1, -(-rows // rows_per_bucket))
-    bucketed = fact.withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
+    bucketed = fact.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",

@@ -1,16 +1,22 @@
 """Runnable jobs: one function per query, each taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the raw feeds as Parquet (``product_feed``,
-``customer_feed``, ``transaction_feed`` and ``csv_lines``). Each job builds the
-lazy chain it needs from the feeds and returns the result DataFrame; nothing
-is collected to the driver. Jobs that write (the warehouse build, exports,
-streams) take their output locations as further arguments.
+``customer_feed``, ``transaction_feed`` and ``csv_lines``). Reports read the feed
+columns that they need and store only the ids of orders with conflicting dates.
+
+Loading jobs write the table named like their result and a ``<table>_quarantine``
+table of the rows set aside with a reason, and return the written table. Both go to
+``output_dir``, which must not hold them yet; by default it is a new folder under
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.config import checkpoint_dir
 from tillstar.operators import audits, baskets, cleaning, masters
 from tillstar.plans import customer_reports, product_reports, reports, store_reports
 from tillstar.plans.reconciliation import revenue_reconciliation as _reconcile
@@ -19,23 +25,39 @@ from tillstar.sources import csv_files
 from tillstar.sources.feeds import read_feed
 
 
-def _build(spark: SparkSession, data_dir: str) -> WarehouseBuild:
-    return WarehouseBuild.from_dir(spark, data_dir)
+def _build(spark: SparkSession, data_dir: str, store_fact: bool = False) -> WarehouseBuild:
+    return WarehouseBuild.from_dir(spark, data_dir, store_fact)
+
+
+def _job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's tables under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _load(spark: SparkSession, table: str, rows: cleaning.Cleaned, output_dir: str | None) -> DataFrame:
+    """Write the quarantine, then the trusted rows, and return the written table."""
+    root = (output_dir or _job_folder(spark, table)).rstrip("/")
+    rows.quarantine.write.parquet(f"{root}/{table}_quarantine")
+    rows.valid.write.parquet(f"{root}/{table}")
+    return spark.read.parquet(f"{root}/{table}")
 
 
 # Cleaning and enrichment
 
 
-def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.load_products(read_feed(spark, data_dir, "product_feed")).valid
+def load_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    rows = cleaning.load_products(read_feed(spark, data_dir, "product_feed"))
+    return _load(spark, "products", rows, output_dir)
 
 
-def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.load_customers(read_feed(spark, data_dir, "customer_feed")).valid
+def load_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    rows = cleaning.load_customers(read_feed(spark, data_dir, "customer_feed"))
+    return _load(spark, "customers", rows, output_dir)
 
 
-def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.conform_transactions(read_feed(spark, data_dir, "transaction_feed")).valid
+def conform_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    rows = cleaning.conform_transactions(read_feed(spark, data_dir, "transaction_feed"))
+    return _load(spark, "transactions", rows, output_dir)
 
 
 def dedup_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +68,10 @@ def price_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.price_parse_failures(read_feed(spark, data_dir, "product_feed"))
 
 
-def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).enriched
+def enrich_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    build = _build(spark, data_dir)
+    rows = cleaning.Cleaned(build.enriched, build.transactions.quarantine)
+    return _load(spark, "enriched_sales", rows, output_dir)
 
 
 # Star
@@ -118,7 +142,7 @@ def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reconcile(_build(spark, data_dir))
+    return _reconcile(_build(spark, data_dir, store_fact=True))
 
 
 # The ten warehouse reports
@@ -145,7 +169,7 @@ def monthly_revenue_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.product_affinity(_build(spark, data_dir).star)
+    return baskets.product_affinity(_build(spark, data_dir, store_fact=True).star)
 
 
 def yearly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +264,7 @@ def store_supplier_revenue_stddev(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def product_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.product_pair_lift(_build(spark, data_dir).star)
+    return baskets.product_pair_lift(_build(spark, data_dir, store_fact=True).star)
 
 
 def store_month_yoy_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,39 +292,43 @@ def approx_store_quarter_distincts(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.approx_frequent_pairs(_build(spark, data_dir).star)
+    return baskets.approx_frequent_pairs(_build(spark, data_dir, store_fact=True).star)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.frequent_product_sets(_build(spark, data_dir).star)
+    return baskets.frequent_product_sets(_build(spark, data_dir, store_fact=True).star)
 
 
 # Deliveries and master upserts
 
 
-def read_product_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files.read_product_csv_files(read_feed(spark, data_dir, "csv_lines")).valid
+def read_product_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    rows = csv_files.read_product_csv_files(read_feed(spark, data_dir, "csv_lines"))
+    return _load(spark, "delivered_products", rows, output_dir)
 
 
-def read_customer_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files.read_customer_csv_files(read_feed(spark, data_dir, "csv_lines")).valid
+def read_customer_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    rows = csv_files.read_customer_csv_files(read_feed(spark, data_dir, "csv_lines"))
+    return _load(spark, "delivered_customers", rows, output_dir)
 
 
-def read_transaction_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_files.read_transaction_csv_files(read_feed(spark, data_dir, "csv_lines")).valid
+def read_transaction_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    rows = csv_files.read_transaction_csv_files(read_feed(spark, data_dir, "csv_lines"))
+    return _load(spark, "delivered_transactions", rows, output_dir)
 
 
-def upsert_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_product_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     products = cleaning.load_products(read_feed(spark, data_dir, "product_feed")).valid
     delivered = csv_files.read_product_csv_files(read_feed(spark, data_dir, "csv_lines")).valid
-    merged, _quarantine = masters.upsert_product_master(products, delivered)
-    return merged
+    merged = cleaning.Cleaned(*masters.upsert_product_master(products, delivered))
+    return _load(spark, "products", merged, output_dir)
 
 
-def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_customer_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     customers = cleaning.load_customers(read_feed(spark, data_dir, "customer_feed")).valid
-    delivered = csv_files.read_customer_csv_files(read_feed(spark, data_dir, "csv_lines")).valid
-    return masters.upsert_customer_master(customers, delivered)
+    delivered = csv_files.read_customer_csv_files(read_feed(spark, data_dir, "csv_lines"))
+    merged = cleaning.Cleaned(masters.upsert_customer_master(customers, delivered.valid), delivered.quarantine)
+    return _load(spark, "customers", merged, output_dir)
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,15 +346,6 @@ def feed_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 # Warehouse build and refresh
 
 
-def _job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's tables under the session's shared checkpoint folder."""
-    import uuid
-
-    from tillstar.config import checkpoint_dir
-
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Full rebuild into ``warehouse_dir`` (a fresh folder by default); one row per star table."""
     from tillstar.plans.warehouse import build_warehouse as build
@@ -345,14 +364,12 @@ def incremental_star_refresh(
     """
     from pyspark.sql import functions as F
 
-    from tillstar.config import checkpoint_dir
     from tillstar.plans.warehouse import build_warehouse as build
     from tillstar.plans.warehouse import read_fact_sales, refresh_warehouse
     from tillstar.sources.feeds import Feeds
 
     feeds = Feeds.read(spark, data_dir)
     root = warehouse_dir or _job_folder(spark, "warehouse")
-    checkpoint_dir(spark, fallback=f"{root}/_checkpoints")
     feed = feeds.transaction_feed
     if cutoff is None:
         micros = F.unix_micros(F.col("received_at").cast("timestamp"))

@@ -1,26 +1,29 @@
 """The warehouse build: masters, conformed feed, enrichment, star, audits and publication.
 
-:class:`WarehouseBuild` chains the steps lazily over the raw feeds; nothing runs
-until a result is written or collected. :func:`build_warehouse` runs the whole
-build and :func:`refresh_warehouse` adds newly received transactions to the
-published star. Both stage the star tables under a fresh version folder, audit
-their keys, and publish by switching the ``_current`` pointer, so the six
-tables are replaced together and readers never see a mix of versions.
+:class:`WarehouseBuild` chains the steps lazily over the raw feeds.
+:func:`build_warehouse` runs the whole build and :func:`refresh_warehouse` adds newly
+received transactions to the published tables. Both write under folders named for a
+new version, audit the keys, and publish by adding one line to ``published``, which
+names every folder of the version. Readers see all tables of one version or of the
+next; a run that fails removes its own folders and leaves the rest as it was.
 
 Layout under the warehouse folder::
 
-    enriched_sales/            enriched rows (the refresh appends to it)
-    star/<version>/dim_*/      the five dimensions
-    star/<version>/fact_sales/ the fact, with its order date, partitioned by order_year
-    star/<version>/rejected_sales/  fact candidates set aside, with a reason
-    star/<version>/quarantine/ feed rows that failed cleaning, as JSON with a reason
-    _current                   the published version
+    published/                                one line per publication; the latest counts
+    star/<version>/dim_*/                     the five dimensions
+    star/<version>/products/, customers/      the cleaned masters
+    star/<version>/rejected_sales/            fact candidates set aside, with a reason
+    star/<version>/quarantine/                feed rows that failed cleaning, as JSON with a reason
+    fact_sales/version=<v>/order_year=<y>/    fact rows that version <v> wrote
+    enriched_sales/version=<v>/               enriched rows that version <v> wrote
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,34 +32,45 @@ from tillstar.config import materialize
 from tillstar.operators.audits import dimension_key_problems, star_foreign_key_problems
 from tillstar.operators.cleaning import Cleaned, conform_transactions, load_customers, load_products
 from tillstar.operators.enrich import ENRICHED_COLUMNS, enrich_transactions
-from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillstar.operators.star import (
     FACT_COLUMNS,
     FACT_SALES_COLUMNS,
     FactSplit,
     Star,
-    majority_name,
+    build_dim_time,
     split_fact_rows,
     with_surrogate_key,
 )
 from tillstar.sources.feeds import Feeds
 from tillstar.operators.star import STAR_BASE_SQL
 
-STAR_TABLES = ("dim_customer", "dim_product", "dim_supplier", "dim_store", "dim_time", "fact_sales")
+DIMENSIONS = ("dim_customer", "dim_product", "dim_supplier", "dim_store", "dim_time")
+FACT_SCHEMA = (
+    "sales_sk bigint, order_id bigint, customer_id bigint, product_id bigint, supplier_id bigint, store_id bigint, "
+    "quantity_ordered int, total_sales decimal(10,2), order_date date, version string, order_year int"
+)
+PUBLISHED_SCHEMA = "published_at bigint, version string, fact array<string>, enriched array<string>"
+# The folder that Spark writes for a NULL partition value.
+_NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
 # Sentinel day number standing in for a NULL order date when comparing dates.
 _NULL_DAY = -(2**31)
 
 
 class WarehouseBuild:
-    """Lazy chain from the raw feeds to the star schema."""
+    """Lazy chain from the raw feeds to the star schema.
+
+    A report over ``star`` reads only the feed columns that it needs. With
+    ``store_fact`` the fact rows are written once under the shared checkpoint
+    folder, for jobs that read them many times.
+    """
 
-    def __init__(self, feeds: Feeds, broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(self, feeds: Feeds, store_fact: bool = False):
         self.feeds = feeds
-        self.broadcast_rows = broadcast_rows
+        self.store_fact = store_fact
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str) -> "WarehouseBuild":
-        return cls(Feeds.read(spark, data_dir))
+    def from_dir(cls, spark: SparkSession, data_dir: str, store_fact: bool = False) -> "WarehouseBuild":
+        return cls(Feeds.read(spark, data_dir), store_fact)
 
     @cached_property
     def products(self) -> Cleaned:
@@ -72,65 +86,74 @@ class WarehouseBuild:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        # A cleaned master has no more rows than its raw feed, whose count is cheap.
-        products = broadcast_if_small(self.products.valid, self.broadcast_rows, self.feeds.product_feed)
-        customers = broadcast_if_small(self.customers.valid, self.broadcast_rows, self.feeds.customer_feed)
-        return enrich_transactions(self.transactions.valid, products, customers, broadcast_rows=None)
-
-    @cached_property
-    def enriched_table(self) -> DataFrame:
-        """The enriched rows written once as Parquet under the shared checkpoint folder.
-
-        Everything downstream of enrichment (the date check, the fact rows,
-        the dimensions and the reports) reads these files, so cleaning and
-        enrichment run once per build and the lineage is cut there: a lost
-        executor recomputes from the files, not from the raw feeds.
-        """
-        return materialize(self.enriched, "enriched-sales")
+        return enrich_transactions(self.transactions.valid, self.products.valid, self.customers.valid)
 
     @cached_property
     def split(self) -> FactSplit:
-        return split_fact_rows(self.enriched_table, self.broadcast_rows)
+        return split_fact_rows(self.enriched)
 
     @cached_property
     def star(self) -> Star:
-        return Star.from_fact_rows(self.split.fact_rows)
+        fact = self.split.fact_rows.select(*FACT_COLUMNS)
+        if self.store_fact:
+            fact = materialize(fact, "fact-rows")
+        return Star.from_keys(fact, build_dim_time(self.split.fact_rows), self.products.valid, self.customers.valid)
 
 
 class AuditFailure(RuntimeError):
     """Raised when staged star tables break a primary- or foreign-key rule."""
 
 
+class Snapshot(NamedTuple):
+    """The folders that make up one version of the warehouse."""
+
+    version: str
+    fact: list[str]
+    enriched: list[str]
+
+
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def current_version(spark: SparkSession, warehouse_dir: str) -> str:
-    return spark.read.text(_path(warehouse_dir, "_current")).first()[0].strip()
+def current_snapshot(spark: SparkSession, warehouse_dir: str) -> Snapshot:
+    """The version published last."""
+    published = spark.read.schema(PUBLISHED_SCHEMA).json(_path(warehouse_dir, "published"))
+    latest = published.orderBy(F.desc("published_at")).first()
+    return Snapshot(latest.version, latest.fact or [], latest.enriched or [])
 
 
-def read_star(spark: SparkSession, warehouse_dir: str, version: str | None = None) -> Star:
-    """The published star (or a given version) as DataFrames; the fact keeps its order date."""
-    version = version or current_version(spark, warehouse_dir)
-    root = _path(warehouse_dir, f"star/{version}")
+def _fact_files(spark: SparkSession, warehouse_dir: str, folders: list[str]) -> DataFrame:
+    """Fact rows of the given folders, with the version and order year that name each folder."""
+    if not folders:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    root = _path(warehouse_dir, "fact_sales")
+    return spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(*[_path(root, f) for f in folders])
 
-    def table(name: str) -> DataFrame:
-        return spark.read.parquet(_path(root, name))
 
+def read_star(spark: SparkSession, warehouse_dir: str, snapshot: Snapshot | None = None) -> Star:
+    """The published star (or a given version) as DataFrames; the fact keeps its order date."""
+    snapshot = snapshot or current_snapshot(spark, warehouse_dir)
+    root = _path(warehouse_dir, f"star/{snapshot.version}")
     return Star(
-        fact=table("fact_sales").select(*FACT_COLUMNS, "order_year"),
-        dim_customer=table("dim_customer"),
-        dim_product=table("dim_product"),
-        dim_supplier=table("dim_supplier"),
-        dim_store=table("dim_store"),
-        dim_time=table("dim_time"),
+        fact=_fact_files(spark, warehouse_dir, snapshot.fact).select(*FACT_COLUMNS, "order_year"),
+        **{name: spark.read.parquet(_path(root, name)) for name in DIMENSIONS},
     )
 
 
-def read_fact_sales(spark: SparkSession, warehouse_dir: str, version: str | None = None) -> DataFrame:
+def read_fact_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The published fact: surrogate key, keys and measures."""
-    version = version or current_version(spark, warehouse_dir)
-    return spark.read.parquet(_path(warehouse_dir, f"star/{version}/fact_sales")).select(*FACT_SALES_COLUMNS)
+    folders = current_snapshot(spark, warehouse_dir).fact
+    return _fact_files(spark, warehouse_dir, folders).select(*FACT_SALES_COLUMNS)
+
+
+def read_enriched_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The published enriched rows."""
+    return _enriched_files(spark, warehouse_dir, current_snapshot(spark, warehouse_dir).enriched)
+
+
+def _enriched_files(spark: SparkSession, warehouse_dir: str, folders: list[str]) -> DataFrame:
+    return spark.read.parquet(*[_path(warehouse_dir, f"enriched_sales/{f}") for f in folders]).select(*ENRICHED_COLUMNS)
 
 
 def _remove_path(spark: SparkSession, path: str) -> None:
@@ -153,71 +176,97 @@ def _quarantine_rows(*named: tuple[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _stage_audit_publish(
-    spark: SparkSession,
-    warehouse_dir: str,
-    star: Star,
-    fact_sales: DataFrame,
-    extra: dict[str, DataFrame],
+def _write_fact(spark: SparkSession, warehouse_dir: str, version: str, fact_sales: DataFrame) -> list[str]:
+    """Write fact rows by order year and return the folders made, one a year."""
+    folder = f"version={version}"
+    path = _path(warehouse_dir, f"fact_sales/{folder}")
+    fact_sales.select(*FACT_SALES_COLUMNS, "order_date").withColumn("order_year", F.year("order_date")).write.partitionBy(
+        "order_year"
+    ).parquet(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    years = sorted(f.getPath().getName() for f in fs.listStatus(hadoop_path) if f.isDirectory())
+    return [f"{folder}/{year}" for year in years if year.startswith("order_year=")]
+
+
+def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _remove_version(spark: SparkSession, warehouse_dir: str, version: str) -> None:
+    """Delete the folders of a version that this run began and did not publish."""
+    for name in (f"star/{version}", f"fact_sales/version={version}", f"enriched_sales/version={version}"):
+        _remove_path(spark, _path(warehouse_dir, name))
+
+
+def audit_and_publish(
+    spark: SparkSession, warehouse_dir: str, star: Star, snapshot: Snapshot, extra: dict[str, DataFrame]
 ) -> DataFrame:
-    """Write a new star version, audit its keys, and publish it; or remove it and raise."""
-    version = uuid.uuid4().hex
-    staging = _path(warehouse_dir, f"star/{version}")
-    for name, df in extra.items():
+    """Write the dimensions and ``extra`` tables of a version, audit its keys, and publish it.
+
+    The fact and enriched rows of the snapshot are written already. When a key
+    rule is broken nothing is published, and ``audit_problems/<version>`` lists
+    every problem. Returns one row per star table with its row count.
+    """
+    staging = _path(warehouse_dir, f"star/{snapshot.version}")
+    for name, df in {**extra, **{name: getattr(star, name) for name in DIMENSIONS}}.items():
         df.write.parquet(_path(staging, name))
-    for name in ("dim_customer", "dim_product", "dim_supplier", "dim_store", "dim_time"):
-        getattr(star, name).write.parquet(_path(staging, name))
-    fact_sales.select(*FACT_SALES_COLUMNS, "order_date").withColumn(
-        "order_year", F.year("order_date")
-    ).write.partitionBy("order_year").parquet(_path(staging, "fact_sales"))
 
-    staged = read_star(spark, warehouse_dir, version)
+    staged = read_star(spark, warehouse_dir, snapshot)
     problems = dimension_key_problems(staged).unionByName(
         star_foreign_key_problems(staged).select(
             F.col("relationship").alias("check"), F.col("key_value"), F.col("fact_rows").alias("rows")
         )
     )
-    report = _path(warehouse_dir, f"audit_problems/{version}")
-    problems.write.parquet(report)
-    found = spark.read.parquet(report).count()
+    report = _path(warehouse_dir, f"audit_problems/{snapshot.version}")
+    found = _write_and_read(spark, problems, report).count()
     if found:
-        _remove_path(spark, staging)
         raise AuditFailure(f"star audit failed, nothing published: {found} problems, all listed in {report}")
     _remove_path(spark, report)
 
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        _path(warehouse_dir, "_current")
-    )
-    counts = [(name, spark.read.parquet(_path(staging, name)).count()) for name in STAR_TABLES]
+    counts = [(name, getattr(staged, name).count()) for name in DIMENSIONS] + [("fact_sales", staged.fact.count())]
+    line = (time.time_ns(), snapshot.version, snapshot.fact, snapshot.enriched)
+    spark.createDataFrame([line], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").json(_path(warehouse_dir, "published"))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def build_warehouse(spark: SparkSession, feeds: Feeds, warehouse_dir: str) -> DataFrame:
-    """Full rebuild of the star from the raw feeds, published atomically.
+    """Full rebuild of all tables from the raw feeds, published together.
 
-    Writes ``enriched_sales`` first and builds the star from the written rows,
-    which cuts the lineage of the cleaning steps. The fact's surrogate keys
-    follow the content, so a rebuild on the same input gives identical tables.
-    Returns one row per star table with its row count.
+    Each step reads what the step before it wrote, so cleaning and enrichment
+    run once. The fact's surrogate keys follow the content, so a rebuild on the
+    same input gives identical tables. Returns one row per star table with its
+    row count.
     """
     build = WarehouseBuild(feeds)
-    enriched_path = _path(warehouse_dir, "enriched_sales")
-    build.enriched.write.mode("overwrite").parquet(enriched_path)
-    enriched = spark.read.parquet(enriched_path)
-    split = split_fact_rows(enriched)
-    star = Star.from_fact_rows(split.fact_rows)
-    quarantine = _quarantine_rows(
-        ("product_feed", build.products.quarantine),
-        ("customer_feed", build.customers.quarantine),
-        ("transaction_feed", build.transactions.quarantine),
-    )
-    return _stage_audit_publish(
-        spark,
-        warehouse_dir,
-        star,
-        with_surrogate_key(star.fact),
-        {"rejected_sales": split.rejected, "quarantine": quarantine},
-    )
+    version = uuid.uuid4().hex
+    staging = _path(warehouse_dir, f"star/{version}")
+    try:
+        products = _write_and_read(spark, build.products.valid, _path(staging, "products"))
+        customers = _write_and_read(spark, build.customers.valid, _path(staging, "customers"))
+        enriched_folder = f"version={version}"
+        enrich_transactions(build.transactions.valid, products, customers).write.parquet(
+            _path(warehouse_dir, f"enriched_sales/{enriched_folder}")
+        )
+        split = split_fact_rows(_enriched_files(spark, warehouse_dir, [enriched_folder]))
+        folders = _write_fact(spark, warehouse_dir, version, with_surrogate_key(split.fact_rows.select(*FACT_COLUMNS)))
+        fact = _fact_files(spark, warehouse_dir, folders)
+        quarantine = _quarantine_rows(
+            ("product_feed", build.products.quarantine),
+            ("customer_feed", build.customers.quarantine),
+            ("transaction_feed", build.transactions.quarantine),
+        )
+        return audit_and_publish(
+            spark,
+            warehouse_dir,
+            Star.from_keys(fact, build_dim_time(split.fact_rows), products, customers),
+            Snapshot(version, folders, [enriched_folder]),
+            {"rejected_sales": split.rejected, "quarantine": quarantine},
+        )
+    except Exception:
+        _remove_version(spark, warehouse_dir, version)
+        raise
 
 
 def refresh_warehouse(
@@ -227,120 +276,103 @@ def refresh_warehouse(
     products: DataFrame,
     customers: DataFrame,
 ) -> DataFrame:
-    """Add newly received raw transaction rows to the published star without a rebuild.
+    """Add newly received raw transaction rows to the published tables without a rebuild.
 
-    * New rows are conformed and enriched against the masters and appended to
-      ``enriched_sales``.
+    * New rows are conformed and enriched against the masters, and written as
+      further folders of ``enriched_sales`` and ``fact_sales``.
     * Only orders touched by the new rows are re-judged on dates: their known
       (date, time id) pairs from the time dimension are combined with the new
-      ones. An order that now carries two pairs is dropped: its old fact rows
-      leave the fact. Orders dropped before stay dropped.
+      ones. An order that now carries two pairs is dropped; the fact folders
+      that hold its rows are written anew without them, all others stay as they
+      are. Orders dropped before stay dropped.
     * Kept old fact rows keep their surrogate keys; new fact rows are numbered
       above the old maximum.
-    * Dimensions are re-derived from the key columns of the new fact joined to
-      the masters, which is what a full build gives, at the cost of key-column
-      aggregations instead of a rebuild.
+    * Dimensions are derived from the keys of the whole fact and the masters,
+      which is what a full build gives.
 
     The new version is audited and published like a full build.
     """
-    version = current_version(spark, warehouse_dir)
-    old_root = _path(warehouse_dir, f"star/{version}")
-    old_fact = spark.read.parquet(_path(old_root, "fact_sales")).select(*FACT_SALES_COLUMNS, "order_date")
-    old_time = spark.read.parquet(_path(old_root, "dim_time"))
-    old_rejected = spark.read.parquet(_path(old_root, "rejected_sales"))
-    old_quarantine = spark.read.parquet(_path(old_root, "quarantine"))
-
-    conformed = conform_transactions(new_transactions)
-    delta = enrich_transactions(conformed.valid, products, customers)
-    enriched_path = _path(warehouse_dir, "enriched_sales")
-    delta_path = _path(warehouse_dir, f"star/{uuid.uuid4().hex}-delta")
-    delta.write.parquet(delta_path)
-    delta = spark.read.parquet(delta_path)
-
-    known = delta.where(F.col("product_price").isNotNull())
-    day = F.coalesce(F.unix_date("order_date"), F.lit(_NULL_DAY))
-    delta_pairs = known.select("order_id", day.alias("_day"), "time_id").distinct()
-    affected = delta_pairs.select("order_id").distinct()
-    old_pairs = old_time.join(affected, "order_id", "left_semi").select(
-        "order_id", day.alias("_day"), "time_id"
-    )
-    conflicting = (
-        old_pairs.unionByName(delta_pairs)
-        .distinct()
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("_pairs"))
-        .where(F.col("_pairs") > 1)
-        .select("order_id")
-    )
-    before = old_rejected.where(F.col("reason") == "conflicting_order_dates").select("order_id").distinct()
-    dropped = conflicting.unionByName(before.join(affected, "order_id", "left_semi")).distinct()
-
-    kept_old = old_fact.join(conflicting, "order_id", "left_anti")
-    new_rows = known.join(dropped, "order_id", "left_anti")
-    max_sk = old_fact.agg(F.max("sales_sk")).first()[0] or 0
-    new_fact = with_surrogate_key(new_rows.select(*FACT_COLUMNS), first_key=max_sk + 1)
-    fact_sales = kept_old.unionByName(new_fact.select(*FACT_SALES_COLUMNS, "order_date"))
-    fact_sales = materialize(fact_sales, "refreshed-fact")
-
-    newly_dropped_old = spark.read.parquet(enriched_path).join(
-        conflicting.join(before, "order_id", "left_anti"), "order_id", "left_semi"
-    ).where(F.col("product_price").isNotNull())
-    rejected = (
-        old_rejected.unionByName(delta.where(F.col("product_price").isNull()).withColumn("reason", F.lit("unknown_product")))
-        .unionByName(known.join(dropped, "order_id", "left_semi").withColumn("reason", F.lit("conflicting_order_dates")))
-        .unionByName(newly_dropped_old.select(*ENRICHED_COLUMNS).withColumn("reason", F.lit("conflicting_order_dates")))
-    )
-    quarantine = old_quarantine.unionByName(_quarantine_rows(("transaction_feed", conformed.quarantine)))
-    star = _star_from_fact_keys(fact_sales, old_time, conflicting, new_rows, products, customers)
-    counts = _stage_audit_publish(
-        spark, warehouse_dir, star, fact_sales, {"rejected_sales": rejected, "quarantine": quarantine}
-    )
-    delta.write.mode("append").parquet(enriched_path)
-    return counts
-
-
-def _star_from_fact_keys(
-    fact_sales: DataFrame,
-    old_time: DataFrame,
-    dropped_orders: DataFrame,
-    new_rows: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
-) -> Star:
-    """Dimensions of a fact given by its keys; names come from the masters, as enrichment gives them."""
-    product_attrs = broadcast_if_small(
-        products.select(
-            "product_id", "product_name", "product_price", "store_id", "store_name", "supplier_id", "supplier_name"
+    old = current_snapshot(spark, warehouse_dir)
+    version = uuid.uuid4().hex
+    staging = _path(warehouse_dir, f"star/{version}")
+    try:
+        old_root = _path(warehouse_dir, f"star/{old.version}")
+        old_fact = _fact_files(spark, warehouse_dir, old.fact)
+        old_time = spark.read.parquet(_path(old_root, "dim_time"))
+        old_rejected = spark.read.parquet(_path(old_root, "rejected_sales"))
+        old_quarantine = spark.read.parquet(_path(old_root, "quarantine"))
+        products = _write_and_read(spark, products, _path(staging, "products"))
+        customers = _write_and_read(spark, customers, _path(staging, "customers"))
+
+        conformed = conform_transactions(new_transactions)
+        enriched_folder = f"version={version}"
+        enrich_transactions(conformed.valid, products, customers).write.parquet(
+            _path(warehouse_dir, f"enriched_sales/{enriched_folder}")
         )
-    )
-    per_product = fact_sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    # Each product's store and supplier names weighted by its fact rows give the
-    # same counts as counting row by row.
-    rows_by_product = per_product.join(product_attrs, "product_id")
-    dim_store = majority_name(rows_by_product, "store_id", "store_name", weight="_n")
-    dim_supplier = majority_name(rows_by_product, "supplier_id", "supplier_name", weight="_n")
-    dim_product = rows_by_product.select("product_id", "product_name", "product_price")
-    dim_customer = (
-        fact_sales.select("customer_id").distinct().join(customers.select("customer_id", "customer_name", "gender"), "customer_id", "left")
-    )
-    new_orders = new_rows.groupBy("order_id").agg(F.max("time_id").alias("time_id"), F.max("order_date").alias("order_date"))
-    kept_time = old_time.join(dropped_orders, "order_id", "left_anti")
-    added_time = new_orders.join(kept_time.select("order_id"), "order_id", "left_anti").select(
-        "order_id",
-        "time_id",
-        "order_date",
-        F.year("order_date").alias("year"),
-        F.month("order_date").alias("month"),
-        F.dayofmonth("order_date").alias("day"),
-    )
-    return Star(
-        fact=fact_sales.select(*FACT_COLUMNS),
-        dim_customer=dim_customer,
-        dim_product=dim_product,
-        dim_supplier=dim_supplier,
-        dim_store=dim_store,
-        dim_time=kept_time.unionByName(added_time),
-    )
+        delta = _enriched_files(spark, warehouse_dir, [enriched_folder])
+
+        known = delta.where(F.col("product_price").isNotNull())
+        day = F.coalesce(F.unix_date("order_date"), F.lit(_NULL_DAY))
+        delta_pairs = known.select("order_id", day.alias("_day"), "time_id").distinct()
+        affected = delta_pairs.select("order_id").distinct()
+        old_pairs = old_time.join(affected, "order_id", "left_semi").select("order_id", day.alias("_day"), "time_id")
+        conflicting = materialize(
+            old_pairs.unionByName(delta_pairs)
+            .distinct()
+            .groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("_pairs"))
+            .where(F.col("_pairs") > 1)
+            .select("order_id"),
+            "conflicting-orders",
+        )
+        before = old_rejected.where(F.col("reason") == "conflicting_order_dates").select("order_id").distinct()
+        dropped = conflicting.unionByName(before.join(affected, "order_id", "left_semi")).distinct()
+
+        # One folder per version and year, so this list stays short.
+        year = F.coalesce(F.col("order_year").cast("string"), F.lit(_NULL_YEAR))
+        stale = {
+            r.folder
+            for r in old_fact.join(conflicting, "order_id", "left_semi")
+            .select(F.concat(F.lit("version="), "version", F.lit("/order_year="), year).alias("folder"))
+            .distinct()
+            .collect()
+        }
+        kept = _fact_files(spark, warehouse_dir, sorted(stale)).join(conflicting, "order_id", "left_anti")
+        new_rows = known.join(dropped, "order_id", "left_anti")
+        max_sk = old_fact.agg(F.max("sales_sk")).first()[0] or 0
+        new_fact = with_surrogate_key(new_rows.select(*FACT_COLUMNS), first_key=max_sk + 1)
+        columns = [*FACT_SALES_COLUMNS, "order_date"]
+        written = _write_fact(spark, warehouse_dir, version, kept.select(*columns).unionByName(new_fact.select(*columns)))
+        folders = [f for f in old.fact if f not in stale] + written
+        fact = _fact_files(spark, warehouse_dir, folders)
+
+        newly_dropped_old = (
+            _enriched_files(spark, warehouse_dir, old.enriched)
+            .join(conflicting.join(before, "order_id", "left_anti"), "order_id", "left_semi")
+            .where(F.col("product_price").isNotNull())
+        )
+        conflict = F.lit("conflicting_order_dates")
+        rejected = (
+            old_rejected.unionByName(
+                delta.where(F.col("product_price").isNull()).withColumn("reason", F.lit("unknown_product"))
+            )
+            .unionByName(known.join(dropped, "order_id", "left_semi").withColumn("reason", conflict))
+            .unionByName(newly_dropped_old.select(*ENRICHED_COLUMNS).withColumn("reason", conflict))
+        )
+        quarantine = old_quarantine.unionByName(_quarantine_rows(("transaction_feed", conformed.quarantine)))
+
+        kept_time = old_time.join(conflicting, "order_id", "left_anti")
+        added_time = build_dim_time(new_rows).join(kept_time.select("order_id"), "order_id", "left_anti")
+        return audit_and_publish(
+            spark,
+            warehouse_dir,
+            Star.from_keys(fact, kept_time.unionByName(added_time), products, customers),
+            Snapshot(version, folders, [*old.enriched, enriched_folder]),
+            {"rejected_sales": rejected, "quarantine": quarantine},
+        )
+    except Exception:
+        _remove_version(spark, warehouse_dir, version)
+        raise
 
 
 # Reference SQL (DuckDB) stating what the queries of this module return; the tests compare them.

@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from tillstar.functions.money import REVENUE
 from tillstar.operators.cleaning import conform_transactions
 from tillstar.operators.enrich import enrich_transactions
-from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillstar.functions.sql_text import sql_with
 from tillstar.operators.cleaning import CLEAN_MASTERS_SQL, CONFORM_SQL
 
@@ -36,7 +35,7 @@ def late_flag(order_date, received_at, lateness_days: int) -> F.Column:
 def classify(batch: DataFrame, products: DataFrame, customers: DataFrame, lateness_days: int) -> DataFrame:
     """Conformed, enriched rows with a known product and date, flagged ``late``."""
     valid = conform_transactions(batch).valid
-    enriched = enrich_transactions(valid, products, customers, broadcast_rows=None, keep=("received_at",))
+    enriched = enrich_transactions(valid, products, customers, keep=("received_at",))
     counted = enriched.where(F.col("product_price").isNotNull() & F.col("order_date").isNotNull())
     return counted.withColumn("late", late_flag(F.col("order_date"), F.col("received_at"), lateness_days))
 
@@ -58,15 +57,12 @@ def start_store_daily_stream(
     checkpoint_location: str,
     lateness_days: int = 3,
     available_now: bool = True,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Maintain per-batch partial daily sums and the late sink."""
-    product_side = broadcast_if_small(products, broadcast_rows)
-    customer_side = broadcast_if_small(customers, broadcast_rows)
     p_root, l_root = partials_dir.rstrip("/"), late_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = classify(batch, product_side, customer_side, lateness_days).persist()
+        rows = classify(batch, products, customers, lateness_days).persist()
         try:
             daily_sums(rows.where(~F.col("late"))).write.mode("overwrite").parquet(f"{p_root}/batch_id={batch_id}")
             rows.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{l_root}/batch_id={batch_id}")

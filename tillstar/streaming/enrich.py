@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from tillstar.operators.cleaning import conform_transactions
 from tillstar.operators.enrich import ENRICHED_COLUMNS, enrich_transactions
-from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def start_enrich_stream(
@@ -19,23 +18,20 @@ def start_enrich_stream(
     quarantine_dir: str,
     checkpoint_location: str,
     available_now: bool = True,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Conform and enrich each micro-batch; append enriched rows and quarantined rows.
 
     Each batch writes ``<dir>/batch_id=<n>`` with overwrite, so a batch that is
     replayed after a stop replaces its own partial output: every row lands
-    exactly once. The broadcast decision for the masters is made once here.
+    exactly once.
     """
-    product_side = broadcast_if_small(products, broadcast_rows)
-    customer_side = broadcast_if_small(customers, broadcast_rows)
     out_root, q_root = output_dir.rstrip("/"), quarantine_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             conformed = conform_transactions(batch)
-            enriched = enrich_transactions(conformed.valid, product_side, customer_side, broadcast_rows=None)
+            enriched = enrich_transactions(conformed.valid, products, customers)
             enriched.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
             conformed.quarantine.write.mode("overwrite").parquet(f"{q_root}/batch_id={batch_id}")
         finally:

@@ -32,7 +32,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tillstar.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillstar.streaming.daily_revenue import classify
 
 ALERT_SCHEMA = StructType(
@@ -164,12 +163,9 @@ def start_spike_alerts(
     threshold: float = 3.0,
     lateness_days: int = 3,
     available_now: bool = True,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Conform and enrich the feed stream, then write spike alerts to a checkpointed sink."""
-    product_side = broadcast_if_small(products, broadcast_rows)
-    customer_side = broadcast_if_small(customers, broadcast_rows)
-    rows = classify(stream, product_side, customer_side, lateness_days)
+    rows = classify(stream, products, customers, lateness_days)
     writer = (
         spike_alerts(rows, threshold=threshold, lateness_days=lateness_days)
         .writeStream.format("parquet")
