@@ -225,7 +225,7 @@ lines AS (
 )"""
 
 # One CSV field: quoted with doubled quotes inside, unquoted not starting with a quote, or empty.
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
+_CSV_FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*|)'
 
 def _csv_master_sql(kind: str, names: list[str], ids: list[str]) -> str:
     n = len(names)
