@@ -222,6 +222,12 @@ def test_page_text(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: (text, len(text)), 4: ("", 0)}
 
 
+def test_scripts_end_at_their_own_end_tag():
+    script = "<script>for(i=0;i<a.length;i++)f(a[i])</script>"
+    page = f"<body>{script}<article><p>One</p><SCRIPT>if(a<b)c('</p>')</SCRIPT ><p>Two</p></article>{script}"
+    assert html_text.page_text(page, None) == "One\nTwo"
+
+
 def test_token_files_round_trip(docs, no_docs, rows):
     from tokenizers import Tokenizer
 

@@ -25,6 +25,8 @@ TAG = re.compile(
 )
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes".split())
+#: End tag of each raw element. Whatever else looks like a tag inside it, such as ``i<n`` in a script, is its text.
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.I) for tag in RAW}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("body div section article main td center".split())
 BLOCKS = CONTAINERS | frozenset(
@@ -88,14 +90,9 @@ def read_page(html: str) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
                 blocks.append((open_[-1].box, text))
             pieces.clear()
 
-    at, raw = 0, ""
-    for match in TAG.finditer(html):
+    at = 0
+    while match := TAG.search(html, at):
         closing, tag = match[1], (match[2] or "").lower()
-        if raw:
-            if not (closing and tag == raw):
-                continue
-            at, raw = match.end(), ""
-            continue
         if match.start() > at and not open_[-1].skipped:
             pieces.append(unescape(html[at : match.start()]))
         at = match.end()
@@ -111,7 +108,8 @@ def read_page(html: str) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
                 del open_[found:]
             continue
         if tag in RAW:
-            raw = tag
+            end = RAW_END[tag].search(html, at)
+            at = end.end() if end else len(html)
             continue
         if tag in VOID:
             continue
@@ -129,7 +127,7 @@ def read_page(html: str) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
             boxes.append((box, f"{boxes[box][1]}>{step}"))
             box = len(boxes) - 1
         open_.append(Element(tag, skipped or around.skipped, box))
-    if not raw and not open_[-1].skipped:
+    if not open_[-1].skipped:
         pieces.append(unescape(html[at:]))
     end_block()
     return blocks, boxes
