@@ -228,6 +228,19 @@ def test_scripts_end_at_their_own_end_tag():
     assert html_text.page_text(page, None) == "One\nTwo"
 
 
+def test_everyday_words_in_names_leave_the_article_whole():
+    long = "Trees are searched from the root down to their leaves. " * 5
+    links = "<ul><li><a href=/1>Another story</a><li><a href=/2>One more</a></ul>"
+    page = (
+        f"<article><h2 id=related-work>Related work</h2><p class=notice>Much <b class=share>was</b> done.</p>"
+        f"<section id=search-algorithms><h3>Search algorithms</h3><p>Short.</p></section><div class=form-notes>{long}</div>"
+        f"<div id=related-posts><h3>Related posts</h3>{links}</div><div class=share>Tell a friend</div>"
+        f"<div id=comments><h3>Comments</h3><p>{long}</p></div><ol class=comment-list><li>{long}</ol></article>"
+    )
+    want = ["Related work", "Much was done.", "Search algorithms", "Short.", long.strip()]
+    assert html_text.page_text(page, None).split("\n") == want
+
+
 def test_token_files_round_trip(docs, no_docs, rows):
     from tokenizers import Tokenizer
 

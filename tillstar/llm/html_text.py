@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +35,10 @@ BLOCKS = CONTAINERS | frozenset(
     " h1 h2 h3 h4 h5 h6 header hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 SKIPPED = frozenset("head nav footer aside form menu button select dialog svg math object audio video canvas".split())
-#: Words in a class, id or role that mark something other than the article.
+#: Elements that can be set apart from the article by an everyday word in their class or id.
+PARTS = CONTAINERS | frozenset("ul ol dl table fieldset details header figure".split())
+NEVER_PARTS = frozenset("html body article main p h1 h2 h3 h4 h5 h6".split())
+#: Words in a class, id or role that hint at something other than the article.
 SKIPPED_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar"
     " navigation menu breadcrumb breadcrumbs sidebar complementary footer contentinfo masthead cookie cookies consent"
@@ -42,59 +46,127 @@ SKIPPED_WORDS = frozenset(
     " comment comments disqus respond reply replies related recommended recommendations widget widgets pagination"
     " pager search form copyright disclaimer toolbar hidden".split()
 )
+#: Those of them that articles hardly use for parts of their own.
+CLEAR_WORDS = frozenset(
+    "ad ads adsense advert adverts advertisement sponsored breadcrumb breadcrumbs sidebar complementary contentinfo"
+    " masthead gdpr newsletter comment comments disqus pagination pager".split()
+)
 HEADER_WORDS = frozenset("header topbar".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
 #: Part of a page's text that its article's container must hold.
 MOST_TEXT = 0.75
+#: A part with an everyday word in its class or id is left out if it has fewer characters, or is mostly links.
+LITTLE_TEXT = 200
+MOSTLY_LINKS = 0.5
+
+
+class Block(NamedTuple):
+    """A run of text: the container and the doubtful part around it, and how many characters are in links."""
+
+    box: int
+    text: str
+    linked: int
+    part: int
+
+
+class Part(NamedTuple):
+    """An element whose name hints that it isn't the article's: the one around it, and what the hint is."""
+
+    around: int
+    by_class: bool
+    id_words: frozenset[str]
 
 
 class Element:
-    """An open element: its tag, whether its text is skipped, and the container around it."""
+    """An open element: its tag, whether its text is skipped or a link, and the container and doubtful part around it."""
 
-    __slots__ = ("tag", "skipped", "box")
+    __slots__ = ("tag", "skipped", "linked", "box", "part")
 
-    def __init__(self, tag: str, skipped: bool, box: int):
-        self.tag, self.skipped, self.box = tag, skipped, box
+    def __init__(self, tag: str, skipped: bool, linked: bool, box: int, part: int):
+        self.tag, self.skipped, self.linked, self.box, self.part = tag, skipped, linked, box, part
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's step in a path (numbers in classes don't count), and whether it is skipped."""
-    named, words, skipped = "", set(), False
+def _words(name: str) -> frozenset[str]:
+    return frozenset(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())) - {""}
+
+
+def _step(tag: str, attributes: str) -> tuple[str, bool, bool, bool, frozenset[str]]:
+    """The element's step in a path (numbers in classes don't count), whether it is skipped, and whether it is a header.
+
+    Then come the hints that it is another part than the article: whether its class
+    has an everyday word of such parts, and the words of an id that has one.
+    """
+    named, skipped, classes, ids, role = "", tag in SKIPPED, frozenset(), frozenset(), frozenset()
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role"):
-            words.update(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
-            if name == "class":
-                named = ".".join(sorted(re.sub(r"\d+", "", value.lower()).split()))
+        if name == "class":
+            named = ".".join(sorted(re.sub(r"\d+", "", value.lower()).split()))
+            classes = _words(re.sub(r"\b(?:has|with|no)-[\w-]+", " ", value))
+            skipped = skipped or "hidden" in value.lower().split()
+        elif name == "id":
+            ids = _words(value)
+        elif name == "role":
+            role = _words(value)
         elif name == "hidden" or name == "aria-hidden" and value == "true":
             skipped = True
         elif name == "style" and re.search(r"display\s*:\s*none", value):
             skipped = True
-    skipped = skipped or tag in SKIPPED or tag not in ("html", "body", "article", "main") and bool(words & SKIPPED_WORDS)
-    return f"{tag}.{named}" if named else tag, skipped or tag == "div" and bool(words & HEADER_WORDS)
+    if tag in BLOCKS and tag not in NEVER_PARTS:
+        skipped = skipped or bool(role & SKIPPED_WORDS or classes & CLEAR_WORDS)
+    by_class = tag in PARTS and tag not in NEVER_PARTS and bool(classes & SKIPPED_WORDS)
+    by_id = tag in PARTS and tag not in NEVER_PARTS and bool(ids & SKIPPED_WORDS)
+    words = classes | ids | role
+    header = tag == "header" or tag == "div" and bool(words & HEADER_WORDS) and not words & ARTICLE_WORDS
+    return f"{tag}.{named}" if named else tag, skipped, header, by_class, ids if by_id else frozenset()
+
 
+def _without_other_parts(blocks: list[Block], parts: list[Part]) -> list[Block]:
+    """``blocks`` without the doubtful parts that also look like something else than article text.
 
-def read_page(html: str) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+    An id made from the title of its part says what the text is about, not what kind of part it is.
+    """
+    size, linked, title = [0] * len(parts), [0] * len(parts), [""] * len(parts)
+    for block in blocks:
+        part = block.part
+        while part:
+            size[part] += len(block.text)
+            linked[part] += block.linked
+            title[part] = title[part] or block.text
+            part = parts[part].around
+    out = [False] * len(parts)
+    for i, part in enumerate(parts[1:], 1):
+        titled = not part.by_class and part.id_words <= _words(title[i]) and not part.id_words <= SKIPPED_WORDS
+        other = not titled and (size[i] < LITTLE_TEXT or bool(part.id_words & CLEAR_WORDS))
+        out[i] = out[part.around] or other or linked[i] >= MOSTLY_LINKS * size[i]
+    return [block for block in blocks if not out[block.part]]
+
+
+def read_page(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
     """Text blocks and containers of a page, without the parts that are never an article.
 
-    A block is ``(container, text)``, a container ``(the one around it, its path)``;
-    container 0 is the page. Unclosed and stray tags are read as browsers do.
+    A container is ``(the one around it, its path)``; container 0 is the page. Unclosed and stray tags are read as browsers do.
     """
-    blocks: list[tuple[int, str]] = []
+    blocks: list[Block] = []
     boxes: list[tuple[int, str]] = [(-1, "")]
-    open_: list[Element] = [Element("", False, 0)]
+    parts: list[Part] = [Part(0, False, frozenset())]
+    open_: list[Element] = [Element("", False, False, 0, 0)]
     pieces: list[str] = []
+    links: list[str] = []
 
     def end_block() -> None:
         if pieces:
             if text := " ".join("".join(pieces).split()):
-                blocks.append((open_[-1].box, text))
+                blocks.append(Block(open_[-1].box, text, len(" ".join("".join(links).split())), open_[-1].part))
             pieces.clear()
+            links.clear()
 
     at = 0
     while match := TAG.search(html, at):
         closing, tag = match[1], (match[2] or "").lower()
         if match.start() > at and not open_[-1].skipped:
             pieces.append(unescape(html[at : match.start()]))
+            if open_[-1].linked:
+                links.append(pieces[-1])
         at = match.end()
         if not tag:
             continue
@@ -118,27 +190,33 @@ def read_page(html: str) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
                 open_.pop()
             if any(e.tag == "p" for e in open_[-4:]):  # inline elements left open inside a paragraph
                 del open_[next(i for i, e in enumerate(open_) if e.tag == "p") :]
-        step, skipped = _step(tag, match[3])
+        if tag == "a" and open_[-1].tag == "a":  # a link ends where the next one starts
+            open_.pop()
+        step, skipped, header, by_class, id_words = _step(tag, match[3])
         around = open_[-1]
-        if tag == "header":
+        if header:
             skipped = skipped or not any(e.tag in ("article", "main") for e in open_)
-        box = around.box
+        box, part = around.box, around.part
+        if (by_class or id_words) and not (skipped or around.skipped):
+            parts.append(Part(part, by_class, id_words))
+            part = len(parts) - 1
         if tag in CONTAINERS and not (skipped or around.skipped):
             boxes.append((box, f"{boxes[box][1]}>{step}"))
             box = len(boxes) - 1
-        open_.append(Element(tag, skipped or around.skipped, box))
+        linked = around.linked or tag == "a" and "href" in match[3].lower()
+        open_.append(Element(tag, skipped or around.skipped, linked, box, part))
     if not open_[-1].skipped:
         pieces.append(unescape(html[at:]))
     end_block()
-    return blocks, boxes
+    return _without_other_parts(blocks, parts) if len(parts) > 1 else blocks, boxes
 
 
 def article_path(html: str | None) -> str | None:
     """Path of the container that holds the page's article; none if the page has no text."""
     blocks, boxes = read_page(html or "")
     size = [0] * len(boxes)
-    for box, text in blocks:
-        size[box] += len(text)
+    for block in blocks:
+        size[block.box] += len(block.text)
     for box in range(len(boxes) - 1, 0, -1):
         size[boxes[box][0]] += size[box]
     if not size[0]:
@@ -159,7 +237,7 @@ def page_text(html: str | None, path: str | None) -> str:
     inside = [p == path for _, p in boxes]
     for box in range(1, len(boxes)):
         inside[box] = inside[box] or inside[boxes[box][0]]
-    return "\n".join(text for box, text in blocks if inside[box])
+    return "\n".join(block.text for block in blocks if inside[block.box])
 
 
 def host(url: Column) -> Column:
