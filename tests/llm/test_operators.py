@@ -241,6 +241,19 @@ def test_everyday_words_in_names_leave_the_article_whole():
     assert html_text.page_text(page, None).split("\n") == want
 
 
+def test_articles_in_several_containers_stay_whole(spark):
+    def page(i):
+        top = f"<div class=top><h1>Title {i}</h1><p>Lead of story {i}.</p></div>"
+        body = f"<div class=text><p>{f'Story {i} goes on. ' * 20}</p></div>"
+        return f"<body><div class=site>The Daily Example</div><div class=story>{top}{body}</div></body>"
+
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = {i: f"Title {i}\nLead of story {i}.\n" + " ".join([f"Story {i} goes on."] * 20) for i in range(4)}
+    assert {r.page_id: r.text for r in html_text.extract_pages(pages).collect()} == want
+    assert html_text.page_text(page(1), None) == "The Daily Example\n" + want[1]
+
+
 def test_token_files_round_trip(docs, no_docs, rows):
     from tokenizers import Tokenizer
 

@@ -1,7 +1,8 @@
 """Main text of web pages, with one consensus path per host.
 
-Each page names the container that holds its article: the deepest one with nearly
-all of the page's own text. Its path of tags and classes is a vote; the path with
+Each page names the container that holds its article: an ``<article>`` with nearly
+all of the page's own text, or else the deepest container that leaves out only links
+and what most of the host's pages repeat. Its path of tags and classes is a vote; the path with
 most votes on a host is then used for all of the host's pages, so that a page with
 little text is read like its neighbours.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -211,8 +213,14 @@ def read_page(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
     return _without_other_parts(blocks, parts) if len(parts) > 1 else blocks, boxes
 
 
-def article_path(html: str | None) -> str | None:
-    """Path of the container that holds the page's article; none if the page has no text."""
+def article_paths(html: str | None) -> tuple[list[str], dict[int, int]]:
+    """Paths of the containers that may be the article's, from the widest down, and the texts that narrower ones leave out.
+
+    Each container has nearly all text of the one before. The texts are given by
+    hash, with the number of the last container that holds them; links are not among
+    them. An ``<article>`` is the only choice, and nothing around a ``<main>`` is one.
+    A page without text has no paths.
+    """
     blocks, boxes = read_page(html or "")
     size = [0] * len(boxes)
     for block in blocks:
@@ -220,13 +228,33 @@ def article_path(html: str | None) -> str | None:
     for box in range(len(boxes) - 1, 0, -1):
         size[boxes[box][0]] += size[box]
     if not size[0]:
-        return None
-    best = 0
+        return [], {}
+    chain = [0]
     for box in range(1, len(boxes)):
-        inner = boxes[box][0] == best and not re.search(r">article[^>]*$", boxes[best][1])
-        if inner and size[box] >= MOST_TEXT * size[best]:
-            best = box
-    return boxes[best][1]
+        inner = boxes[box][0] == chain[-1] and not re.search(r">article[^>]*$", boxes[chain[-1]][1])
+        if inner and size[box] >= MOST_TEXT * size[chain[-1]]:
+            chain.append(box)
+    named = [i for i, box in enumerate(chain) if re.search(r">(article|main)(\.[^>]*)?$", boxes[box][1])]
+    chain = chain[named[-1] if named else 0 :]
+    within = [-1] * len(boxes)
+    for box in range(len(boxes)):
+        within[box] = chain.index(box) if box in chain else within[boxes[box][0]] if box else -1
+    left: dict[int, int] = {}
+    for block in blocks:
+        if 0 <= within[block.box] < len(chain) - 1 and block.linked < MOSTLY_LINKS * len(block.text):
+            key = _hash(block.text)
+            left[key] = min(left.get(key, len(chain)), within[block.box])
+    return [boxes[box][1] for box in chain], left
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def article_path(html: str | None) -> str | None:
+    """Path of the container that holds the page's article, judged by this page alone; none if the page has no text."""
+    paths, left = article_paths(html)
+    return paths[min(left.values(), default=-1)] if paths else None
 
 
 def page_text(html: str | None, path: str | None) -> str:
@@ -248,7 +276,13 @@ def host(url: Column) -> Column:
 
 def _paths(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        yield pd.DataFrame({"host": frame["host"], "path": [article_path(h) for h in frame["html"]]})
+        rows = [
+            (name, _hash(html), paths, list(left), list(left.values()))
+            for name, html in zip(frame["host"], frame["html"])
+            for paths, left in [article_paths(html)]
+            if paths
+        ]
+        yield pd.DataFrame(rows, columns=["host", "page", "paths", "text", "step"])
 
 
 def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -258,9 +292,23 @@ def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The path with most votes on each host: ``host, path``. Among equals, the first in order."""
-    found = pages.where(F.col("host").isNotNull()).select("host", "html").mapInPandas(_paths, "host string, path string")
-    votes = found.where("path is not null").groupBy("host", "path").agg(F.count("*").alias("votes"))
+    """The path with most votes on each host: ``host, path``. Among equals, the first in order.
+
+    A page votes for the narrowest container that leaves out no text of its own. Text
+    on half of the host's pages, and on more than one, isn't a page's own; equal pages count once.
+    """
+    schema = "host string, page long, paths array<string>, text array<long>, step array<int>"
+    found = pages.where(F.col("host").isNotNull()).select("host", "html").mapInPandas(_paths, schema)
+    found = stored(found, "page-paths")
+    left = found.where(F.size("text") > 0).select("host", "page", F.inline(F.arrays_zip("text", "step")))
+    sizes = found.groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    on = left.groupBy("host", "text").agg(F.count_distinct("page").alias("n"))
+    common = on.where("n > 1").join(sizes, "host").where("2 * n >= pages").select("host", "text")
+    own = left.join(common, ["host", "text"], "left_anti").groupBy("host", "page").agg(F.min("step").alias("_step"))
+    chosen = found.where(F.size("text") > 0).join(own, ["host", "page"], "left")
+    chosen = chosen.select("host", F.element_at("paths", F.coalesce(F.col("_step") + 1, F.size("paths"))).alias("path"))
+    only = found.where(F.size("text") == 0).select("host", F.element_at("paths", -1).alias("path"))
+    votes = only.union(chosen).groupBy("host", "path").agg(F.count("*").alias("votes"))
     first = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
     return votes.withColumn("rank", first).where("rank = 1").select("host", "path")
 
