@@ -185,6 +185,18 @@ def test_language_model_scores(docs, no_docs, rows):
     assert language_model.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_language_model_tells_equally_frequent_words_apart(spark):
+    """Two made-up languages whose words are all about as frequent: a text in one is likelier than a mix of both."""
+    pick = random.Random(3)
+    tongues = [[f"{c}{i}" for i in range(1000)] for c in "ab"]
+    rows = [(i, " ".join(pick.choices(tongues[i % 2], k=200)), False) for i in range(400)]
+    rows += [(1000 + i, " ".join(pick.choices(tongues[i % 2], k=60)), True) for i in range(10)]
+    rows += [(2000 + i, " ".join(pick.choice(tongues[j % 2]) for j in range(60)), True) for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    assert min(score[1000 + i] for i in range(10)) > max(score[2000 + i] for i in range(10)) + 5
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     model = language_model.first_model(5, states=2)
     text = np.array([0, 3, 4, 1], np.uint16)

@@ -1,11 +1,10 @@
 """Scoring texts with a hidden Markov language model.
 
-Words that make up much of the corpus are symbols of their own; other frequent words
-share a symbol with words about as frequent, and all the rest, unknown words
-included, are one more symbol. A hidden Markov model over these symbols is trained
-by Baum-Welch steps whose expected counts are summed across partitions, and the
-scaled forward recursion gives the exact likelihood of a whole text. A word's share
-of its symbol completes the probability.
+Every frequent word is a symbol of its own; all the rest, unknown words included,
+share one more symbol. A hidden Markov model over these symbols is trained by
+Baum-Welch steps whose expected counts are summed by word across partitions, and the
+scaled forward recursion gives the exact likelihood of a whole text. A rare word's
+share of its symbol completes the probability.
 
 Only words above a fixed part of all words are sent to every task, so their number
 has a bound; counts of all other words are looked up in a join.
@@ -25,16 +24,13 @@ from pyspark.sql import functions as F
 from tillstar.llm.tables import held_out_ids, read_table, stored
 from tillstar.llm.words import text_steps, word_hashes
 
-#: Words with at least this part of all words are known to every task: 200,000 at most.
+#: Words with at least this part of all words are known to every task, as symbols of their own: 200,000 at most.
 FREQUENT = 5e-6
-#: Words with at least this part of all words are symbols of their own: 1,000 at most.
-OWN = 1e-3
 STATES = 6
 STEPS = 6
 SEGMENT = 64
 SEGMENTS = 4096
-END, RARE, BANDS = 0, 1, 2
-OWN_FROM = BANDS + 20
+END, RARE, OWN_FROM = 0, 1, 2
 
 
 class Vocabulary(NamedTuple):
@@ -47,9 +43,6 @@ class Vocabulary(NamedTuple):
     unknown: float  # part of the rare symbol that unknown words have
     words: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray
-    shares: np.ndarray  # log10 of each word's part of its symbol
-    size: int
 
 
 class Model(NamedTuple):
@@ -73,15 +66,10 @@ def read_vocabulary(counts: DataFrame, ends: int) -> Vocabulary:
     tokens = total + ends
     frequent = counts.where(F.col("n") >= max(2.0, tokens * FREQUENT)).toPandas().sort_values("word")
     words, n = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    band = BANDS + np.minimum(np.log2(np.maximum(n, 1)).astype(np.int64) // 2, OWN_FROM - BANDS - 1)
-    own = n >= max(2.0, tokens * OWN)
-    symbols = np.where(own, OWN_FROM + np.cumsum(own) - 1, band)
-    size = OWN_FROM + int(own.sum())
-    held = np.bincount(symbols, weights=n, minlength=size)
     rare = int(total - n.sum())
     once = counts.where("n = 1").count()
     unknown = (once + 1) / (rare + once + 2)
-    return Vocabulary(tokens, types + (ends > 0), ends, rare, unknown, words, n, symbols, np.log10(n / held[symbols]), size)
+    return Vocabulary(tokens, types + (ends > 0), ends, rare, unknown, words, n)
 
 
 def _read(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -91,7 +79,7 @@ def _read(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         v = vocabulary
         row = TaskContext.get().partitionId() << 40
         logs = np.append(np.log10(v.counts + 0.5), 0.0)
-        shares, symbols, known = np.append(v.shares, 0.0), np.append(v.symbols, RARE).astype(np.uint16), np.append(v.words, 0)
+        symbols, known = np.append(np.arange(len(v.words)) + OWN_FROM, RARE).astype(np.uint32), np.append(v.words, 0)
         for batch in batches:
             for texts in text_steps(batch.column("text")):
                 words, first = word_hashes(texts, lower=True)
@@ -99,7 +87,7 @@ def _read(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 at = np.searchsorted(v.words, words)
                 at[known[at] != words] = len(v.words)
                 rare = at == len(v.words)
-                sums = [np.concatenate([[0], np.cumsum(x[at])])[first] for x in (logs, shares)]
+                sums = np.concatenate([[0], np.cumsum(logs[at])])[first]
                 met = np.concatenate([[0], np.cumsum(rare)])[first]
                 coded = np.insert(symbols[at], first[1:], END)
                 ends = first + np.arange(n + 1)
@@ -110,12 +98,11 @@ def _read(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                         batch.column("held_out").slice(texts.row, n),
                         pa.array(np.diff(first) + 1),
                         pa.array(np.diff(first) - np.diff(met)),
-                        pa.array(np.diff(sums[0]) + np.log10(v.ends + 0.5)),
-                        pa.array(np.diff(sums[1])),
+                        pa.array(np.diff(sums) + np.log10(v.ends + 0.5)),
                         pa.array([coded[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(met.astype(np.int32)), pa.array(words[rare])),
                     ],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_frequent", "logs", "shares", "symbols", "rare"],
+                    names=["row", "doc_id", "held_out", "n_tokens", "n_frequent", "logs", "symbols", "rare"],
                 )
                 row += n
 
@@ -123,7 +110,7 @@ def _read(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 READ = (
-    "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, logs double, shares double,"
+    "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, logs double,"
     " symbols binary, rare array<long>"
 )
 
@@ -137,7 +124,7 @@ def first_model(size: int, states: int = STATES) -> Model:
 
 
 def expected_counts(model: Model, symbols: np.ndarray) -> np.ndarray:
-    """Expected starts, moves and emissions over segments (columns of ``symbols``), as one flat array."""
+    """Expected starts, moves and emissions over segments (columns of ``symbols``), one column for each state."""
     start, moves, emits = model
     pad, (length, width), k = len(emits) - 1, symbols.shape, len(start)
     alpha, scale = np.empty((length, width, k)), np.empty((length, width, 1))
@@ -156,7 +143,7 @@ def expected_counts(model: Model, symbols: np.ndarray) -> np.ndarray:
     alpha[0] *= beta
     flat = symbols.ravel()
     sums = [np.bincount(flat, alpha[:, :, i].ravel(), len(emits))[:pad] for i in range(k)]
-    return np.concatenate([alpha[0].sum(0), (turns * moves).ravel(), np.stack(sums, 1).ravel()])
+    return np.vstack([alpha[0].sum(0), turns * moves, np.stack(sums, 1)])
 
 
 def _expect(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -166,7 +153,7 @@ def _expect(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         pad, sums, waiting = len(model.emits) - 1, 0, []
         for batch in batches:
             for text in batch.column("symbols").to_pylist():
-                own = np.frombuffer(text, np.uint16)
+                own = np.frombuffer(text, np.uint32)
                 cut = np.full(-(-len(own) // SEGMENT) * SEGMENT, pad, np.int64)
                 cut[: len(own)] = own
                 waiting.append(cut.reshape(-1, SEGMENT))
@@ -177,21 +164,24 @@ def _expect(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         if waiting:
             sums = sums + expected_counts(model, np.concatenate(waiting).T)
         if not np.isscalar(sums):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], names=["cell", "n"])
+            met = np.flatnonzero(sums.any(1))
+            columns = [pa.array(met), *(pa.array(n) for n in sums[met].T)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", *(f"s{i}" for i in range(len(model.start)))])
 
     return run
 
 
 def train(texts: DataFrame, size: int, steps: int = STEPS) -> Model:
-    """Baum-Welch steps over texts coded as ``symbols``; counts are summed in Spark, cell by cell."""
+    """Baum-Welch steps over texts coded as ``symbols``; counts are summed in Spark, word by word."""
     model = first_model(size)
     k = len(model.start)
+    states = [f"s{i}" for i in range(k)]
     for _ in range(steps):
-        rows = texts.select("symbols").mapInArrow(_expect(model), "cell long, n double").groupBy("cell").agg(F.sum("n"))
-        sums = np.zeros(k + k * k + size * k)
-        for cell, n in rows.collect():
-            sums[cell] = n
-        start, moves, emits = sums[:k] + 1, sums[k : k + k * k].reshape(k, k) + 1, sums[k + k * k :].reshape(size, k) + 0.01
+        rows = texts.select("symbols").mapInArrow(_expect(model), ", ".join(["row long", *(f"{c} double" for c in states)]))
+        found = rows.groupBy("row").agg(*[F.sum(c).alias(c) for c in states]).toPandas()
+        sums = np.zeros((1 + k + size, k))
+        sums[found["row"].to_numpy(np.int64)] = found[states].to_numpy(float)
+        start, moves, emits = sums[0] + 1, sums[1 : k + 1] + 1, sums[k + 1 :] + 0.01
         emits = np.vstack([emits / emits.sum(0), np.ones(k)])
         model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits)
     return model
@@ -220,14 +210,14 @@ def log_likelihoods(model: Model, texts: list[np.ndarray]) -> np.ndarray:
 def _score(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = log_likelihoods(model, [np.frombuffer(s, np.uint16) for s in batch.column("symbols").to_pylist()])
+            found = log_likelihoods(model, [np.frombuffer(s, np.uint32) for s in batch.column("symbols").to_pylist()])
             columns = [c for n, c in zip(batch.schema.names, batch.columns) if n != "symbols"]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found)], names=[*SCORED.split(" ")[::2][:-1], "likelihood"])
 
     return run
 
 
-SCORED = "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, logs double, shares double, likelihood double"
+SCORED = "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, logs double, likelihood double"
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -243,7 +233,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     counts = stored(counts, "word-counts")
     v = read_vocabulary(counts, training.count())
     texts = stored(docs.select("doc_id", "held_out", "text").mapInArrow(_read(v), READ), "coded-texts")
-    model = train(texts.where(~F.col("held_out")), v.size)
+    model = train(texts.where(~F.col("held_out")), OWN_FROM + len(v.words))
     scored = texts.drop("rare").mapInArrow(_score(model), SCORED)
 
     rare = texts.select("row", F.explode("rare").alias("word")).join(counts.hint("shuffle_hash"), "word", "left")
@@ -261,7 +251,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         (F.col("n_frequent") + F.col("_known") + int(v.ends > 0)).alias("n_known"),
         F.lit(v.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.col("_logs") - F.col("n_tokens") * every).alias("base_score"),
-        (F.col("likelihood") + F.col("shares") + F.col("_shares")).alias("score"),
+        (F.col("likelihood") + F.col("_shares")).alias("score"),
     )
 
 
