@@ -171,6 +171,17 @@ def test_leaks_with_replaced_words(spark, docs, no_docs, rows):
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
 
 
+def test_leaks_with_several_replaced_words(spark):
+    item = [f"w{i}" for i in range(15)]
+    long = [f"v{i}" for i in range(60)]
+    two = " ".join("other" if i in (5, 10) else w for i, w in enumerate(item))
+    fifths = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(long))
+    half = " ".join(item[:8])
+    docs = spark.createDataFrame([(1, f"so {two} it is"), (2, fifths), (3, f"{half} and then nothing more of it")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(1, 1), (2, 2)}
+
+
 def test_language_model_scores(docs, no_docs, rows):
     parted = docs.withColumn("held_out", F.col("doc_id") % 5 == 1)
     words = {d: [*split(lower(t)), None] for d, t, *_ in rows}

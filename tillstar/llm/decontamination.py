@@ -13,11 +13,24 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.tables import SPACE_PATTERN, read_table, stored
 
-#: Positions that each mask reads; each ignores every second or third word.
-MASKS = ((0, 1, 3, 4, 6, 7, 9), (0, 2, 3, 5, 6, 8, 9))
+#: Positions that each mask reads. Whichever two of ten words are replaced, one mask ignores both.
+MASKS = (
+    (0, 1, 2, 5, 8, 9),
+    (0, 1, 3, 4, 7, 8),
+    (0, 1, 3, 6, 7, 9),
+    (0, 2, 3, 6, 8, 9),
+    (0, 2, 4, 5, 6, 7),
+    (0, 3, 4, 5, 6, 9),
+    (1, 2, 3, 5, 6, 8),
+    (1, 4, 6, 7, 8, 9),
+    (2, 3, 4, 5, 7, 9),
+)
+SPAN = 10
 #: An overlap scores 1 for an equal word and loses this for a replaced one.
 REPLACED = 3
 LEAST_SCORE = 9
+#: An overlap with a lower score also counts if it has this part of the item's words.
+MOST_WORDS = 0.8
 #: Benchmark seeds in one broadcast; more are searched in several passes.
 BLOCK_SEEDS = 2_000_000
 
@@ -30,25 +43,25 @@ def plain_words(text: Column) -> Column:
 
 def seeds(words: str) -> Column:
     """One row for each mask and place in the array column ``words``: ``place, seed``."""
-    span = max(max(m) for m in MASKS)
     made = ", ".join(
         f"struct(i AS place, xxhash64({k}, {', '.join(f'{words}[i + {p}]' for p in mask)}) AS seed)"
         for k, mask in enumerate(MASKS)
     )
-    places = f"sequence(0, size({words}) - {span + 1})"
-    return F.expr(f"inline(flatten(transform(if(size({words}) > {span}, {places}, array()), i -> array({made}))))")
+    places = f"sequence(0, size({words}) - {SPAN})"
+    return F.expr(f"inline(flatten(transform(if(size({words}) >= {SPAN}, {places}, array()), i -> array({made}))))")
 
 
-def overlap_score(doc_words: str, item_words: str, shift: str) -> Column:
-    """Best score of a stretch of the item against the document's words ``shift`` places on."""
+def overlap(doc_words: str, item_words: str, shift: str) -> Column:
+    """How the item's words lie on the document's ``shift`` places on: the ``best`` score of a stretch, all equal words."""
     return F.expr(
         f"""aggregate(
             sequence(greatest(0, -{shift}), least(size({item_words}), size({doc_words}) - {shift}) - 1),
-            struct(0 AS now, 0 AS best),
+            struct(0 AS now, 0 AS best, 0 AS equal),
             (s, i) -> named_struct(
                 'now', greatest(0, s.now + if({doc_words}[i + {shift}] = {item_words}[i], 1, -{REPLACED})),
-                'best', greatest(s.best, s.now + if({doc_words}[i + {shift}] = {item_words}[i], 1, -{REPLACED}))),
-            s -> s.best)"""
+                'best', greatest(s.best, s.now + if({doc_words}[i + {shift}] = {item_words}[i], 1, -{REPLACED})),
+                'equal', s.equal + if({doc_words}[i + {shift}] = {item_words}[i], 1, 0)),
+            s -> struct(s.best, s.equal))"""
     )
 
 
@@ -71,9 +84,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = hits if found is None else found.union(hits)
     hits = stored(found.distinct(), "benchmark-hits")
     lying = hits.join(items, "item_id").join(words, "doc_id")
-    scored = lying.select("doc_id", "item_id", overlap_score("doc_words", "item_words", "shift").alias("score"))
-    best = scored.where(F.col("score") >= LEAST_SCORE).groupBy("doc_id", "item_id")
-    return best.agg(F.max("score").alias("score"))
+    words_in_item = F.size("item_words").alias("size")
+    scored = lying.select("doc_id", "item_id", words_in_item, overlap("doc_words", "item_words", "shift").alias("found"))
+    held = (F.col("found.best") >= LEAST_SCORE) | (F.col("found.equal") >= MOST_WORDS * F.col("size"))
+    return scored.where(held).groupBy("doc_id", "item_id").agg(F.max("found.best").alias("score"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
