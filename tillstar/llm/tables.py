@@ -45,3 +45,10 @@ def text_words(text: Column) -> Column:
 def held_out_ids(remainder: int) -> Column:
     """Whether a document is held out: the CRC-32 of its id as text, modulo 5, is ``remainder``."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == remainder, F.lit(False))
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case; all other letters stay."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
