@@ -24,7 +24,7 @@ def made_up_texts():
         words += [w[:at] + w[at + 1 :], w[:at] + pick.choice("abÿ") + w[at:], w[:at] + "k" + w[at + 1 :]]
     words += ["a" * 5000, "a" * 4999 + "b", "a" * 5001]
     texts = [" ".join(pick.choice([w, w.upper() if w.isascii() else w, w]) for w in pick.choices(words, k=40)) for _ in range(60)]
-    return [*texts, *[f"{w}, {w}; {w}!" for w in words[-3:]], "", None, "  ", "1 2", texts[0], texts[0]]
+    return [*texts, *[f"{w}, {w}; {w}!" for w in words[-3:]], "", None, "  ", "1 2", texts[0], texts[0], "stonexy " * 3 + "stonex " * 6 + "stone " * 12]
 
 
 def expected(texts):
