@@ -100,6 +100,14 @@ def test_mix_meets_targets(docs, no_docs, rows):
     assert mixing.mixed_texts(no_docs).count() == 0
 
 
+def test_rows_without_an_id_are_mixed_too(spark):
+    rows = [(None, f"word{i} " * 70, "a", 1, "x") for i in range(20)] + [(3, "b " * 400, "b", 1, "x"), (None, None, None, 1, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, pass int, block string")
+    mixed = mixing.mixed_texts(docs)
+    assert mixed.columns == docs.columns
+    assert {r.text.split()[0] for r in mixed.collect()} >= {f"word{i}" for i in range(20)}
+
+
 def test_permutation_is_complete():
     for n in (1, 2, 7, 1000):
         assert sorted(mixing.permuted(np.arange(n), n, 3)) == list(range(n))
@@ -229,7 +237,7 @@ def test_quality_on_held_out_texts(spark, no_docs):
     scored = quality.with_scores(docs.where("doc_id >= 60"), weights).collect()
     assert all((r.score >= 0.3) == bool(r.label) for r in scored if r.doc_id < 900)
     assert all(0 <= r.score <= 1 for r in scored)
-    assert quality.with_scores(no_docs.drop("score"), weights).count() == 0
+    assert quality.with_scores(no_docs, weights).count() == 0
 
 
 def test_page_text(spark):

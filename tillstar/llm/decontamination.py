@@ -41,14 +41,19 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(bare, SPACE_PATTERN), lambda w: w != "")
 
 
-def seeds(words: str) -> Column:
-    """One row for each mask and place in the array column ``words``: ``place, seed``."""
-    made = ", ".join(
-        f"struct(i AS place, xxhash64({k}, {', '.join(f'{words}[i + {p}]' for p in mask)}) AS seed)"
-        for k, mask in enumerate(MASKS)
-    )
-    places = f"sequence(0, size({words}) - {SPAN})"
-    return F.expr(f"inline(flatten(transform(if(size({words}) >= {SPAN}, {places}, array()), i -> array({made}))))")
+def seeds(texts: DataFrame, words: str) -> DataFrame:
+    """One row for each mask and place in the array column ``words``, which it replaces: ``place, seed``.
+
+    Words are hashed once each; the masks then combine numbers.
+    """
+    others = [c for c in texts.columns if c != words]
+    hashed = texts.select(*others, F.transform(words, lambda w: F.xxhash64(w)).alias("_words"))
+    begins = F.when(F.size("_words") >= SPAN, F.sequence(F.lit(0), F.size("_words") - SPAN))
+    places = hashed.select(*others, "_words", F.explode(begins).alias("place"))
+    # Each place takes its own words along, so that rows don't carry the whole text.
+    windows = places.select(*others, "place", *[F.get("_words", F.col("place") + p).alias(f"_{p}") for p in range(SPAN)])
+    made = [F.xxhash64(F.lit(k), *[F.col(f"_{p}") for p in mask]) for k, mask in enumerate(MASKS)]
+    return windows.select(*others, "place", F.explode(F.array(*made)).alias("seed"))
 
 
 def overlap(doc_words: str, item_words: str, shift: str) -> Column:
@@ -73,16 +78,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Rows that repeat an id count as one document. A row without an id is left out.
     """
     items = benchmark.select("item_id", plain_words(F.col("text")).alias("item_words")).where("item_id IS NOT NULL")
-    known = stored(items.select("item_id", seeds("item_words")).distinct(), "benchmark-seeds")
+    known = stored(seeds(items, "item_words").distinct(), "benchmark-seeds")
     passes = known.count() // BLOCK_SEEDS + 1
     words = docs.where("doc_id IS NOT NULL").select("doc_id", plain_words(F.col("text")).alias("doc_words"))
     found = None
     for k in range(passes):
         part = known.where(F.pmod(F.xxhash64("seed"), F.lit(passes)) == k).withColumnRenamed("place", "item_place")
-        hits = words.select("doc_id", seeds("doc_words")).join(F.broadcast(part), "seed")
+        hits = seeds(words, "doc_words").join(F.broadcast(part), "seed")
         hits = hits.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
         found = hits if found is None else found.union(hits)
     hits = stored(found.distinct(), "benchmark-hits")
+    words = words.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
     lying = hits.join(items, "item_id").join(words, "doc_id")
     words_in_item = F.size("item_words").alias("size")
     scored = lying.select("doc_id", "item_id", words_in_item, overlap("doc_words", "item_words", "shift").alias("found"))

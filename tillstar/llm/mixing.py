@@ -139,14 +139,16 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     """The mix as documents: one row for each document and pass over its source.
 
     A document taken whole keeps its text; of one taken in part, the words taken
-    follow each other in order. All columns stay; ``n_chars`` is counted anew.
+    follow each other in order. All columns stay; ``n_chars`` is counted anew. A row
+    without an id takes part under a hash of its text and source.
     """
-    _, taken = mix(docs)
-    runs = taken.groupBy("doc_id", "pass").agg(
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", "source"))
+    _, taken = mix(docs.select(key.alias("doc_id"), "text", "source"))
+    runs = taken.groupBy(F.col("doc_id").alias("_id"), F.col("pass").alias("_pass")).agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_runs"), F.sum("n_words").alias("_taken")
     )
-    runs = runs.withColumnRenamed("doc_id", "_id")
-    joined = docs.join(runs, F.col("doc_id") == F.col("_id")).withColumn("_words", text_words(F.col("text")))
+    runs = runs.drop("_pass")
+    joined = docs.join(runs, key == F.col("_id")).withColumn("_words", text_words(F.col("text")))
     cut = F.transform("_runs", lambda r: F.slice("_words", r["first_word"].cast("int") + 1, r["n_words"].cast("int")))
     text = F.when(F.col("_taken") >= F.size("_words"), F.col("text")).otherwise(F.array_join(F.flatten(cut), " "))
     changed = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {})

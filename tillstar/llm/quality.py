@@ -114,7 +114,11 @@ def fit(labelled: DataFrame, most: int = FIT_TEXTS) -> np.ndarray:
 
 
 def with_scores(docs: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
-    """``docs`` with the classifier's score of ``text`` as a last column; null texts score as empty ones."""
+    """``docs`` with the classifier's score of ``text`` as a last column, which replaces one of that name.
+
+    Null texts score as empty ones. Each row is scored by itself, repeated ones too.
+    """
+    docs = docs.drop(name)
     weights, text_at = weights.astype(np.float32), docs.columns.index("text")
     schema = StructType([*docs.schema, StructField(name, DoubleType())])
 

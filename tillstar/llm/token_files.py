@@ -6,7 +6,7 @@ the block holds these rules, the shortened sequence and how many ids each rule
 stands for, so that any range of ids is decoded without expanding the rest.
 
 File format: a Parquet table with one row for each block. ``part`` and ``block``
-give the order. ``doc_ids`` (int64) and ``doc_sizes`` (uint32) list the documents.
+give the order; ``before`` counts the ids of the part's earlier blocks. ``doc_ids`` (int64) and ``doc_sizes`` (uint32) list the documents.
 ``rules`` (pairs of uint32) holds the symbols that rule i, symbol ``base + i``,
 stands for; ``spans`` (uint32) how many ids that makes; ``levels`` (uint32) how many
 rules each pass added; ``symbols`` (uint32) the sequence. All are little-endian.
@@ -27,19 +27,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.config import checkpoint_dir
-from tillstar.llm.tables import read_table
+from tillstar.llm.tables import read_table, stored
 from tillstar.llm.words import SPACE, Texts, span_hashes, text_steps
 
 END_ID = 2
-PASSES = 3
 #: A pair becomes a rule if it occurs this often in a block.
 LEAST_COUNT = 24
 PART_BYTES = 16 << 20
 BLOCK_BYTES = 4 << 20
 #: Pieces that a worker remembers, in each of two generations.
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 300_000
 COLUMNS = ("doc_ids", "doc_sizes", "rules", "spans", "levels", "symbols")
-BLOCKS = "part int, block int, base long, n_ids long, " + ", ".join(f"{c} binary" for c in COLUMNS)
+BLOCKS = "part int, block int, before long, base long, n_ids long, " + ", ".join(f"{c} binary" for c in COLUMNS)
 
 #: Bytes after which a space may belong to a longer run of white space: ASCII controls and lead bytes of wide spaces.
 _unsafe = SPACE.copy()
@@ -118,11 +117,9 @@ def piece_encoder(path: str) -> PieceEncoder:
 
 
 def compress(ids: np.ndarray, base: int) -> dict:
-    """Replace frequent pairs by new symbols from ``base`` on, in up to ``PASSES`` passes."""
+    """Replace frequent pairs by new symbols from ``base`` on, until none is left."""
     symbols, rules, spans, levels = ids.astype(np.int64), [], np.zeros(0, np.int64), []
-    for _ in range(PASSES):
-        if len(symbols) < 2 * LEAST_COUNT:
-            break
+    while len(symbols) >= 2 * LEAST_COUNT:
         pairs = symbols[:-1] << 32 | symbols[1:]
         slot = (pairs * 0x9E3779B97F4A7C1 >> 20) & 0xFFFFF
         often = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[slot] >= LEAST_COUNT)
@@ -173,23 +170,23 @@ def expand(block: dict, start: int = 0, stop: int | None = None) -> np.ndarray:
 
 def _encoder(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, block, part = piece_encoder(path), 0, TaskContext.get().partitionId()
+        encoder, block, before, part = piece_encoder(path), 0, 0, TaskContext.get().partitionId()
         for batch in batches:
             names = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
             for texts in text_steps(batch.column("text"), BLOCK_BYTES):
                 ids, sizes = encoder.encode(texts)
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 own = names[texts.row : texts.row + len(sizes)]
-                row = {"part": part, "block": block, "doc_ids": own.tobytes(), "doc_sizes": (sizes + 1).astype(np.uint32).tobytes()}
+                row = {"part": part, "block": block, "before": before, "doc_ids": own.tobytes(), "doc_sizes": (sizes + 1).astype(np.uint32).tobytes()}
                 row |= compress(ids, max(encoder.base, end_id + 1))
-                block += 1
+                block, before = block + 1, before + len(ids)
                 yield pa.RecordBatch.from_pylist([row], SCHEMA)
 
     return run
 
 
 SCHEMA = pa.schema(
-    [("part", pa.int32()), ("block", pa.int32()), ("base", pa.int64()), ("n_ids", pa.int64())]
+    [("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("base", pa.int64()), ("n_ids", pa.int64())]
     + [(c, pa.binary()) for c in COLUMNS]
 )
 
@@ -228,19 +225,14 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents of written blocks: ``doc_id, start, n_tokens, ids_crc32``.
 
-    ``start`` counts the ids of all documents before. It adds up over the parts
-    first, one row each, and then over the blocks inside a part.
+    ``start`` counts the ids of all documents before. It adds up over the parts, one
+    row each; their table is stored, so that its size decides how the blocks meet it.
     """
     blocks = spark.read.parquet(path)
-    before = (Window.unboundedPreceding, -1)
     parts = blocks.groupBy(F.col("part").alias("_part")).agg(F.sum("n_ids").alias("_n"))
-    parts = parts.withColumn("_from", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(*before)), F.lit(0)))
-    inside = Window.partitionBy("part").orderBy("block").rowsBetween(*before)
-    sizes = blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(inside), F.lit(0)).alias("_within"))
-    starts = sizes.join(parts, F.col("part") == F.col("_part")).select(
-        F.col("part").alias("_part"), F.col("block").alias("_block"), (F.col("_from") + F.col("_within")).alias("start")
-    )
-    placed = blocks.join(starts, (F.col("part") == F.col("_part")) & (F.col("block") == F.col("_block")))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored(parts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_from")), "token-parts")
+    placed = blocks.join(parts, F.col("part") == F.col("_part")).withColumn("start", F.col("_from") + F.col("before"))
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
     return placed.select(*blocks.columns, "start").mapInArrow(_decode, schema)
 
