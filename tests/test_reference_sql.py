@@ -26,6 +26,8 @@ ODD_JOBS = [
     "read_transaction_csv_files",
     "upsert_product_master",
     "product_price_changes",
+    "product_master_history",
+    "load_delivered_files",
     "build_dim_store",
     "store_quarterly_sales",
     "daily_sales_spikes",

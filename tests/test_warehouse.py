@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.builders import GOLDEN_TRANSACTIONS, golden_feeds
+from tests.builders import GOLDEN_TRANSACTIONS, golden_feeds, transaction_feed
 from tillstar.operators.cleaning import load_customers, load_products
 from tillstar.plans.warehouse import (
     AuditFailure,
@@ -20,6 +20,7 @@ from tillstar.plans.warehouse import (
     read_star,
     refresh_warehouse,
 )
+from tillstar.plans import warehouse
 from tillstar.plans.warehouse import WarehouseBuild
 from tillstar.sources.feeds import Feeds
 
@@ -111,3 +112,28 @@ def test_refresh_equals_full_build(spark, tmp_path):
             assert r.sales_sk > max(old_keys.values())
     assert len({r.sales_sk for r in fact}) == len(fact)
     assert isinstance(everything, Feeds)
+
+
+def test_clearing_removes_only_what_was_replaced(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    build_warehouse(spark, golden_feeds(spark, GOLDEN_TRANSACTIONS[:5]), root)
+    assert warehouse.clear_superseded(spark, root) == []
+    first = warehouse.current_snapshot(spark, root).version
+    build_warehouse(spark, golden_feeds(spark), root)
+    before = sorted(warehouse.read_fact_sales(spark, root).collect())
+    assert warehouse.clear_superseded(spark, root)
+    assert not warehouse.holds_version(spark, root, first)
+    assert warehouse.clear_superseded(spark, root) == []
+    assert sorted(warehouse.read_fact_sales(spark, root).collect()) == before
+    assert warehouse.read_star(spark, root).dim_time.count() and warehouse.read_enriched_sales(spark, root).count()
+
+
+def test_clearing_after_a_refresh_keeps_the_rows_of_earlier_versions(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    feeds = golden_feeds(spark, GOLDEN_TRANSACTIONS[:6])
+    build_warehouse(spark, feeds, root)
+    later = transaction_feed(spark, GOLDEN_TRANSACTIONS[6:])
+    warehouse.refresh_warehouse(spark, root, later, load_products(feeds.product_feed).valid, load_customers(feeds.customer_feed).valid)
+    assert warehouse.clear_superseded(spark, root)
+    assert warehouse.read_fact_sales(spark, root).count() == len(GOLDEN_TRANSACTIONS)
+    assert warehouse.read_enriched_sales(spark, root).count() == len(GOLDEN_TRANSACTIONS)

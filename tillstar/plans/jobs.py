@@ -13,11 +13,13 @@ table of the rows set aside with a reason, and return the written table. Both go
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.config import checkpoint_dir
-from tillstar.operators import audits, baskets, cleaning, masters
+from tillstar.operators import audits, baskets, cleaning, history, masters
 from tillstar.plans import customer_reports, product_reports, reports, store_reports
 from tillstar.plans.reconciliation import revenue_reconciliation as _reconcile
 from tillstar.plans.warehouse import WarehouseBuild
@@ -331,6 +333,44 @@ def upsert_customer_master(spark: SparkSession, data_dir: str, output_dir: str |
     return _load(spark, "customers", merged, output_dir)
 
 
+def product_master_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every version of each product's record, as ``product_history``."""
+    products = cleaning.load_products(read_feed(spark, data_dir, "product_feed")).valid
+    delivered = masters.clean_product_deliveries(csv_files.read_product_csv_files(read_feed(spark, data_dir, "csv_lines")).valid)
+    versions = history.master_versions(products, delivered.valid, "product_id", cleaning.PRODUCT_COLUMNS)
+    return _load(spark, "product_history", cleaning.Cleaned(versions, delivered.quarantine), output_dir)
+
+
+def load_delivered_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all delivered files in date order, each sale with the masters in force when its file arrived.
+
+    Writes both masters' versions and their state after the last delivery, appends to
+    ``enriched_sales``, and sets rejected lines aside with file, line number and reason.
+    Returns the rows appended.
+    """
+    root = (output_dir or _job_folder(spark, "deliveries")).rstrip("/")
+    lines = read_feed(spark, data_dir, "csv_lines")
+    products = cleaning.load_products(read_feed(spark, data_dir, "product_feed")).valid
+    customers = cleaning.load_customers(read_feed(spark, data_dir, "customer_feed")).valid
+    read = [csv_files.read_product_csv_files(lines), csv_files.read_customer_csv_files(lines), csv_files.read_transaction_csv_files(lines)]
+    priced = masters.clean_product_deliveries(read[0].valid)
+    versions = []
+    for name, master, delivered, key, columns in (
+        ("products", products, priced.valid, "product_id", cleaning.PRODUCT_COLUMNS),
+        ("customers", customers, read[1].valid, "customer_id", cleaning.CUSTOMER_COLUMNS),
+    ):
+        history.master_versions(master, delivered, key, columns).write.parquet(f"{root}/{name}_history")
+        versions.append(spark.read.parquet(f"{root}/{name}_history"))
+        history.current_records(versions[-1], columns).write.parquet(f"{root}/{name}")
+    rejected = [rows.quarantine.select("file_name", "line_no", "reason") for rows in (*read, priced)]
+    reduce(DataFrame.unionByName, rejected).write.parquet(f"{root}/rejected_lines")
+    sales = read[2].valid.withColumn("_day", history.delivery_day(F.col("file_name")))
+    enriched = history.enrich_as_of(sales, *versions, "_day", keep=("file_name", "line_no"))
+    run = uuid.uuid4().hex
+    enriched.write.parquet(f"{root}/enriched_sales/load={run}")
+    return spark.read.parquet(f"{root}/enriched_sales/load={run}")
+
+
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     products = cleaning.load_products(read_feed(spark, data_dir, "product_feed")).valid
     delivered = csv_files.read_product_csv_files(read_feed(spark, data_dir, "csv_lines")).valid
@@ -362,8 +402,6 @@ def incremental_star_refresh(
     Without a cutoff, the midpoint of the feed's arrival times is used. Returns
     the fact after the refresh.
     """
-    from pyspark.sql import functions as F
-
     from tillstar.plans.warehouse import build_warehouse as build
     from tillstar.plans.warehouse import read_fact_sales, refresh_warehouse
     from tillstar.sources.feeds import Feeds

@@ -12,6 +12,7 @@ from tillstar.operators.baskets import BASKET_SIZE_DISTRIBUTION_SQL, PRODUCT_AFF
 from tillstar.operators.cleaning import CONFORM_TRANSACTIONS_SQL, DEDUP_TRANSACTION_FEED_SQL, LOAD_CUSTOMERS_SQL, LOAD_PRODUCTS_SQL, PRICE_PARSE_FAILURES_SQL
 from tillstar.operators.enrich import ENRICH_TRANSACTIONS_SQL
 from tillstar.operators.latency import FEED_LATENCY_BY_DAY_SQL
+from tillstar.operators.history import LOAD_DELIVERED_FILES_SQL, PRODUCT_MASTER_HISTORY_SQL
 from tillstar.operators.masters import PRODUCT_PRICE_CHANGES_SQL, UPSERT_CUSTOMER_MASTER_SQL, UPSERT_PRODUCT_MASTER_SQL
 from tillstar.operators.star import BUILD_DIM_CUSTOMER_SQL, BUILD_DIM_PRODUCT_SQL, BUILD_DIM_STORE_SQL, BUILD_DIM_SUPPLIER_SQL, BUILD_DIM_TIME_SQL
 from tillstar.plans.customer_reports import CUSTOMER_QUARTERLY_SPEND_GROWTH_SQL, CUSTOMER_RFM_SQL, GENDER_REVENUE_BY_STORE_QUARTER_SQL, NEW_VS_RETURNING_CUSTOMERS_SQL, TOP_CUSTOMERS_BY_STORE_SQL
@@ -86,6 +87,8 @@ def reference_queries() -> dict[str, str]:
         "read_transaction_csv_files": READ_TRANSACTION_CSV_FILES_SQL,
         "upsert_product_master": UPSERT_PRODUCT_MASTER_SQL,
         "upsert_customer_master": UPSERT_CUSTOMER_MASTER_SQL,
+        "product_master_history": PRODUCT_MASTER_HISTORY_SQL,
+        "load_delivered_files": LOAD_DELIVERED_FILES_SQL,
         "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
         "stream_enrich_transactions": STREAM_ENRICH_TRANSACTIONS_SQL,
         "stream_dedup_transactions": STREAM_DEDUP_TRANSACTIONS_SQL,

@@ -55,6 +55,9 @@ _NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
 # Sentinel day number standing in for a NULL order date when comparing dates.
 _NULL_DAY = -(2**31)
 
+# The (warehouse folder, version) pairs that this process has written.
+_written_here: set[tuple[str, str]] = set()
+
 
 class WarehouseBuild:
     """Lazy chain from the raw feeds to the star schema.
@@ -189,6 +192,13 @@ def _write_fact(spark: SparkSession, warehouse_dir: str, version: str, fact_sale
     return [f"{folder}/{year}" for year in years if year.startswith("order_year=")]
 
 
+def _new_version(warehouse_dir: str) -> str:
+    """A name for the version that this run begins."""
+    version = uuid.uuid4().hex
+    _written_here.add((warehouse_dir.rstrip("/"), version))
+    return version
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return spark.read.parquet(path)
@@ -200,6 +210,46 @@ def _remove_version(spark: SparkSession, warehouse_dir: str, version: str) -> No
         _remove_path(spark, _path(warehouse_dir, name))
 
 
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it doesn't exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(hadoop_path) if f.isDirectory()] if fs.exists(hadoop_path) else []
+
+
+def clear_superseded(spark: SparkSession, warehouse_dir: str) -> list[str]:
+    """Remove what replaced versions left in the warehouse and return the folders removed.
+
+    A folder stays if the version published last names it: after a refresh, that
+    includes fact and enriched rows of versions before. Only versions written by this process
+    are cleared; what other runs wrote is never touched. Run it when no reader
+    still works on a replaced version.
+    """
+    current = current_snapshot(spark, warehouse_dir)
+    used = {f"star/{current.version}", *(f"fact_sales/{f}" for f in current.fact), *(f"enriched_sales/{f}" for f in current.enriched)}
+    removed = []
+    for root, version in sorted(_written_here):
+        if root != warehouse_dir.rstrip("/"):
+            continue
+        fact = f"fact_sales/version={version}"
+        years = [f"{fact}/{name}" for name in _subfolders(spark, _path(root, fact)) if name.startswith("order_year=")]
+        places = [f"star/{version}", f"enriched_sales/version={version}", f"audit_problems/{version}"]
+        unused = [f for f in years if f not in used]
+        places += [fact] if unused == years else unused
+        for place in places:
+            parent, name = place.rsplit("/", 1)
+            if place not in used and name in _subfolders(spark, _path(root, parent)):
+                _remove_path(spark, _path(root, place))
+                removed.append(place)
+    return removed
+
+
+def holds_version(spark: SparkSession, warehouse_dir: str, version: str) -> bool:
+    """Whether any table folder of a version is still in the warehouse."""
+    places = (("star", version), ("fact_sales", f"version={version}"), ("enriched_sales", f"version={version}"))
+    return any(name in _subfolders(spark, _path(warehouse_dir, parent)) for parent, name in places)
+
+
 def audit_and_publish(
     spark: SparkSession, warehouse_dir: str, star: Star, snapshot: Snapshot, extra: dict[str, DataFrame]
 ) -> DataFrame:
@@ -240,7 +290,7 @@ def build_warehouse(spark: SparkSession, feeds: Feeds, warehouse_dir: str) -> Da
     row count.
     """
     build = WarehouseBuild(feeds)
-    version = uuid.uuid4().hex
+    version = _new_version(warehouse_dir)
     staging = _path(warehouse_dir, f"star/{version}")
     try:
         products = _write_and_read(spark, build.products.valid, _path(staging, "products"))
@@ -293,7 +343,7 @@ def refresh_warehouse(
     The new version is audited and published like a full build.
     """
     old = current_snapshot(spark, warehouse_dir)
-    version = uuid.uuid4().hex
+    version = _new_version(warehouse_dir)
     staging = _path(warehouse_dir, f"star/{version}")
     try:
         old_root = _path(warehouse_dir, f"star/{old.version}")
