@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstar.config import checkpoint_dir
 from tillstar.operators import audits, baskets, cleaning, history, masters
-from tillstar.plans import customer_reports, product_reports, reports, store_reports
+from tillstar.plans import customer_insights, customer_reports, forecasts, product_reports, reports, store_reports
 from tillstar.plans.reconciliation import revenue_reconciliation as _reconcile
 from tillstar.plans.warehouse import WarehouseBuild
 from tillstar.sources import csv_files
@@ -301,6 +301,22 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_product_sets(_build(spark, data_dir, store_fact=True).star)
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_insights.customer_segments(_build(spark, data_dir).star)
+
+
+def customer_product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_insights.customer_product_suggestions(_build(spark, data_dir).star)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_insights.customer_cohort_retention(_build(spark, data_dir).star)
+
+
+def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.store_demand_forecast(_build(spark, data_dir).star)
+
+
 # Deliveries and master upserts
 
 

@@ -15,6 +15,7 @@ from tillstar.operators.latency import FEED_LATENCY_BY_DAY_SQL
 from tillstar.operators.history import LOAD_DELIVERED_FILES_SQL, PRODUCT_MASTER_HISTORY_SQL
 from tillstar.operators.masters import PRODUCT_PRICE_CHANGES_SQL, UPSERT_CUSTOMER_MASTER_SQL, UPSERT_PRODUCT_MASTER_SQL
 from tillstar.operators.star import BUILD_DIM_CUSTOMER_SQL, BUILD_DIM_PRODUCT_SQL, BUILD_DIM_STORE_SQL, BUILD_DIM_SUPPLIER_SQL, BUILD_DIM_TIME_SQL
+from tillstar.plans.customer_insights import CUSTOMER_COHORT_RETENTION_SQL
 from tillstar.plans.customer_reports import CUSTOMER_QUARTERLY_SPEND_GROWTH_SQL, CUSTOMER_RFM_SQL, GENDER_REVENUE_BY_STORE_QUARTER_SQL, NEW_VS_RETURNING_CUSTOMERS_SQL, TOP_CUSTOMERS_BY_STORE_SQL
 from tillstar.plans.product_reports import DAILY_PRODUCT_SCORES_SQL, PRODUCT_LIFECYCLE_SQL, PRODUCT_MONTHLY_RANK_SQL, PRODUCT_NAME_REVENUE_CI_SQL, ROLLUP_REVENUE_TOTALS_SQL
 from tillstar.plans.reconciliation import REVENUE_RECONCILIATION_SQL
@@ -73,6 +74,7 @@ def reference_queries() -> dict[str, str]:
         "store_half_year_comparison": STORE_HALF_YEAR_COMPARISON_SQL,
         "store_quarter_pivot": STORE_QUARTER_PIVOT_SQL,
         "new_vs_returning_customers": NEW_VS_RETURNING_CUSTOMERS_SQL,
+        "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
         "customer_rfm": CUSTOMER_RFM_SQL,
         "store_month_yoy_calendar": STORE_MONTH_YOY_CALENDAR_SQL,
         "product_lifecycle": PRODUCT_LIFECYCLE_SQL,
