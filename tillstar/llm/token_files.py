@@ -18,6 +18,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,8 +36,8 @@ END_ID = 2
 LEAST_COUNT = 24
 PART_BYTES = 16 << 20
 BLOCK_BYTES = 4 << 20
-#: Pieces that a worker remembers, in each of two generations.
-KNOWN_PIECES = 300_000
+#: Pieces that a worker remembers; beyond, it keeps those of its last texts.
+KNOWN_PIECES = 1_500_000
 COLUMNS = ("doc_ids", "doc_sizes", "rules", "spans", "levels", "symbols")
 BLOCKS = "part int, block int, before long, base long, n_ids long, " + ", ".join(f"{c} binary" for c in COLUMNS)
 
@@ -63,8 +64,9 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.base = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.known: dict[int, bytes] = {}
-        self.older: dict[int, bytes] = {}
+        # Known pieces by hash, where each one's ids begin in ``ids``, and how many it has.
+        self.names, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in turn, and how many each has."""
@@ -80,31 +82,47 @@ class PieceEncoder:
         starts[offsets[:-1]] = True
         starts = np.flatnonzero(starts[: len(data)])
         ends = np.append(starts[1:], len(data))
-        piece, keys = pd.factorize(span_hashes(data, starts, ends))
-        names = keys.tolist()
-        ids = [*map(self.known.get, names)]
-        if len(self.known) > KNOWN_PIECES:
-            self.known, self.older = {}, self.known
-        new = []
-        for i in [i for i, x in enumerate(ids) if x is None]:
-            ids[i] = self.older.get(names[i])
-            if ids[i] is None:
-                new.append(i)
-            else:
-                self.known[names[i]] = ids[i]
-        if new:
-            at = np.flatnonzero(np.r_[True, piece[1:] > np.maximum.accumulate(piece)[:-1]])
-            strings = [data[starts[at[i]] : ends[at[i]]].tobytes().decode() for i in new]
-            for i, e in zip(new, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                ids[i] = self.known[names[i]] = np.array(e.ids, np.uint32).tobytes()
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        from_ = (np.cumsum(sizes) - sizes)[piece]
-        sizes = sizes[piece]
+        piece, names = pd.factorize(span_hashes(data, starts, ends))
+        if len(self.names) + len(names) > KNOWN_PIECES:
+            self._keep(names)
+        new = np.flatnonzero(~self._find(names)[0])
+        if len(new):
+            at = np.flatnonzero(np.r_[True, piece[1:] > np.maximum.accumulate(piece)[:-1]])[new]
+            strings = [data[a:b].tobytes().decode() for a, b in zip(starts[at], ends[at])]
+            made = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            self._add(names[new], np.fromiter(map(len, made), np.int64, len(made)), np.fromiter(chain.from_iterable(made), np.uint32))
+        _, place = self._find(names)
+        from_, sizes, flat = self.begins[place][piece], self.sizes[place][piece], self.ids
         upto = np.concatenate([[0], np.cumsum(sizes)])
         out = flat[np.arange(upto[-1]) + np.repeat(from_ - upto[:-1], sizes)]
         return out, np.diff(upto[np.searchsorted(starts, offsets)])
 
+    def _find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pieces are known, and their places among the known ones."""
+        if not len(self.names):
+            return np.zeros(len(names), bool), np.zeros(len(names), np.int64)
+        place = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
+        return self.names[place] == names, place
+
+    def _add(self, names: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        begins = np.cumsum(sizes) - sizes + len(self.ids)
+        order = np.argsort(names)
+        at = np.searchsorted(self.names, names[order])
+        self.names, self.begins, self.sizes = (
+            np.insert(old, at, new[order]) for old, new in ((self.names, names), (self.begins, begins), (self.sizes, sizes))
+        )
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _keep(self, names: np.ndarray) -> None:
+        """Forget all pieces but ``names``."""
+        known, place = self._find(names)
+        place = place[known]
+        begins, sizes, ids = self.begins[place], self.sizes[place], self.ids
+        upto = np.cumsum(sizes)
+        kept = ids[np.arange(sizes.sum()) + np.repeat(begins - upto + sizes, sizes)]
+        self.names, self.begins, self.sizes, self.ids = self.names[:0], self.begins[:0], self.sizes[:0], ids[:0]
+        self._add(names[known], sizes, kept)
+
 
 _encoders: dict[str, PieceEncoder] = {}
 
@@ -119,22 +137,31 @@ def piece_encoder(path: str) -> PieceEncoder:
 def compress(ids: np.ndarray, base: int) -> dict:
     """Replace frequent pairs by new symbols from ``base`` on, until none is left."""
     symbols, rules, spans, levels = ids.astype(np.int64), [], np.zeros(0, np.int64), []
-    while len(symbols) >= 2 * LEAST_COUNT:
-        pairs = symbols[:-1] << 32 | symbols[1:]
+    at = np.arange(max(0, len(symbols) - 1))
+    while len(at) >= LEAST_COUNT:
+        pairs = symbols[at] << 32 | symbols[at + 1]
         slot = (pairs * 0x9E3779B97F4A7C1 >> 20) & 0xFFFFF
-        often = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[slot] >= LEAST_COUNT)
-        which, kinds = pd.factorize(pairs[often])
+        maybe = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[slot] >= LEAST_COUNT)
+        which, kinds = pd.factorize(pairs[maybe])
         keep = np.bincount(which, minlength=len(kinds)) >= LEAST_COUNT
         if not keep.any():
             break
-        often, which = often[keep[which]], (np.cumsum(keep) - 1)[which[keep[which]]]
+        frequent = at[maybe[keep[which]]]
+        often, which = frequent, (np.cumsum(keep) - 1)[which[keep[which]]]
         # Of places that follow each other directly, every second one is replaced.
         new = np.r_[True, np.diff(often) > 1]
         run = often - often[np.flatnonzero(new)][np.cumsum(new) - 1]
         often, which = often[run % 2 == 0], which[run % 2 == 0]
         first = base + len(spans)
         symbols[often] = first + which
-        symbols = np.delete(symbols, often + 1)
+        # Only pairs with a new symbol, and frequent ones left over, can be frequent next time.
+        open_ = np.zeros(len(symbols), bool)
+        open_[frequent] = open_[often - 1] = True
+        open_[-1] = False
+        stay = np.ones(len(symbols), bool)
+        stay[often + 1] = False
+        symbols, at = symbols[stay], np.flatnonzero(open_[stay])
+        at = at[at < len(symbols) - 1]
         made = np.stack([kinds[keep] >> 32, kinds[keep] & 0xFFFFFFFF], 1)
         sizes = np.where(made >= base, np.append(spans, 1)[np.clip(made - base, 0, len(spans))], 1).sum(1)
         rules.append(made)
