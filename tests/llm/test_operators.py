@@ -272,6 +272,23 @@ def test_everyday_words_in_names_leave_the_article_whole():
     assert html_text.page_text(page, None).split("\n") == want
 
 
+def test_wrappers_named_like_other_parts_keep_their_article():
+    text = "Trees are searched from the root down to their leaves. " * 6
+    story = f"<p>{text}</p>"
+    comments = f"<div class=comments><p>{'I agree with all of this. ' * 40}</p></div>"
+    small = "<form action=/join><p>Join our mailing list</p></form>"
+    want = text.strip()
+    for page in (
+        f"<body><form action=/page>{story}</form></body>",
+        f"<body><form action=/page><h1>Trees</h1>{story}{comments}</form></body>",
+        f"<body><div class='wrapper sidebar-right'>{story}</div></body>",
+        f"<body><div id=page class='site right-sidebar'><h1>Trees</h1>{story}{small}<div class=sidebar>More</div></div></body>",
+        f"<body><div>Site</div><div class='post comments-open'><h1>Trees</h1>{story}</div>{comments}</body>",
+        f"<body><div class='post comments-open'>{story}</div></body>",
+    ):
+        assert html_text.page_text(page, None).removeprefix("Site\n").removeprefix("Trees\n") == want, page[:80]
+
+
 def test_articles_in_several_containers_stay_whole(spark):
     def page(i):
         top = f"<div class=top><h1>Title {i}</h1><p>Lead of story {i}.</p></div>"

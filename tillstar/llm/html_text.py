@@ -36,7 +36,7 @@ BLOCKS = CONTAINERS | frozenset(
     "html head address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
-SKIPPED = frozenset("head nav footer aside form menu button select dialog svg math object audio video canvas".split())
+SKIPPED = frozenset("head nav footer aside menu button select dialog svg math object audio video canvas".split())
 #: Elements that can be set apart from the article by an everyday word in their class or id.
 PARTS = CONTAINERS | frozenset("ul ol dl table fieldset details header figure".split())
 NEVER_PARTS = frozenset("html body article main p h1 h2 h3 h4 h5 h6".split())
@@ -72,11 +72,15 @@ class Block(NamedTuple):
 
 
 class Part(NamedTuple):
-    """An element whose name hints that it isn't the article's: the one around it, and what the hint is."""
+    """An element whose name hints that it isn't the article's: the one around it, and what the hint is.
+
+    A clear hint, such as a form or a class for comments, counts unless the element holds the article.
+    """
 
     around: int
     by_class: bool
     id_words: frozenset[str]
+    clear: bool
 
 
 class Element:
@@ -92,11 +96,12 @@ def _words(name: str) -> frozenset[str]:
     return frozenset(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())) - {""}
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool, bool, bool, frozenset[str]]:
+def _step(tag: str, attributes: str) -> tuple[str, bool, bool, bool, frozenset[str], bool]:
     """The element's step in a path (numbers in classes don't count), whether it is skipped, and whether it is a header.
 
     Then come the hints that it is another part than the article: whether its class
-    has an everyday word of such parts, and the words of an id that has one.
+    has an everyday word of such parts, the words of an id that has one, and whether
+    its tag or class says so clearly.
     """
     named, skipped, classes, ids, role = "", tag in SKIPPED, frozenset(), frozenset(), frozenset()
     for name, *values in ATTRIBUTE.findall(attributes):
@@ -113,20 +118,30 @@ def _step(tag: str, attributes: str) -> tuple[str, bool, bool, bool, frozenset[s
             skipped = True
         elif name == "style" and re.search(r"display\s*:\s*none", value):
             skipped = True
+    clear = tag == "form"
     if tag in BLOCKS and tag not in NEVER_PARTS:
-        skipped = skipped or bool(role & SKIPPED_WORDS or classes & CLEAR_WORDS)
+        skipped = skipped or bool(role & SKIPPED_WORDS)
+        clear = clear or bool(classes & CLEAR_WORDS)
     by_class = tag in PARTS and tag not in NEVER_PARTS and bool(classes & SKIPPED_WORDS)
     by_id = tag in PARTS and tag not in NEVER_PARTS and bool(ids & SKIPPED_WORDS)
     words = classes | ids | role
     header = tag == "header" or tag == "div" and bool(words & HEADER_WORDS) and not words & ARTICLE_WORDS
-    return f"{tag}.{named}" if named else tag, skipped, header, by_class, ids if by_id else frozenset()
+    return f"{tag}.{named}" if named else tag, skipped, header, by_class, ids if by_id else frozenset(), clear
 
 
-def _without_other_parts(blocks: list[Block], parts: list[Part]) -> list[Block]:
+def _without_other_parts(blocks: list[Block], parts: list[Part], titles: list[int]) -> list[Block]:
     """``blocks`` without the doubtful parts that also look like something else than article text.
 
     An id made from the title of its part says what the text is about, not what kind of part it is.
+    A part that holds the page's main title (``titles`` are the parts around these) and some text,
+    or all text there is, holds the article.
     """
+    titled_parts = set()
+    for part in titles:
+        while part:
+            titled_parts.add(part)
+            part = parts[part].around
+    everything = sum(len(block.text) for block in blocks)
     size, linked, title = [0] * len(parts), [0] * len(parts), [""] * len(parts)
     for block in blocks:
         part = block.part
@@ -137,6 +152,10 @@ def _without_other_parts(blocks: list[Block], parts: list[Part]) -> list[Block]:
             part = parts[part].around
     out = [False] * len(parts)
     for i, part in enumerate(parts[1:], 1):
+        if part.clear or size[i] == everything:
+            whole = size[i] == everything or i in titled_parts and size[i] >= LITTLE_TEXT
+            out[i] = out[part.around] or not whole
+            continue
         titled = not part.by_class and part.id_words <= _words(title[i]) and not part.id_words <= SKIPPED_WORDS
         other = not titled and (size[i] < LITTLE_TEXT or bool(part.id_words & CLEAR_WORDS))
         out[i] = out[part.around] or other or linked[i] >= MOSTLY_LINKS * size[i]
@@ -150,7 +169,8 @@ def read_page(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
     """
     blocks: list[Block] = []
     boxes: list[tuple[int, str]] = [(-1, "")]
-    parts: list[Part] = [Part(0, False, frozenset())]
+    parts: list[Part] = [Part(0, False, frozenset(), False)]
+    titles: list[int] = []
     open_: list[Element] = [Element("", False, False, 0, 0)]
     pieces: list[str] = []
     links: list[str] = []
@@ -194,23 +214,25 @@ def read_page(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
                 del open_[next(i for i, e in enumerate(open_) if e.tag == "p") :]
         if tag == "a" and open_[-1].tag == "a":  # a link ends where the next one starts
             open_.pop()
-        step, skipped, header, by_class, id_words = _step(tag, match[3])
+        step, skipped, header, by_class, id_words, clear = _step(tag, match[3])
         around = open_[-1]
         if header:
             skipped = skipped or not any(e.tag in ("article", "main") for e in open_)
         box, part = around.box, around.part
-        if (by_class or id_words) and not (skipped or around.skipped):
-            parts.append(Part(part, by_class, id_words))
+        if (by_class or id_words or clear) and not (skipped or around.skipped):
+            parts.append(Part(part, by_class, id_words, clear))
             part = len(parts) - 1
         if tag in CONTAINERS and not (skipped or around.skipped):
             boxes.append((box, f"{boxes[box][1]}>{step}"))
             box = len(boxes) - 1
+        if tag == "h1" and not around.skipped:
+            titles.append(part)
         linked = around.linked or tag == "a" and "href" in match[3].lower()
         open_.append(Element(tag, skipped or around.skipped, linked, box, part))
     if not open_[-1].skipped:
         pieces.append(unescape(html[at:]))
     end_block()
-    return _without_other_parts(blocks, parts) if len(parts) > 1 else blocks, boxes
+    return _without_other_parts(blocks, parts, titles) if len(parts) > 1 else blocks, boxes
 
 
 def article_paths(html: str | None) -> tuple[list[str], dict[int, int]]:
