@@ -37,7 +37,7 @@ LEAST_COUNT = 24
 PART_BYTES = 16 << 20
 BLOCK_BYTES = 4 << 20
 #: Pieces that a worker remembers; beyond, it keeps those of its last texts.
-KNOWN_PIECES = 1_500_000
+KNOWN_PIECES = 4_000_000
 COLUMNS = ("doc_ids", "doc_sizes", "rules", "spans", "levels", "symbols")
 BLOCKS = "part int, block int, before long, base long, n_ids long, " + ", ".join(f"{c} binary" for c in COLUMNS)
 
@@ -83,12 +83,14 @@ class PieceEncoder:
         starts = np.flatnonzero(starts[: len(data)])
         ends = np.append(starts[1:], len(data))
         piece, names = pd.factorize(span_hashes(data, starts, ends))
+        first = np.flatnonzero(np.r_[True, piece[1:] > np.maximum.accumulate(piece)[:-1]])
+        order = np.argsort(names)  # sorted names are found faster
+        names, first, piece = names[order], first[order], np.argsort(order)[piece]
         if len(self.names) + len(names) > KNOWN_PIECES:
             self._keep(names)
         new = np.flatnonzero(~self._find(names)[0])
         if len(new):
-            at = np.flatnonzero(np.r_[True, piece[1:] > np.maximum.accumulate(piece)[:-1]])[new]
-            strings = [data[a:b].tobytes().decode() for a, b in zip(starts[at], ends[at])]
+            strings = [data[a:b].tobytes().decode() for a, b in zip(starts[first[new]], ends[first[new]])]
             made = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             self._add(names[new], np.fromiter(map(len, made), np.int64, len(made)), np.fromiter(chain.from_iterable(made), np.uint32))
         _, place = self._find(names)
@@ -105,11 +107,11 @@ class PieceEncoder:
         return self.names[place] == names, place
 
     def _add(self, names: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Remember pieces, given in order of their names."""
         begins = np.cumsum(sizes) - sizes + len(self.ids)
-        order = np.argsort(names)
-        at = np.searchsorted(self.names, names[order])
+        at = np.searchsorted(self.names, names)
         self.names, self.begins, self.sizes = (
-            np.insert(old, at, new[order]) for old, new in ((self.names, names), (self.begins, begins), (self.sizes, sizes))
+            np.insert(old, at, new) for old, new in ((self.names, names), (self.begins, begins), (self.sizes, sizes))
         )
         self.ids = np.concatenate([self.ids, ids])
 
