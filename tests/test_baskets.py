@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import itertools
 import math
 from collections import Counter
@@ -99,6 +100,18 @@ def test_heavy_hitters_respect_the_error_bound(star):
         assert abs(exact[pair] - est) <= eps * total
 
 
+def test_heavy_hitters_weigh_repeated_lines(spark, star):
+    lines = [(o, p) for o in range(400) for p in (1, 2, 3)] + [(1000, 1)] * 29 + [(1000, 4)] * 23
+    lines += [(2000 + i, p) for i in range(9000) for p in (10 + i, 10000 + i)]  # more pairs than a sketch holds
+    fact = spark.createDataFrame(lines, "order_id long, product_id long")
+    found = baskets.approx_frequent_pairs(dataclasses.replace(star, fact=fact), phi=0.01, epsilon=0.005).collect()
+    total = 3 * 400 + 29 * 23 + 9000
+    got = {(r.product1_id, r.product2_id): r.estimated_count for r in found}
+    exact = {(1, 2): 400, (1, 3): 400, (2, 3): 400, (1, 4): 29 * 23}
+    assert set(got) == set(exact)
+    assert all(abs(got[pair] - exact[pair]) <= 0.005 * total for pair in got)
+
+
 def test_top_k_with_ties_keeps_ties_at_the_cut(spark):
     rows = [("s", i, v) for i, v in enumerate([9, 7, 7, 5, 5, 5, 1])] + [("t", 100 + i, v) for i, v in enumerate([3, 3])]
     df = spark.createDataFrame(rows, "g string, id long, v long")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 from decimal import Decimal
 
+import pytest
+
 from tests.builders import GOLDEN_TRANSACTIONS, golden_feeds, transaction_feed
 from tillstar.operators.cleaning import load_customers, load_products
-from tillstar.streaming import daily_revenue, dedup, enrich
+from tillstar.streaming import daily_revenue, dedup, enrich, spike_alerts
 from tillstar.streaming.sources import read_feed_stream
 
 DAY = dt.timedelta(days=1)
@@ -45,28 +48,46 @@ def test_enrich_stream_writes_each_row_once_across_restarts(spark, tmp_path):
     assert [r.order_id for r in spark.read.parquet(quarantine).collect()] == [200]
 
 
-def test_spike_alert_is_raised_once_against_closed_history(spark, tmp_path):
-    from tillstar.streaming import spike_alerts
+def _purchases(day, *quantities, hours=12, arrives=None):
+    """Made-up lines of product 1 on ``day``, one for each quantity."""
+    at = dt.datetime.combine(arrives or day, dt.time()) + dt.timedelta(hours=hours)
+    return [(int(f"{day:%m%d}{i}"), day.isoformat(), 1, str(q), 1, 1, at) for i, q in enumerate(quantities)]
 
+
+def _alerts(spark, tmp_path, *batches, stop_after=None):
+    """Alerts of the batches, each read as one file, with a stop after ``stop_after`` of them."""
     source, out, ckpt = (str(tmp_path / n) for n in ("source", "out", "ckpt"))
     feeds = golden_feeds(spark)
     products, customers = load_products(feeds.product_feed).valid, load_customers(feeds.customer_feed).valid
-    day0 = dt.date(2019, 3, 1)
-    history = []
-    for i in range(8):
-        d = day0 + i * DAY
-        history.append((1000 + i, d.isoformat(), 1, str(1 + i % 2), 1, 1, dt.datetime(d.year, d.month, d.day, 12)))
-    spike_day = dt.date(2019, 3, 13)
-    at = dt.datetime(2019, 3, 13, 12)
-    _arrive(spark, source, history)
-    _arrive(spark, source, [(2000, spike_day.isoformat(), 3, "1", 2, 1, at)])
-    _arrive(spark, source, [(2001, spike_day.isoformat(), 1, "2", 2, 1, at + dt.timedelta(hours=1 + k)) for k in range(3)])
-    _arrive(spark, source, [(2002, spike_day.isoformat(), 1, "2", 2, 1, at + dt.timedelta(hours=5))])
-    query = spike_alerts.start_spike_alerts(read_feed_stream(spark, source, 1), products, customers, out, ckpt)
-    query.awaitTermination()
-    alerts = spark.read.schema(spike_alerts.ALERT_SCHEMA).parquet(out).collect()
-    assert [(a.product_id, a.order_date, a.daily_units, a.history_days) for a in alerts] == [(1, spike_day, 6, 8)]
-    assert alerts[0].units_z_score == 9.0 and alerts[0].mean_units == 1.5
+    for part in (batches[:stop_after], batches[stop_after:] if stop_after else ()):
+        for rows in part:
+            _arrive(spark, source, rows)
+        if part:
+            stream = read_feed_stream(spark, source, 1)
+            spike_alerts.start_spike_alerts(stream, products, customers, out, ckpt).awaitTermination()
+    found = spike_alerts.read_alerts(spark, out).orderBy("order_date").collect()
+    return [(a.product_id, a.order_date, a.daily_units, a.history_days, a.mean_units, a.units_z_score) for a in found]
+
+
+EIGHT_DAYS = [line for i in range(8) for line in _purchases(dt.date(2019, 3, 1) + i * DAY, 1 + i % 2)]
+QUIET, SPIKE = dt.date(2019, 3, 13), dt.date(2019, 3, 14)
+
+
+def test_spike_alert_is_raised_once_against_closed_history(spark, tmp_path):
+    batches = [EIGHT_DAYS, _purchases(QUIET, 1), _purchases(SPIKE, 2, 2, 2), _purchases(SPIKE, 2, hours=17)]
+    assert _alerts(spark, tmp_path, *batches, stop_after=3) == [(1, SPIKE, 6, 8, 1.5, 9.0)]
+
+
+def test_late_rows_correct_the_history_of_alerts(spark, tmp_path):
+    first, before = dt.date(2019, 3, 1), dt.date(2019, 2, 27)
+    late = _purchases(first, 2, arrives=QUIET, hours=18) + _purchases(before, 1, 2, arrives=QUIET, hours=18)
+    alerts = _alerts(spark, tmp_path, EIGHT_DAYS, _purchases(QUIET, 1), late, _purchases(SPIKE, 9))
+    # By then the days hold 3, 2, 1, 2, 1, 2, 1, 2 and, before them, 3 units.
+    units = [3, 2, 1, 2, 1, 2, 1, 2, 3]
+    (product, day, sold, days, mean, score), = alerts
+    assert (product, day, sold, days) == (1, SPIKE, 9, 9)
+    assert mean == pytest.approx(statistics.mean(units))
+    assert score == pytest.approx((9 - statistics.mean(units)) / statistics.pstdev(units))
 
 
 def test_only_restated_days_are_rewritten(spark, tmp_path):

@@ -12,12 +12,9 @@ exactly once and no single task holds a whole giant basket.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillstar.config import materialize
 from tillstar.functions.ratios import ratio2
@@ -221,33 +218,8 @@ def frequent_product_sets(
     )
 
 
-_SUMMARY_SCHEMA = StructType(
-    [
-        StructField("product1_id", LongType()),
-        StructField("product2_id", LongType()),
-        StructField("weight", LongType()),
-    ]
-)
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of weighted pairs with ``counters`` counters."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            if batch.empty:
-                continue
-            part = batch.groupby(["product1_id", "product2_id"])["weight"].sum()
-            summary = part if summary.empty else summary.add(part, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if not summary.empty:
-            out = summary.rename("weight").reset_index()
-            yield out.astype({"product1_id": "int64", "product2_id": "int64", "weight": "int64"})
-
-    return summarise
+#: A sketch is first made per slice of the input, so that no task merges the sketches of all others.
+_SKETCH_SLICES = 64
 
 
 def approx_frequent_pairs(
@@ -255,31 +227,56 @@ def approx_frequent_pairs(
 ) -> DataFrame:
     """Heavy-hitter product pairs with count error at most ``epsilon * P``.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1/epsilon)`` counters
-    over the weighted pairs; the summaries are merged by summing and cutting
-    once more at the ``(k+1)``-th largest count. Estimates never exceed the true
-    count and fall short by at most ``P / (k+1)``, so keeping estimates of at
-    least ``(phi - epsilon) * P`` returns every pair with a true count of
-    ``phi * P`` and none below ``(phi - epsilon) * P``. Memory per task is
-    bounded by the counter budget, not by the number of distinct pairs.
+    Frequent-items sketches count the pairs in one pass, with memory bounded by
+    ``1/epsilon`` and not by the number of distinct pairs. They count items one by
+    one, so a pair's row pairs in an order are split into powers of two: there is one
+    sketch for each power, and its counts are multiplied by it.
+
+    With a map of ``m`` slots a sketch exceeds a true count by at most ``3.5/m`` of
+    its items, and leaves out only items below twice that. So every pair with a true
+    count of ``phi * P`` is returned and none below ``(phi - epsilon) * P``, when ``m``
+    is at least ``10.5/epsilon``. The sketches are stored once, so that the total and the
+    counts come from the same run.
     """
-    counters = math.ceil(1.0 / epsilon)
-    pairs = item_pairs(order_items(star.fact), fanout).select(
-        "product1_id", "product2_id", (F.col("lines1") * F.col("lines2")).cast("bigint").alias("weight")
+    slots = 1 << math.ceil(math.log2(10.5 / epsilon))
+    tracked = slots * 3 // 4
+    weight = (F.col("lines1") * F.col("lines2")).cast("bigint")
+    powers = F.sequence(F.lit(0), F.length(F.bin(weight)) - 1)
+    powers = F.filter(powers, lambda p: F.getbit(weight, p) == 1)
+    items = item_pairs(order_items(star.fact), fanout).select(
+        F.concat_ws(",", "product1_id", "product2_id").alias("pair"),
+        F.explode(powers).alias("power"),
+        F.pmod(F.xxhash64("order_id"), F.lit(_SKETCH_SLICES)).alias("slice"),
     )
-    total = pairs.agg(F.sum("weight")).first()[0] or 0
-    merged = (
-        pairs.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-        .groupBy("product1_id", "product2_id")
-        .agg(F.sum("weight").alias("weight"))
+    slices = items.groupBy("power", "slice").agg(
+        F.count(F.lit(1)).alias("items"), F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch")
+    )
+    merged = slices.groupBy("power").agg(
+        F.sum("items").alias("items"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
+    factor = F.expr("shiftleft(1L, power)")
+    sketches = materialize(
+        merged.select(
+            (F.col("items") * factor).alias("row_pairs"),
+            factor.alias("factor"),
+            F.expr(f"approx_top_k_estimate(sketch, {tracked})").alias("top"),
+        ),
+        "pair-sketches",
+    )
+    total = sketches.agg(F.sum("row_pairs")).first()[0] or 0
+    counts = (
+        sketches.select("factor", F.explode("top").alias("top"))
+        .groupBy(F.split("top.item", ",").alias("pair"))
+        .agg(F.sum(F.col("factor") * F.col("top.count")).alias("estimated_count"))
+    )
+    least = (phi - 7 / slots) * total
+    estimates = counts.where(F.col("estimated_count") >= F.lit(least)).select(
+        F.col("pair")[0].cast("bigint").alias("product1_id"),
+        F.col("pair")[1].cast("bigint").alias("product2_id"),
+        "estimated_count",
     )
-    cut_row = merged.orderBy(F.col("weight").desc()).offset(counters).limit(1).collect()
-    cut = cut_row[0]["weight"] if cut_row else 0
-    estimates = merged.select(
-        "product1_id", "product2_id", (F.col("weight") - F.lit(cut)).alias("estimated_count")
-    ).where((F.col("estimated_count") > 0) & (F.col("estimated_count") >= F.lit((phi - epsilon) * total)))
     return _with_pair_names(estimates, star).select(
-        "product1_id", "product1_name", "product2_id", "product2_name", F.col("estimated_count").cast("bigint")
+        "product1_id", "product1_name", "product2_id", "product2_name", "estimated_count"
     )
 
 

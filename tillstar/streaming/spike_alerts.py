@@ -1,157 +1,127 @@
 """Spike alerts raised while product-days arrive.
 
-Per product the state keeps the moments (count, sum, sum of squares) of daily
-units and revenue over its closed days, and the running totals of its open
-days. A day closes once the arrival watermark passes ``day + 1 + lateness``;
-its totals then join the history. Whenever rows arrive for an open day, its
-running totals are scored against the history so far; the first time either
-score reaches the threshold an alert is emitted for that product-day, once.
-Rows for a day that has already closed are too late to score and are left
-out of the history. State per product is a few numbers plus the open days.
+A product's history is its closed days: a day closes ``lateness_days`` after its end, by
+the latest arrival of earlier batches. Whenever rows arrive for an open day, the day's
+units and revenue so far are scored against the history; the first time that either score
+reaches the threshold, an alert is raised for that product-day, once.
+
+Each micro-batch writes its sums by product and day to a folder of its own. The history
+holds the exact moments (count, sum, sum of squares) of each product's closed days, one row
+a product. A late row for a closed day raises no alert, but corrects the history: the day's
+old total is taken out and the new one put in. For that a batch reads only the months
+of open, newly closed and corrected days.
+
+All state lies in the checkpoint folder. What a batch writes replaces what an interrupted run
+of it left, and the history alternates between two slots, so a repeated batch finds the
+state before it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
 
+from tillstar.functions.money import REVENUE
+from tillstar.functions.stats import exact_square, mean, z_score
 from tillstar.streaming.daily_revenue import classify
 
-ALERT_SCHEMA = StructType(
-    [
-        StructField("product_id", LongType()),
-        StructField("order_date", DateType()),
-        StructField("daily_units", LongType()),
-        StructField("daily_revenue", DoubleType()),
-        StructField("history_days", LongType()),
-        StructField("mean_units", DoubleType()),
-        StructField("mean_revenue", DoubleType()),
-        StructField("units_z_score", DoubleType()),
-        StructField("revenue_z_score", DoubleType()),
-        StructField("alerted_at", TimestampNTZType()),
-    ]
+_MONEY = REVENUE.simpleString()
+ALERT_SCHEMA = (
+    f"product_id long, order_date date, daily_units long, daily_revenue {_MONEY}, history_days long, "
+    "mean_units double, mean_revenue double, units_z_score double, revenue_z_score double, alerted_at timestamp_ntz"
 )
-_STATE_SCHEMA = StructType([StructField("state", StringType())])
-_DAY_MS = 86_400_000
-
-
-def _alerter(threshold: float, min_history_days: int, lateness_days: int):
-    """Per-product state function; a closure so that it ships by value to the workers."""
-
-    def close_ms(day: str) -> int:
-        d = dt.date.fromisoformat(day)
-        return (d - dt.date(1970, 1, 1)).days * _DAY_MS + (1 + lateness_days) * _DAY_MS
-
-    def score(value: float, n: int, s: float, ss: float):
-        mean = s / n
-        var = max(ss / n - mean * mean, 0.0)
-        sd = math.sqrt(var)
-        return mean, (None if sd == 0 else (value - mean) / sd)
-
-    def alerts(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        st = json.loads(state.get[0]) if state.exists else {"n": 0, "su": 0.0, "ssu": 0.0, "sr": 0.0, "ssr": 0.0, "open": {}}
-        watermark = state.getCurrentWatermarkMs()
-
-        def close_due() -> None:
-            for day in sorted(st["open"]):
-                if close_ms(day) <= watermark:
-                    units, revenue, _alerted = st["open"].pop(day)
-                    st["n"] += 1
-                    st["su"] += units
-                    st["ssu"] += units * units
-                    st["sr"] += revenue
-                    st["ssr"] += revenue * revenue
-
-        close_due()
-        out = []
-        if not state.hasTimedOut:
-            rows = pd.concat(list(batches), ignore_index=True)
-            if not rows.empty:
-                rows["day"] = pd.to_datetime(rows["order_date"]).dt.strftime("%Y-%m-%d")
-                per_day = rows.groupby("day").agg(
-                    units=("quantity_ordered", "sum"), revenue=("total_sales", "sum"), at=("received_at", "max")
-                )
-                for day, agg in per_day.iterrows():
-                    if close_ms(day) <= watermark:
-                        continue
-                    units, revenue, alerted = st["open"].get(day, [0, 0.0, False])
-                    units += int(agg["units"])
-                    revenue += float(agg["revenue"])
-                    if not alerted and st["n"] >= min_history_days:
-                        mean_u, uz = score(units, st["n"], st["su"], st["ssu"])
-                        mean_r, rz = score(revenue, st["n"], st["sr"], st["ssr"])
-                        if (uz is not None and uz >= threshold) or (rz is not None and rz >= threshold):
-                            alerted = True
-                            out.append(
-                                {
-                                    "product_id": key[0],
-                                    "order_date": dt.date.fromisoformat(day),
-                                    "daily_units": units,
-                                    "daily_revenue": revenue,
-                                    "history_days": st["n"],
-                                    "mean_units": mean_u,
-                                    "mean_revenue": mean_r,
-                                    "units_z_score": uz,
-                                    "revenue_z_score": rz,
-                                    "alerted_at": agg["at"],
-                                }
-                            )
-                    st["open"][day] = [units, revenue, alerted]
-        state.update((json.dumps(st),))
-        if st["open"]:
-            state.setTimeoutTimestamp(max(min(close_ms(d) for d in st["open"]), watermark + 1))
-        if out:
-            yield pd.DataFrame(out, columns=ALERT_SCHEMA.fieldNames())
-
-    return alerts
-
-
-def _wall_clock_instant(ntz: F.Column) -> F.Column:
-    """The feed's wall-clock time read as UTC, the clock the day-closing times use."""
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ntz))
-
-
-def spike_alerts(
-    rows: DataFrame,
-    threshold: float = 3.0,
-    min_history_days: int = 7,
-    lateness_days: int = 3,
-    watermark_delay: str = "1 hour",
+_SUMS_SCHEMA = (
+    f"product_id long, order_date date, units long, revenue {_MONEY}, last_arrival timestamp_ntz, "
+    "batch_id long, order_month int"
+)
+_MOMENTS = {
+    "days": "long",
+    "units": "decimal(38,0)",
+    "units_squared": "decimal(38,4)",
+    "revenue": "decimal(38,2)",
+    "revenue_squared": "decimal(38,4)",
+}
+_HISTORY_SCHEMA = "product_id long, " + ", ".join(f"{name} {type_}" for name, type_ in _MOMENTS.items())
+_CLOCK_SCHEMA = "latest timestamp_ntz, closed_before date"
+_DAY = ["product_id", "order_date"]
+#: Before the first arrivals are known, only days before this one count as closed.
+_EARLIEST = dt.date(1000, 1, 1)
+
+
+def _since(sums: DataFrame, date: dt.date) -> DataFrame:
+    """The sums from ``date`` on. Months are folders, so earlier ones aren't read."""
+    return sums.where((F.col("order_month") >= date.year * 100 + date.month) & (F.col("order_date") >= F.lit(date)))
+
+
+def product_day_sums(rows: DataFrame) -> DataFrame:
+    """Units, revenue and last arrival of each product and day."""
+    return rows.groupBy(*_DAY).agg(
+        F.sum("quantity_ordered").cast("bigint").alias("units"),
+        F.sum("total_sales").cast(REVENUE).alias("revenue"),
+        F.max("received_at").alias("last_arrival"),
+    )
+
+
+def history_changes(sums: DataFrame, batch_id: int, before: dt.date, now: dt.date) -> DataFrame:
+    """What batch ``batch_id`` changes in the moments of closed days.
+
+    ``sums`` holds the sums of this and all earlier batches. Days before ``before`` were
+    closed already, those before ``now`` are closed from this batch on.
+    """
+    was_closed = F.col("order_date") < F.lit(before)
+    late = sums.where((F.col("batch_id") == batch_id) & was_closed).select("order_month", *_DAY)
+    corrected = sums.where(was_closed).join(late, ["order_month", *_DAY], "left_semi")
+    closing = _since(sums, before).where(F.col("order_date") < F.lit(now))
+    counted = was_closed & (F.col("batch_id") < batch_id)
+    days = corrected.unionByName(closing).groupBy(*_DAY).agg(
+        F.max(counted.cast("int")).alias("known"),
+        *[F.sum(c).alias(c) for c in ("units", "revenue")],
+        *[F.sum(F.when(counted, F.col(c)).otherwise(0)).alias(f"old_{c}") for c in ("units", "revenue")],
+    )
+    changes = {"days": F.sum(1 - F.col("known"))}
+    for c in ("units", "revenue"):
+        changes[c] = F.sum(F.col(c) - F.col(f"old_{c}"))
+        changes[f"{c}_squared"] = F.sum(exact_square(F.col(c))) - F.sum(exact_square(F.col(f"old_{c}")))
+    return days.groupBy("product_id").agg(*[changes[name].cast(type_).alias(name) for name, type_ in _MOMENTS.items()])
+
+
+def add_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history with the changes of a batch."""
+    both = history.unionByName(changes).groupBy("product_id")
+    return both.agg(*[F.sum(name).cast(type_).alias(name) for name, type_ in _MOMENTS.items()])
+
+
+def score_open_days(
+    sums: DataFrame, history: DataFrame, batch_id: int, closed_before: dt.date, threshold: float, min_history_days: int
 ) -> DataFrame:
-    """Alerts from a stream of enriched rows with a known product and date."""
-    timed = rows.select(
-        "product_id",
-        "order_date",
-        "quantity_ordered",
-        F.col("total_sales").cast("double").alias("total_sales"),
-        "received_at",
-        _wall_clock_instant(F.col("received_at")).alias("_arrival"),
-    ).withWatermark("_arrival", watermark_delay)
-    return timed.groupBy("product_id").applyInPandasWithState(
-        _alerter(threshold, min_history_days, lateness_days),
-        ALERT_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    """Open days with rows in batch ``batch_id`` whose units or revenue so far reach the threshold."""
+    open_days = _since(sums, closed_before).groupBy(*_DAY).agg(
+        F.sum("units").alias("daily_units"),
+        F.sum("revenue").cast(REVENUE).alias("daily_revenue"),
+        F.max(F.when(F.col("batch_id") == batch_id, F.col("last_arrival"))).alias("alerted_at"),
+    )
+    known = history.where(F.col("days") >= min_history_days)
+    n = F.col("days")
+    scored = open_days.where(F.col("alerted_at").isNotNull()).join(known, "product_id").select(
+        *_DAY,
+        "daily_units",
+        "daily_revenue",
+        n.alias("history_days"),
+        mean(n, F.col("units")).alias("mean_units"),
+        mean(n, F.col("revenue")).alias("mean_revenue"),
+        z_score(F.col("daily_units"), n, F.col("units"), F.col("units_squared")).alias("units_z_score"),
+        z_score(F.col("daily_revenue"), n, F.col("revenue"), F.col("revenue_squared")).alias("revenue_z_score"),
+        "alerted_at",
     )
+    return scored.where((F.col("units_z_score") >= threshold) | (F.col("revenue_z_score") >= threshold))
+
+
+def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All alerts raised so far, with the batch that raised each."""
+    return spark.read.schema(f"{ALERT_SCHEMA}, batch_id long").parquet(output_dir)
 
 
 def start_spike_alerts(
@@ -161,17 +131,44 @@ def start_spike_alerts(
     output_dir: str,
     checkpoint_location: str,
     threshold: float = 3.0,
+    min_history_days: int = 7,
     lateness_days: int = 3,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Conform and enrich the feed stream, then write spike alerts to a checkpointed sink."""
-    rows = classify(stream, products, customers, lateness_days)
-    writer = (
-        spike_alerts(rows, threshold=threshold, lateness_days=lateness_days)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_location)
-    )
+    """Conform and enrich the feed stream and write its alerts to ``<output_dir>/batch_id=<n>``."""
+    out_root, state_root = output_dir.rstrip("/"), f"{checkpoint_location.rstrip('/')}/products"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        old, new = f"slot={(batch_id - 1) % 2}", f"slot={batch_id % 2}"
+        latest, before, now = None, _EARLIEST, _EARLIEST
+        history = spark.createDataFrame([], _HISTORY_SCHEMA)
+        if batch_id:
+            latest, before = spark.read.schema(_CLOCK_SCHEMA).parquet(f"{state_root}/clock/{old}").first()
+            history = spark.read.schema(_HISTORY_SCHEMA).parquet(f"{state_root}/history/{old}")
+        if latest is not None:
+            now = max(before, latest.date() - dt.timedelta(days=1 + lateness_days))
+
+        arrived = product_day_sums(classify(batch, products, customers, lateness_days))
+        month = F.year("order_date") * 100 + F.month("order_date")
+        arrived = arrived.withColumn("order_month", month).hint("rebalance", "order_month")
+        arrived.write.mode("overwrite").partitionBy("order_month").parquet(f"{state_root}/sums/batch_id={batch_id}")
+        sums = spark.read.schema(_SUMS_SCHEMA).parquet(f"{state_root}/sums").where(F.col("batch_id") <= batch_id)
+
+        changes = history_changes(sums, batch_id, before, now)
+        add_changes(history, changes).write.mode("overwrite").parquet(f"{state_root}/history/{new}")
+        history = spark.read.schema(_HISTORY_SCHEMA).parquet(f"{state_root}/history/{new}")
+        alerts = score_open_days(sums, history, batch_id, now, threshold, min_history_days)
+        if batch_id:
+            raised = read_alerts(spark, out_root).where((F.col("batch_id") < batch_id) & (F.col("order_date") >= F.lit(now)))
+            alerts = alerts.join(raised.select(*_DAY), _DAY, "left_anti")
+        alerts.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+
+        arrival = sums.where(F.col("batch_id") == batch_id).agg(F.max("last_arrival")).first()[0]
+        latest = max((t for t in (latest, arrival) if t is not None), default=None)
+        clock = spark.createDataFrame([(latest, now)], _CLOCK_SCHEMA)
+        clock.write.mode("overwrite").parquet(f"{state_root}/clock/{new}")
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
