@@ -7,9 +7,11 @@ have a chunk with at most one difference, so they share a key made of that chunk
 without one of its bytes. Every pair within that distance is therefore met.
 
 Documents with equal sets count as one. Those that share a key are first linked to
-the key's smallest document; only where a key still joins different components are
-its other pairs compared, each once. Sets with too many shingles of their own to be
-like any other are left out before. Every link is confirmed on the whole sets.
+the key's smallest document. Where a key still joins different components, sets with too
+many shingles of their own to be like any other are left out, and the rest are described
+by how they differ from one of them, the hub. Two sets that are alike though one of them
+isn't like the hub differ from it in many of the same shingles, so only sets that share one
+of their rarest differences are compared. Every link is confirmed on the whole sets.
 """
 
 from __future__ import annotations
@@ -119,15 +121,6 @@ def signature_distance(a: str, b: str) -> Column:
     return F.aggregate(chunk_distances(a, b), F.lit(0), lambda total, d: total + d)
 
 
-def meets_first(key: str, a: str, b: str) -> Column:
-    """Whether ``key`` is the first of the keys that two signatures share."""
-    number = F.shiftright(key, 32).cast("int")
-    chunk, left_out = F.floor(number / CHUNK).cast("int"), number % CHUNK
-    close = F.transform(chunk_distances(a, b), lambda d: F.least(d, F.lit(2)))
-    first = F.array_position(F.transform(close, lambda d: d <= 1), True) - 1
-    return (first == chunk) & ((left_out == 0) | (F.get(close, chunk) == 1))
-
-
 def _alike(like: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,12 +133,17 @@ def _alike(like: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame, like: int, name: str) -> DataFrame:
-    """The pairs (``u, v``) whose whole sets are alike."""
+def _with_sets(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Add the whole sets of both sides of the pairs (``u, v``)."""
     for node, side in (("u", "a"), ("v", "b")):
         sets = signed.select(F.col("row").alias(node), F.col("n_shingles").alias(f"n_{side}"), F.col("shingles").alias(f"set_{side}"))
         pairs = pairs.join(sets, node)
-    return stored(pairs.mapInArrow(_alike(like), "u long, v long"), name)
+    return pairs
+
+
+def _confirmed(pairs: DataFrame, signed: DataFrame, like: int, name: str) -> DataFrame:
+    """The pairs (``u, v``) whose whole sets are alike."""
+    return stored(_with_sets(pairs, signed).mapInArrow(_alike(like), "u long, v long"), name)
 
 
 def _labelled(members: DataFrame, components: DataFrame | None, node: str, name: str) -> DataFrame:
@@ -190,6 +188,69 @@ def _linkable(rest: DataFrame, signed: DataFrame, like: int) -> DataFrame:
     return stored(rest.select("key", "row", "component", "n_shingles", "common"), "linkable")
 
 
+def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that only one of a set and its hub has, and the sizes of both."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            sets, hubs = ([np.frombuffer(s, np.uint32) for s in part.column(c).to_pylist()] for c in ("set_a", "set_b"))
+            found = [np.setxor1d(a, b).astype(np.int64) for a, b in zip(sets, hubs)]
+            ends = np.cumsum([0] + [len(f) for f in found])
+            differences = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+            sizes = pa.array([len(np.unique(s)) for s in sets], pa.int64()), pa.array([len(np.unique(s)) for s in hubs], pa.int64())
+            arrays = [part.column("u"), part.column("v"), *sizes, differences]
+            yield pa.RecordBatch.from_arrays(arrays, names=["row", "hub", "n", "n_hub", "differences"])
+
+
+def _pairs_by_hub(rest: DataFrame, signed: DataFrame, like: int) -> DataFrame:
+    """Pairs (``u, v``) of ``rest`` (``key, row, component``) that share a key and may be alike.
+
+    Sets of ``n`` and ``m`` shingles are alike if they differ in at most ``r * (n + m)``, with
+    ``r = (100 - like) / (100 + like)``. If they differ from a hub of ``h`` shingles in ``d`` and
+    ``e``, ``c`` of them the same, they differ from each other in ``d + e - 2c``. So alike sets have
+    ``2c >= (d - r * n) + (e - r * m)``. The second term is above ``r * h`` for a set that isn't like the hub,
+    and never below ``-r * h``. Two sets with ``c`` differences in common share one among all but the
+    last ``c - 1`` of each, in any order; here the rarest come first.
+    """
+    r = (100 - like) / (100 + like)
+    hubs = rest.groupBy("key").agg(F.min(F.struct("row", "component")).alias("hub"))
+    spokes = rest.join(hubs, "key").where("row <> hub.row")
+    spokes = spokes.select("row", "component", F.col("hub.row").alias("hub"), F.col("hub.component").alias("hub_component"))
+    spokes = stored(spokes.distinct(), "hubs")
+    compared = spokes.select(F.col("row").alias("u"), F.col("hub").alias("v"))
+    compared = _with_sets(compared, signed).mapInArrow(
+        _differing, "row long, hub long, n long, n_hub long, differences array<long>"
+    )
+    d = F.size("differences")
+    compared = compared.select(
+        "*",
+        (d <= r * (F.col("n") + F.col("n_hub")) + 1e-6).alias("near"),
+        F.greatest(F.lit(1), F.ceil((d - r * (F.col("n") - F.col("n_hub"))) / 2 - 1e-6)).alias("with_far"),
+        F.greatest(F.lit(1), F.ceil((d - r * (F.col("n") + F.col("n_hub"))) / 2 - 1e-6)).alias("with_near"),
+    )
+    compared = stored(compared.join(spokes, ["row", "hub"]), "differences")
+
+    each = compared.select("hub", "row", F.explode("differences").alias("shingle"))
+    shared = each.groupBy("hub", "shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    ranked = each.join(shared, ["hub", "shingle"]).groupBy("hub", "row").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("sets", "shingle"))), lambda s: s["shingle"]).alias("shared")
+    )
+    ranked = stored(compared.drop("differences").join(ranked, ["hub", "row"]), "shared-differences")
+
+    def first(sets: DataFrame, common: str, side: str) -> DataFrame:
+        kept = F.greatest(F.lit(0), F.size("shared") - F.col(common) + 1).cast("int")
+        columns = [F.col(c).alias(f"{c}_{side}") for c in ("row", "component", "n")]
+        return sets.select("hub", *columns, F.explode(F.slice("shared", F.lit(1), kept)).alias("shingle"))
+
+    far, near = ranked.where("NOT near"), ranked.where("near")
+    both_far = first(far, "with_far", "a").join(first(far, "with_far", "b"), ["hub", "shingle"]).where("row_a < row_b")
+    one_near = first(far, "with_near", "a").join(first(near, "with_far", "b"), ["hub", "shingle"])
+    sizes = 100 * F.least("n_a", "n_b") + 100 >= like * F.greatest("n_a", "n_b")
+    pairs = both_far.unionByName(one_near).where((F.col("component_a") != F.col("component_b")) & sizes)
+    to_hub = compared.where("near AND component <> hub_component").select(F.col("row").alias("u"), F.col("hub").alias("v"))
+    return pairs.select(F.least("row_a", "row_b").alias("u"), F.greatest("row_a", "row_b").alias("v")).union(to_hub).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, like: int = LIKE) -> DataFrame:
     """Group ``docs`` (``doc_id, text``) by near-duplicate links.
 
@@ -234,13 +295,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, like: int = LIKE) -
     rest = stored(rest.join(split.select("key"), "key").select("key", "row", "component"), "split-keys")
     for _ in range(ROUNDS):  # what only left-out sets had in common counts no more
         rest = _linkable(rest, signed, like)
-    rest = stored(rest.join(chunks, "row"), "open-rows")
-    a, b = (rest.select("key", *[F.col(c).alias(f"{c}_{s}") for c in rest.columns if c != "key"]) for s in "ab")
-    possible = (100 + like) * F.least("common_a", "common_b") >= like * (F.col("n_shingles_a") + F.col("n_shingles_b"))
-    near = signature_distance("chunks_a", "chunks_b") <= FARTHEST
-    once = meets_first("key", "chunks_a", "chunks_b")
-    pairs = a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & possible & near & once)
-    pairs = pairs.select(F.col("row_a").alias("u"), F.col("row_b").alias("v"))
+    pairs = _pairs_by_hub(rest, signed, like)
     links = links.union(_confirmed(stored(pairs, "other-pairs"), signed, like, "confirmed-pairs"))
     components = stored(connected_components(links), "components")
 
