@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tests.builders import GOLDEN_TRANSACTIONS, golden_feeds
-from tillstar.plans import customer_insights, forecasts
+from tests.builders import GOLDEN_TRANSACTIONS, golden_feeds, product_feed
+from tillstar.operators.cleaning import load_products
+from tillstar.plans import churn, customer_insights, forecasts, master_preview
 from tillstar.plans.warehouse import WarehouseBuild
 
 
@@ -63,3 +64,41 @@ def test_forecasts_see_only_earlier_sales(spark):
         assert actual is None and forecast == units(2019, month.month)
         assert found[1][month] == (units(2019, month.month), forecast)
         assert found[2][month] == (units(2019, month.month) + 7, forecast)
+
+
+def _risks(spark, lines, **options):
+    return {r.customer_id: (r.returned, r.churn_risk) for r in churn.customer_churn_risk(_star(spark, lines), **options).collect()}
+
+
+def test_risk_depends_on_earlier_sales_only(spark):
+    start = dt.date(2019, 7, 1)
+    # Customers below 20 buy every month, the others once and never again.
+    faithful = [(i * 100 + m, f"{2018 + m // 12}-{m % 12 + 1:02d}-05", 1, "1", i, 1) for i in range(20) for m in range(18)]
+    once = [(9000 + i, f"2018-{1 + i % 12:02d}-11", 1, "1", i, 1) for i in range(20, 60)]
+    later = [(9900 + i, "2019-07-20", 1, "1", i, 1) for i in range(20)] + [(9999, "2019-12-01", 1, "1", 99, 1), (9998, None, 1, "1", 98, 1)]
+    seen = _risks(spark, faithful + once + later, start=start)
+    assert sorted(seen) == list(range(60))
+    assert all(seen[i][0] is (i < 20) for i in seen)
+    assert max(seen[i][1] for i in range(20)) < 0.3 < 0.7 < min(seen[i][1] for i in range(20, 60))
+    unseen = _risks(spark, faithful + once, start=start)
+    assert all(unseen[i][0] is None and abs(unseen[i][1] - seen[i][1]) < 1e-6 for i in seen)
+
+
+def test_risk_without_a_past_to_learn_from(spark):
+    lines = [(1, "2020-01-01", 1, "1", 1, 1), (2, "2020-01-05", 1, "1", 2, 1)]
+    assert _risks(spark, lines, start=dt.date(2020, 1, 3), window=3) == {1: (False, 0.5)}
+    assert _risks(spark, [(1, None, 1, "1", 1, 1)]) == {}
+
+
+def test_preview_splits_the_change_by_cause(spark):
+    """Product 1 gets dearer, product 2 moves to another store, and product 9 becomes known."""
+    build = WarehouseBuild(golden_feeds(spark, [(1, "2019-01-05", p, "1", 1, 1) for p in (1, 2, 9)]))
+    rows = [(1, "Kettle", "11.00", "A", 1, "North", 1), (2, "Monitor", "30.00", "B", 2, "South", 2), (9, "Lamp", "5.00", "B", 1, "North", 2)]
+    master = build.transactions.valid, build.customers.valid, build.products.valid
+    found = master_preview.preview_master_changes(*master, load_products(product_feed(spark, rows)).valid).collect()
+    assert sorted(tuple(float(v) for v in r) for r in found) == [
+        (1, 2019, 1, 35.5, 16.0, 1.0, 5.0, -25.5),
+        (2, 2019, 1, 0.0, 30.0, 0.0, 0.0, 30.0),
+    ]
+    same = master_preview.preview_master_changes(*master, build.products.valid).collect()
+    assert [(r.repriced, r.newly_known, r.moved) for r in same] == [(0, 0, 0)]

@@ -121,20 +121,23 @@ d_valid AS (
     FROM d_cents WHERE cents IS NOT NULL AND cents <= 9999999999
 )"""
 
-UPSERT_PRODUCT_MASTER_SQL = (
-    sql_with(CLEAN_MASTERS_SQL, _delivered_products_sql())
-    + """
-, last_rows AS (
+MERGED_PRODUCTS_SQL = (
+    _delivered_products_sql()
+    + """,
+last_rows AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY file_day DESC, file_name DESC, line_no DESC) AS rn
         FROM d_valid) WHERE rn = 1
+),
+merged AS (
+    SELECT product_id, product_name, product_price, supplier_name, store_id, store_name, supplier_id FROM products
+    WHERE product_id NOT IN (SELECT product_id FROM last_rows)
+    UNION ALL
+    SELECT product_id, product_name, product_price, supplier_name, store_id, store_name, supplier_id FROM last_rows
+)"""
 )
-SELECT product_id, product_name, product_price, supplier_name, store_id, store_name, supplier_id FROM products
-WHERE product_id NOT IN (SELECT product_id FROM last_rows)
-UNION ALL
-SELECT product_id, product_name, product_price, supplier_name, store_id, store_name, supplier_id FROM last_rows
-"""
-)
+
+UPSERT_PRODUCT_MASTER_SQL = sql_with(CLEAN_MASTERS_SQL, MERGED_PRODUCTS_SQL) + "\nSELECT * FROM merged"
 
 PRODUCT_PRICE_CHANGES_SQL = (
     sql_with(CLEAN_MASTERS_SQL, _delivered_products_sql())

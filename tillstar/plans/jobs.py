@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstar.config import checkpoint_dir
 from tillstar.operators import audits, baskets, cleaning, history, masters
-from tillstar.plans import customer_insights, customer_reports, forecasts, product_reports, reports, store_reports
+from tillstar.plans import churn, corrections, customer_insights, customer_reports, forecasts, master_preview, product_reports, reports, store_reports
 from tillstar.plans.reconciliation import revenue_reconciliation as _reconcile
 from tillstar.plans.warehouse import WarehouseBuild
 from tillstar.sources import csv_files
@@ -313,6 +313,10 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_insights.customer_cohort_retention(_build(spark, data_dir).star)
 
 
+def customer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.customer_churn_risk(_build(spark, data_dir).star)
+
+
 def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.store_demand_forecast(_build(spark, data_dir).star)
 
@@ -342,6 +346,13 @@ def upsert_product_master(spark: SparkSession, data_dir: str, output_dir: str |
     return _load(spark, "products", merged, output_dir)
 
 
+def preview_master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accepting the delivered product files would change each store's monthly revenue."""
+    build = _build(spark, data_dir)
+    merged = upsert_product_master(spark, data_dir)
+    return master_preview.preview_master_changes(build.transactions.valid, build.customers.valid, build.products.valid, merged)
+
+
 def upsert_customer_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     customers = cleaning.load_customers(read_feed(spark, data_dir, "customer_feed")).valid
     delivered = csv_files.read_customer_csv_files(read_feed(spark, data_dir, "csv_lines"))
@@ -437,3 +448,17 @@ def incremental_star_refresh(
     customers = cleaning.load_customers(feeds.customer_feed).valid
     refresh_warehouse(spark, root, feed.where(F.col("received_at") >= cutoff), products, customers)
     return read_fact_sales(spark, root)
+
+
+def replay_quarantined_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the star, then recover sales whose product the delivered product files make known."""
+    root = warehouse_dir or _job_folder(spark, "warehouse")
+    build_warehouse(spark, data_dir, root)
+    return corrections.replay_quarantined_sales(spark, root, upsert_product_master(spark, data_dir))
+
+
+def erase_lapsed_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the star, then remove the names and genders of customers who stopped buying from it."""
+    root = warehouse_dir or _job_folder(spark, "warehouse")
+    build_warehouse(spark, data_dir, root)
+    return corrections.erase_lapsed_customers(spark, root)

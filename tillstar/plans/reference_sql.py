@@ -15,8 +15,10 @@ from tillstar.operators.latency import FEED_LATENCY_BY_DAY_SQL
 from tillstar.operators.history import LOAD_DELIVERED_FILES_SQL, PRODUCT_MASTER_HISTORY_SQL
 from tillstar.operators.masters import PRODUCT_PRICE_CHANGES_SQL, UPSERT_CUSTOMER_MASTER_SQL, UPSERT_PRODUCT_MASTER_SQL
 from tillstar.operators.star import BUILD_DIM_CUSTOMER_SQL, BUILD_DIM_PRODUCT_SQL, BUILD_DIM_STORE_SQL, BUILD_DIM_SUPPLIER_SQL, BUILD_DIM_TIME_SQL
+from tillstar.plans.corrections import ERASE_LAPSED_CUSTOMERS_SQL, REPLAY_QUARANTINED_SALES_SQL
 from tillstar.plans.customer_insights import CUSTOMER_COHORT_RETENTION_SQL
 from tillstar.plans.customer_reports import CUSTOMER_QUARTERLY_SPEND_GROWTH_SQL, CUSTOMER_RFM_SQL, GENDER_REVENUE_BY_STORE_QUARTER_SQL, NEW_VS_RETURNING_CUSTOMERS_SQL, TOP_CUSTOMERS_BY_STORE_SQL
+from tillstar.plans.master_preview import PREVIEW_MASTER_CHANGES_SQL
 from tillstar.plans.product_reports import DAILY_PRODUCT_SCORES_SQL, PRODUCT_LIFECYCLE_SQL, PRODUCT_MONTHLY_RANK_SQL, PRODUCT_NAME_REVENUE_CI_SQL, ROLLUP_REVENUE_TOTALS_SQL
 from tillstar.plans.reconciliation import REVENUE_RECONCILIATION_SQL
 from tillstar.plans.reports import DAILY_SALES_SPIKES_SQL, HALF_YEAR_COMPARISON_SQL, MONTHLY_REVENUE_VOLATILITY_SQL, SEASONAL_PRODUCT_SALES_SQL, STORE_QUARTERLY_GROWTH_SQL, STORE_QUARTERLY_SALES_SQL, SUPPLIER_CONTRIBUTION_SQL, TOP_PRODUCTS_BY_DAY_TYPE_SQL, YEARLY_REVENUE_ROLLUP_SQL
@@ -92,6 +94,9 @@ def reference_queries() -> dict[str, str]:
         "product_master_history": PRODUCT_MASTER_HISTORY_SQL,
         "load_delivered_files": LOAD_DELIVERED_FILES_SQL,
         "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
+        "preview_master_changes": PREVIEW_MASTER_CHANGES_SQL,
+        "replay_quarantined_sales": REPLAY_QUARANTINED_SALES_SQL,
+        "erase_lapsed_customers": ERASE_LAPSED_CUSTOMERS_SQL,
         "stream_enrich_transactions": STREAM_ENRICH_TRANSACTIONS_SQL,
         "stream_dedup_transactions": STREAM_DEDUP_TRANSACTIONS_SQL,
         "stream_store_daily_revenue": STREAM_STORE_DAILY_REVENUE_SQL,

@@ -115,48 +115,48 @@ class Snapshot(NamedTuple):
     enriched: list[str]
 
 
-def _path(root: str, name: str) -> str:
+def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
 def current_snapshot(spark: SparkSession, warehouse_dir: str) -> Snapshot:
     """The version published last."""
-    published = spark.read.schema(PUBLISHED_SCHEMA).json(_path(warehouse_dir, "published"))
+    published = spark.read.schema(PUBLISHED_SCHEMA).json(table_path(warehouse_dir, "published"))
     latest = published.orderBy(F.desc("published_at")).first()
     return Snapshot(latest.version, latest.fact or [], latest.enriched or [])
 
 
-def _fact_files(spark: SparkSession, warehouse_dir: str, folders: list[str]) -> DataFrame:
+def fact_files(spark: SparkSession, warehouse_dir: str, folders: list[str]) -> DataFrame:
     """Fact rows of the given folders, with the version and order year that name each folder."""
     if not folders:
         return spark.createDataFrame([], FACT_SCHEMA)
-    root = _path(warehouse_dir, "fact_sales")
-    return spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(*[_path(root, f) for f in folders])
+    root = table_path(warehouse_dir, "fact_sales")
+    return spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(*[table_path(root, f) for f in folders])
 
 
 def read_star(spark: SparkSession, warehouse_dir: str, snapshot: Snapshot | None = None) -> Star:
     """The published star (or a given version) as DataFrames; the fact keeps its order date."""
     snapshot = snapshot or current_snapshot(spark, warehouse_dir)
-    root = _path(warehouse_dir, f"star/{snapshot.version}")
+    root = table_path(warehouse_dir, f"star/{snapshot.version}")
     return Star(
-        fact=_fact_files(spark, warehouse_dir, snapshot.fact).select(*FACT_COLUMNS, "order_year"),
-        **{name: spark.read.parquet(_path(root, name)) for name in DIMENSIONS},
+        fact=fact_files(spark, warehouse_dir, snapshot.fact).select(*FACT_COLUMNS, "order_year"),
+        **{name: spark.read.parquet(table_path(root, name)) for name in DIMENSIONS},
     )
 
 
 def read_fact_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The published fact: surrogate key, keys and measures."""
     folders = current_snapshot(spark, warehouse_dir).fact
-    return _fact_files(spark, warehouse_dir, folders).select(*FACT_SALES_COLUMNS)
+    return fact_files(spark, warehouse_dir, folders).select(*FACT_SALES_COLUMNS)
 
 
 def read_enriched_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The published enriched rows."""
-    return _enriched_files(spark, warehouse_dir, current_snapshot(spark, warehouse_dir).enriched)
+    return enriched_files(spark, warehouse_dir, current_snapshot(spark, warehouse_dir).enriched)
 
 
-def _enriched_files(spark: SparkSession, warehouse_dir: str, folders: list[str]) -> DataFrame:
-    return spark.read.parquet(*[_path(warehouse_dir, f"enriched_sales/{f}") for f in folders]).select(*ENRICHED_COLUMNS)
+def enriched_files(spark: SparkSession, warehouse_dir: str, folders: list[str]) -> DataFrame:
+    return spark.read.parquet(*[table_path(warehouse_dir, f"enriched_sales/{f}") for f in folders]).select(*ENRICHED_COLUMNS)
 
 
 def _remove_path(spark: SparkSession, path: str) -> None:
@@ -179,10 +179,10 @@ def _quarantine_rows(*named: tuple[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _write_fact(spark: SparkSession, warehouse_dir: str, version: str, fact_sales: DataFrame) -> list[str]:
+def write_fact(spark: SparkSession, warehouse_dir: str, version: str, fact_sales: DataFrame) -> list[str]:
     """Write fact rows by order year and return the folders made, one a year."""
     folder = f"version={version}"
-    path = _path(warehouse_dir, f"fact_sales/{folder}")
+    path = table_path(warehouse_dir, f"fact_sales/{folder}")
     fact_sales.select(*FACT_SALES_COLUMNS, "order_date").withColumn("order_year", F.year("order_date")).write.partitionBy(
         "order_year"
     ).parquet(path)
@@ -192,25 +192,25 @@ def _write_fact(spark: SparkSession, warehouse_dir: str, version: str, fact_sale
     return [f"{folder}/{year}" for year in years if year.startswith("order_year=")]
 
 
-def _new_version(warehouse_dir: str) -> str:
+def begin_version(warehouse_dir: str) -> str:
     """A name for the version that this run begins."""
     version = uuid.uuid4().hex
     _written_here.add((warehouse_dir.rstrip("/"), version))
     return version
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _remove_version(spark: SparkSession, warehouse_dir: str, version: str) -> None:
+def remove_version(spark: SparkSession, warehouse_dir: str, version: str) -> None:
     """Delete the folders of a version that this run began and did not publish."""
     for name in (f"star/{version}", f"fact_sales/version={version}", f"enriched_sales/version={version}"):
-        _remove_path(spark, _path(warehouse_dir, name))
+        _remove_path(spark, table_path(warehouse_dir, name))
 
 
-def _subfolders(spark: SparkSession, path: str) -> list[str]:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in a folder; none if it doesn't exist."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -232,14 +232,14 @@ def clear_superseded(spark: SparkSession, warehouse_dir: str) -> list[str]:
         if root != warehouse_dir.rstrip("/"):
             continue
         fact = f"fact_sales/version={version}"
-        years = [f"{fact}/{name}" for name in _subfolders(spark, _path(root, fact)) if name.startswith("order_year=")]
+        years = [f"{fact}/{name}" for name in subfolders(spark, table_path(root, fact)) if name.startswith("order_year=")]
         places = [f"star/{version}", f"enriched_sales/version={version}", f"audit_problems/{version}"]
         unused = [f for f in years if f not in used]
         places += [fact] if unused == years else unused
         for place in places:
             parent, name = place.rsplit("/", 1)
-            if place not in used and name in _subfolders(spark, _path(root, parent)):
-                _remove_path(spark, _path(root, place))
+            if place not in used and name in subfolders(spark, table_path(root, parent)):
+                _remove_path(spark, table_path(root, place))
                 removed.append(place)
     return removed
 
@@ -247,7 +247,7 @@ def clear_superseded(spark: SparkSession, warehouse_dir: str) -> list[str]:
 def holds_version(spark: SparkSession, warehouse_dir: str, version: str) -> bool:
     """Whether any table folder of a version is still in the warehouse."""
     places = (("star", version), ("fact_sales", f"version={version}"), ("enriched_sales", f"version={version}"))
-    return any(name in _subfolders(spark, _path(warehouse_dir, parent)) for parent, name in places)
+    return any(name in subfolders(spark, table_path(warehouse_dir, parent)) for parent, name in places)
 
 
 def audit_and_publish(
@@ -259,9 +259,9 @@ def audit_and_publish(
     rule is broken nothing is published, and ``audit_problems/<version>`` lists
     every problem. Returns one row per star table with its row count.
     """
-    staging = _path(warehouse_dir, f"star/{snapshot.version}")
+    staging = table_path(warehouse_dir, f"star/{snapshot.version}")
     for name, df in {**extra, **{name: getattr(star, name) for name in DIMENSIONS}}.items():
-        df.write.parquet(_path(staging, name))
+        df.write.parquet(table_path(staging, name))
 
     staged = read_star(spark, warehouse_dir, snapshot)
     problems = dimension_key_problems(staged).unionByName(
@@ -269,15 +269,15 @@ def audit_and_publish(
             F.col("relationship").alias("check"), F.col("key_value"), F.col("fact_rows").alias("rows")
         )
     )
-    report = _path(warehouse_dir, f"audit_problems/{snapshot.version}")
-    found = _write_and_read(spark, problems, report).count()
+    report = table_path(warehouse_dir, f"audit_problems/{snapshot.version}")
+    found = write_and_read(spark, problems, report).count()
     if found:
         raise AuditFailure(f"star audit failed, nothing published: {found} problems, all listed in {report}")
     _remove_path(spark, report)
 
     counts = [(name, getattr(staged, name).count()) for name in DIMENSIONS] + [("fact_sales", staged.fact.count())]
     line = (time.time_ns(), snapshot.version, snapshot.fact, snapshot.enriched)
-    spark.createDataFrame([line], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").json(_path(warehouse_dir, "published"))
+    spark.createDataFrame([line], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").json(table_path(warehouse_dir, "published"))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -290,18 +290,18 @@ def build_warehouse(spark: SparkSession, feeds: Feeds, warehouse_dir: str) -> Da
     row count.
     """
     build = WarehouseBuild(feeds)
-    version = _new_version(warehouse_dir)
-    staging = _path(warehouse_dir, f"star/{version}")
+    version = begin_version(warehouse_dir)
+    staging = table_path(warehouse_dir, f"star/{version}")
     try:
-        products = _write_and_read(spark, build.products.valid, _path(staging, "products"))
-        customers = _write_and_read(spark, build.customers.valid, _path(staging, "customers"))
+        products = write_and_read(spark, build.products.valid, table_path(staging, "products"))
+        customers = write_and_read(spark, build.customers.valid, table_path(staging, "customers"))
         enriched_folder = f"version={version}"
         enrich_transactions(build.transactions.valid, products, customers).write.parquet(
-            _path(warehouse_dir, f"enriched_sales/{enriched_folder}")
+            table_path(warehouse_dir, f"enriched_sales/{enriched_folder}")
         )
-        split = split_fact_rows(_enriched_files(spark, warehouse_dir, [enriched_folder]))
-        folders = _write_fact(spark, warehouse_dir, version, with_surrogate_key(split.fact_rows.select(*FACT_COLUMNS)))
-        fact = _fact_files(spark, warehouse_dir, folders)
+        split = split_fact_rows(enriched_files(spark, warehouse_dir, [enriched_folder]))
+        folders = write_fact(spark, warehouse_dir, version, with_surrogate_key(split.fact_rows.select(*FACT_COLUMNS)))
+        fact = fact_files(spark, warehouse_dir, folders)
         quarantine = _quarantine_rows(
             ("product_feed", build.products.quarantine),
             ("customer_feed", build.customers.quarantine),
@@ -315,7 +315,7 @@ def build_warehouse(spark: SparkSession, feeds: Feeds, warehouse_dir: str) -> Da
             {"rejected_sales": split.rejected, "quarantine": quarantine},
         )
     except Exception:
-        _remove_version(spark, warehouse_dir, version)
+        remove_version(spark, warehouse_dir, version)
         raise
 
 
@@ -343,23 +343,23 @@ def refresh_warehouse(
     The new version is audited and published like a full build.
     """
     old = current_snapshot(spark, warehouse_dir)
-    version = _new_version(warehouse_dir)
-    staging = _path(warehouse_dir, f"star/{version}")
+    version = begin_version(warehouse_dir)
+    staging = table_path(warehouse_dir, f"star/{version}")
     try:
-        old_root = _path(warehouse_dir, f"star/{old.version}")
-        old_fact = _fact_files(spark, warehouse_dir, old.fact)
-        old_time = spark.read.parquet(_path(old_root, "dim_time"))
-        old_rejected = spark.read.parquet(_path(old_root, "rejected_sales"))
-        old_quarantine = spark.read.parquet(_path(old_root, "quarantine"))
-        products = _write_and_read(spark, products, _path(staging, "products"))
-        customers = _write_and_read(spark, customers, _path(staging, "customers"))
+        old_root = table_path(warehouse_dir, f"star/{old.version}")
+        old_fact = fact_files(spark, warehouse_dir, old.fact)
+        old_time = spark.read.parquet(table_path(old_root, "dim_time"))
+        old_rejected = spark.read.parquet(table_path(old_root, "rejected_sales"))
+        old_quarantine = spark.read.parquet(table_path(old_root, "quarantine"))
+        products = write_and_read(spark, products, table_path(staging, "products"))
+        customers = write_and_read(spark, customers, table_path(staging, "customers"))
 
         conformed = conform_transactions(new_transactions)
         enriched_folder = f"version={version}"
         enrich_transactions(conformed.valid, products, customers).write.parquet(
-            _path(warehouse_dir, f"enriched_sales/{enriched_folder}")
+            table_path(warehouse_dir, f"enriched_sales/{enriched_folder}")
         )
-        delta = _enriched_files(spark, warehouse_dir, [enriched_folder])
+        delta = enriched_files(spark, warehouse_dir, [enriched_folder])
 
         known = delta.where(F.col("product_price").isNotNull())
         day = F.coalesce(F.unix_date("order_date"), F.lit(_NULL_DAY))
@@ -387,17 +387,17 @@ def refresh_warehouse(
             .distinct()
             .collect()
         }
-        kept = _fact_files(spark, warehouse_dir, sorted(stale)).join(conflicting, "order_id", "left_anti")
+        kept = fact_files(spark, warehouse_dir, sorted(stale)).join(conflicting, "order_id", "left_anti")
         new_rows = known.join(dropped, "order_id", "left_anti")
         max_sk = old_fact.agg(F.max("sales_sk")).first()[0] or 0
         new_fact = with_surrogate_key(new_rows.select(*FACT_COLUMNS), first_key=max_sk + 1)
         columns = [*FACT_SALES_COLUMNS, "order_date"]
-        written = _write_fact(spark, warehouse_dir, version, kept.select(*columns).unionByName(new_fact.select(*columns)))
+        written = write_fact(spark, warehouse_dir, version, kept.select(*columns).unionByName(new_fact.select(*columns)))
         folders = [f for f in old.fact if f not in stale] + written
-        fact = _fact_files(spark, warehouse_dir, folders)
+        fact = fact_files(spark, warehouse_dir, folders)
 
         newly_dropped_old = (
-            _enriched_files(spark, warehouse_dir, old.enriched)
+            enriched_files(spark, warehouse_dir, old.enriched)
             .join(conflicting.join(before, "order_id", "left_anti"), "order_id", "left_semi")
             .where(F.col("product_price").isNotNull())
         )
@@ -421,7 +421,7 @@ def refresh_warehouse(
             {"rejected_sales": rejected, "quarantine": quarantine},
         )
     except Exception:
-        _remove_version(spark, warehouse_dir, version)
+        remove_version(spark, warehouse_dir, version)
         raise
 
 
