@@ -36,8 +36,9 @@ END_ID = 2
 LEAST_COUNT = 24
 PART_BYTES = 16 << 20
 BLOCK_BYTES = 4 << 20
-#: Pieces that a worker remembers; beyond, it keeps those of its last texts.
+#: Pieces that a task remembers; beyond, it keeps those of its last texts.
 KNOWN_PIECES = 4_000_000
+ENCODED_AT_ONCE = 4_096
 COLUMNS = ("doc_ids", "doc_sizes", "rules", "spans", "levels", "symbols")
 BLOCKS = "part int, block int, before long, base long, n_ids long, " + ", ".join(f"{c} binary" for c in COLUMNS)
 
@@ -91,8 +92,13 @@ class PieceEncoder:
         new = np.flatnonzero(~self._find(names)[0])
         if len(new):
             strings = [data[a:b].tobytes().decode() for a, b in zip(starts[first[new]], ends[first[new]])]
-            made = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            self._add(names[new], np.fromiter(map(len, made), np.int64, len(made)), np.fromiter(chain.from_iterable(made), np.uint32))
+            sizes, ids = [], []
+            # The tokenizer's results are far larger than the ids, so few are held at a time.
+            for i in range(0, len(strings), ENCODED_AT_ONCE):
+                made = [e.ids for e in self.tokenizer.encode_batch_fast(strings[i : i + ENCODED_AT_ONCE], add_special_tokens=False)]
+                sizes.append(np.fromiter(map(len, made), np.int64, len(made)))
+                ids.append(np.fromiter(chain.from_iterable(made), np.uint32))
+            self._add(names[new], np.concatenate(sizes), np.concatenate(ids))
         _, place = self._find(names)
         from_, sizes, flat = self.begins[place][piece], self.sizes[place][piece], self.ids
         upto = np.concatenate([[0], np.cumsum(sizes)])
@@ -126,16 +132,6 @@ class PieceEncoder:
         self._add(names[known], sizes, kept)
 
 
-_encoders: dict[str, PieceEncoder] = {}
-
-
-def piece_encoder(path: str) -> PieceEncoder:
-    """The encoder of a tokenizer file, kept while the worker runs."""
-    if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
-    return _encoders[path]
-
-
 def compress(ids: np.ndarray, base: int) -> dict:
     """Replace frequent pairs by new symbols from ``base`` on, until none is left."""
     symbols, rules, spans, levels = ids.astype(np.int64), [], np.zeros(0, np.int64), []
@@ -199,7 +195,7 @@ def expand(block: dict, start: int = 0, stop: int | None = None) -> np.ndarray:
 
 def _encoder(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, block, before, part = piece_encoder(path), 0, 0, TaskContext.get().partitionId()
+        encoder, block, before, part = PieceEncoder(path), 0, 0, TaskContext.get().partitionId()
         for batch in batches:
             names = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
             for texts in text_steps(batch.column("text"), BLOCK_BYTES):
