@@ -102,3 +102,10 @@ def test_only_restated_days_are_rewritten(spark, tmp_path):
     daily_revenue.overwrite_restated_days(spark, days((1, 11, False), (2, 25, True)), table)
     found = spark.read.parquet(table).select("order_date", "units").collect()
     assert {(r.order_date.day, r.units) for r in found} == {(1, 10), (2, 25)}
+
+
+def test_each_day_of_the_daily_table_is_one_file(spark, tmp_path):
+    made = [(store, dt.date(2019, 1, 1 + store % 2), Decimal(1), 1, 1) for store in range(40)]
+    daily = spark.createDataFrame(made, "store_id int, order_date date, revenue decimal(38,2), units long, lines long")
+    daily_revenue.write_daily_table(daily.repartition(4), str(tmp_path / "daily"))
+    assert len(list(tmp_path.glob("daily/order_date=*/*.parquet"))) == 2

@@ -106,15 +106,15 @@ def restate_late_store_days(daily: DataFrame, late_rows: DataFrame) -> DataFrame
 
 
 def write_daily_table(daily: DataFrame, table_dir: str) -> None:
-    """Write the daily table partitioned by order date (a full first write)."""
-    daily.write.mode("overwrite").partitionBy("order_date").parquet(table_dir)
+    """Write the daily table partitioned by order date, one file a day (a full first write)."""
+    daily.repartition("order_date").write.mode("overwrite").partitionBy("order_date").parquet(table_dir)
 
 
 def overwrite_restated_days(spark: SparkSession, restated: DataFrame, table_dir: str) -> None:
     """Rewrite only the order-date partitions that late rows changed (dynamic overwrite)."""
     dates = restated.where(F.col("restated")).select("order_date").distinct()
     changed = restated.join(dates, "order_date", "left_semi").select(*PARTIAL_COLUMNS)
-    changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(table_dir)
+    changed.repartition("order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(table_dir)
 
 
 def read_partials(spark: SparkSession, partials_dir: str, schema: StructType) -> DataFrame:
