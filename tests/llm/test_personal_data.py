@@ -71,3 +71,11 @@ def test_nothing_to_learn_from(spark):
     found = personal_data.personal_data(docs).collect()
     assert sorted(len(r.spans) for r in found) == [0, 0, 1, 1]
     assert personal_data.personal_data(docs.where("false")).count() == 0
+
+
+def test_counts_by_kind(spark, tmp_path):
+    card = made_up_card(random.Random(3))
+    texts = [f"+1 555 010 1234, {card}, a@b.c", f"{card}, 1.2.3.4, {card}, a@b.c, c@d.e, f@g.h", "+1 555 010 1234; +1 555 010 1235", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = personal_data.find_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [(1, 0, 1, 1), (3, 1, 2, 0), (0, 0, 0, 2), (0, 0, 0, 0), (0, 0, 0, 0)]

@@ -182,5 +182,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all documents: strict finds by kind, their digest, and all spans."""
     found = personal_data(read_table(spark, data_dir, "documents"))
     strict = F.filter("spans", lambda s: s["strict"])
-    counts = [F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    kinds = F.transform(strict, lambda s: s["kind"])
+    counts = [F.size(kinds).cast("long") - F.size(F.array_remove(kinds, k)) for k in range(len(KINDS))]
+    counts = [n.alias(f"n_{name}") for n, name in zip(counts, KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(strict), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
