@@ -46,6 +46,17 @@ def test_suggestions_are_products_not_bought_before(spark):
     assert {(r.customer_id, r.product_id) for r in rows if r.bought_later} == found & later
 
 
+def test_products_that_cannot_be_suggested_are_left_out_early(spark):
+    owned = spark.createDataFrame([(1, 10, 2, 50), (1, 11, 2, 50), (2, 10, 1, 0)], "customer_id long, product_id long, n int, enough long")
+    similar = spark.createDataFrame([(10, 20, 0.5), (11, 20, 0.25), (10, 30, 0.5), (11, 30, 0.5)], "product_id long, other long, likeness double")
+    popular = spark.createDataFrame([(20, 30), (30, 25)], "product_id long, buyers long")
+    found = {tuple(r) for r in customer_insights._alike_to_owned(owned, similar, popular).collect()}
+    # For customer 1, product 20 can reach 30 * 1.75 = 52.5 and product 30 just 25 * 2 = 50.
+    assert found == {(1, 20, 30, 0.75), (1, 30, 25, 1.0), (2, 20, 30, 0.5), (2, 30, 25, 0.5)}
+    higher = owned.replace(50, 51, "enough")
+    assert found - {tuple(r) for r in customer_insights._alike_to_owned(higher, similar, popular).collect()} == {(1, 30, 25, 1.0)}
+
+
 def test_forecasts_see_only_earlier_sales(spark):
     def units(year, month):
         return 10 * month + 100 * (month == 12)

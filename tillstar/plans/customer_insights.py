@@ -22,6 +22,8 @@ RANKS = {"recency_rank": "recency_days", "frequency_rank": "orders", "monetary_r
 RANGES = 256
 #: Products most often bought together with a product that count as similar to it.
 SIMILAR = 20
+#: Sums of likeness may come out this much too large or small, by the order of adding.
+ROUNDING = 1e-9
 
 
 def share_below(rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -84,6 +86,20 @@ def _similar_products(fact: DataFrame) -> DataFrame:
     return ways.withColumn("_near", nearest).where(F.col("_near") <= SIMILAR).drop("_near")
 
 
+def _alike_to_owned(owned: DataFrame, similar: DataFrame, popular: DataFrame) -> DataFrame:
+    """Products like those that each customer has: ``customer_id, product_id, buyers, likeness``.
+
+    ``owned`` says with each product how many the customer has (``n``) and which score is
+    ``enough`` to be suggested. A product that can't reach it, even if it were as alike to
+    all ``n`` as to any, is left out before likeness is summed up.
+    """
+    most = similar.groupBy("other").agg(F.max("likeness").alias("most"), F.sum("likeness").alias("whole"))
+    most = most.join(popular.select(F.col("product_id").alias("other"), "buyers"), "other")
+    highest = F.col("buyers") * (1 + F.least(F.col("n") * F.col("most"), "whole")) * (1 + ROUNDING)
+    alike = owned.join(similar.join(most, "other"), "product_id").where(highest >= F.col("enough"))
+    return alike.groupBy("customer_id", F.col("other").alias("product_id"), "buyers").agg(F.sum("likeness").alias("likeness"))
+
+
 def customer_product_suggestions(star: Star, k: int = 10, cutoff: dt.date | None = None) -> DataFrame:
     """Suggest ``k`` products to each customer that they haven't bought before ``cutoff``.
 
@@ -103,14 +119,18 @@ def customer_product_suggestions(star: Star, k: int = 10, cutoff: dt.date | None
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popular = materialize(buyers.withColumn("place", F.row_number().over(Window.orderBy(F.desc("buyers"), "product_id"))), "popular-products")
 
-    alike = owned.join(_similar_products(past), "product_id").groupBy("customer_id", F.col("other").alias("product_id"))
-    alike = alike.agg(F.sum("likeness").alias("likeness"))
-    # Of the first k + n places, a customer who owns n products lacks at least k.
-    wanted = owned.groupBy("customer_id").agg((F.count("*") + k).cast("int").alias("places"))
-    usual = wanted.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("places"))).alias("place"))
-    usual = usual.join(popular.select("place", "product_id"), "place").select("customer_id", "product_id", F.lit(0.0).alias("likeness"))
-    open_ = alike.unionByName(usual).join(owned, ["customer_id", "product_id"], "left_anti")
-    scored = open_.groupBy("customer_id", "product_id").agg(F.max("likeness").alias("likeness")).join(popular, "product_id")
+    # Of the first k + n places, a customer who owns n products lacks at least k. So nothing
+    # that scores below the last of these places is suggested.
+    wanted = owned.groupBy("customer_id").agg(F.count("*").cast("int").alias("n")).withColumn("place", F.col("n") + k)
+    wanted = wanted.join(popular.select("place", F.col("buyers").alias("enough")), "place", "left")
+    wanted = materialize(wanted.select("customer_id", "n", "place", F.coalesce("enough", F.lit(0)).alias("enough")), "popular-places")
+    usual = wanted.select("customer_id", F.explode(F.sequence(F.lit(1), "place")).alias("place"))
+    usual = usual.join(popular, "place").select("customer_id", "product_id", "buyers", F.lit(0.0).alias("likeness"))
+
+    similar = materialize(_similar_products(past), "similar-products")
+    alike = _alike_to_owned(owned.join(wanted.drop("place"), "customer_id"), similar, popular)
+    open_ = alike.select(*usual.columns).unionByName(usual).join(owned, ["customer_id", "product_id"], "left_anti")
+    scored = open_.groupBy("customer_id", "product_id").agg(F.max("buyers").alias("buyers"), F.max("likeness").alias("likeness"))
     score = F.col("buyers") * (1 + F.col("likeness"))
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(score.desc(), "product_id"))
     chosen = scored.withColumn("position", position).where(F.col("position") <= k)
