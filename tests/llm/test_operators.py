@@ -302,6 +302,15 @@ def test_articles_in_several_containers_stay_whole(spark):
     assert html_text.page_text(page(1), None) == "The Daily Example\n" + want[1]
 
 
+def test_token_parts_are_large_enough_to_share_pieces(spark, tmp_path):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 90_000).alias("text"))
+    token_files.write_tokens(docs, str(tmp_path / "tokens"), tokenizer)
+    blocks = spark.read.parquet(str(tmp_path / "tokens"))
+    assert blocks.select("part").distinct().count() == 1
+    assert token_files.read_documents(spark, str(tmp_path / "tokens")).count() == 40
+
+
 def test_token_files_round_trip(docs, no_docs, rows):
     from tokenizers import Tokenizer
 

@@ -34,8 +34,11 @@ from tillstar.llm.words import SPACE, Texts, span_hashes, text_steps
 END_ID = 2
 #: A pair becomes a rule if it occurs this often in a block.
 LEAST_COUNT = 24
-PART_BYTES = 16 << 20
+#: Text that one task encodes. Each starts without known pieces, so small parts encode the common ones again and again.
+PART_BYTES = 64 << 20
 BLOCK_BYTES = 4 << 20
+#: A task that reads blocks back holds those of a file at once.
+BLOCKS_IN_FILE = 4
 #: Pieces that a task remembers; beyond, it keeps those of its last texts.
 KNOWN_PIECES = 4_000_000
 ENCODED_AT_ONCE = 4_096
@@ -227,7 +230,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = docs.repartitionByRange(int(size // PART_BYTES + 1), "doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(_encoder(tokenizer, end_id), BLOCKS).write.parquet(path)
+    ordered.mapInArrow(_encoder(tokenizer, end_id), BLOCKS).write.option("maxRecordsPerFile", BLOCKS_IN_FILE).parquet(path)
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
