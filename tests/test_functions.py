@@ -74,6 +74,17 @@ def test_order_date_parsing(spark):
     assert got == [dt.date(2019, 2, 28), dt.date(2019, 2, 28), None, None, None, None, None, None]
 
 
+def test_order_date_layout_is_exact(spark):
+    values = ["2019-2-28", "+2019-02-28", "2019-02-28\n", "2019-02-28T13:45:00", "2019-02-28 99:99:99", "0000-00-00", "0001-01-01"]
+    got = _one_column(spark, values, parse_order_date)
+    assert got == [None, None, None, None, dt.date(2019, 2, 28), None, dt.date(1, 1, 1)]
+
+
+def test_order_dates_are_cast_not_parsed_by_format(spark):
+    df = spark.range(1).select(parse_order_date(F.col("id").cast("string")))
+    assert "gettimestamp" not in df._jdf.queryExecution().toString()
+
+
 def test_quantity_parsing(spark):
     values = ["3", " 3", "03", "0", "-1", "2.5", "1.0", "ten", "", None, "99999999999"]
     got = _one_column(spark, values, parse_quantity)

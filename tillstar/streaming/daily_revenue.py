@@ -62,12 +62,10 @@ def start_store_daily_stream(
     p_root, l_root = partials_dir.rstrip("/"), late_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = classify(batch, products, customers, lateness_days).persist()
-        try:
-            daily_sums(rows.where(~F.col("late"))).write.mode("overwrite").parquet(f"{p_root}/batch_id={batch_id}")
-            rows.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{l_root}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
+        # Not cached: the sums use few columns, and the late rows are few.
+        rows = classify(batch, products, customers, lateness_days)
+        daily_sums(rows.where(~F.col("late"))).write.mode("overwrite").parquet(f"{p_root}/batch_id={batch_id}")
+        rows.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{l_root}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer
