@@ -137,3 +137,13 @@ def test_clearing_after_a_refresh_keeps_the_rows_of_earlier_versions(spark, tmp_
     assert warehouse.clear_superseded(spark, root)
     assert warehouse.read_fact_sales(spark, root).count() == len(GOLDEN_TRANSACTIONS)
     assert warehouse.read_enriched_sales(spark, root).count() == len(GOLDEN_TRANSACTIONS)
+
+
+def test_sales_joined_by_product_stay_in_small_parts(spark):
+    build = WarehouseBuild(golden_feeds(spark))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sold = build.transactions.valid.join(build.dealt_products, "product_id")
+        assert sold.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
