@@ -109,3 +109,19 @@ def test_each_day_of_the_daily_table_is_one_file(spark, tmp_path):
     daily = spark.createDataFrame(made, "store_id int, order_date date, revenue decimal(38,2), units long, lines long")
     daily_revenue.write_daily_table(daily.repartition(4), str(tmp_path / "daily"))
     assert len(list(tmp_path.glob("daily/order_date=*/*.parquet"))) == 2
+
+
+def _joins(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Join " in line]
+
+
+def test_dedup_takes_earlier_copies_from_the_state_without_a_broadcast(spark):
+    at = dt.datetime(2020, 1, 20)
+    keys = [(1, "2020-01-01", 1, "2", 1, None), (2, "2020-01-01", 1, "2", 1, None), (3, None, 1, "2", 1, 1)]
+    batch = transaction_feed(spark, [(*key, at) for key in keys])
+    seen = [dt.datetime(2020, 1, 10), dt.datetime(2020, 1, 2)]
+    state = spark.createDataFrame([(*key, t) for key, t in zip(keys, seen)], dedup._STATE_SCHEMA)
+    emitted = dedup.emitted_copies(batch, state, 14)
+    assert sorted(r.order_id for r in emitted.collect()) == [2, 3]
+    assert _joins(emitted) == []

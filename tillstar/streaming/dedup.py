@@ -5,12 +5,11 @@ arrival order, a copy is emitted when it is the first of its key, or when it
 arrived more than ``horizon`` after the previous copy; copies arriving at the
 same instant are duplicates of one another.
 
-Each micro-batch is joined (NULL-safe) to a keyed state table holding the last
-arrival time of every key seen within the horizon; a window lag over the batch
-gives each row its previous copy, falling back to the state for the first copy
-of a key in the batch. All of it is built-in DataFrame work: nothing runs per
-key in Python. The state is rewritten per batch into one of two slots
-(``batch_id % 2``), so a batch replayed after a stop still finds the state of
+A keyed state table holds the last arrival time of every key seen within the horizon.
+Each micro-batch is put behind the state's rows, and a window over both gives each row
+its previous copy: for the first copy of a key in the batch, that is the state's. The state
+is never broadcast. All of it is built-in DataFrame work: nothing runs per key in Python.
+The state is rewritten per batch into one of two slots (``batch_id % 2``), so a batch replayed after a stop still finds the state of
 the batch before it, and its output folder is overwritten: every emitted row
 is written exactly once. Keys whose last copy is older than the horizon
 (measured from the latest arrival seen) are dropped from the state, because
@@ -19,8 +18,6 @@ a later copy would be emitted anyway.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,13 +37,10 @@ def _horizon(days: float) -> F.Column:
 
 def emitted_copies(batch: DataFrame, state: DataFrame, horizon_days: float) -> DataFrame:
     """Rows of ``batch`` to emit, given the last arrival per key from earlier batches."""
-    same_key = reduce(
-        lambda a, b: a & b, [batch[c].eqNullSafe(state[c]) for c in TRANSACTION_COLUMNS]
-    )
-    joined = batch.join(state, same_key, "left").select(batch["*"], state["last_seen"])
-    w = Window.partitionBy(*TRANSACTION_COLUMNS).orderBy("received_at")
-    previous = F.coalesce(F.lag("received_at").over(w), F.col("last_seen"))
-    flagged = joined.withColumn("_previous", previous)
+    seen = state.select(*TRANSACTION_COLUMNS, F.col("last_seen").alias("received_at"), F.lit(False).alias("_arrived"))
+    both = seen.unionByName(batch.withColumn("_arrived", F.lit(True)))
+    w = Window.partitionBy(*TRANSACTION_COLUMNS).orderBy("_arrived", "received_at").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = both.withColumn("_previous", F.last("received_at", ignorenulls=True).over(w)).where("_arrived")
     keep = F.col("_previous").isNull() | (F.col("received_at") > F.col("_previous") + _horizon(horizon_days))
     return flagged.where(keep).select(*TRANSACTION_FEED_SCHEMA.fieldNames())
 
