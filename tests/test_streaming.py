@@ -11,7 +11,7 @@ import pytest
 from tests.builders import GOLDEN_TRANSACTIONS, golden_feeds, transaction_feed
 from tillstar.operators.cleaning import load_customers, load_products
 from tillstar.streaming import daily_revenue, dedup, enrich, spike_alerts
-from tillstar.streaming.sources import read_feed_stream
+from tillstar.streaming.sources import master_snapshots, read_feed_stream
 
 DAY = dt.timedelta(days=1)
 T0 = dt.datetime(2019, 3, 1, 12, 0)
@@ -125,3 +125,16 @@ def test_dedup_takes_earlier_copies_from_the_state_without_a_broadcast(spark):
     emitted = dedup.emitted_copies(batch, state, 14)
     assert sorted(r.order_id for r in emitted.collect()) == [2, 3]
     assert _joins(emitted) == []
+
+
+def test_stream_masters_too_large_to_broadcast_are_shuffled(spark, tmp_path):
+    feeds = golden_feeds(spark)
+    many = spark.range(20_000).selectExpr("id AS customer_id", "'Ann' AS customer_name", "'Female' AS gender")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "500k")
+    try:
+        products, customers = master_snapshots(spark, feeds.product_feed, many, str(tmp_path))
+        rows = spark.createDataFrame([(1, 1)], "customer_id long, product_id long").repartition(2)
+        assert "SortMergeJoin" in _joins(rows.join(customers.select("customer_id", "gender"), "customer_id", "left"))[0]
+        assert "BroadcastHashJoin" in _joins(rows.join(products, "product_id", "left"))[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

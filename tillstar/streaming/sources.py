@@ -34,6 +34,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _sized(master: DataFrame) -> DataFrame:
+    """A stored master, marked to be joined by shuffle when it is too large to broadcast.
+
+    The optimizer judges a stored table by its compressed size, often a tenth of what a
+    broadcast takes, and every micro-batch would broadcast it anew.
+    """
+    row_bytes = sum(20 if f.dataType == StringType() else 8 for f in master.schema.fields)
+    limit = master.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return master.hint("merge") if master.count() * row_bytes > limit else master
+
+
 def master_snapshots(
     spark: SparkSession, product_feed: DataFrame, customer_feed: DataFrame, snapshot_dir: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -48,4 +59,4 @@ def master_snapshots(
         load_products(product_feed).valid.write.mode("overwrite").parquet(products_path)
     if not _exists(spark, f"{customers_path}/_SUCCESS"):
         load_customers(customer_feed).valid.write.mode("overwrite").parquet(customers_path)
-    return spark.read.parquet(products_path), spark.read.parquet(customers_path)
+    return _sized(spark.read.parquet(products_path)), _sized(spark.read.parquet(customers_path))
