@@ -138,3 +138,11 @@ def test_stream_masters_too_large_to_broadcast_are_shuffled(spark, tmp_path):
         assert "BroadcastHashJoin" in _joins(rows.join(products, "product_id", "left"))[0]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_daily_sums_do_not_join_the_customers(spark, tmp_path):
+    feeds = golden_feeds(spark)
+    masters = master_snapshots(spark, feeds.product_feed, feeds.customer_feed, str(tmp_path))
+    rows = daily_revenue.classify_sales(feeds.transaction_feed, *masters, 3)
+    assert len(_joins(daily_revenue.daily_sums(rows))) == 1
+    assert len(_joins(spike_alerts.product_day_sums(rows))) == 1

@@ -40,6 +40,14 @@ def classify(batch: DataFrame, products: DataFrame, customers: DataFrame, latene
     return counted.withColumn("late", late_flag(F.col("order_date"), F.col("received_at"), lateness_days))
 
 
+def classify_sales(batch: DataFrame, products: DataFrame, customers: DataFrame, lateness_days: int) -> DataFrame:
+    """Like :func:`classify`, for sums that use no customer columns.
+
+    Customers are declared unique, which a stored table can't, so that the optimizer drops the join to them.
+    """
+    return classify(batch, products, customers.dropDuplicates(["customer_id"]), lateness_days)
+
+
 def daily_sums(rows: DataFrame) -> DataFrame:
     return rows.groupBy("store_id", "order_date").agg(
         F.sum("total_sales").cast(REVENUE).alias("revenue"),
@@ -64,7 +72,8 @@ def start_store_daily_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         # Not cached: the sums use few columns, and the late rows are few.
         rows = classify(batch, products, customers, lateness_days)
-        daily_sums(rows.where(~F.col("late"))).write.mode("overwrite").parquet(f"{p_root}/batch_id={batch_id}")
+        sales = classify_sales(batch, products, customers, lateness_days)
+        daily_sums(sales.where(~F.col("late"))).write.mode("overwrite").parquet(f"{p_root}/batch_id={batch_id}")
         rows.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{l_root}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_location)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.money import REVENUE
 from tillstar.functions.stats import exact_square, mean, z_score
-from tillstar.streaming.daily_revenue import classify
+from tillstar.streaming.daily_revenue import classify_sales
 
 _MONEY = REVENUE.simpleString()
 ALERT_SCHEMA = (
@@ -149,7 +149,7 @@ def start_spike_alerts(
         if latest is not None:
             now = max(before, latest.date() - dt.timedelta(days=1 + lateness_days))
 
-        arrived = product_day_sums(classify(batch, products, customers, lateness_days))
+        arrived = product_day_sums(classify_sales(batch, products, customers, lateness_days))
         month = F.year("order_date") * 100 + F.month("order_date")
         arrived = arrived.withColumn("order_month", month).hint("rebalance", "order_month")
         arrived.write.mode("overwrite").partitionBy("order_month").parquet(f"{state_root}/sums/batch_id={batch_id}")
